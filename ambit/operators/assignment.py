@@ -1,0 +1,112 @@
+"""Assigning points to the nearest center of one or several plans."""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.functions.parsing import evaluated_once
+from ambit.functions.vectors import INLINE_COORDINATES, distances_to
+from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value, to_block
+from ambit.kernels.geometry import two_nearest
+from ambit.operators.groups import keyed_schema
+from ambit.runtime import fetch_if_small, local_frame, materialize
+
+BROADCAST_CENTERS = 500_000
+
+ASSIGNMENT = "plan_name string, center_id bigint, distance double, fallback_distance double"
+
+
+class Centers:
+    """Named plans of centers, given as rows of ``plan_name``, ``center_id`` and ``v``.
+
+    Up to ``BROADCAST_CENTERS`` centers are fetched once and sent to the points, which then need no
+    shuffle. More are taken in portions of that size, keeping each point's best so far.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = table.select("plan_name", "center_id", "v")
+        held = fetch_if_small(self.table, BROADCAST_CENTERS)
+        self._plans = None if held is None else _by_plan(held)
+
+    @classmethod
+    def of(cls, spark: SparkSession, plans: Mapping[str, Mapping[int, Sequence[float]]]) -> "Centers":
+        """Centers that a solver returned: for each plan name, the coordinates by center id."""
+        rows = [
+            {"plan_name": name, "center_id": center_id, "v": v}
+            for name, centers in plans.items()
+            for center_id, v in centers.items()
+        ]
+        return cls(local_frame(spark, rows, "plan_name string, center_id bigint, v array<double>"))
+
+    def assign(self, points: DataFrame, *keep: str) -> DataFrame:
+        """One row per point and plan, with the ``keep`` columns of the point.
+
+        ``center_id`` is the nearest center (ties: the lowest id) and ``distance`` the way to it.
+        ``fallback_distance`` leads to the nearest other center, and is infinite without one.
+        """
+        if self._plans is not None:
+            return _assign(points, self._plans, keep)
+        portions = math.ceil(2 * self.table.count() / BROADCAST_CENTERS)
+        identity = list(dict.fromkeys(["point_id", *keep]))
+        best = None
+        for portion in range(portions):
+            centers = self.table.where(salt(portions, "center_id") == portion).toArrow()
+            found = _assign(points, _by_plan(centers), identity)
+            best = materialize(found if best is None else _nearer(best.union(found), identity))
+        return best if "point_id" in keep else best.drop("point_id")
+
+
+def _by_plan(centers: pa.Table) -> dict[str, Block]:
+    centers = centers.rename_columns({"center_id": "point_id"})
+    plans = positions_by_value(numbers(centers, "plan_name"))
+    return {name: to_block(centers.take(rows)) for name, rows in plans.items()}
+
+
+def _assign(points: DataFrame, plans: dict[str, Block], keep: Sequence[str]) -> DataFrame:
+    if len(plans) == 1:
+        ((name, centers),) = plans.items()
+        if centers.x.size <= INLINE_COORDINATES:
+            return _assign_inline(points, name, centers, keep)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, kept = coordinates(batch), {column: batch[column] for column in keep}
+            for name, centers in plans.items():
+                winner, first, second = two_nearest(x, centers.x)
+                yield pa.record_batch(
+                    kept
+                    | {"plan_name": pa.repeat(name, batch.num_rows)}
+                    | {"center_id": centers.ids[winner]}
+                    | {"distance": first, "fallback_distance": second}
+                )
+
+    needed = points.select(*dict.fromkeys([*keep, "v"]))
+    return needed.mapInArrow(search, keyed_schema(points, keep, ASSIGNMENT))
+
+
+def _assign_inline(points: DataFrame, name: str, centers: Block, keep: Sequence[str]) -> DataFrame:
+    """A small plan becomes part of the generated code, and no row leaves the JVM."""
+    ids = F.lit(centers.ids.astype(np.int64))
+    measured = points.withColumn("_to", evaluated_once(distances_to("v", centers.x.T.tolist())))
+    return measured.select(
+        *keep,
+        F.lit(name).alias("plan_name"),
+        F.get(ids, F.expr("int(array_position(_to, array_min(_to))) - 1")).alias("center_id"),
+        F.array_min("_to").alias("distance"),
+        F.expr("coalesce(get(sort_array(_to), 1), double('inf')) AS fallback_distance"),
+    )
+
+
+def _nearer(assignments: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Reduce the up to two rows of each point and plan to the better one."""
+    runner_up = F.when(F.count("*") > 1, F.max("distance"))
+    return assignments.groupBy(*identity, "plan_name").agg(
+        F.min_by("center_id", F.struct("distance", "center_id")).alias("center_id"),
+        F.min("distance").alias("distance"),
+        F.least(F.min("fallback_distance"), runner_up).alias("fallback_distance"),
+    )

@@ -1,0 +1,165 @@
+"""Ball weights: how much weight lies within a radius of a point, the edge included."""
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import in_sample
+from ambit.functions.vectors import CELL_MARGIN, adjacent_cells, grid_cell, is_bounded_cell
+from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value
+from ambit.kernels.geometry import ball_sums, surely_crowded
+from ambit.operators.groups import as_one_group, keyed_schema, locations
+from ambit.operators.ordering import top_per_group
+from ambit.operators.routing import Match
+from ambit.operators.skew import lookup_join
+from ambit.operators.spatial_join import spatial_join
+from ambit.runtime import fetch_if_small, materialize, task_count
+
+BROADCAST_CANDIDATES = 100_000
+
+# With this many sampled points, an estimate is off by the larger of 10% of its value and 0.5% of
+# all points only at 4.5 standard deviations.
+DENSITY_SAMPLE = 40_000
+
+
+def ball_weights(sites: DataFrame) -> DataFrame:
+    """``group_id``, ``point_id``, ``v`` and ``ball_weight`` of the askers with a non-empty ball.
+
+    ``sites`` is as for ``spatial_join``, with one reach per group.
+    """
+
+    def add_up(askers: Block, targets: Block, radius: float) -> Iterator[dict]:
+        sums = askers.weights + ball_sums(askers.x, targets.x, targets.weights, radius)
+        found = sums > 0
+        yield askers.take(found).columns() | {"ball_weight": sums[found]}
+
+    schema = "point_id bigint, v array<double>, ball_weight bigint"
+    return (
+        spatial_join(sites, Match.WEIGHT_WITHIN, add_up, schema)
+        .groupBy("group_id", "point_id", "v")
+        .agg(F.sum("ball_weight").alias("ball_weight"))
+    )
+
+
+def weigh_candidates(candidates: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``ball_weight`` to the candidates, leaving out those whose ball is empty.
+
+    Both sides have ``group_id``, ``point_id`` and ``v``; candidates have one ``reach`` per group
+    and targets a ``weight``. Few candidates are sent to the targets, which then need no shuffle.
+    """
+    held = fetch_if_small(candidates, BROADCAST_CANDIDATES)
+    if held is None:
+        sites = materialize(candidates.unionByName(targets, allowMissingColumns=True))
+        return candidates.join(ball_weights(sites).drop("v"), ["group_id", "point_id"])
+    if held.num_rows == 0:
+        return candidates.limit(0).withColumn("ball_weight", F.lit(0).cast("bigint"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centers, reach = coordinates(held), numbers(held, "reach")
+        asking = positions_by_value(numbers(held, "group_id"))
+        sums = np.zeros(held.num_rows, dtype=np.int64)
+        for batch in batches:
+            x, weights = coordinates(batch), numbers(batch, "weight")
+            for group, at in positions_by_value(numbers(batch, "group_id")).items():
+                if (rows := asking.get(group)) is not None:
+                    sums[rows] += ball_sums(centers[:, rows], x[:, at], weights[at], reach[rows[0]])
+        yield from held.append_column("ball_weight", [sums]).filter(sums > 0).to_batches()
+
+    schema = keyed_schema(candidates, candidates.columns, "ball_weight bigint")
+    return (
+        targets.select("group_id", "v", "weight")
+        .mapInArrow(add_up, schema)
+        .groupBy(*candidates.columns)
+        .agg(F.sum("ball_weight").alias("ball_weight"))
+    )
+
+
+def point_densities(points: DataFrame, radius: float) -> DataFrame:
+    """``point_id`` and ``ball_weight`` of every point. Equal points are weighed once."""
+    sites = materialize(as_one_group(locations(points))).withColumn("reach", F.lit(radius))
+    weights = materialize(ball_weights(sites).select("v", "ball_weight"))
+    return lookup_join(points, weights, ["v"]).select("point_id", "ball_weight")
+
+
+def densest_balls(sites: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Per ``group_id``, the site with the heaviest ball (ties: lowest ``point_id``).
+
+    Every site is a candidate; those with a ``weight`` fill the balls. A grid first rules out most
+    of them: a ball holds no more than the cells around it, and the best ball holds at least the
+    heaviest cell that fits into a ball. The grid is meant for up to three dimensions.
+    """
+    wide = grid_cell("v", radius * CELL_MARGIN, dimension)
+    narrow = grid_cell("v", radius / math.sqrt(dimension) / CELL_MARGIN, dimension)
+    targets = sites.where(F.col("weight") > 0)
+    around = F.explode(adjacent_cells("cell", dimension))
+    key = ["group_id", "cell"]
+
+    def cell_weights(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.sum("weight").alias("weight"))
+
+    assured = (
+        cell_weights(targets.withColumn("cell", narrow).where(is_bounded_cell("cell", dimension)))
+        .groupBy("group_id")
+        .agg(F.max("weight").alias("assured"))
+    )
+    promising = (
+        cell_weights(cell_weights(targets.withColumn("cell", wide)).withColumn("cell", around))
+        .join(assured, "group_id", "left")
+        .where("weight >= coalesce(assured, 0)")
+    )
+    needed = (
+        promising.withColumn("middle", F.col("cell"))
+        .withColumn("cell", around)
+        .groupBy(*key)
+        .agg(F.max(F.when(F.col("cell") == F.col("middle"), radius)).alias("reach"))
+    )
+    nearby = lookup_join(sites.withColumn("cell", wide), needed.withColumn("kept", F.lit(True)), key)
+    weights = ball_weights(materialize(nearby.where("kept").drop("cell", "kept")))
+    order = [F.desc("ball_weight"), "point_id"]
+    return top_per_group(weights, ["group_id"], order, 1).drop("top_rank")
+
+
+def isolated(points: DataFrame, radius: float, company: int, dimension: int) -> DataFrame:
+    """``point_id`` and ``n_neighbours`` of the points with fewer than ``company`` within ``radius``.
+
+    Most points find enough company within their own batch of rows, without a shuffle. If many
+    remain, they are sorted by place and try again. Only the rest have their balls counted.
+    """
+    points = as_one_group(points.select("point_id", "v"))
+
+    def drop_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~surely_crowded(coordinates(batch), radius, company))
+
+    suspects = materialize(points.mapInArrow(drop_crowded, points.schema))
+    n_suspects = suspects.count()
+    if n_suspects > BROADCAST_CANDIDATES // 10:
+        tasks = task_count(points.sparkSession, n_suspects)
+        place = [grid_cell("v", 8 * radius, dimension), "point_id"]
+        by_place = suspects.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
+        suspects = materialize(by_place.mapInArrow(drop_crowded, points.schema))
+    targets = points.withColumn("weight", F.lit(1).cast("bigint"))
+    return (
+        weigh_candidates(suspects.withColumn("reach", F.lit(radius)), targets)
+        .where(F.col("ball_weight") <= company)
+        .selectExpr("point_id", "int(ball_weight - 1) AS n_neighbours")
+    )
+
+
+def estimate_densities(points: DataFrame, radius: float) -> DataFrame:
+    """``point_id`` and ``weight_estimate``: each ball counted in a bounded sample and scaled up."""
+    n_points = points.count()
+    sampled = in_sample(DENSITY_SAMPLE / max(n_points, 1), "point_id")
+    sample = points.where(sampled).select("v").toArrow()
+
+    @F.arrow_udf("bigint")
+    def estimate(v: pa.Array) -> pa.Array:
+        ones = np.ones(sample.num_rows, dtype=np.int64)
+        found = ball_sums(coordinates(pa.table({"v": v})), coordinates(sample), ones, radius)
+        return pa.array(np.rint(found * (n_points / sample.num_rows)).clip(min=1), pa.int64())
+
+    return points.select("point_id", estimate("v").alias("weight_estimate"))

@@ -1,0 +1,121 @@
+"""Products seen through their customers: who buys what together, and which products reach most."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.operators.ordering import top_per_group
+from ambit.operators.popularity import distinct_pairs
+from ambit.operators.skew import broadcast_if_small, lookup_join
+from ambit.runtime import local_frame, materialize, task_count
+
+# A basket with more products than this is cut into parts of about this size.
+BASKET_PART = 256
+# At most this many of the widest baskets become one bit of a product's signature.
+SIGNATURE_BITS = 10
+PAIRS_PER_TASK = 10_000_000
+
+
+def greedy_reach(bought: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` products, each bought by most of the customers that no earlier one reaches."""
+    unreached, picks, reached = materialize(distinct_pairs(bought)), [], 0
+    while len(picks) < n:
+        best = unreached.groupBy("product").count().orderBy(F.desc("count"), "product").first()
+        if best is None:
+            break
+        product, gained = best
+        reached += gained
+        picks.append(
+            {"pick_rank": len(picks) + 1, "product": product}
+            | {"new_customers": gained, "reached_customers": reached}
+        )
+        if len(picks) < n:
+            buyers = unreached.where(F.col("product") == product).select("customer_id")
+            buyers = broadcast_if_small(buyers, gained)
+            unreached = materialize(unreached.join(buyers, "customer_id", "left_anti"))
+    schema = "pick_rank int, product string, new_customers bigint, reached_customers bigint"
+    return local_frame(bought.sparkSession, picks, schema)
+
+
+def bought_together(bought: DataFrame, n: int) -> DataFrame:
+    """For each product, the ``n`` others with most ``shared_customers`` (ties: the lower product).
+
+    A customer with m products links m * m pairs, so the widest baskets are never expanded. Each is
+    one bit in the ``signature`` of its products, and the customers that two products share among
+    them is the number of common bits. The result is exact all the same.
+    """
+    pairs = materialize(distinct_pairs(bought))
+    sizes = materialize(pairs.groupBy("customer_id").agg(F.count("*").alias("size")))
+    wide = sizes.where(F.col("size") > BASKET_PART)
+    widest = [row.customer_id for row in wide.orderBy(F.desc("size")).take(SIGNATURE_BITS)]
+    ordinary = ~F.col("customer_id").isin(widest)
+    shared = _count_shared(pairs.where(ordinary), sizes.where(ordinary))
+    if widest:
+        bit = F.array_position(F.lit(widest).cast("array<bigint>"), F.col("customer_id")) - 1
+        signatures = pairs.where(~ordinary).groupBy("product")
+        signatures = materialize(signatures.agg(F.sum(F.pow(2, bit)).cast("int").alias("signature")))
+        shared = _add_signatures(shared, signatures, n)
+    return _best_partners(shared, n).select("product", "top_rank", "other_product", "shared_customers")
+
+
+def _best_partners(shared: DataFrame, n: int, of: str = "product") -> DataFrame:
+    return top_per_group(shared, [of], [F.desc("shared_customers"), "other_product"], n)
+
+
+def _count_shared(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Shared customers of every two products, from bounded basket parts spread over all tasks."""
+    n_links = sizes.agg(F.sum(F.pow("size", 2))).first()[0] or 0
+    tasks = task_count(pairs.sparkSession, n_links, PAIRS_PER_TASK)
+    parts = (
+        lookup_join(pairs, sizes.where(F.col("size") > BASKET_PART), ["customer_id"])
+        .withColumn("n_parts", F.expr(f"coalesce(ceil(size / {BASKET_PART}), 1)"))
+        .groupBy("customer_id", "n_parts", salt(F.col("n_parts"), "product").alias("part"))
+        .agg(F.collect_list("product").alias("products"))
+        .withColumn("partner", F.expr("explode(sequence(0, n_parts - 1))"))
+    )
+    key = ["customer_id", "part", "partner"]
+    others = parts.selectExpr("customer_id", "partner part", "part partner", "products others")
+    return (
+        parts.repartition(tasks, *key)
+        .join(others.repartition(tasks, *key).hint("merge"), key)
+        .select(F.explode("products").alias("product"), "others")
+        .select("product", F.explode("others").alias("other_product"))
+        .where("product < other_product")
+        .groupBy("product", "other_product")
+        .agg(F.count("*").alias("shared_customers"))
+        .selectExpr(
+            "stack(2, product, other_product, other_product, product) AS (product, other_product)",
+            "shared_customers",
+        )
+    )
+
+
+def _add_signatures(shared: DataFrame, signatures: DataFrame, n: int) -> DataFrame:
+    """Add the customers behind the signatures, and the best pairs that only they link.
+
+    Among products of one signature, those customers favour none, so only the lowest n + 1 of each
+    can enter a ranking on their account alone.
+    """
+    others = signatures.toDF("other_product", "other_signature")
+    common = F.expr("bigint(coalesce(bit_count(signature & other_signature), 0))")
+    linked = lookup_join(lookup_join(shared, signatures, ["product"]), others, ["other_product"])
+    linked = _best_partners(linked.withColumn("shared_customers", F.col("shared_customers") + common), n)
+
+    def per_bit(rows: DataFrame, column: str) -> DataFrame:
+        bits = f"filter(sequence(0, {SIGNATURE_BITS - 1}), b -> bit_get({column}, b) = 1)"
+        return rows.withColumn("bit", F.explode(F.expr(bits)))
+
+    lowest = top_per_group(others, ["other_signature"], ["other_product"], n + 1)
+    offers = (
+        per_bit(signatures.select("signature").distinct(), "signature")
+        .join(per_bit(lowest, "other_signature"), "bit")
+        .groupBy("signature", "other_product")
+        .agg(F.count("*").alias("shared_customers"))
+    )
+    offers = F.broadcast(_best_partners(offers, n + 1, of="signature"))
+    offered = signatures.join(offers, "signature").where("product != other_product")
+    return (
+        linked.unionByName(offered, allowMissingColumns=True)
+        .groupBy("product", "other_product")
+        .agg(F.max("shared_customers").alias("shared_customers"))
+    )

@@ -1,0 +1,157 @@
+"""Describing and improving the clusters that plans of centers form."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.vectors import centroid, distance
+from ambit.operators.assignment import Centers
+from ambit.operators.balls import densest_balls
+from ambit.operators.extent import best_members, diameters
+from ambit.operators.groups import locations
+from ambit.operators.objective import farthest_points
+from ambit.operators.ordering import top_per_group
+from ambit.operators.skew import broadcast_if_small, lookup_join
+from ambit.runtime import materialize
+
+
+def uncovered(points: DataFrame, plan: Centers, radius: float) -> DataFrame:
+    """The points with no center of the plan at ``radius`` or less."""
+    if plan.table.isEmpty():
+        return points
+    assigned = plan.assign(points, *points.columns)
+    return assigned.where(F.col("distance") > radius).select(*points.columns)
+
+
+def weights(points: DataFrame, plans: Centers) -> DataFrame:
+    """Per center, its ``weight``: the number of points that it is nearest to within its plan."""
+    counts = plans.assign(points).groupBy("center_id").count()
+    return plans.table.join(counts, "center_id", "left").select(
+        "center_id", "plan_name", F.zeroifnull("count").alias("weight")
+    )
+
+
+def assign_with_outliers(points: DataFrame, plan: Centers, z: int, *keep: str) -> DataFrame:
+    """Each point with its ``center_id`` and ``distance``; ``is_outlier`` marks the z farthest."""
+    assigned = plan.assign(points, "point_id", *keep)
+    outliers = farthest_points(assigned, z).select("point_id", F.lit(True).alias("is_outlier"))
+    marked = assigned.join(broadcast_if_small(outliers, z), "point_id", "left")
+    return marked.fillna({"is_outlier": False}).drop("plan_name", "fallback_distance")
+
+
+def _members(assigned: DataFrame) -> DataFrame:
+    return assigned.where("NOT is_outlier").withColumnRenamed("center_id", "group_id")
+
+
+def profile(points: DataFrame, plan: Centers, z: int, dimension: int) -> DataFrame:
+    """Per center: members, outliers, and the members' radius, mean distance and diameter."""
+    assigned = materialize(assign_with_outliers(points, plan, z, "v"))
+    sizes = assigned.groupBy("center_id").agg(
+        F.expr("count_if(NOT is_outlier) AS n_points"),
+        F.expr("count_if(is_outlier) AS n_outliers"),
+        F.expr("max(distance) FILTER (WHERE NOT is_outlier) AS radius"),
+        F.expr("avg(distance) FILTER (WHERE NOT is_outlier) AS mean_distance"),
+    )
+    widths = diameters(_members(assigned), dimension).selectExpr("group_id center_id", "diameter")
+    return (
+        plan.table.select("center_id")
+        .join(sizes, "center_id", "left")
+        .join(widths, "center_id", "left")
+        .fillna({"n_points": 0, "n_outliers": 0})
+    )
+
+
+def recenter(points: DataFrame, plan: Centers, z: int, dimension: int) -> DataFrame:
+    """Per center with members: its radius, and the member that would need the smallest one."""
+    members = materialize(_members(assign_with_outliers(points, plan, z, "v")))
+    before = members.groupBy("group_id").agg(F.max("distance").alias("radius_before"))
+    return before.join(best_members(members, dimension), "group_id").selectExpr(
+        "group_id AS center_id", "radius_before", "point_id best_point_id", "radius radius_after"
+    )
+
+
+def closure_impact(points: DataFrame, plan: Centers, z: int) -> DataFrame:
+    """Per center of a plan with at least two: the objective before and after closing it alone.
+
+    Closing a center only moves its own points, to their fallback. So the new farthest points are
+    among its z + 1 longest fallbacks and the z + 1 farthest points of the whole plan.
+    """
+    assigned = plan.assign(points)
+    longest = assigned.orderBy(F.desc("distance")).limit(z + 1)
+    overall = longest.agg(F.collect_list(F.struct("distance", "center_id"))).scalar()
+    loads = assigned.groupBy("center_id").agg(
+        F.count("*").alias("n_points"), F.avg("fallback_distance").alias("mean_fallback_distance")
+    )
+    fallbacks = (
+        top_per_group(assigned, ["center_id"], [F.desc("fallback_distance")], z + 1)
+        .groupBy("center_id")
+        .agg(F.collect_list("fallback_distance").alias("moved"))
+    )
+    staying = "filter(overall, far -> far.center_id != center_id).distance"
+    after = f"slice(sort_array(concat({staying}, coalesce(moved, array())), false), 1, {z + 1})"
+    return (
+        plan.table.select("center_id")
+        .where(plan.table.agg(F.count("*")).scalar() > 1)
+        .join(loads, "center_id", "left")
+        .join(fallbacks, "center_id", "left")
+        .withColumn("overall", overall)
+        .selectExpr(
+            "center_id",
+            "coalesce(n_points, 0) AS n_points",
+            "mean_fallback_distance",
+            "coalesce(array_min(overall.distance), 0) AS objective_before",
+            f"coalesce(array_min({after}), 0) AS objective_after",
+        )
+    )
+
+
+def next_sites(
+    points: DataFrame, plans: Centers, ball: float, disk: float, dimension: int
+) -> DataFrame:
+    """For each plan that leaves points beyond ``disk``: the greedy choice for one more center."""
+    names = plans.table.groupBy("plan_name").agg(F.min("center_id").alias("group_id"))
+    assigned = plans.assign(locations(points), "point_id", "v", "weight")
+    open_weight = F.when(F.col("distance") > disk, F.col("weight")).alias("weight")
+    sites = materialize(
+        lookup_join(assigned, names, ["plan_name"]).select(
+            "plan_name", "group_id", "point_id", "v", open_weight
+        )
+    )
+    best = densest_balls(sites, ball, dimension).withColumnRenamed("v", "site")
+    gained = F.when(distance("v", "site", dimension) <= disk, F.col("weight"))
+    return (
+        lookup_join(sites.where("weight > 0").drop("point_id"), best, ["group_id"])
+        .groupBy("plan_name", "point_id", "ball_weight")
+        .agg(F.sum("weight").alias("n_uncovered"), F.sum(gained).alias("newly_covered"))
+        .select("plan_name", "n_uncovered", "point_id", "ball_weight", "newly_covered")
+    )
+
+
+def trimmed_means(
+    points: DataFrame, plan: Centers, z: int, iterations: int, dimension: int
+) -> DataFrame:
+    """Move each center to the mean of its members, ``iterations`` times; without any it stays.
+
+    Returns the plan with ``n_points``, the members of the last iteration, and their
+    ``mean_distance`` to the final place.
+    """
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1")
+    moved = None
+    for _ in range(iterations):
+        plan = plan if moved is None else Centers(moved)
+        members = assign_with_outliers(points, plan, z, "v").where("NOT is_outlier")
+        means = members.groupBy("center_id").agg(centroid("v", dimension).alias("mean"))
+        moved = materialize(
+            plan.table.join(means, "center_id", "left").selectExpr(
+                "plan_name", "center_id", "coalesce(mean, v) AS v"
+            )
+        )
+    fits = (
+        lookup_join(members, moved.selectExpr("center_id", "v AS place"), ["center_id"])
+        .groupBy("center_id")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.avg(distance("v", "place", dimension)).alias("mean_distance"),
+        )
+    )
+    return moved.join(fits, "center_id", "left").fillna({"n_points": 0})

@@ -1,0 +1,153 @@
+"""Coresets: a few weighted farthest-first picks that stand in for many points.
+
+The picks of all parts together form a coreset of the whole table (Ceccarello et al., 2019). Their
+``position`` orders them by part and then by turn, which seeds the solver and breaks its ties.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.operators.groups import as_one_group
+from ambit.operators.kcenter import CENTERS, SEARCH
+from ambit.operators.ordering import numbered
+from ambit.operators.point_sets import report_per_set
+from ambit.operators.radius_search import (
+    PointSet,
+    Problem,
+    describe_search,
+    search_radius,
+    search_tightly,
+)
+from ambit.operators.traversal import TASK_POINTS, traverse_groups
+from ambit.runtime import materialize, task_count
+
+# k + z + 1 picks leave no point farther than this many optimal radii from its pick.
+CORESET_ALPHA = 2
+MAX_PARTS = 2_048
+
+
+class Solution(NamedTuple):
+    initial_guess: float
+    final_guess: float
+    n_guesses: int
+    center_ids: list[int]
+    centers: list[list[float]]
+
+
+def picks_needed(problem: Problem, dimension: int, error: float) -> int:
+    """After this many picks, no point is farther than ``error`` optimal radii from its pick.
+
+    Until then the picks are that far from each other, and only so many such points fit a cluster.
+    """
+    if error >= 2:
+        per_cluster = 1
+    elif error >= math.sqrt(2):
+        per_cluster = dimension + 1
+    else:
+        per_cluster = math.floor((1 + 2 / error) ** dimension)
+    return problem.k * per_cluster + problem.z + 1
+
+
+def default_parts(spark: SparkSession, n_points: int) -> int:
+    """Enough parts to use every core and to fit tasks, but few enough for a small coreset."""
+    return min(task_count(spark, n_points, TASK_POINTS * 4 // 5), MAX_PARTS)
+
+
+def hashed_part(n_parts: int) -> Column:
+    return salt(n_parts, "point_id")
+
+
+def coreset_of_parts(points: DataFrame, part: Column, size: int) -> DataFrame:
+    """``size`` picks for each value of ``part``, which numbers the parts from 0."""
+    picks = traverse_groups(points.withColumn("part", part), ["part"], size)
+    return picks.withColumn("position", F.col("part") * size + F.col("pick_rank"))
+
+
+def coreset_of_files(points: DataFrame, size: int) -> DataFrame:
+    """``size`` picks for each ``file_id``."""
+    picks = traverse_groups(points, ["file_id"], size)
+    return picks.select("file_id", "pick_rank", "point_id", "v", "weight")
+
+
+def in_file_order(picks: DataFrame, size: int) -> DataFrame:
+    """Give the stored picks of many files their ``position``."""
+    files = numbered(picks.where("pick_rank = 1").select("file_id"), "file_id", "part")
+    position = F.col("part") * size + F.col("pick_rank")
+    return materialize(picks.join(files, "file_id").withColumn("position", position))
+
+
+def _as_points(coreset: DataFrame) -> DataFrame:
+    return as_one_group(coreset.selectExpr("position AS point_id", "v", "weight"))
+
+
+def shrink(coreset: DataFrame, size: int) -> DataFrame:
+    """Merge a coreset into ``size`` picks, which take over all its weight."""
+    picks = traverse_groups(_as_points(coreset), ["group_id"], size)
+    picks = F.broadcast(picks.selectExpr("pick_rank", "point_id AS position", "weight"))
+    return picks.join(coreset.select("position", "point_id", "v"), "position").select(
+        "pick_rank", "point_id", "v", "weight"
+    )
+
+
+def solve_coreset(coreset: DataFrame, problems: Sequence[Problem]) -> list[Solution]:
+    """The doubling search for each problem; no solutions for an empty coreset."""
+
+    def report(picks: PointSet) -> list[dict]:
+        searches = (search_radius(picks, problem) for problem in problems)
+        return [
+            describe_search(tried)
+            | {"center_ids": tried[-1].center_ids, "centers": tried[-1].centers, "number": number}
+            for number, tried in enumerate(searches)
+        ]
+
+    schema = f"{SEARCH}, {CENTERS}, number int"
+    rows = report_per_set(_as_points(coreset), "group_id", report, schema).collect()
+    chosen = F.col("position").isin(list({place for row in rows for place in row.center_ids}))
+    ids = dict(coreset.where(chosen).select("position", "point_id").collect())
+    return [
+        Solution(
+            row.initial_guess,
+            row.final_guess,
+            row.n_guesses,
+            [ids[place] for place in row.center_ids],
+            row.centers,
+        )
+        for row in sorted(rows, key=lambda row: row.number)
+    ]
+
+
+def solve_summaries(summaries: DataFrame, by: str, problem: Problem, bisections: int) -> DataFrame:
+    """``n_points``, ``center_ids`` and ``centers`` for each summary of distinct weighted points.
+
+    Every point must lie within ``problem.alpha`` optimal radii of the entry that counts it. The
+    objective is then below ``(3 + 4 * alpha) * 2 ** 0.5 ** bisections + alpha`` times the optimum.
+    """
+
+    def report(entries: PointSet) -> list[dict]:
+        # Any smaller guess covers nothing but the centers themselves, and so acts like this one.
+        start = (entries.least_distance() or 0) / problem.disks(2)[1]
+        solution = search_tightly(entries, problem, start, bisections)
+        found = {"center_ids": solution.center_ids, "centers": solution.centers}
+        return [{"n_points": entries.total_weight} | found]
+
+    return report_per_set(summaries, by, report, f"n_points bigint, {CENTERS}")
+
+
+def error_by_size(points: DataFrame, by: str, sizes: Sequence[int]) -> DataFrame:
+    """Per coreset size: the distinct picks of all groups, and the points' largest and mean error."""
+    last = F.col("pick_rank") == F.col("coreset_size")
+    return (
+        traverse_groups(points, [by], max(sizes))
+        .withColumn("coreset_size", F.explode(F.lit(list(sizes))))
+        .groupBy("coreset_size")
+        .agg(
+            F.expr("count_if(pick_rank <= coreset_size AND weight > 0) AS n_picks"),
+            F.max(F.when(last, F.col("radius"))).alias("max_error"),
+            (F.sum(F.when(last, F.col("total_error"))) / F.sum("weight")).alias("mean_error"),
+        )
+    )

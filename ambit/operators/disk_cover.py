@@ -1,0 +1,214 @@
+"""Exact greedy disk covering of a point table that spans the cluster.
+
+Weighing every ball again for every center would be ruinous. The table is therefore summarised once
+as a bounded number of boxes, whose weights give each box a ceiling for its heaviest ball. Spark
+weighs balls only in the boxes that can still win. A box's result stays valid until a center lands
+near it, so one scan usually yields several centers, and several radii share their scans.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.functions.vectors import bounding_box, distances_to
+from ambit.kernels.blocks import Rows, coordinates, numbers
+from ambit.kernels.geometry import box_distances, detour_limit, distances, weigh
+from ambit.operators.balls import weigh_candidates
+from ambit.operators.groups import as_one_group, locations
+from ambit.operators.regions import SplitTree
+from ambit.runtime import local_frame, materialize, task_count
+
+MAX_BOXES = 2_000
+MIN_BOX_ROWS = 40
+
+
+class Pick(NamedTuple):
+    point_id: int
+    v: list[float]
+    ball_weight: int
+    newly_covered: int = 0
+
+
+def greedy_cover(points: DataFrame, k: int, ball: float, disk: float) -> DataFrame:
+    """The picks of one greedy cover, with the weight that each covers and leaves."""
+    places, records = materialize(locations(points)), []
+    if not places.isEmpty():
+        coverer = DiskCoverer(places)
+        left = coverer.total_weight
+        for rank, pick in enumerate(coverer.cover(k, [(ball, disk)])[0], start=1):
+            left -= pick.newly_covered
+            records.append(pick._asdict() | {"center_rank": rank, "uncovered_after": left})
+    schema = (
+        "center_rank int, point_id bigint, ball_weight bigint, newly_covered bigint, "
+        "uncovered_after bigint"
+    )
+    return local_frame(points.sparkSession, records, schema)
+
+
+class DiskCoverer:
+    """Greedy covers of stored ``locations``: at least one row of ``point_id``, ``v``, ``weight``."""
+
+    def __init__(self, places: DataFrame) -> None:
+        places = as_one_group(places)
+        n_rows = places.count()
+        n_boxes = min(MAX_BOXES, 1 + n_rows // MIN_BOX_ROWS)
+        tasks = task_count(places.sparkSession, n_rows)
+        tree = SplitTree.fit(places, n_rows, n_boxes)
+        self._sites = materialize(
+            tree.label(places)
+            .drop("group_id")
+            .repartition(tasks, "region", salt(1 + 8 * tasks // n_boxes, "point_id"))
+            .sortWithinPartitions("region")
+        )
+        figures = F.sum("weight").alias("weight"), *bounding_box("v", tree.dimension)
+        self._boxes = _Boxes(self._sites.groupBy("region").agg(*figures).toArrow().sort_by("region"))
+        self.total_weight = int(self._boxes.weight.sum())
+
+    def out_of_reach(self, k: int, disk: float) -> int:
+        """A weight that stays uncovered wherever ``k`` disks of that radius are put.
+
+        Of boxes more than a disk's width apart, each disk touches at most one.
+        """
+        boxes, scattered = self._boxes, []
+        free = boxes.weight > 0
+        for box in np.argsort(boxes.far.diagonal()):
+            if free[box]:
+                scattered.append(int(boxes.weight[box]))
+                free &= boxes.near[box] > detour_limit(2 * disk)
+        return sum(sorted(scattered)[:-k])
+
+    def cover(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Pick]]:
+        """For each pair of ball and disk radius, up to ``k`` picks while any weight is uncovered.
+
+        A pick is the point, covered or not, with most uncovered weight in its ball (ties: lowest
+        ``point_id``). It covers everything in its disk.
+        """
+        runs = [_Run(self._boxes, k, ball, disk) for ball, disk in radii]
+        while active := [run for run in runs if run.advance()]:
+            wanted = [run.contenders() for run in active]
+            winners = self._weigh(active, wanted)
+            for number, run in enumerate(active):
+                run.learn(wanted[number], winners.filter(numbers(winners, "group_id") == number))
+        return self._with_coverage(runs)
+
+    def _weigh(self, runs: Sequence["_Run"], wanted: Sequence[np.ndarray]) -> Rows:
+        """The heaviest ball of each wanted box: at most one row per run and box."""
+        candidates = self._per_run([self._boxes.holds(boxes) for boxes in wanted])
+        reach = F.get(F.lit([run.ball for run in runs]), F.col("group_id").cast("int"))
+        targets = self._per_run([run.fills_balls_of(boxes) for run, boxes in zip(runs, wanted)])
+        heaviest = F.struct("ball_weight", F.bitwise_not("point_id"), "point_id", "v")
+        return (
+            weigh_candidates(candidates.drop("weight").withColumn("reach", reach), targets)
+            .groupBy("group_id", "region")
+            .agg(F.max(heaviest).alias("best"))
+            .select("group_id", "region", "best.point_id", "best.v", "best.ball_weight")
+            .toArrow()
+        )
+
+    def _per_run(self, conditions: Sequence[Column]) -> DataFrame:
+        """Each site once for every condition that it meets, with its number as ``group_id``."""
+        met = F.posexplode(F.array(*conditions)).alias("group_id", "met")
+        sites = self._sites.select("*", met).where("met").drop("met")
+        return sites.withColumn("group_id", F.col("group_id").cast("bigint"))
+
+    def _with_coverage(self, runs: Sequence["_Run"]) -> list[list[Pick]]:
+        if not runs:
+            return []
+        turns = F.posexplode(F.array(*(run.covering_turn() for run in runs))).alias("run", "turn")
+        tallies = self._sites.select("weight", turns).groupBy("run", "turn").sum("weight")
+        covered = {(run, turn): weight for run, turn, weight in tallies.collect()}
+        return [
+            [
+                pick._replace(newly_covered=covered[number, turn])
+                for turn, pick in enumerate(run.picks, start=1)
+            ]
+            for number, run in enumerate(runs)
+        ]
+
+
+class _Boxes:
+    """The weight and bounding box of each region, and how near and far any two can be."""
+
+    def __init__(self, rows: Rows) -> None:
+        self.region, self.weight = numbers(rows, "region"), numbers(rows, "weight")
+        self.low, self.high = coordinates(rows, "low"), coordinates(rows, "high")
+        each = [self.distances(self.low[:, [i]], self.high[:, [i]]) for i in range(rows.num_rows)]
+        self.near, self.far = np.stack(each, axis=1)
+
+    def distances(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return box_distances(low, high, self.low, self.high)
+
+    def holds(self, boxes: np.ndarray) -> Column:
+        """True for the sites in one of the marked boxes."""
+        marks = np.zeros(self.region.max() + 1, dtype=bool)
+        marks[self.region[boxes]] = True
+        return F.substring(F.lit(marks.tobytes()), F.col("region") + 1, 1) == F.lit(b"\x01")
+
+
+class _Run:
+    """What is known about each box during one greedy cover."""
+
+    def __init__(self, boxes: _Boxes, k: int, ball: float, disk: float) -> None:
+        self.boxes, self.k, self.ball, self.disk = boxes, k, ball, disk
+        self.picks: list[Pick] = []
+        self.touches, self.encloses = boxes.near <= ball, boxes.far <= ball
+        # Beyond this distance from a pick, no ball loses weight to it.
+        self.wake = detour_limit(ball + disk)
+        self.open_at_most, self.open_at_least = boxes.weight.copy(), boxes.weight.copy()
+        self.ceiling = weigh(self.touches, self.open_at_most)
+        # Where a box is known, its ceiling is the true weight of the ball around its best point.
+        self.known = np.zeros(boxes.weight.size, dtype=bool)
+        self.best_id, self.best_x = np.zeros_like(boxes.weight), np.zeros_like(boxes.low)
+
+    def advance(self) -> bool:
+        """Make the picks that are certain by now. True if further ones need a scan."""
+        while len(self.picks) < self.k and self.ceiling.any():
+            leaders = np.flatnonzero(self.ceiling == self.ceiling.max())
+            if not self.known[leaders].all():
+                return True
+            self._pick(leaders[self.best_id[leaders].argmin()])
+        return False
+
+    def contenders(self) -> np.ndarray:
+        """The unknown boxes that may hold the next pick, and those likely to hold later ones."""
+        floor = np.where(self.known, self.ceiling, weigh(self.encloses, self.open_at_least))
+        wanted, undisturbed = np.zeros_like(self.known), self.ceiling > 0
+        for _ in range(self.k - len(self.picks)):
+            leader = np.where(undisturbed, floor, -1).argmax()
+            wanted |= undisturbed & (self.ceiling >= floor[leader])
+            undisturbed &= self.boxes.near[leader] > self.wake
+        return wanted & ~self.known
+
+    def covering_turn(self) -> Column:
+        """The number of the first pick that covers a site, or 0."""
+        lengths = distances_to("v", [pick.v for pick in self.picks])
+        return F.array_position(F.transform(lengths, lambda length: length <= self.disk), True)
+
+    def fills_balls_of(self, wanted: np.ndarray) -> Column:
+        """True for the uncovered sites that a ball around a point of the wanted boxes may hold."""
+        nearby = self.boxes.holds(self.touches[wanted].any(axis=0) & (self.open_at_most > 0))
+        if not self.picks:
+            return nearby
+        return nearby & (F.array_min(distances_to("v", [pick.v for pick in self.picks])) > self.disk)
+
+    def learn(self, weighed: np.ndarray, winners: Rows) -> None:
+        """Take in the heaviest balls of the weighed boxes. Boxes without one hold only empty balls."""
+        self.known |= weighed
+        self.ceiling[weighed] = 0
+        at = np.searchsorted(self.boxes.region, numbers(winners, "region"))
+        self.ceiling[at] = numbers(winners, "ball_weight")
+        self.best_id[at] = numbers(winners, "point_id")
+        self.best_x[:, at] = coordinates(winners, "v", len(self.best_x))
+
+    def _pick(self, box: int) -> None:
+        center = self.best_x[:, [box]]
+        self.picks.append(Pick(int(self.best_id[box]), center[:, 0].tolist(), int(self.ceiling[box])))
+        near, far = self.boxes.distances(center, center)
+        self.open_at_most[far <= self.disk] = 0
+        self.open_at_least[near <= self.disk] = 0
+        self.known &= distances(center, self.best_x)[0] > self.wake
+        self.ceiling = np.minimum(self.ceiling, weigh(self.touches, self.open_at_most))

@@ -1,0 +1,147 @@
+"""How far groups of points stretch: exact diameters and best-placed members, without all pairs.
+
+A few aggregations find the rim of each group, the only place where a far point can lie. The rim
+then goes through a spatial join, so even a group that is all rim is spread over many tasks.
+"""
+
+import itertools
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from ambit.functions.vectors import (
+    bounding_box,
+    box_middle,
+    centroid,
+    detour_limit,
+    distance,
+    distance_sql,
+    farthest_corner,
+)
+from ambit.kernels.blocks import Block
+from ambit.kernels.geometry import farthest
+from ambit.operators.groups import as_one_group, locations
+from ambit.operators.ordering import top_per_group
+from ambit.operators.routing import Match
+from ambit.operators.skew import with_group_figures
+from ambit.operators.spatial_join import spatial_join
+from ambit.runtime import materialize
+
+GROUP = ["group_id"]
+
+
+def _farthest_partners(sites: DataFrame) -> DataFrame:
+    """Rows of ``point_id``, ``partner_id`` and ``distance`` that include each asker's farthest."""
+
+    def search(askers: Block, targets: Block, reach: float):
+        winners, lengths = farthest(askers.x, targets.x, reach)
+        found = lengths >= reach
+        partners = targets.ids[winners[found]]
+        yield {"point_id": askers.ids[found], "partner_id": partners, "distance": lengths[found]}
+
+    schema = "point_id bigint, partner_id bigint, distance double"
+    return spatial_join(materialize(sites), Match.BEYOND, search, schema)
+
+
+def diameters(points: DataFrame, dimension: int) -> DataFrame:
+    """Per ``group_id``: the ``diameter``, and the lowest ``point_a`` and ``point_b`` that span it.
+
+    If all points of a group are equal, both ids are its lowest.
+    """
+    low, high = bounding_box("v", dimension)
+    from_middle = distance("v", "middle", dimension)
+    points = with_group_figures(points, GROUP, low=low, high=high, middle=box_middle(low, high))
+    points = with_group_figures(
+        points, GROUP, rim=F.max(from_middle), outermost=F.max_by("v", from_middle)
+    )
+    points = with_group_figures(points, GROUP, reach=F.max(distance("v", "outermost", dimension)))
+    longest_possible = F.least(
+        detour_limit(from_middle + F.col("rim")), farthest_corner("v", "low", "high", dimension)
+    )
+    ends = locations(points.where(longest_possible >= F.col("reach")), [*GROUP, "reach"])
+    pairs = _farthest_partners(ends).select(
+        *GROUP,
+        F.col("distance").alias("diameter"),
+        F.least("point_id", "partner_id").alias("point_a"),
+        F.greatest("point_id", "partner_id").alias("point_b"),
+    )
+    order = [F.desc("diameter"), "point_a", "point_b"]
+    return top_per_group(pairs, GROUP, order, 1).drop("top_rank")
+
+
+def _two_lowest_ids(points: DataFrame) -> list[int]:
+    return [row.point_id for row in points.select("point_id").orderBy("point_id").take(2)]
+
+
+def farthest_pair(points: DataFrame, dimension: int) -> Row | None:
+    """``diameter``, ``point_a`` and ``point_b`` of a whole table; None below two points."""
+    pair = diameters(as_one_group(points), dimension).drop(*GROUP).first()
+    if pair is None or pair.diameter > 0:
+        return pair
+    ids = _two_lowest_ids(points)
+    return Row(diameter=0.0, point_a=ids[0], point_b=ids[1]) if len(ids) == 2 else None
+
+
+def bracket_diameter(points: DataFrame, dimension: int) -> Row | None:
+    """Bounds on the diameter that are at most a factor 2 apart, from three scans.
+
+    ``point_a`` and ``point_b`` lie ``lower_bound`` apart. All points lie within some radius of
+    their mean and within ``lower_bound`` of one end; twice the lesser is ``upper_bound``.
+    """
+    n_points, middle = points.agg(F.count("*"), centroid("v", dimension)).first()
+    if n_points < 2:
+        return None
+
+    def farthest_from(origin: list[float], among: DataFrame) -> Row:
+        measured = among.select("point_id", "v", distance("v", origin, dimension).alias("length"))
+        measured = measured.withColumn("across", detour_limit(2 * F.col("length")))
+        return measured.orderBy(F.desc("length"), "point_id").first()
+
+    start = farthest_from(middle, points)
+    end = farthest_from(start.v, points.where(F.col("point_id") != start.point_id))
+    point_a, point_b = sorted([start.point_id, end.point_id])
+    return Row(
+        n_points=n_points,
+        point_a=point_a,
+        point_b=point_b,
+        lower_bound=end.length,
+        upper_bound=min(start.across, 2 * end.length),
+    )
+
+
+def _extreme_points(dimension: int) -> list[Column]:
+    """Aggregates: the outermost points along each axis and along the diagonals of two axes."""
+    axes = [F.get("v", axis) for axis in range(dimension)]
+    diagonals = [a + sign * b for a, b in itertools.pairwise(axes) for sign in (1, -1)]
+    return [pick("v", line) for line in axes + diagonals for pick in (F.min_by, F.max_by)]
+
+
+def best_members(points: DataFrame, dimension: int) -> DataFrame:
+    """Per ``group_id``, the ``point_id`` whose farthest fellow is nearest, and that ``radius``.
+
+    The distance to a few extreme points is a floor for each member's radius. Only members whose
+    floor does not exceed the true radius of the most promising one stay in the running.
+    """
+    extremes = _extreme_points(dimension)
+    floors = (distance_sql("v", f"extremes[{i}]", dimension) for i in range(len(extremes)))
+    points = with_group_figures(points, GROUP, extremes=F.array(*extremes))
+    points = points.withColumn("floor", F.expr(f"greatest({', '.join(floors)})"))
+    points = with_group_figures(points, GROUP, pivot=F.min_by("v", "floor"), least=F.min("floor"))
+    offset = distance("v", "pivot", dimension).alias("offset")
+    points = materialize(points.select(*GROUP, "point_id", "v", "floor", "least", offset))
+    points = with_group_figures(points, GROUP, to_beat=F.max("offset"))
+    contends = F.col("floor") <= F.col("to_beat")
+    points = with_group_figures(points, GROUP, leeway=F.max(F.when(contends, F.col("offset"))))
+    on_rim = detour_limit(F.col("offset") + F.col("leeway")) >= F.col("least")
+    sites = (
+        points.where(contends | on_rim)
+        .groupBy(*GROUP, "v")
+        .agg(
+            F.min("point_id").alias("point_id"),
+            F.max(F.when(contends, F.col("floor"))).alias("reach"),
+            F.sum(F.when(on_rim, 1)).alias("weight"),
+        )
+    )
+    radii = _farthest_partners(sites).groupBy(*GROUP, "point_id")
+    radii = radii.agg(F.max("distance").alias("radius"))
+    return top_per_group(radii, GROUP, ["radius", "point_id"], 1).drop("top_rank")

@@ -1,0 +1,121 @@
+"""k-center with outliers for many point sets at once.
+
+Each function takes rows of a set key, ``point_id``, ``v`` and an optional ``weight`` of 0 or more.
+Ascending ``point_id`` is the order that seeds the search and breaks ties.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from ambit.operators.groups import locations
+from ambit.operators.pairs import closest_pair
+from ambit.operators.point_sets import report_per_set
+from ambit.operators.radius_search import (
+    PointSet,
+    Problem,
+    describe_search,
+    first_guess,
+    objective,
+    search_radius,
+    search_tightly,
+    solution_diameter,
+)
+from ambit.runtime import Stopwatch, local_frame, materialize
+
+SEARCH = "initial_guess double, final_guess double, n_guesses int"
+CENTERS = "center_ids array<bigint>, centers array<array<double>>"
+FULL_REPORT = (
+    f"n_points bigint, {SEARCH}, {CENTERS}, center_positions array<bigint>, objective double, "
+    "diameter double, solution_diameter double, solver_ms bigint"
+)
+
+
+def full_report(points: PointSet, problem: Problem) -> dict:
+    """Solve one set of positive weight and describe search and solution as ``FULL_REPORT``."""
+    stopwatch = Stopwatch()
+    with stopwatch.phase("solver"):
+        tried = search_radius(points, problem)
+    solution = tried[-1]
+    return describe_search(tried) | {
+        "n_points": points.n_points,
+        "center_ids": solution.center_ids,
+        "centers": solution.centers,
+        "center_positions": points.positions(solution.center_ids),
+        "objective": objective(points, solution.centers, problem.z),
+        "diameter": points.diameter(),
+        "solution_diameter": solution_diameter(solution.centers),
+        "solver_ms": stopwatch.elapsed_ms["solver"],
+    }
+
+
+def search_starts(points: DataFrame, k: int, zs: Sequence[int]) -> DataFrame:
+    """Per ``z``: the first guess for one whole table, and its closest pair of distinct points."""
+    problems = [Problem(k, z) for z in zs]
+    first = points.select("point_id", "v").orderBy("point_id")
+    head = [row.v for row in first.take(max(problem.witnesses for problem in problems))]
+    pair = closest_pair(materialize(locations(points)))
+    closest = dict(zip(("least_distance", "point_a", "point_b"), pair or ()))
+    records = [{"z": p.z, "initial_guess": first_guess(head, p)} | closest for p in problems]
+    schema = "z int, initial_guess double, least_distance double, point_a bigint, point_b bigint"
+    return local_frame(points.sparkSession, records, schema)
+
+
+def solve_sets(points: DataFrame, by: str, problem: Problem) -> DataFrame:
+    """One ``FULL_REPORT`` row per set."""
+    return report_per_set(points, by, lambda members: [full_report(members, problem)], FULL_REPORT)
+
+
+def compare_alphas(points: DataFrame, by: str, k: int, z: int, alphas: Sequence[int]) -> DataFrame:
+    """The search and its centers for each set and each ``alpha``."""
+    problems = [Problem(k, z, alpha) for alpha in alphas]
+
+    def report(members: PointSet) -> list[dict]:
+        searches = {problem.alpha: search_radius(members, problem) for problem in problems}
+        return [
+            describe_search(tried)
+            | {"alpha": alpha, "center_ids": tried[-1].center_ids}
+            | {"uncovered_weight": tried[-1].uncovered}
+            for alpha, tried in searches.items()
+        ]
+
+    schema = f"alpha int, {SEARCH}, center_ids array<bigint>, uncovered_weight bigint"
+    return report_per_set(points, by, report, schema)
+
+
+def trace_guesses(points: DataFrame, by: str, problem: Problem) -> DataFrame:
+    """One row per set and guess, with the weight that the guess leaves uncovered."""
+
+    def report(members: PointSet) -> list[dict]:
+        return [
+            {
+                "guess_number": number,
+                "radius": attempt.radius,
+                "n_centers": len(attempt.center_ids),
+                "uncovered_weight": attempt.uncovered,
+                "accepted": attempt.uncovered <= problem.z,
+            }
+            for number, attempt in enumerate(search_radius(members, problem, trace=True), start=1)
+        ]
+
+    schema = "guess_number int, radius double, n_centers int, uncovered_weight bigint"
+    return report_per_set(points, by, report, f"{schema}, accepted boolean")
+
+
+def solve_sets_tightly(points: DataFrame, by: str, k: int, z: int, bisections: int = 3) -> DataFrame:
+    """Per set, at least one center and the exact weighted ``objective``.
+
+    Plain doubling promises 6 times the optimum. Three bisections of the last gap promise 3.28.
+    """
+    problem = Problem(k, z)
+
+    def report(members: PointSet) -> list[dict]:
+        solution = search_tightly(members, problem, 0.0, bisections)
+        ids, centers = solution.center_ids, solution.centers
+        if not ids:
+            ids, centers = members.head(1)
+        radius = objective(members, centers, z)
+        return [{"total_weight": members.total_weight, "center_ids": ids, "objective": radius}]
+
+    schema = "total_weight bigint, center_ids array<bigint>, objective double"
+    return report_per_set(points, by, report, schema)

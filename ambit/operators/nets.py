@@ -1,0 +1,85 @@
+"""Covering all points at a given radius with centers that lie more than that radius apart."""
+
+import itertools
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.vectors import (
+    CELL_MARGIN,
+    adjacent_cells,
+    cell_colour,
+    distance,
+    distance_sql,
+    grid_cell,
+    is_bounded_cell,
+)
+from ambit.operators.groups import locations
+from ambit.operators.skew import lookup_join
+from ambit.runtime import materialize, new_folder
+
+
+def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """``center_id`` and ``center`` of such a cover, chosen among the points of a low dimension.
+
+    A grid has cells that fit into any ball around one of their points, coloured so that cells of
+    one colour are out of each other's reach. Colour by colour, every cell makes its first uncovered
+    point a center. That needs no agreement between cells, and a dense cell is just an aggregate.
+    """
+    side = radius / math.sqrt(dimension) / CELL_MARGIN
+    period = math.ceil(radius * CELL_MARGIN / side) + 1
+    places = materialize(
+        locations(points.select("point_id", "v"))
+        .withColumn("cell", grid_cell("v", side, dimension))
+        .withColumn("area", grid_cell("v", radius * CELL_MARGIN, dimension))
+        .withColumn("colour", cell_colour("cell", period, dimension))
+        .sortWithinPartitions("colour")
+    )
+    spark = points.sparkSession
+    folder, centers = new_folder(spark, "centers"), None
+
+    def still_open(candidates: DataFrame) -> DataFrame:
+        if centers is None:
+            return candidates
+        near = _by_area(centers, radius, dimension).withColumnRenamed("area", "reached")
+        covers = (F.col("area") == F.col("reached")) & (distance("v", "center", dimension) <= radius)
+        return candidates.join(near, covers, "left_anti")
+
+    for sweep in itertools.count():
+        # Only the grid's endless outer cells can hold more than one center and need more sweeps.
+        pending = places.where(~is_bounded_cell("cell", dimension)) if sweep else places
+        if sweep and still_open(pending).isEmpty():
+            return centers
+        for colour in range(period**dimension):
+            chosen = (
+                still_open(pending.where(F.col("colour") == colour))
+                .groupBy("cell")
+                .agg(F.min("point_id").alias("center_id"), F.min_by("v", "point_id").alias("center"))
+                .drop("cell")
+            )
+            chosen.write.mode("append").parquet(folder)
+            centers = spark.read.schema(chosen.schema).parquet(folder)
+
+
+def _by_area(centers: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Each center once for every ``area``, a cell as wide as the radius, that it can reach."""
+    placed = centers.withColumn("area", grid_cell("center", radius * CELL_MARGIN, dimension))
+    return placed.withColumn("area", F.explode(adjacent_cells("area", dimension)))
+
+
+def cover_at_radius(points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Per ``point_id``: its nearest of the ``separated_centers`` (ties: lowest id), and how far."""
+    # Being separated, only a handful of centers can reach one area.
+    nearby = (
+        _by_area(separated_centers(points, radius, dimension), radius, dimension)
+        .groupBy("area")
+        .agg(F.collect_list(F.struct("center_id", "center")).alias("nearby"))
+    )
+    placed = points.withColumn("area", grid_cell("v", radius * CELL_MARGIN, dimension))
+    option = f"struct({distance_sql('v', 'c.center', dimension)} AS distance, c.center_id AS id)"
+    return (
+        lookup_join(placed, nearby, ["area"])
+        .withColumn("best", F.expr(f"array_min(transform(nearby, c -> {option}))"))
+        .selectExpr("point_id", "best.id AS center_point_id", "best.distance")
+    )

@@ -1,0 +1,108 @@
+"""Scoring centers by the radius they need to reach all points but the z farthest.
+
+Only the z + 1 farthest points matter, so each task passes on no more than that many.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.vectors import distance_sql
+from ambit.operators.assignment import Centers
+from ambit.operators.ordering import running_totals, top_per_group, top_ranked
+from ambit.operators.radius_search import Coordinates
+from ambit.operators.skew import lookup_join, with_group_figures
+
+# Approximate percentiles miss their rank by at most one part in this many.
+PERCENTILE_ACCURACY = 2_000
+
+
+def farthest_points(assigned: DataFrame, n: int) -> DataFrame:
+    """The ``n`` points farthest from their center, by ``outlier_rank`` (ties: lowest id)."""
+    return top_ranked(assigned, [F.desc("distance"), "point_id"], n, "outlier_rank")
+
+
+def largest_distances(assigned: DataFrame, by: str, n: int) -> DataFrame:
+    """The ``n`` largest values of ``distance`` in each group, with their ``place``."""
+    return top_per_group(assigned.select(by, "distance"), [by], [F.desc("distance")], n, "place")
+
+
+def _distance_after(z: Column) -> Column:
+    """Aggregate over ``largest_distances``: the one at place z + 1, or 0 if there are fewer."""
+    return F.max(F.when(F.col("place") > z, F.col("distance")).otherwise(0.0)).alias("objective")
+
+
+def plan_objectives(points: DataFrame, centers: Centers, zs: Sequence[int]) -> DataFrame:
+    """``objective`` per plan and ``z``: with too few points the least distance, with none 0."""
+    largest = largest_distances(centers.assign(points), "plan_name", max(zs) + 1)
+    return (
+        centers.table.select("plan_name")
+        .distinct()
+        .join(largest, "plan_name", "left")
+        .withColumn("z", F.explode(F.lit(list(zs))))
+        .groupBy("plan_name", "z")
+        .agg(F.expr("coalesce(min(distance) FILTER (WHERE place <= z + 1), 0) AS objective"))
+    )
+
+
+def score(points: DataFrame, plans: Sequence[Coordinates], zs: Sequence[int]) -> list[float]:
+    """In one scan, the objective of each list of centers under its own z; 0 with too few points."""
+    named = {str(number): dict(enumerate(centers)) for number, centers in enumerate(plans)}
+    assigned = Centers.of(points.sparkSession, named).assign(points)
+    z = F.get(F.lit(list(zs)), F.col("plan_name").cast("int"))
+    largest = largest_distances(assigned, "plan_name", max(zs) + 1)
+    found = dict(largest.groupBy("plan_name").agg(_distance_after(z)).collect())
+    return [found.get(str(number), 0.0) for number in range(len(plans))]
+
+
+def score_groups(
+    points: DataFrame, solutions: DataFrame, by: str, z: int, dimension: int
+) -> DataFrame:
+    """Add to each group's row with ``centers`` their ``objective`` over the points of that group."""
+    nearest = F.expr(f"array_min(transform(centers, c -> {distance_sql('v', 'c', dimension)}))")
+    assigned = lookup_join(points, solutions.select(by, "centers"), [by])
+    largest = largest_distances(assigned.withColumn("distance", nearest), by, z + 1)
+    return solutions.join(largest.groupBy(by).agg(_distance_after(F.lit(z))), by)
+
+
+def objective_without_share(assigned: DataFrame, by: str, percent: int) -> DataFrame:
+    """Per group, the exact objective when the farthest ``percent`` of its points are ignored.
+
+    Here z grows with the data. An approximate percentile with a safety margin cuts off the tail,
+    and only that tail is ranked, in slices.
+    """
+    safe_share = max(0.0, 1 - percent / 100 - 4 / PERCENTILE_ACCURACY)
+    tail = with_group_figures(
+        assigned,
+        [by],
+        n_points=F.count("*"),
+        cutoff=F.percentile_approx("distance", safe_share, PERCENTILE_ACCURACY),
+    ).where("distance >= cutoff")
+    steps = tail.groupBy(by, "n_points", "distance").count()
+    return (
+        running_totals(steps, "distance", {"place": F.col("count")}, [by], descending=True)
+        .withColumn("z", F.expr(f"n_points * {percent} DIV 100"))
+        .groupBy(by, "n_points", "z")
+        .agg(_distance_after(F.col("z")), F.max("distance").alias("max_distance"))
+    )
+
+
+def estimate_objectives(assigned: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """Per plan and ``outlier_percent``, the objective to within a thousandth of the ranks."""
+    shares = [1 - percent / 100 for percent in percents]
+    return (
+        assigned.groupBy("plan_name")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.percentile_approx("distance", shares, PERCENTILE_ACCURACY).alias("estimates"),
+        )
+        .select("*", F.posexplode(F.lit(list(percents))).alias("i", "outlier_percent"))
+        .selectExpr(
+            "plan_name",
+            "outlier_percent",
+            "n_points",
+            "n_points * outlier_percent DIV 100 AS z",
+            "estimates[i] AS objective_estimate",
+        )
+    )

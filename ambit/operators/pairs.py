@@ -1,0 +1,101 @@
+"""Pairs of points: those within a radius, the closest one, and full distance tables."""
+
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.functions.vectors import distance
+from ambit.kernels.blocks import Block, to_block
+from ambit.kernels.geometry import close_pairs, closest_distinct
+from ambit.operators.groups import as_one_group, locations
+from ambit.operators.routing import Match
+from ambit.operators.skew import lookup_join
+from ambit.operators.spatial_join import spatial_join
+from ambit.runtime import materialize, task_count
+
+# A distance table is computed in squares of about this many points a side.
+TABLE_BLOCK = 500
+PAIRS_PER_TASK = 20_000_000
+
+
+def pairs_within(points: DataFrame, radius: float) -> DataFrame:
+    """Each pair of distinct locations at ``radius`` or less, and how many point pairs it holds."""
+
+    def list_pairs(askers: Block, targets: Block, reach: float) -> Iterator[dict]:
+        for a, b, between in close_pairs(askers.x, targets.x, reach):
+            ascending = askers.ids[a] < targets.ids[b]
+            a, b = a[ascending], b[ascending]
+            yield {
+                "location_a": askers.ids[a],
+                "location_b": targets.ids[b],
+                "distance": between[ascending],
+                "n_point_pairs": askers.weights[a] * targets.weights[b],
+            }
+
+    sites = materialize(as_one_group(locations(points))).withColumn("reach", F.lit(radius))
+    schema = "location_a bigint, location_b bigint, distance double, n_point_pairs bigint"
+    return spatial_join(sites, Match.WITHIN, list_pairs, schema).drop("group_id")
+
+
+def closest_pair(places: DataFrame) -> Row | None:
+    """The least positive ``distance`` among stored ``locations``, with ``point_a`` < ``point_b``.
+
+    The closest pair inside any one batch of rows bounds the radius that the join has to search.
+    Ties go to the lowest ids. None if no two locations lie apart.
+    """
+
+    def closest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        limit = math.inf
+        for block in map(to_block, batches):
+            if found := closest_distinct(block, block, limit):
+                limit = found[0]
+        yield pa.record_batch({"distance": [limit]})
+
+    def closest(askers: Block, targets: Block, reach: float) -> Iterator[dict]:
+        if found := closest_distinct(askers, targets, reach):
+            yield {"distance": [found[0]], "point_a": [found[1]], "point_b": [found[2]]}
+
+    bound = places.mapInArrow(closest_per_batch, "distance double").agg(F.min("distance")).first()[0]
+    sites = as_one_group(places).withColumn("reach", F.lit(bound))
+    schema = "distance double, point_a bigint, point_b bigint"
+    pairs = spatial_join(sites, Match.WITHIN, closest, schema).drop("group_id")
+    return pairs.orderBy(*pairs.columns).first()
+
+
+def distance_table(points: DataFrame, by: str, dimension: int) -> DataFrame:
+    """``point_a`` < ``point_b`` and their ``distance``, for every two points of one set.
+
+    The result is quadratic in the size of a set by definition. A large set is dealt into blocks,
+    and every two blocks form a join key of their own, so no task makes more than its share.
+    """
+    sizes = points.groupBy(by).count()
+    n_pairs = sizes.agg(F.sum(F.pow("count", 2) / 2)).first()[0] or 0
+    tasks = task_count(points.sparkSession, n_pairs, PAIRS_PER_TASK)
+    blocks = sizes.where(F.col("count") > TABLE_BLOCK)
+    dealt = (
+        lookup_join(points.select(by, "point_id", "v"), blocks, [by])
+        .withColumn("n_blocks", F.expr(f"coalesce(ceil(count / {TABLE_BLOCK}), 1)"))
+        .withColumn("block", salt(F.col("n_blocks"), "point_id"))
+    )
+    key = [by, "first", "second"]
+    left = dealt.selectExpr(
+        by, "block first", "explode(sequence(block, n_blocks - 1)) second", "point_id a", "v va"
+    )
+    right = dealt.selectExpr(
+        by, "explode(sequence(0, block)) first", "block second", "point_id b", "v vb"
+    )
+    return (
+        left.repartition(tasks, *key)
+        .join(right.repartition(tasks, *key).hint("merge"), key)
+        .where("first < second OR a < b")
+        .select(
+            by,
+            F.least("a", "b").alias("point_a"),
+            F.greatest("a", "b").alias("point_b"),
+            distance("va", "vb", dimension).alias("distance"),
+        )
+    )

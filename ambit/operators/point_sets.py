@@ -1,0 +1,181 @@
+"""Solving many point sets: small ones side by side in tasks, large ones across the cluster."""
+
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.vectors import distances_to
+from ambit.kernels.blocks import Block, to_block
+from ambit.kernels.geometry import ball_sums, closest_distinct, distances, farthest, weigh
+from ambit.operators.disk_cover import DiskCoverer
+from ambit.operators.extent import farthest_pair
+from ambit.operators.groups import keyed_schema, locations, map_groups, split_by_group_size
+from ambit.operators.pairs import closest_pair
+from ambit.operators.radius_search import Attempt, Coordinates, PointSet, Problem
+from ambit.runtime import local_frame, materialize, new_folder
+
+# The largest set that is solved inside a task, and the largest whose distances are kept there.
+TASK_SET_POINTS = 30_000
+MATRIX_POINTS = 3_000
+POINTS_PER_TASK = 100_000
+
+GUESSES_PER_SCAN = 4
+CONCURRENT_SETS = 4
+SETS_PER_WRITE = 64
+
+# Turns one point set into the records that are reported about it.
+Report = Callable[[PointSet], list[dict]]
+
+
+def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
+    """Apply ``report`` to each set of ``point_id``, ``v`` and an optional ``weight`` of 0 or more."""
+
+    def solve_in_task(rows: pa.Table) -> Iterator[dict]:
+        records = report(BlockPoints(to_block(rows)))
+        yield {name: [record[name] for record in records] for name in records[0]}
+
+    points = points.select(by, *(c for c in ("point_id", "v", "weight") if c in points.columns))
+    small, large = split_by_group_size(points, [by], TASK_SET_POINTS, POINTS_PER_TASK)
+    reports = map_groups(small, [by], solve_in_task, schema)
+    return reports if large is None else reports.union(_report_large(large, by, report, schema))
+
+
+def _report_large(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
+    """Give each large set jobs of its own. Sorted storage lets them skip the other sets' rows."""
+    spark = points.sparkSession
+    stored = materialize(points.drop("group_rows").orderBy(by, "point_id"))
+    schema, folder = keyed_schema(points, [by], schema), new_folder(spark, "large-sets")
+
+    @inheritable_thread_target(spark)
+    def solve(key) -> list[dict]:
+        members = TablePoints(stored.where(F.col(by) == F.lit(key)).drop(by))
+        return [{by: key} | record for record in report(members)]
+
+    keys = (row[by] for row in stored.select(by).distinct().toLocalIterator())
+    with ThreadPoolExecutor(CONCURRENT_SETS) as pool:
+        while portion := list(itertools.islice(keys, SETS_PER_WRITE)):
+            records = list(itertools.chain.from_iterable(pool.map(solve, portion)))
+            local_frame(spark, records, schema).write.mode("append").parquet(folder)
+    return spark.read.schema(schema).parquet(folder)
+
+
+class BlockPoints:
+    """A ``PointSet`` that one task holds."""
+
+    def __init__(self, block: Block) -> None:
+        self._block = block
+        self.n_points, self.total_weight = block.ids.size, int(block.weights.sum())
+        self._matrix = distances(block.x, block.x) if self.n_points <= MATRIX_POINTS else None
+
+    def head(self, n: int) -> tuple[list[int], Coordinates]:
+        return self._block.ids[:n].tolist(), self._block.x[:, :n].T.tolist()
+
+    def least_distance(self) -> float | None:
+        pair = closest_distinct(self._block, self._block)
+        return pair and pair[0]
+
+    def attempts(
+        self, radii: Iterable[float], problem: Problem, trace: bool = False
+    ) -> Iterator[Attempt]:
+        return (self._attempt(radius, problem) for radius in radii)
+
+    def farthest_from(self, centers: Coordinates, n: int) -> Iterable[tuple[float, int]]:
+        weighty = self._block.take(self._block.weights > 0)
+        lengths = distances(np.array(centers).T, weighty.x).min(axis=0)
+        order = np.argsort(-lengths)[:n]
+        return zip(lengths[order], weighty.weights[order], strict=True)
+
+    def diameter(self) -> float:
+        x = self._block.x
+        return float((farthest(x, x)[1] if self._matrix is None else self._matrix).max())
+
+    def positions(self, ids: Sequence[int]) -> list[int]:
+        return (np.searchsorted(self._block.ids, ids) + 1).tolist()
+
+    def _attempt(self, radius: float, problem: Problem) -> Attempt:
+        ids, x, weights = self._block
+        ball, disk = problem.disks(radius)
+        uncovered = np.flatnonzero(weights)
+        balls, chosen = self._ball_weights(uncovered, ball), []
+        while uncovered.size:
+            chosen.append(balls.argmax())
+            in_disk = self._distances_from(chosen[-1])[uncovered] <= disk
+            covered, uncovered = uncovered[in_disk], uncovered[~in_disk]
+            if len(chosen) == problem.k:
+                break
+            if covered.size < uncovered.size:
+                balls -= self._ball_weights(covered, ball)
+            else:
+                balls = self._ball_weights(uncovered, ball)
+        left = int(weights[uncovered].sum())
+        return Attempt(radius, ids[chosen].tolist(), x[:, chosen].T.tolist(), left)
+
+    def _distances_from(self, point: int) -> np.ndarray:
+        x = self._block.x
+        return distances(x[:, [point]], x)[0] if self._matrix is None else self._matrix[point]
+
+    def _ball_weights(self, members: np.ndarray, radius: float) -> np.ndarray:
+        """Per point, the weight of the given members within ``radius`` of it."""
+        _, x, weights = self._block
+        if self._matrix is None:
+            return ball_sums(x, x[:, members], weights[members], radius)
+        return weigh((self._matrix[members] <= radius).T, weights[members])
+
+
+class TablePoints:
+    """A ``PointSet`` that stays distributed. Only bounded results come back from its jobs."""
+
+    def __init__(self, points: DataFrame) -> None:
+        self._points = points
+        self.n_points = points.count()
+        self._places = materialize(locations(points))
+
+    @cached_property
+    def _coverer(self) -> DiskCoverer:
+        return DiskCoverer(self._places)
+
+    @property
+    def total_weight(self) -> int:
+        return self._coverer.total_weight
+
+    def head(self, n: int) -> tuple[list[int], Coordinates]:
+        rows = self._points.select("point_id", "v").orderBy("point_id").take(n)
+        return [row.point_id for row in rows], [row.v for row in rows]
+
+    def least_distance(self) -> float | None:
+        pair = closest_pair(self._places)
+        return pair and pair.distance
+
+    def attempts(
+        self, radii: Iterable[float], problem: Problem, trace: bool = False
+    ) -> Iterator[Attempt]:
+        radii = iter(radii)
+        for radius in radii:
+            lost = self._coverer.out_of_reach(problem.k, problem.disks(radius)[1])
+            if lost > problem.z and not trace:
+                yield Attempt(radius, [], [], lost)
+                continue
+            together = [radius, *itertools.islice(radii, GUESSES_PER_SCAN - 1)]
+            covers = self._coverer.cover(problem.k, [problem.disks(r) for r in together])
+            for guess, picks in zip(together, covers, strict=True):
+                left = self.total_weight - sum(pick.newly_covered for pick in picks)
+                yield Attempt(guess, [p.point_id for p in picks], [p.v for p in picks], left)
+
+    def farthest_from(self, centers: Coordinates, n: int) -> Iterable[tuple[float, int]]:
+        length = F.array_min(distances_to("v", centers)).alias("length")
+        weighty = self._places.where("weight > 0").select(length, "weight")
+        return weighty.orderBy(F.desc("length")).take(n)
+
+    def diameter(self) -> float:
+        pair = farthest_pair(self._places, len(self._places.first().v))
+        return pair.diameter if pair else 0.0
+
+    def positions(self, ids: Sequence[int]) -> list[int]:
+        return list(self._points.agg(*(F.count_if(F.col("point_id") <= i) for i in ids)).first())

@@ -1,0 +1,197 @@
+"""Product popularity: the number of distinct customers who bought a product.
+
+Every count first reduces the rows to distinct product-customer pairs. That shuffle is keyed by the
+pair, so a product or customer with a third of all rows is still spread over all tasks.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ambit.functions.calendar import period_start
+from ambit.functions.hashing import salt
+from ambit.functions.text import split_words
+from ambit.operators.ordering import running_totals, top_per_group, top_ranked
+from ambit.operators.skew import broadcast_if_small, count_in_two_steps, lookup_join
+from ambit.runtime import materialize
+
+ALL_COUNTRIES = "all"
+
+
+def is_purchase() -> Column:
+    """True for a row in which a known customer bought some of a known product."""
+    return F.expr("quantity > 0 AND product IS NOT NULL AND customer_id IS NOT NULL")
+
+
+def purchases(invoices: DataFrame) -> DataFrame:
+    """The rows that count towards popularity. A return cancels nothing."""
+    return invoices.where(is_purchase())
+
+
+def in_country(rows: DataFrame, country: str) -> DataFrame:
+    """The rows of exactly that country, or every row for ``"all"``."""
+    return rows if country == ALL_COUNTRIES else rows.where(F.col("country") == country)
+
+
+def distinct_pairs(bought: DataFrame) -> DataFrame:
+    return bought.select("product", "customer_id").distinct()
+
+
+def popularity(bought: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``popularity`` per product, separately for each value of the ``by`` columns."""
+    return bought.groupBy(*by, "product").agg(F.count_distinct("customer_id").alias("popularity"))
+
+
+def popularity_by_partition(bought: DataFrame) -> DataFrame:
+    """The same rows as ``popularity``, from one partial count per product and partition."""
+    partition = F.spark_partition_id()
+    return count_in_two_steps(distinct_pairs(bought), "product", partition, "popularity")
+
+
+def popularity_salted(bought: DataFrame, buckets: int) -> DataFrame:
+    """The same rows as ``popularity``, from at most ``buckets`` partial counts per product."""
+    bucket = salt(buckets, "customer_id")
+    return count_in_two_steps(distinct_pairs(bought), "product", bucket, "popularity")
+
+
+def top_products(counts: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``n`` most popular products, overall or per group. Ties go to the lower product."""
+    order = [F.desc("popularity"), "product"]
+    best = top_per_group(counts, by, order, n) if by else top_ranked(counts, order, n)
+    return best.select(*by, "top_rank", "product", "popularity")
+
+
+def head_counts(invoices: DataFrame) -> DataFrame:
+    """Rows, purchases, pairs, products and customers per known country, and over all rows."""
+    combinations = invoices.groupBy(
+        "country",
+        F.when(is_purchase(), F.col("product")).alias("product"),
+        F.when(is_purchase(), F.col("customer_id")).alias("customer_id"),
+    ).agg(F.count("*").alias("n"))
+    # A row that counts for nothing gives even an empty table its total.
+    nothing = invoices.sparkSession.range(1).selectExpr("0L AS n")
+    return (
+        combinations.unionByName(nothing, allowMissingColumns=True)
+        .rollup("country")
+        .agg(
+            (F.grouping("country") == 1).alias("is_total"),
+            F.sum("n").alias("n_rows"),
+            F.sum(F.when(F.isnotnull("product"), F.col("n")).otherwise(0)).alias("n_purchases"),
+            F.count_distinct("product", "customer_id").alias("n_pairs"),
+            F.count_distinct("product").alias("n_products"),
+            F.count_distinct("customer_id").alias("n_customers"),
+        )
+        .where("is_total OR country IS NOT NULL")
+        .fillna({"country": ALL_COUNTRIES})
+        .select(
+            "is_total", "country", "n_rows", "n_purchases", "n_pairs", "n_products", "n_customers"
+        )
+    )
+
+
+def _with_period(bought: DataFrame, period: str) -> DataFrame:
+    start = period_start("ts", period).alias(f"{period}_start")
+    return bought.where(F.isnotnull("ts")).select("product", "customer_id", start)
+
+
+def monthly_leaders(bought: DataFrame, n: int) -> DataFrame:
+    """Each month's top ``n`` products, with their rank and popularity in the month before.
+
+    No month is ranked in full: a leader's earlier rank is the number of products it did not beat.
+    """
+    monthly = materialize(popularity(_with_period(bought, "month"), ["month_start"]))
+    leaders = materialize(top_products(monthly, n, ["month_start"]))
+    n_leaders = leaders.count()
+    key = ["month_start", "product"]
+    before = monthly.withColumn("month_start", F.add_months("month_start", 1))
+    standings = before.join(broadcast_if_small(leaders, n_leaders), key, "left_semi")
+    rivals = before.selectExpr("month_start", "product AS rival", "popularity AS rival_popularity")
+    previous = (
+        rivals.join(broadcast_if_small(standings, n_leaders), "month_start")
+        .where("rival_popularity > popularity OR rival_popularity = popularity AND rival <= product")
+        .groupBy(*key)
+        .agg(
+            F.count("*").cast("int").alias("previous_rank"),
+            F.max("popularity").alias("previous_popularity"),
+        )
+    )
+    return leaders.join(previous, key, "left").select(
+        *leaders.columns, "previous_rank", "previous_popularity"
+    )
+
+
+def moving_popularity(bought: DataFrame, weeks: int) -> DataFrame:
+    """Popularity in every window that starts on a Monday and lasts ``weeks`` weeks."""
+    starts = F.array(*(F.date_sub("week_start", 7 * back) for back in range(weeks)))
+    windows = _with_period(bought, "week").withColumn("window_start", F.explode(starts))
+    return popularity(windows, ["window_start"])
+
+
+def reach_growth(bought: DataFrame) -> DataFrame:
+    """Per product and month: first-time buyers, returning buyers and popularity so far."""
+    so_far = Window.partitionBy("product").orderBy("month_start")
+    return (
+        _with_period(bought, "month")
+        .groupBy("product", "customer_id")
+        .agg(F.sort_array(F.collect_set("month_start")).alias("months"))
+        .select("product", F.posexplode("months").alias("earlier_months", "month_start"))
+        .groupBy("product", "month_start")
+        .agg(
+            F.count_if(F.col("earlier_months") == 0).alias("new_customers"),
+            F.count_if(F.col("earlier_months") > 0).alias("returning_customers"),
+        )
+        .withColumn("popularity_to_date", F.sum("new_customers").over(so_far))
+    )
+
+
+def net_of_returns(invoices: DataFrame) -> DataFrame:
+    """Popularity beside ``net_popularity``: the customers who bought more than they returned."""
+    return (
+        invoices.dropna(subset=["product", "customer_id", "quantity"])
+        .groupBy("product", "customer_id")
+        .agg(F.max("quantity").alias("largest"), F.sum("quantity").alias("kept"))
+        .where("largest > 0")
+        .groupBy("product")
+        .agg(F.count("*").alias("popularity"), F.expr("count_if(kept > 0) AS net_popularity"))
+    )
+
+
+def long_tail(counts: DataFrame) -> DataFrame:
+    """Per popularity: its products, those at least as popular, and their share of all pairs."""
+    histogram = counts.groupBy("popularity").agg(F.count("*").alias("n_products"))
+    at_least = {
+        "n_products_at_least": F.col("n_products"),
+        "pairs_at_least": F.expr("n_products * popularity"),
+    }
+    totals = running_totals(histogram, "popularity", at_least, descending=True)
+    share = F.col("pairs_at_least") / totals.agg(F.max("pairs_at_least")).scalar()
+    return totals.withColumn("pair_share_at_least", share).drop("pairs_at_least")
+
+
+def customer_profiles(bought: DataFrame) -> DataFrame:
+    """Per customer: distinct products, their mean popularity, and how many nobody else bought."""
+    pairs = materialize(distinct_pairs(bought))
+    counts = pairs.groupBy("product").agg(F.count("*").alias("popularity"))
+    return (
+        lookup_join(pairs, counts, ["product"])
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("n_products"),
+            F.avg("popularity").alias("mean_popularity"),
+            F.count_if(F.col("popularity") == 1).alias("n_sole_buyer"),
+        )
+    )
+
+
+def word_popularity(bought: DataFrame) -> DataFrame:
+    """Per word of the descriptions: the distinct customers and the distinct products it reaches."""
+    described = bought.where(F.isnotnull("description"))
+
+    def reach(rows: DataFrame, column: str, name: str) -> DataFrame:
+        words = rows.select(F.explode(split_words("description")).alias("word"), column)
+        return words.groupBy("word").agg(F.count_distinct(column).alias(name))
+
+    catalogue = described.select("description", "product").distinct()
+    customers = reach(described, "customer_id", "popularity")
+    return customers.join(reach(catalogue, "product", "n_products"), "word")

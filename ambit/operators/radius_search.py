@@ -1,0 +1,158 @@
+"""Weighted k-center with outliers as a search over radii (Charikar et al., 2001).
+
+For a guessed radius, a greedy cover places up to k centers. Each goes to the point whose ball holds
+most uncovered weight, and covers a wider disk around it. A guess is good enough when at most z
+weight stays uncovered. The search is the same whether a point set fits a task or spans the cluster.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
+
+import numpy as np
+
+from ambit.kernels.geometry import distances, two_nearest
+
+Coordinates = Sequence[Sequence[float]]
+
+
+@dataclass(frozen=True)
+class Problem:
+    """Up to ``k`` centers that leave out a weight of at most ``z``.
+
+    ``alpha`` widens ball and disk for points that stand in for others up to ``alpha`` optimal radii
+    away: 0 for raw points, 2 for a coreset of k + z + 1 picks (Ceccarello et al., 2019).
+    """
+
+    k: int
+    z: int
+    alpha: float = 0
+
+    def __post_init__(self) -> None:
+        if self.k < 1 or self.z < 0 or self.alpha < 0:
+            raise ValueError(f"k must be at least 1, z and alpha at least 0: {self}")
+
+    @property
+    def witnesses(self) -> int:
+        """Among this many points, two must share a center in any solution."""
+        return self.k + self.z + 1
+
+    def disks(self, radius: float) -> tuple[float, float]:
+        """The radius of the ball that is weighed and of the disk that is then covered."""
+        return (1 + 2 * self.alpha) * radius, (3 + 4 * self.alpha) * radius
+
+
+class Attempt(NamedTuple):
+    """The greedy cover at one guess."""
+
+    radius: float
+    center_ids: list[int]
+    centers: Coordinates
+    uncovered: int
+
+
+class PointSet(Protocol):
+    """What the search and its reports need from a non-empty set of weighted points."""
+
+    n_points: int
+    total_weight: int
+
+    def head(self, n: int) -> tuple[list[int], Coordinates]:
+        """Ids and coordinates of the first ``n`` points in order of id."""
+
+    def least_distance(self) -> float | None:
+        """The least positive distance between two points, if there is one."""
+
+    def attempts(
+        self, radii: Iterable[float], problem: Problem, trace: bool = False
+    ) -> Iterator[Attempt]:
+        """The greedy cover at each radius, computed on demand.
+
+        Without ``trace``, a guess that cannot succeed may come back without centers and with only a
+        lower bound for its uncovered weight.
+        """
+
+    def farthest_from(self, centers: Coordinates, n: int) -> Iterable[tuple[float, int]]:
+        """Distance and weight of the ``n`` points of positive weight farthest from the centers."""
+
+    def diameter(self) -> float:
+        """The largest distance between two points."""
+
+    def positions(self, ids: Sequence[int]) -> list[int]:
+        """The places of these points in order of id, from 1."""
+
+
+def first_guess(head: Coordinates, problem: Problem) -> float:
+    """Half the least distance among the first k + z + 1 points, or 0 if there are fewer."""
+    if len(head) < problem.witnesses:
+        return 0.0
+    x = np.array(head[: problem.witnesses]).T
+    _, _, to_nearest_other = two_nearest(x, x)
+    return float(to_nearest_other.min()) / 2
+
+
+def _guesses(points: PointSet, radius: float) -> Iterator[float]:
+    """Doubling radii. As 0 cannot be doubled, half the least positive distance follows it."""
+    if radius == 0:
+        yield radius
+        radius = (points.least_distance() or 0) / 2
+    while radius > 0:
+        yield radius
+        radius *= 2
+
+
+def search_radius(
+    points: PointSet, problem: Problem, start: float | None = None, trace: bool = False
+) -> list[Attempt]:
+    """Double the guess until it is good enough. Returns all attempts; the last is the solution."""
+    if start is None:
+        start = first_guess(points.head(problem.witnesses)[1], problem)
+    tried = []
+    for attempt in points.attempts(_guesses(points, start), problem, trace):
+        tried.append(attempt)
+        if attempt.uncovered <= problem.z:
+            break
+    return tried
+
+
+def describe_search(tried: Sequence[Attempt]) -> dict:
+    return {
+        "initial_guess": tried[0].radius,
+        "final_guess": tried[-1].radius,
+        "n_guesses": len(tried),
+    }
+
+
+def search_tightly(
+    points: PointSet, problem: Problem, lower_bound: float, bisections: int
+) -> Attempt:
+    """A solution whose guess exceeds the optimal radius by a factor below 2 ** 0.5 ** bisections.
+
+    A failed guess is always too small, so the gap to the last failure bounds the excess.
+    ``lower_bound`` must not exceed the optimal radius.
+    """
+    *failures, best = search_radius(points, problem, lower_bound)
+    too_small = failures[-1].radius if failures else 0
+    for _ in range(bisections if too_small else 0):
+        attempt = next(points.attempts([math.sqrt(too_small) * math.sqrt(best.radius)], problem))
+        if attempt.uncovered <= problem.z:
+            best = attempt
+        else:
+            too_small = attempt.radius
+    return best
+
+
+def objective(points: PointSet, centers: Coordinates, z: int) -> float:
+    """The least radius around the centers that leaves a weight of at most ``z`` outside."""
+    outside = 0
+    for length, weight in points.farthest_from(centers, z + 1):
+        outside += weight
+        if outside > z:
+            return float(length)
+    return 0.0
+
+
+def solution_diameter(centers: Coordinates) -> float:
+    x = np.array(centers).T
+    return float(distances(x, x).max())

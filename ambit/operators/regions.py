@@ -1,0 +1,99 @@
+"""Cutting a point table into regions that hold similar numbers of rows.
+
+The cuts follow the medians of a bounded sample, so dense places get small regions whatever the
+dimension. Groups are cut apart before space is: small groups share a region, large ones get many.
+"""
+
+import math
+from collections.abc import Callable
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import in_sample
+from ambit.kernels.blocks import Rows, coordinates, numbers
+
+SAMPLES_PER_REGION = 12
+MIN_SAMPLE = 2_000
+
+
+def _sort_keys(rows: Rows) -> np.ndarray:
+    return np.vstack([numbers(rows, "group_id"), coordinates(rows)])
+
+
+class SplitTree(NamedTuple):
+    """A binary tree of cuts whose leaves are the regions. Axis 0 is the ``group_id``.
+
+    Rows above a node's pivot go to node ``child + 1`` and the others to ``child``. A leaf has an
+    infinite pivot and is its own child.
+    """
+
+    dimension: int
+    axis: np.ndarray
+    pivot: np.ndarray
+    child: np.ndarray
+
+    @classmethod
+    def fit(cls, points: DataFrame, n_rows: int, n_regions: int) -> "SplitTree":
+        """Cut ``n_rows`` rows of ``group_id``, ``point_id`` and ``v`` into about ``n_regions``."""
+        fraction = max(MIN_SAMPLE, n_regions * SAMPLES_PER_REGION) / n_rows
+        sample = points.where(in_sample(fraction, "group_id", "point_id"))
+        sample = sample.select("group_id", "v").toArrow()
+        keys = _sort_keys(sample)
+        leaf_size = 1.5 * sample.num_rows / n_regions
+        members, nodes = [np.arange(sample.num_rows)], []
+        for node, rows in enumerate(members):
+            extent = np.ptp(keys[:, rows], axis=1)
+            if rows.size <= leaf_size or not extent.any():
+                nodes.append((0, math.inf, node))
+                continue
+            axis = 0 if extent[0] else extent.argmax()
+            values = keys[axis, rows]
+            median = np.sort(values)[(rows.size - 1) // 2]
+            pivot = min(median, values[values < values.max()].max())
+            nodes.append((axis, pivot, len(members)))
+            members += [rows[values <= pivot], rows[values > pivot]]
+        return cls(len(keys) - 1, *map(np.array, zip(*nodes, strict=True)))
+
+    def locate(self, rows: Rows) -> np.ndarray:
+        """The region of each row."""
+        keys, each = _sort_keys(rows), np.arange(rows.num_rows)
+        nodes = np.zeros(rows.num_rows, dtype=np.intp)
+        while (self.child[nodes] != nodes).any():
+            nodes = self.child[nodes] + (keys[self.axis[nodes], each] > self.pivot[nodes])
+        return nodes
+
+    def search(self, at: np.ndarray, enters: Callable) -> tuple[np.ndarray, np.ndarray]:
+        """Walk the items ``at`` down the tree, into every node for which ``enters(at, nodes)``.
+
+        Returns an item and a region for each leaf that is reached.
+        """
+        nodes, reached = np.zeros_like(at), [np.empty((2, 0), dtype=np.intp)]
+        while at.size:
+            entered = enters(at, nodes)
+            at, nodes = at[entered], nodes[entered]
+            leaf = self.child[nodes] == nodes
+            reached.append([at[leaf], nodes[leaf]])
+            at, nodes = at[~leaf].repeat(2), np.add.outer(self.child[nodes[~leaf]], [0, 1]).ravel()
+        items, regions = np.hstack(reached)
+        return items, regions
+
+    def label(self, points: DataFrame) -> DataFrame:
+        """Add the ``region`` column."""
+
+        @F.arrow_udf("int")
+        def region(group_id: pa.Array, v: pa.Array) -> pa.Array:
+            return pa.array(self.locate(pa.table({"group_id": group_id, "v": v})), pa.int32())
+
+        return points.withColumn("region", region("group_id", "v"))
+
+    def fold(self, regions: np.ndarray, values: np.ndarray, merge: np.ufunc, neutral) -> np.ndarray:
+        """Merge figures of regions into one figure per node. The last axis counts the nodes."""
+        folded = np.full((self.child.size, *values.shape[:-1]), neutral, dtype=values.dtype)
+        merge.at(folded, regions, values.T)
+        for node in np.flatnonzero(self.pivot < math.inf)[::-1]:
+            folded[node] = merge(folded[self.child[node]], folded[self.child[node] + 1])
+        return np.ascontiguousarray(folded.T)

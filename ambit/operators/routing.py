@@ -1,0 +1,157 @@
+"""Deciding to which other regions each point of a spatial join has to travel."""
+
+import math
+from collections.abc import Iterator
+from enum import Enum, auto
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.functions.vectors import bounding_box
+from ambit.kernels.blocks import coordinates, numbers, present
+from ambit.kernels.geometry import box_distances
+from ambit.operators.regions import SplitTree
+
+# A region with more rows than this is dealt into several tiles by hash.
+TILE_ROWS = 500_000
+# How many pairs of a point and a tile a task looks at in one go.
+ROUTING_PAIRS = 4_000_000
+
+ROUTED = (
+    "asker_tile bigint, target_tile bigint, group_id bigint, point_id bigint, v array<double>, "
+    "reach double, weight bigint, asker_weight bigint"
+)
+
+
+class Match(Enum):
+    """Which targets an asker has to meet."""
+
+    WITHIN = auto()
+    BEYOND = auto()
+    # Like WITHIN, but a region wholly in reach is not met: the asker is handed its total weight.
+    WEIGHT_WITHIN = auto()
+
+
+def route_sites(sites: DataFrame, tree: SplitTree, match: Match) -> DataFrame:
+    """Copy each site to every pair of ``asker_tile`` and ``target_tile`` that needs it."""
+    measures = (
+        tree.label(sites)
+        .groupBy("region", F.isnotnull("reach").alias("asks"), F.isnotnull("weight").alias("serves"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("weight").alias("weight"),
+            F.min("group_id").alias("first_group"),
+            F.max("group_id").alias("last_group"),
+            F.min("reach").alias("least_reach"),
+            F.max("reach").alias("greatest_reach"),
+            *bounding_box("v", tree.dimension),
+        )
+    )
+    router = _Router(tree, measures.toArrow(), match)
+    hashed = sites.withColumn("hash", salt(2**31, "group_id", "point_id"))
+    return hashed.mapInArrow(router.route, ROUTED)
+
+
+class _Side:
+    """Where the askers, or the targets, under each node of the tree lie."""
+
+    def __init__(self, tree: SplitTree, measures: pa.Table) -> None:
+        regions, longs = numbers(measures, "region"), np.iinfo(np.int64)
+        low, high = (coordinates(measures, name, tree.dimension) for name in ("low", "high"))
+        first, last = numbers(measures, "first_group"), numbers(measures, "last_group")
+        self.low = tree.fold(regions, low, np.minimum, math.inf)
+        self.high = tree.fold(regions, high, np.maximum, -math.inf)
+        self.first_group = tree.fold(regions, first, np.minimum, longs.max)
+        self.last_group = tree.fold(regions, last, np.maximum, longs.min)
+
+    def box(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.low.take(nodes, axis=1), self.high.take(nodes, axis=1)
+
+
+class _Router:
+    """The exact size and extent of every region, and the routes that follow from them."""
+
+    def __init__(self, tree: SplitTree, measures: pa.Table, match: Match) -> None:
+        def per_node(rows: pa.Table, name: str, merge: np.ufunc, neutral: float) -> np.ndarray:
+            return tree.fold(numbers(rows, "region"), numbers(rows, name), merge, neutral)
+
+        asking, serving = measures.filter(measures["asks"]), measures.filter(measures["serves"])
+        self.tree, self.match = tree, match
+        self.askers, self.targets = _Side(tree, asking), _Side(tree, serving)
+        self.least_reach = per_node(asking, "least_reach", np.minimum, math.inf)
+        self.greatest_reach = per_node(asking, "greatest_reach", np.maximum, -math.inf)
+        self.weight = per_node(serving, "weight", np.add, 0)
+        n_rows = per_node(measures, "n_rows", np.add, 0)
+        self.n_tiles = np.where(tree.pivot == math.inf, -(-n_rows // TILE_ROWS), 0)
+        self.first_tile = np.cumsum(self.n_tiles) - self.n_tiles
+
+    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, ROUTING_PAIRS // self.n_tiles.sum())
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                yield from self._route(batch.slice(start, step))
+
+    def _route(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        x, group, reach = coordinates(rows), numbers(rows, "group_id"), numbers(rows, "reach")
+        home = self.tree.locate(rows)
+        home_tile = self.first_tile[home] + numbers(rows, "hash") % self.n_tiles[home]
+        enclosed_weight = np.zeros(rows.num_rows, dtype=np.int64)
+
+        def matches(side: _Side, at: np.ndarray, nodes: np.ndarray, limit: np.ndarray):
+            point = x.take(at, axis=1)
+            near, far = box_distances(point, point, *side.box(nodes))
+            shared = (side.first_group[nodes] <= group[at]) & (group[at] <= side.last_group[nodes])
+            return shared & (far >= limit if self.match is Match.BEYOND else near <= limit)
+
+        def holds_targets(at: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            needed = matches(self.targets, at, nodes, reach[at])
+            whole = needed & self._encloses(home[at], nodes)
+            np.add.at(enclosed_weight, at[whole], self.weight[nodes[whole]])
+            return needed & ~whole
+
+        def holds_askers(at: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            needed = matches(self.askers, at, nodes, self.greatest_reach[nodes])
+            return needed & ~self._encloses(nodes, home[at])
+
+        def visits(role: str, holds_partners) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            at, regions = self.tree.search(np.flatnonzero(present(rows, role)), holds_partners)
+            at, tiles = at.repeat(self.n_tiles[regions]), self._tiles_of(regions)
+            away = tiles != home_tile[at]
+            return at[away], tiles[away], np.bincount(at[~away], minlength=rows.num_rows) > 0
+
+        def copies(at, asker_tile, target_tile, asks, serves, enclosed) -> pa.RecordBatch:
+            taken = rows.take(at)
+            return pa.record_batch(
+                {"asker_tile": asker_tile, "target_tile": target_tile}
+                | {name: taken[name] for name in ("group_id", "point_id", "v")}
+                | {"reach": pc.if_else(asks, taken["reach"], None)}
+                | {"weight": pc.if_else(serves, taken["weight"], None)}
+                | {"asker_weight": numbers(taken, "asker_weight") + enclosed}
+            )
+
+        at, tiles, asks_at_home = visits("reach", holds_targets)
+        yield copies(at, home_tile[at], tiles, True, False, 0)
+        at, tiles, serves_at_home = visits("weight", holds_askers)
+        yield copies(at, tiles, home_tile[at], False, True, 0)
+        asks_at_home |= enclosed_weight > 0
+        at = np.flatnonzero(asks_at_home | serves_at_home)
+        tiles = home_tile[at]
+        yield copies(at, tiles, tiles, asks_at_home[at], serves_at_home[at], enclosed_weight[at])
+
+    def _encloses(self, askers: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Whether every asker under the one node may simply count every target under the other."""
+        if self.match is not Match.WEIGHT_WITHIN:
+            return np.zeros(askers.size, dtype=bool)
+        _, far = box_distances(*self.askers.box(askers), *self.targets.box(targets))
+        first = np.minimum(self.askers.first_group[askers], self.targets.first_group[targets])
+        last = np.maximum(self.askers.last_group[askers], self.targets.last_group[targets])
+        return (first == last) & (far <= self.least_reach[askers])
+
+    def _tiles_of(self, regions: np.ndarray) -> np.ndarray:
+        counts = self.n_tiles[regions]
+        starts = np.cumsum(counts) - counts
+        return (self.first_tile[regions] - starts).repeat(counts) + np.arange(counts.sum())

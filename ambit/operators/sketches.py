@@ -1,0 +1,82 @@
+"""Popularity and word counts from mergeable summaries of bounded size."""
+
+import math
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.calendar import period_start
+from ambit.functions.text import utf16_length
+from ambit.operators.words import words
+
+# HyperLogLog sketches have 2 ** 13 buckets: at most 4 kB and a standard error of about 1.1%.
+SKETCH_BITS = 13
+# A frequent-items sketch with this many counters is off by less than 0.006% of all occurrences.
+TRACKED_WORDS = 49_152
+# How many tasks share the merging of frequent-items sketches.
+MERGE_LANES = 64
+
+
+def _sketch(value: str | Column) -> Column:
+    return F.hll_sketch_agg(value, SKETCH_BITS)
+
+
+def estimate_popularity(bought: DataFrame) -> DataFrame:
+    """Per product: the exact ``n_purchases`` and a ``popularity_estimate``."""
+    estimate = F.least(F.hll_sketch_estimate(_sketch("customer_id")), F.count("*"))
+    return bought.groupBy("product").agg(
+        F.count("*").alias("n_purchases"), estimate.alias("popularity_estimate")
+    )
+
+
+def monthly_customer_sketches(bought: DataFrame) -> DataFrame:
+    """One sketch of ``customers`` per product and ``month_start``."""
+    return (
+        bought.where(F.isnotnull("ts"))
+        .groupBy("product", period_start("ts", "month").alias("month_start"))
+        .agg(_sketch("customer_id").alias("customers"))
+    )
+
+
+def quarterly_popularity(sketches: DataFrame) -> DataFrame:
+    """Merge monthly sketches into quarters, in which a customer of several months counts once."""
+    quarter = period_start("month_start", "quarter").alias("quarter_start")
+    return sketches.groupBy("product", quarter).agg(
+        F.count_distinct("month_start").cast("int").alias("n_months"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("popularity_estimate"),
+    )
+
+
+def estimate_vocabulary(lines: DataFrame) -> DataFrame:
+    """One row: the exact ``n_words``, and estimates of the distinct words and their mean length.
+
+    Each word length has a sketch of its own, so rare but very long words get their true share of
+    the mean. Words are hashed first because the sketch would skip the empty one.
+    """
+    by_length = (
+        words(lines)
+        .groupBy(utf16_length("word").alias("length"))
+        .agg(F.count("*").alias("n"), F.hll_sketch_estimate(_sketch(F.xxhash64("word"))).alias("d"))
+    )
+    return by_length.selectExpr(
+        "coalesce(sum(n), 0) AS n_words",
+        "coalesce(sum(d), 0) AS distinct_estimate",
+        "sum(length * d) / sum(d) AS mean_length_estimate",
+    )
+
+
+def heavy_words(lines: DataFrame, min_share: float) -> DataFrame:
+    """The words whose ``count_estimate`` reaches ``min_share`` of the exact ``n_words``."""
+    accumulate = F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS}) AS sketch")
+    merged = f"approx_top_k_combine(sketch, {TRACKED_WORDS})"
+    return (
+        words(lines, (F.spark_partition_id() % MERGE_LANES).alias("lane"))
+        .groupBy("lane")
+        .agg(accumulate, F.count("*").alias("n"))
+        .selectExpr(
+            f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)}) AS top",
+            "sum(n) AS n_words",
+        )
+        .selectExpr("inline(top) AS (word, count_estimate)", "n_words")
+        .where(F.col("count_estimate") >= F.col("n_words") * min_share)
+    )

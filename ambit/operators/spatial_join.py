@@ -1,0 +1,61 @@
+"""A distance join that brings together only the points that can matter to each other.
+
+Space is cut into regions of bounded size. A point is sent to another region only if its distance
+to that region's bounding box allows a match. A kernel then sees the askers of one region and the
+targets of one region, so its input is bounded however dense the data or large the radius is.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.kernels.blocks import Block, coordinates, numbers, present
+from ambit.operators.groups import map_groups
+from ambit.operators.regions import SplitTree
+from ambit.operators.routing import Match, route_sites
+from ambit.runtime import task_count
+
+MIN_REGION_ROWS = 4_000
+REGION_ROWS = 50_000
+MAX_REGIONS = 65_536
+
+# Takes askers, targets and the askers' least reach, and yields dicts of columns. The askers carry
+# their own weight, or under WEIGHT_WITHIN the weight of the regions that they did not have to meet.
+PairKernel = Callable[[Block, Block, float], Iterable[dict]]
+
+
+def spatial_join(sites: DataFrame, match: Match, kernel: PairKernel, schema: str) -> DataFrame:
+    """Apply ``kernel`` so that each asker meets each matching target of its group exactly once.
+
+    ``sites`` has ``group_id``, ``point_id``, ``v``, ``reach`` and ``weight``, and is read several
+    times. Rows with a reach are askers, rows with a weight are targets, and a row may be both. The
+    kernel may also see targets that do not match. The result has ``group_id`` and ``schema``.
+    """
+    sites = sites.select("group_id", "point_id", "v", F.col("reach").cast("double"), "weight")
+    own_weight = F.lit(0) if match is Match.WEIGHT_WITHIN else F.zeroifnull("weight")
+    sites = sites.withColumn("asker_weight", own_weight.cast("bigint"))
+    n_rows = sites.count()
+    tasks = task_count(sites.sparkSession, n_rows, 4 * REGION_ROWS)
+    n_regions = min(max(n_rows // REGION_ROWS, 2 * tasks), n_rows // MIN_REGION_ROWS, MAX_REGIONS)
+
+    def meet(rows: pa.Table) -> Iterator[dict]:
+        rows = rows.sort_by("point_id")
+        ids, x = numbers(rows, "point_id"), coordinates(rows)
+        asks, serves = present(rows, "reach"), present(rows, "weight")
+        if asks.any() and (serves.any() or match is Match.WEIGHT_WITHIN):
+            askers = Block(ids[asks], x.compress(asks, 1), numbers(rows, "asker_weight")[asks])
+            weights = rows["weight"].drop_null().to_numpy()
+            targets = Block(ids[serves], x.compress(serves, 1), weights)
+            yield from kernel(askers, targets, numbers(rows, "reach")[asks].min())
+
+    if n_regions <= 1:
+        return map_groups(sites, ["group_id"], meet, schema)
+
+    # A tile's meeting with itself is its largest, so these are dealt to the tasks in turn.
+    task = F.expr(f"int(pmod(2 * asker_tile - target_tile, {tasks}))")
+    routed = route_sites(sites, SplitTree.fit(sites, n_rows, n_regions), match)
+    routed = routed.withColumn("task", task).repartitionById(tasks, "task")
+    keys = ["task", "asker_tile", "target_tile"]
+    return map_groups(routed, [*keys, "group_id"], meet, schema).drop(*keys)

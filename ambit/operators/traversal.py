@@ -1,0 +1,141 @@
+"""Exact farthest-first traversal of groups and tables of any size.
+
+The first pick is the lowest ``point_id`` and each further one the point farthest from the earlier
+picks (ties: lowest id). Once no point is farther than 0, the first pick repeats. Each pick gives:
+
+* ``pick_rank``, ``point_id`` and ``v``;
+* ``weight`` and ``spread``: the weight of the points nearest to it (ties: earliest pick) and the
+  largest of their distances;
+* ``radius`` and ``total_error``: the largest and the summed distance from the points to their
+  nearest pick, had the traversal stopped here.
+
+Too many points for one task would take one scan per pick. Instead a whole route is guessed from a
+small pool of points, and one scan checks every turn of it. Points that beat the route join the
+pool, until nobody does. Each scan settles at least one more turn and usually dozens.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.kernels.blocks import to_block
+from ambit.kernels.traversal import traverse
+from ambit.operators.groups import keyed_batch, keyed_schema, map_groups, split_by_group_size
+from ambit.runtime import arrow_schema, cached, materialize, task_count
+
+TASK_POINTS = 250_000
+# A scan adds at most this many points per turn to the pool.
+LANES = 32
+
+PICK_COLUMNS = ["pick_rank", "point_id", "v", "weight", "spread", "radius", "total_error"]
+PICKS = (
+    "pick_rank int, point_id bigint, v array<double>, weight bigint, spread double, "
+    "radius double, total_error double"
+)
+TURNS = f"{PICKS}, rival_id bigint, rival_v array<double>, rival_gap double"
+ROUTE = "route struct<point_id: array<bigint>, v: array<array<double>>>"
+
+
+def traverse_groups(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """``size`` picks for each group of points, which may carry a ``weight``."""
+    points = points.select(*by, *_point_columns(points))
+    small, large = split_by_group_size(points, by, TASK_POINTS, TASK_POINTS)
+    picks = map_groups(small, by, lambda rows: [traverse(to_block(rows), size)], PICKS)
+    return picks if large is None else picks.unionByName(_traverse_shards(large, by, size))
+
+
+def traverse_table(points: DataFrame, size: int) -> DataFrame:
+    """``size`` picks from a whole table, which is scanned a few times and never shuffled."""
+    points, layout = points.select(*_point_columns(points)), arrow_schema(TURNS)
+
+    def scan(routes: DataFrame | None) -> DataFrame:
+        route = None if routes is None else routes.first().route.asDict()
+
+        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield pa.RecordBatch.from_pydict(traverse(to_block(batch), size, route), layout)
+
+        return points.mapInArrow(follow, TURNS).withColumn("_all", F.lit(True))
+
+    if points.isEmpty():
+        return scan(None).select(*PICK_COLUMNS)
+    return _settle_routes(scan, ["_all"], size).drop("_all")
+
+
+def _point_columns(points: DataFrame) -> list[str]:
+    return [name for name in ("point_id", "v", "weight") if name in points.columns]
+
+
+def _traverse_shards(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Traverse all large groups together, each dealt into shards that fit a task."""
+    tasks = task_count(points.sparkSession, points.count(), TASK_POINTS)
+    group, shard = [*by, "_shards"], [*by, "_shards", "_shard"]
+    shards = (
+        points.withColumn("_shards", F.ceil(4 * F.col("group_rows") / TASK_POINTS))
+        .withColumn("_shard", salt(F.col("_shards"), F.lit("shard"), "point_id"))
+        .drop("group_rows")
+        .repartition(tasks, *shard)
+        .sortWithinPartitions(*shard)
+    )
+    schema = keyed_schema(shards, group, TURNS)
+    layout = arrow_schema(schema)
+
+    def follow(rows: pa.Table, routes: pa.Table) -> pa.Table:
+        if not rows.num_rows or not routes.num_rows:
+            return layout.empty_table()
+        turns = traverse(to_block(rows), size, routes["route"][0].as_py())
+        return pa.Table.from_batches([keyed_batch(rows, group, turns, layout)])
+
+    def scan(routes: DataFrame | None) -> DataFrame:
+        if routes is None:
+            return map_groups(shards, shard, lambda rows: [traverse(to_block(rows), size)], TURNS)
+        copies = routes.withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+        copies = copies.repartition(tasks, *shard)
+        return shards.groupBy(*shard).cogroup(copies.groupBy(*shard)).applyInArrow(follow, schema)
+
+    with cached(shards):
+        return _settle_routes(scan, group, size).drop("_shards")
+
+
+def _combine_turns(turns: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge what different blocks report about the same turn."""
+    strongest = F.struct("rival_gap", F.bitwise_not("rival_id"))
+    return turns.groupBy(*by, "pick_rank").agg(
+        *(F.first(name).alias(name) for name in ("point_id", "v")),
+        *(F.sum(name).alias(name) for name in ("weight", "total_error")),
+        *(F.max(name).alias(name) for name in ("spread", "radius", "rival_gap")),
+        *(F.max_by(name, strongest).alias(name) for name in ("rival_id", "rival_v")),
+    )
+
+
+def _settle_routes(
+    scan: Callable[[DataFrame | None], DataFrame], by: Sequence[str], size: int
+) -> DataFrame:
+    """Improve the route of each group until it is the true one.
+
+    ``scan(routes)`` has every block follow its group's route, or its own way if there is none yet.
+    """
+
+    def guess_route(pool: pa.Table) -> Iterator[dict]:
+        picks = traverse(to_block(pool), size)
+        yield {"route": [{"point_id": picks["point_id"], "v": picks["v"].to_pylist()}]}
+
+    def report(routes: DataFrame | None) -> DataFrame:
+        return _combine_turns(scan(routes).withColumn("lane", salt(LANES, "rival_id")), [*by, "lane"])
+
+    def rivals(reports: DataFrame) -> DataFrame:
+        return reports.selectExpr(*by, "rival_id AS point_id", "rival_v AS v")
+
+    pool, settled = materialize(rivals(report(None))), []
+    while True:
+        reports = materialize(report(map_groups(pool, by, guess_route, ROUTE)))
+        turns = _combine_turns(reports, by)
+        beaten = turns.where("rival_id != point_id").select(*by).distinct()
+        if beaten.isEmpty():
+            return reduce(DataFrame.unionByName, settled, turns).select(*by, *PICK_COLUMNS)
+        settled.append(turns.join(beaten, list(by), "left_anti"))
+        pool = materialize(pool.union(rivals(reports)).join(beaten, list(by), "left_semi"))

@@ -1,0 +1,121 @@
+"""Word counts over lines of text, given as a ``line_text`` column.
+
+Counts are combined inside each task before they are shuffled, so a dominant word costs one row per
+task. ``ambit.functions.text.split_words`` says what a word is.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ambit.functions.hashing import salt
+from ambit.functions.parsing import evaluated_once
+from ambit.functions.text import split_lines, split_words, utf16_length
+from ambit.operators.ordering import running_totals, top_ranked
+from ambit.operators.skew import count_in_two_steps
+
+
+def words(lines: DataFrame, *keep: str | Column) -> DataFrame:
+    """One row per occurrence of a ``word``."""
+    return lines.select(*keep, F.explode(split_words("line_text")).alias("word"))
+
+
+def document_lines(documents: DataFrame, *keep: str) -> DataFrame:
+    """One row per line of each multi-line ``text``."""
+    return documents.select(*keep, F.explode(split_lines("text")).alias("line_text"))
+
+
+def count_words(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``occurrences`` per word, separately for each value of the ``by`` columns."""
+    return words(lines, *by).groupBy(*by, "word").agg(F.count("*").alias("occurrences"))
+
+
+def count_words_by_partition(lines: DataFrame) -> DataFrame:
+    """The same rows as ``count_words``, from one partial count per word and partition."""
+    return count_in_two_steps(words(lines), "word", F.spark_partition_id(), "occurrences")
+
+
+def count_words_salted(lines: DataFrame, buckets: int) -> DataFrame:
+    """The same rows as ``count_words``, from at most ``buckets`` partial counts per word."""
+    salted = lines.withColumn("salt", salt(buckets, *lines.columns))
+    return count_in_two_steps(words(salted, "salt"), "word", F.col("salt"), "occurrences")
+
+
+def count_words_per_line(lines: DataFrame, *keep: str) -> DataFrame:
+    """``occurrences`` per word within each line, without a shuffle.
+
+    The line's words are sorted, and each run of equal words gives one row.
+    """
+    edges = "filter(sequence(0, size(sorted)), i -> NOT get(sorted, i) <=> get(sorted, i - 1))"
+    run = "struct(sorted[start] AS word, bigint(edges[i + 1] - start) AS occurrences)"
+    runs = f"transform(slice(edges, 1, greatest(size(edges) - 1, 0)), (start, i) -> {run})"
+    return (
+        lines.withColumn("sorted", evaluated_once(F.sort_array(split_words("line_text"))))
+        .withColumn("edges", F.expr(edges))
+        .select(*keep, F.inline(F.expr(runs)))
+    )
+
+
+def mean_word_length() -> Column:
+    """Aggregate: the mean length of the ``word`` rows without its fraction, null without words."""
+    return F.call_function("div", F.sum(utf16_length("word")), F.nullifzero(F.count("word")))
+
+
+def frequent_words(counts: DataFrame, n: int) -> DataFrame:
+    """The ``n`` most frequent words, with the share of all occurrences reached at each rank."""
+    total = counts.agg(F.sum("occurrences")).scalar()
+    share = F.expr("sum(occurrences) OVER (ORDER BY top_rank)") / total
+    return top_ranked(counts, [F.desc("occurrences"), "word"], n).select(
+        "top_rank", "word", "occurrences", share.alias("cumulative_share")
+    )
+
+
+def length_profile(counts: DataFrame) -> DataFrame:
+    """Per word length: distinct words, their occurrences, and the words that occur once."""
+    return counts.groupBy(utf16_length("word").alias("word_length")).agg(
+        F.count("*").alias("n_distinct_words"),
+        F.sum("occurrences").alias("occurrences"),
+        F.count_if(F.col("occurrences") == 1).alias("n_single_use"),
+    )
+
+
+def _count_words_and_lines(lines: DataFrame, by: str) -> DataFrame:
+    """Word counts in which every line is booked once: on its first word, or on a null word."""
+    return (
+        lines.select(by, F.posexplode_outer(split_words("line_text")).alias("place", "word"))
+        .groupBy(by, "word")
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS n_lines"),
+            F.count("word").alias("n_words"),
+        )
+    )
+
+
+def _size_figures() -> list[Column]:
+    return [
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_words").alias("n_words"),
+        F.count("word").alias("n_distinct_words"),
+    ]
+
+
+def summarize_text(lines: DataFrame, by: str) -> DataFrame:
+    """Per group, in one pass: lines, words, distinct words and the mean length of the latter."""
+    counts = _count_words_and_lines(lines, by)
+    return counts.groupBy(by).agg(*_size_figures(), mean_word_length().alias("avg_word_length"))
+
+
+def vocabulary_growth(lines: DataFrame) -> DataFrame:
+    """Per file: its size, the words that no lower file holds, and the vocabulary up to it."""
+    counts = _count_words_and_lines(lines, "file_id")
+    debuts = (
+        words(lines, "file_id")
+        .groupBy("word")
+        .agg(F.min("file_id").alias("file_id"))
+        .groupBy("file_id")
+        .agg(F.count("*").alias("n_new_words"))
+    )
+    files = counts.groupBy("file_id").agg(*_size_figures())
+    files = files.join(debuts, "file_id", "left").fillna({"n_new_words": 0})
+    return running_totals(files, "file_id", {"vocabulary_so_far": F.col("n_new_words")})
