@@ -17,9 +17,6 @@ from ambit.kernels.geometry import ABSOLUTE_ERROR, RELATIVE_ERROR
 # The name of a vector column, or the coordinates of a fixed point.
 Vector = str | Sequence[float]
 
-# With more center coordinates than this, generated methods grow too long for the JIT compiler.
-INLINE_COORDINATES = 64
-
 # Cell numbers stop here, where doubles still place a point to within 1/4000 of a cell.
 LAST_CELL = 2**40
 # A cell this much wider or narrower than needed absorbs that imprecision.
@@ -54,16 +51,20 @@ def distance(left: Vector, right: Vector, dimension: int) -> Column:
     return F.expr(distance_sql(left, right, dimension))
 
 
-def distances_to(vector: str, centers: Sequence[Sequence[float]]) -> Column:
-    """An array of the distances from a point to each of a few fixed centers."""
-    if not centers:
-        return F.array().cast("array<double>")
-    dimension = len(centers[0])
-    if len(centers) * dimension <= INLINE_COORDINATES:
-        each = (distance_sql(vector, center, dimension) for center in centers)
-        return F.expr(f"array({', '.join(each)})")
-    literals = ", ".join(f"array({', '.join(_coordinates(c, dimension))})" for c in centers)
-    return F.expr(f"transform(array({literals}), c -> {distance_sql(vector, 'c', dimension)})")
+def unpacked(vector: str, dimension: int) -> Column:
+    """A point as a struct of non-null fields, which generated code reads without any checks."""
+    values = enumerate(_coordinates(vector, dimension))
+    return F.expr(f"struct({', '.join(f'coalesce({value}, 0) x{axis}' for axis, value in values)})")
+
+
+def distances_to(point: str, centers: Sequence[Sequence[float]]) -> Column:
+    """An array of the distances from an ``unpacked`` point to each of a few fixed centers."""
+
+    def one(center: Sequence[float]) -> str:
+        values = enumerate(_coordinates(center, len(center)))
+        return _norm([f"{point}.x{axis} - {value}" for axis, value in values])
+
+    return F.expr(f"array({', '.join(map(one, centers))})")
 
 
 def _per_axis(aggregate: str, vector: str, dimension: int) -> Column:

@@ -15,6 +15,9 @@ from ambit.kernels.blocks import Block
 LEAF_QUERIES = 32
 LEAF_PAIRS = 32_768
 
+# The hunt for scattered sets ends after this many in a row that are too small to prove anything.
+SCATTER_MISSES = 8
+
 # Generous bounds on the error of a computed distance; the second covers squares that underflow.
 RELATIVE_ERROR = 1e-9
 ABSOLUTE_ERROR = 1e-150
@@ -162,6 +165,29 @@ def closest_distinct(
     return None if best[1] == math.inf else best
 
 
+def uncoverable_weight(
+    low: np.ndarray, high: np.ndarray, weights: np.ndarray, k: int, disk: float, enough: int
+) -> int:
+    """A weight of these boxes that no ``k`` disks can touch; stops looking beyond ``enough``.
+
+    Of boxes more than a disk's width apart, each disk touches at most one. Such scattered sets are
+    taken out one after another, and each loses all but its ``k`` heaviest.
+    """
+    width, lost, misses = detour_limit(2 * disk), 0, 0
+    unused = np.ones(weights.size, dtype=bool)
+    while lost <= enough and misses < SCATTER_MISSES:
+        free, scattered = np.flatnonzero(unused), []
+        while free.size and len(scattered) <= k + enough:
+            scattered.append(free[0])
+            one = free[:1]
+            near, _ = box_distances(low[:, one], high[:, one], low[:, free], high[:, free])
+            free = free[near > width]
+        unused[scattered] = False
+        lost += int(np.sort(weights[scattered])[:-k].sum())
+        misses = misses + 1 if len(scattered) <= k else 0
+    return lost
+
+
 def surely_crowded(x: np.ndarray, radius: float, company: int, cell_size: int = 128) -> np.ndarray:
     """Which points find ``company`` others within ``radius`` without looking beyond a small cell."""
     crowded = np.empty(x.shape[1], dtype=bool)

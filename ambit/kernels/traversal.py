@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from ambit.kernels.blocks import Block, vector_array
+from ambit.kernels.blocks import Block
 from ambit.kernels.geometry import distances
 
 
@@ -25,7 +25,7 @@ def traverse(block: Block, size: int, route: dict | None = None) -> dict:
         np.putmask(owners, to_pick < gaps, turn)
         np.minimum(gaps, to_pick, out=gaps)
         rivals[turn + 1] = gaps.argmax()
-        radii[turn], errors[turn] = gaps[rivals[turn + 1]], gaps @ masses
+        radii[turn], errors[turn] = gaps[rivals[turn + 1]], np.einsum("i,i", gaps, masses)
         if radii[turn] == 0:
             break
 

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
 from ambit.functions.parsing import evaluated_once
-from ambit.functions.vectors import INLINE_COORDINATES, distances_to
+from ambit.functions.vectors import distances_to, unpacked
 from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value, to_block
 from ambit.kernels.geometry import two_nearest
 from ambit.operators.groups import keyed_schema
 from ambit.runtime import fetch_if_small, local_frame, materialize
 
 BROADCAST_CENTERS = 500_000
+# With more center coordinates than this, generated methods grow too long for the JIT compiler.
+INLINE_COORDINATES = 64
 
 ASSIGNMENT = "plan_name string, center_id bigint, distance double, fallback_distance double"
 
@@ -92,7 +94,8 @@ def _assign(points: DataFrame, plans: dict[str, Block], keep: Sequence[str]) ->
 def _assign_inline(points: DataFrame, name: str, centers: Block, keep: Sequence[str]) -> DataFrame:
     """A small plan becomes part of the generated code, and no row leaves the JVM."""
     ids = F.lit(centers.ids.astype(np.int64))
-    measured = points.withColumn("_to", evaluated_once(distances_to("v", centers.x.T.tolist())))
+    measured = points.withColumn("_point", evaluated_once(unpacked("v", len(centers.x))))
+    measured = measured.withColumn("_to", distances_to("_point", centers.x.T.tolist()))
     return measured.select(
         *keep,
         F.lit(name).alias("plan_name"),

@@ -1,7 +1,7 @@
 """Ball weights: how much weight lies within a radius of a point, the edge included."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from ambit.functions.hashing import in_sample
 from ambit.functions.vectors import CELL_MARGIN, adjacent_cells, grid_cell, is_bounded_cell
-from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value
+from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value, present
 from ambit.kernels.geometry import ball_sums, surely_crowded
-from ambit.operators.groups import as_one_group, keyed_schema, locations
+from ambit.operators.groups import as_one_group, locations
 from ambit.operators.ordering import top_per_group
 from ambit.operators.routing import Match
 from ambit.operators.skew import lookup_join
 from ambit.operators.spatial_join import spatial_join
 from ambit.runtime import fetch_if_small, materialize, task_count
 
-BROADCAST_CANDIDATES = 100_000
+Batches = Iterable[pa.RecordBatch]
+
+BROADCAST_ASKERS = 300_000
+# More suspects than this get a second cheap chance before their balls are counted.
+MANY_SUSPECTS = 10_000
 
 # With this many sampled points, an estimate is off by the larger of 10% of its value and 0.5% of
 # all points only at 4.5 standard deviations.
@@ -45,37 +49,32 @@ def ball_weights(sites: DataFrame) -> DataFrame:
     )
 
 
-def weigh_candidates(candidates: DataFrame, targets: DataFrame) -> DataFrame:
-    """Add ``ball_weight`` to the candidates, leaving out those whose ball is empty.
+def probe_balls(
+    askers: pa.Table, targets: DataFrame, prepare: Callable[[Batches], Batches] = iter
+) -> pa.Table:
+    """Add ``ball_weight`` to a bounded table of askers by sending it to the unshuffled targets.
 
-    Both sides have ``group_id``, ``point_id`` and ``v``; candidates have one ``reach`` per group
-    and targets a ``weight``. Few candidates are sent to the targets, which then need no shuffle.
+    The columns are those of ``ball_weights``; ``prepare`` may derive them inside the tasks.
     """
-    held = fetch_if_small(candidates, BROADCAST_CANDIDATES)
-    if held is None:
-        sites = materialize(candidates.unionByName(targets, allowMissingColumns=True))
-        return candidates.join(ball_weights(sites).drop("v"), ["group_id", "point_id"])
-    if held.num_rows == 0:
-        return candidates.limit(0).withColumn("ball_weight", F.lit(0).cast("bigint"))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        centers, reach = coordinates(held), numbers(held, "reach")
-        asking = positions_by_value(numbers(held, "group_id"))
-        sums = np.zeros(held.num_rows, dtype=np.int64)
-        for batch in batches:
-            x, weights = coordinates(batch), numbers(batch, "weight")
+
+    def add_up(batches: Batches) -> Batches:
+        centers, reach = coordinates(askers), numbers(askers, "reach")
+        asking = positions_by_value(numbers(askers, "group_id"))
+        sums = np.zeros(askers.num_rows, dtype=np.int64)
+        for batch in prepare(batches):
+            batch = batch.filter(present(batch, "weight"))
+            x, weights = coordinates(batch, "v", len(centers)), numbers(batch, "weight")
             for group, at in positions_by_value(numbers(batch, "group_id")).items():
                 if (rows := asking.get(group)) is not None:
                     sums[rows] += ball_sums(centers[:, rows], x[:, at], weights[at], reach[rows[0]])
-        yield from held.append_column("ball_weight", [sums]).filter(sums > 0).to_batches()
+        yield pa.record_batch({"asker": np.flatnonzero(sums), "weight": sums[sums > 0]})
 
-    schema = keyed_schema(candidates, candidates.columns, "ball_weight bigint")
-    return (
-        targets.select("group_id", "v", "weight")
-        .mapInArrow(add_up, schema)
-        .groupBy(*candidates.columns)
-        .agg(F.sum("ball_weight").alias("ball_weight"))
-    )
+    weights = np.zeros(askers.num_rows, dtype=np.int64)
+    if askers.num_rows:
+        shares = targets.mapInArrow(add_up, "asker bigint, weight bigint")
+        totals = shares.groupBy("asker").agg(F.sum("weight").alias("weight")).toArrow()
+        weights[numbers(totals, "asker")] = numbers(totals, "weight")
+    return askers.append_column("ball_weight", [weights])
 
 
 def point_densities(points: DataFrame, radius: float) -> DataFrame:
@@ -131,22 +130,26 @@ def isolated(points: DataFrame, radius: float, company: int, dimension: int) ->
     """
     points = as_one_group(points.select("point_id", "v"))
 
-    def drop_crowded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def drop_crowded(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.filter(~surely_crowded(coordinates(batch), radius, company))
 
     suspects = materialize(points.mapInArrow(drop_crowded, points.schema))
     n_suspects = suspects.count()
-    if n_suspects > BROADCAST_CANDIDATES // 10:
+    if n_suspects > MANY_SUSPECTS:
         tasks = task_count(points.sparkSession, n_suspects)
         place = [grid_cell("v", 8 * radius, dimension), "point_id"]
         by_place = suspects.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
         suspects = materialize(by_place.mapInArrow(drop_crowded, points.schema))
+    askers = suspects.withColumn("reach", F.lit(radius))
     targets = points.withColumn("weight", F.lit(1).cast("bigint"))
-    return (
-        weigh_candidates(suspects.withColumn("reach", F.lit(radius)), targets)
-        .where(F.col("ball_weight") <= company)
-        .selectExpr("point_id", "int(ball_weight - 1) AS n_neighbours")
+    few = fetch_if_small(askers, BROADCAST_ASKERS)
+    if few is None:
+        weights = ball_weights(askers.unionByName(targets, allowMissingColumns=True))
+    else:
+        weights = points.sparkSession.createDataFrame(probe_balls(few, targets))
+    return weights.where(F.col("ball_weight") <= company).selectExpr(
+        "point_id", "int(ball_weight - 1) AS n_neighbours"
     )
 
 

@@ -3,27 +3,31 @@
 Weighing every ball again for every center would be ruinous. The table is therefore summarised once
 as a bounded number of boxes, whose weights give each box a ceiling for its heaviest ball. Spark
 weighs balls only in the boxes that can still win. A box's result stays valid until a center lands
-near it, so one scan usually yields several centers, and several radii share their scans.
+near it, so one scan often yields several centers, and several radii share their scans.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.functions.vectors import bounding_box, distances_to
-from ambit.kernels.blocks import Rows, coordinates, numbers
-from ambit.kernels.geometry import box_distances, detour_limit, distances, weigh
-from ambit.operators.balls import weigh_candidates
+from ambit.functions.vectors import bounding_box
+from ambit.kernels.blocks import Rows, coordinates, numbers, to_block
+from ambit.kernels.geometry import box_distances, detour_limit, distances, uncoverable_weight, weigh
+from ambit.operators.balls import BROADCAST_ASKERS, Batches, ball_weights, probe_balls
 from ambit.operators.groups import as_one_group, locations
-from ambit.operators.regions import SplitTree
+from ambit.operators.regions import SplitTree, sample_points
 from ambit.runtime import local_frame, materialize, task_count
 
-MAX_BOXES = 2_000
-MIN_BOX_ROWS = 40
+# No box holds much more than one part in this many of the rows, nor is cut below this many rows.
+MAX_PARTS = 1_000
+MIN_BOX_ROWS = 16
+
+SITES = "group_id bigint, region int, point_id bigint, v array<double>, reach double, weight bigint"
 
 
 class Pick(NamedTuple):
@@ -55,31 +59,35 @@ class DiskCoverer:
     def __init__(self, places: DataFrame) -> None:
         places = as_one_group(places)
         n_rows = places.count()
-        n_boxes = min(MAX_BOXES, 1 + n_rows // MIN_BOX_ROWS)
+        n_parts = min(MAX_PARTS, 1 + n_rows // MIN_BOX_ROWS)
         tasks = task_count(places.sparkSession, n_rows)
-        tree = SplitTree.fit(places, n_rows, n_boxes)
+        self._sample = sample_points(places, n_rows, n_parts)
+        self._tree = SplitTree.fit(self._sample, n_parts)
         self._sites = materialize(
-            tree.label(places)
+            self._tree.label(places)
             .drop("group_id")
-            .repartition(tasks, "region", salt(1 + 8 * tasks // n_boxes, "point_id"))
+            .repartition(tasks, "region", salt(1 + 8 * tasks // n_parts, "point_id"))
             .sortWithinPartitions("region")
         )
-        figures = F.sum("weight").alias("weight"), *bounding_box("v", tree.dimension)
-        self._boxes = _Boxes(self._sites.groupBy("region").agg(*figures).toArrow().sort_by("region"))
+        measures = self._sites.groupBy("region").agg(
+            F.count("*").alias("n_rows"),
+            F.sum("weight").alias("weight"),
+            *bounding_box("v", self._tree.dimension),
+        )
+        self._boxes = _Boxes(measures.toArrow().sort_by("region"))
         self.total_weight = int(self._boxes.weight.sum())
 
-    def out_of_reach(self, k: int, disk: float) -> int:
-        """A weight that stays uncovered wherever ``k`` disks of that radius are put.
-
-        Of boxes more than a disk's width apart, each disk touches at most one.
-        """
-        boxes, scattered = self._boxes, []
-        free = boxes.weight > 0
-        for box in np.argsort(boxes.far.diagonal()):
-            if free[box]:
-                scattered.append(int(boxes.weight[box]))
-                free &= boxes.near[box] > detour_limit(2 * disk)
-        return sum(sorted(scattered)[:-k])
+    def out_of_reach(self, k: int, disk: float, enough: int) -> int:
+        """Without a scan: a weight that stays uncovered wherever ``k`` such disks are put."""
+        boxes, sample = self._boxes, to_block(self._sample)
+        compact = np.argsort(boxes.far.diagonal())
+        low, high, weights = boxes.low[:, compact], boxes.high[:, compact], boxes.weight[compact]
+        lost = uncoverable_weight(low, high, weights, k, disk, enough)
+        if lost > enough:
+            return lost
+        middle = np.median(sample.x, axis=1, keepdims=True)
+        _, x, weights = sample.take(np.argsort(-distances(middle, sample.x)[0]))
+        return uncoverable_weight(x, x, weights, k, disk, enough)
 
     def cover(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Pick]]:
         """For each pair of ball and disk radius, up to ``k`` picks while any weight is uncovered.
@@ -89,55 +97,103 @@ class DiskCoverer:
         """
         runs = [_Run(self._boxes, k, ball, disk) for ball, disk in radii]
         while active := [run for run in runs if run.advance()]:
-            wanted = [run.contenders() for run in active]
-            winners = self._weigh(active, wanted)
-            for number, run in enumerate(active):
-                run.learn(wanted[number], winners.filter(numbers(winners, "group_id") == number))
+            questions = [run.question() for run in active]
+            balls = self._weigh(questions)
+            for number, (run, question) in enumerate(zip(active, questions, strict=True)):
+                run.learn(question.asking, balls.filter(numbers(balls, "group_id") == number))
         return self._with_coverage(runs)
 
-    def _weigh(self, runs: Sequence["_Run"], wanted: Sequence[np.ndarray]) -> Rows:
-        """The heaviest ball of each wanted box: at most one row per run and box."""
-        candidates = self._per_run([self._boxes.holds(boxes) for boxes in wanted])
-        reach = F.get(F.lit([run.ball for run in runs]), F.col("group_id").cast("int"))
-        targets = self._per_run([run.fills_balls_of(boxes) for run, boxes in zip(runs, wanted)])
+    def _weigh(self, questions: Sequence["_Question"]) -> pa.Table:
+        """Balls that include the heaviest of each asking box; ``group_id`` numbers the question."""
+        boxes, regions = self._boxes, self._boxes.region
+
+        def as_sites(batches: Batches) -> Batches:
+            for batch in batches:
+                box = np.searchsorted(regions, numbers(batch, "region"))
+                for number, question in enumerate(questions):
+                    yield question.sites(batch, box, number)
+
+        asking = np.array([question.asking for question in questions])
+        involved = asking | np.array([question.nearby for question in questions])
+        relevant = self._sites.where(boxes.holds(involved.any(axis=0)))
+        if weigh(asking, boxes.n_rows).sum() <= BROADCAST_ASKERS:
+            fetched = self._sites.where(boxes.holds(asking.any(axis=0))).toArrow()
+            askers = pa.Table.from_batches(as_sites(fetched.to_batches())).drop_columns("weight")
+            return probe_balls(askers.drop_null(), relevant, as_sites)
+
+        balls = ball_weights(materialize(relevant.mapInArrow(as_sites, SITES)))
         heaviest = F.struct("ball_weight", F.bitwise_not("point_id"), "point_id", "v")
         return (
-            weigh_candidates(candidates.drop("weight").withColumn("reach", reach), targets)
-            .groupBy("group_id", "region")
+            self._tree.label(as_one_group(balls.withColumnRenamed("group_id", "question")))
+            .groupBy("question", "region")
             .agg(F.max(heaviest).alias("best"))
-            .select("group_id", "region", "best.point_id", "best.v", "best.ball_weight")
+            .selectExpr("question AS group_id", "region", "best.*")
             .toArrow()
         )
 
-    def _per_run(self, conditions: Sequence[Column]) -> DataFrame:
-        """Each site once for every condition that it meets, with its number as ``group_id``."""
-        met = F.posexplode(F.array(*conditions)).alias("group_id", "met")
-        sites = self._sites.select("*", met).where("met").drop("met")
-        return sites.withColumn("group_id", F.col("group_id").cast("bigint"))
-
     def _with_coverage(self, runs: Sequence["_Run"]) -> list[list[Pick]]:
-        if not runs:
-            return []
-        turns = F.posexplode(F.array(*(run.covering_turn() for run in runs))).alias("run", "turn")
-        tallies = self._sites.select("weight", turns).groupBy("run", "turn").sum("weight")
-        covered = {(run, turn): weight for run, turn, weight in tallies.collect()}
+        disks = [run.disks() for run in runs]
+
+        def tally(batches: Batches) -> Batches:
+            for batch in batches:
+                for number, placed in enumerate(disks):
+                    turns = placed.covering_turn(coordinates(batch))
+                    run = np.full_like(turns, number)
+                    yield pa.record_batch({"run": run, "turn": turns, "weight": batch["weight"]})
+
+        tallies = self._sites.mapInArrow(tally, "run bigint, turn bigint, weight bigint")
+        covered = {row[:2]: row[2] for row in tallies.groupBy("run", "turn").sum("weight").collect()}
         return [
             [
-                pick._replace(newly_covered=covered[number, turn])
+                pick._replace(newly_covered=covered.get((number, turn), 0))
                 for turn, pick in enumerate(run.picks, start=1)
             ]
             for number, run in enumerate(runs)
         ]
 
 
+class _Disks(NamedTuple):
+    centers: list[list[float]]
+    radius: float
+
+    def covering_turn(self, x: np.ndarray) -> np.ndarray:
+        """Per point, the number from 1 of the first disk that covers it, or 0."""
+        if not self.centers:
+            return np.zeros(x.shape[1], dtype=np.int64)
+        inside = distances(np.array(self.centers).T, x) <= self.radius
+        return np.where(inside.any(axis=0), inside.argmax(axis=0) + 1, 0)
+
+
+class _Question(NamedTuple):
+    """What one run needs from a scan: the balls in some boxes, filled from the boxes nearby."""
+
+    asking: np.ndarray
+    nearby: np.ndarray
+    ball: float
+    covered: _Disks
+
+    def sites(self, rows: pa.RecordBatch, box: np.ndarray, group_id: int) -> pa.RecordBatch:
+        """The rows as ``SITES``: with a reach if they ask, with a weight if they fill balls."""
+        asks = self.asking[box]
+        fills = self.nearby[box] & (self.covered.covering_turn(coordinates(rows)) == 0)
+        return pa.record_batch(
+            {"group_id": np.full(rows.num_rows, group_id)}
+            | {name: rows[name] for name in ("region", "point_id", "v")}
+            | {"reach": pa.array(np.full(rows.num_rows, float(self.ball)), mask=~asks)}
+            | {"weight": pa.array(numbers(rows, "weight"), mask=~fills)}
+        ).filter(asks | fills)
+
+
 class _Boxes:
-    """The weight and bounding box of each region, and how near and far any two can be."""
+    """The size and bounding box of each region, and how near and far any two can be."""
 
     def __init__(self, rows: Rows) -> None:
-        self.region, self.weight = numbers(rows, "region"), numbers(rows, "weight")
+        self.region, self.n_rows = numbers(rows, "region"), numbers(rows, "n_rows")
+        self.weight = numbers(rows, "weight")
         self.low, self.high = coordinates(rows, "low"), coordinates(rows, "high")
-        each = [self.distances(self.low[:, [i]], self.high[:, [i]]) for i in range(rows.num_rows)]
-        self.near, self.far = np.stack(each, axis=1)
+        self.near, self.far = np.empty((2, rows.num_rows, rows.num_rows))
+        for i in range(rows.num_rows):
+            self.near[i], self.far[i] = self.distances(self.low[:, [i]], self.high[:, [i]])
 
     def distances(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return box_distances(low, high, self.low, self.high)
@@ -164,6 +220,9 @@ class _Run:
         self.known = np.zeros(boxes.weight.size, dtype=bool)
         self.best_id, self.best_x = np.zeros_like(boxes.weight), np.zeros_like(boxes.low)
 
+    def disks(self) -> _Disks:
+        return _Disks([pick.v for pick in self.picks], self.disk)
+
     def advance(self) -> bool:
         """Make the picks that are certain by now. True if further ones need a scan."""
         while len(self.picks) < self.k and self.ceiling.any():
@@ -173,36 +232,26 @@ class _Run:
             self._pick(leaders[self.best_id[leaders].argmin()])
         return False
 
-    def contenders(self) -> np.ndarray:
-        """The unknown boxes that may hold the next pick, and those likely to hold later ones."""
+    def question(self) -> _Question:
+        """Ask about the unknown boxes that may hold the next pick, or are likely to hold later ones."""
         floor = np.where(self.known, self.ceiling, weigh(self.encloses, self.open_at_least))
-        wanted, undisturbed = np.zeros_like(self.known), self.ceiling > 0
+        asking, undisturbed = np.zeros_like(self.known), self.ceiling > 0
         for _ in range(self.k - len(self.picks)):
             leader = np.where(undisturbed, floor, -1).argmax()
-            wanted |= undisturbed & (self.ceiling >= floor[leader])
+            asking |= undisturbed & ~self.known & (self.ceiling >= floor[leader])
             undisturbed &= self.boxes.near[leader] > self.wake
-        return wanted & ~self.known
-
-    def covering_turn(self) -> Column:
-        """The number of the first pick that covers a site, or 0."""
-        lengths = distances_to("v", [pick.v for pick in self.picks])
-        return F.array_position(F.transform(lengths, lambda length: length <= self.disk), True)
-
-    def fills_balls_of(self, wanted: np.ndarray) -> Column:
-        """True for the uncovered sites that a ball around a point of the wanted boxes may hold."""
-        nearby = self.boxes.holds(self.touches[wanted].any(axis=0) & (self.open_at_most > 0))
-        if not self.picks:
-            return nearby
-        return nearby & (F.array_min(distances_to("v", [pick.v for pick in self.picks])) > self.disk)
-
-    def learn(self, weighed: np.ndarray, winners: Rows) -> None:
-        """Take in the heaviest balls of the weighed boxes. Boxes without one hold only empty balls."""
-        self.known |= weighed
-        self.ceiling[weighed] = 0
-        at = np.searchsorted(self.boxes.region, numbers(winners, "region"))
-        self.ceiling[at] = numbers(winners, "ball_weight")
-        self.best_id[at] = numbers(winners, "point_id")
-        self.best_x[:, at] = coordinates(winners, "v", len(self.best_x))
+        nearby = self.touches[asking].any(axis=0) & (self.open_at_most > 0)
+        return _Question(asking, nearby, self.ball, self.disks())
+
+    def learn(self, asked: np.ndarray, balls: pa.Table) -> None:
+        """Take in each asked box's heaviest ball. A box without one holds only empty balls."""
+        balls = balls.sort_by([("ball_weight", "descending"), ("point_id", "ascending")])
+        regions, firsts = np.unique(numbers(balls, "region"), return_index=True)
+        at, best = np.searchsorted(self.boxes.region, regions), balls.take(firsts)
+        self.known |= asked
+        self.ceiling[asked] = 0
+        self.ceiling[at], self.best_id[at] = numbers(best, "ball_weight"), numbers(best, "point_id")
+        self.best_x[:, at] = coordinates(best, "v", len(self.best_x))
 
     def _pick(self, box: int) -> None:
         center = self.best_x[:, [box]]

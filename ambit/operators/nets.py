@@ -17,7 +17,7 @@ from ambit.functions.vectors import (
 )
 from ambit.operators.groups import locations
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize, new_folder
+from ambit.runtime import materialize_columns, new_folder
 
 
 def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataFrame:
@@ -29,7 +29,7 @@ def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataF
     """
     side = radius / math.sqrt(dimension) / CELL_MARGIN
     period = math.ceil(radius * CELL_MARGIN / side) + 1
-    places = materialize(
+    places = materialize_columns(
         locations(points.select("point_id", "v"))
         .withColumn("cell", grid_cell("v", side, dimension))
         .withColumn("area", grid_cell("v", radius * CELL_MARGIN, dimension))

@@ -11,22 +11,25 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.vectors import distances_to
 from ambit.kernels.blocks import Block, to_block
 from ambit.kernels.geometry import ball_sums, closest_distinct, distances, farthest, weigh
+from ambit.operators.assignment import Centers
 from ambit.operators.disk_cover import DiskCoverer
 from ambit.operators.extent import farthest_pair
 from ambit.operators.groups import keyed_schema, locations, map_groups, split_by_group_size
 from ambit.operators.pairs import closest_pair
 from ambit.operators.radius_search import Attempt, Coordinates, PointSet, Problem
-from ambit.runtime import local_frame, materialize, new_folder
+from ambit.runtime import local_frame, materialize, materialize_columns, new_folder
 
 # The largest set that is solved inside a task, and the largest whose distances are kept there.
 TASK_SET_POINTS = 30_000
 MATRIX_POINTS = 3_000
 POINTS_PER_TASK = 100_000
 
-GUESSES_PER_SCAN = 4
+# How many later guesses share the scans of a guess. A trace cannot skip any, so it takes more.
+GUESSES_AHEAD = 1
+TRACED_GUESSES_AHEAD = 7
+
 CONCURRENT_SETS = 4
 SETS_PER_WRITE = 64
 
@@ -50,7 +53,7 @@ def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> D
 def _report_large(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
     """Give each large set jobs of its own. Sorted storage lets them skip the other sets' rows."""
     spark = points.sparkSession
-    stored = materialize(points.drop("group_rows").orderBy(by, "point_id"))
+    stored = materialize_columns(points.drop("group_rows").orderBy(by, "point_id"))
     schema, folder = keyed_schema(points, [by], schema), new_folder(spark, "large-sets")
 
     @inheritable_thread_target(spark)
@@ -158,20 +161,22 @@ class TablePoints:
     ) -> Iterator[Attempt]:
         radii = iter(radii)
         for radius in radii:
-            lost = self._coverer.out_of_reach(problem.k, problem.disks(radius)[1])
-            if lost > problem.z and not trace:
-                yield Attempt(radius, [], [], lost)
-                continue
-            together = [radius, *itertools.islice(radii, GUESSES_PER_SCAN - 1)]
+            if not trace:
+                lost = self._coverer.out_of_reach(problem.k, problem.disks(radius)[1], problem.z)
+                if lost > problem.z:
+                    yield Attempt(radius, [], [], lost)
+                    continue
+            ahead = TRACED_GUESSES_AHEAD if trace else GUESSES_AHEAD
+            together = [radius, *itertools.islice(radii, ahead)]
             covers = self._coverer.cover(problem.k, [problem.disks(r) for r in together])
             for guess, picks in zip(together, covers, strict=True):
                 left = self.total_weight - sum(pick.newly_covered for pick in picks)
                 yield Attempt(guess, [p.point_id for p in picks], [p.v for p in picks], left)
 
     def farthest_from(self, centers: Coordinates, n: int) -> Iterable[tuple[float, int]]:
-        length = F.array_min(distances_to("v", centers)).alias("length")
-        weighty = self._places.where("weight > 0").select(length, "weight")
-        return weighty.orderBy(F.desc("length")).take(n)
+        plan = Centers.of(self._places.sparkSession, {"solution": dict(enumerate(centers))})
+        assigned = plan.assign(self._places.where("weight > 0"), "weight")
+        return assigned.select("distance", "weight").orderBy(F.desc("distance")).take(n)
 
     def diameter(self) -> float:
         pair = farthest_pair(self._places, len(self._places.first().v))

@@ -1,9 +1,11 @@
-"""Cutting a point table into regions that hold similar numbers of rows.
+"""Cutting a point table into compact regions of bounded size.
 
-The cuts follow the medians of a bounded sample, so dense places get small regions whatever the
-dimension. Groups are cut apart before space is: small groups share a region, large ones get many.
+The fullest region of a bounded sample is halved again and again, so dense places get small regions
+and thin outskirts get their own, whatever the dimension. Groups are cut apart before space is:
+small groups share a region and large ones get many.
 """
 
+import heapq
 import math
 from collections.abc import Callable
 from typing import NamedTuple
@@ -16,14 +18,34 @@ from pyspark.sql import functions as F
 from ambit.functions.hashing import in_sample
 from ambit.kernels.blocks import Rows, coordinates, numbers
 
-SAMPLES_PER_REGION = 12
+SAMPLES_PER_PART = 24
 MIN_SAMPLE = 2_000
+REGIONS_PER_PART = 3
+
+
+def sample_points(points: DataFrame, n_rows: int, n_parts: int) -> pa.Table:
+    """Enough of the ``n_rows`` rows, keyed by ``group_id`` and ``point_id``, to place the cuts."""
+    fraction = max(MIN_SAMPLE, n_parts * SAMPLES_PER_PART) / n_rows
+    return points.where(in_sample(fraction, "group_id", "point_id")).toArrow()
 
 
 def _sort_keys(rows: Rows) -> np.ndarray:
     return np.vstack([numbers(rows, "group_id"), coordinates(rows)])
 
 
+def _cut(keys: np.ndarray) -> tuple[int, float] | None:
+    """An axis and a pivot with rows on both sides: the median group, else the widest axis halved."""
+    extent = np.ptp(keys, axis=1)
+    if not extent.any():
+        return None
+    axis = 0 if extent[0] else extent.argmax()
+    values = np.sort(keys[axis])
+    # Each side gets some share of the rows, so that strays cannot use up the cuts one by one.
+    margin = values.size // (2 if axis == 0 else 50)
+    pivot = min(max(values[0] / 2 + values[-1] / 2, values[margin]), values[-1 - margin])
+    return axis, pivot if pivot < values[-1] else values[values < pivot][-1]
+
+
 class SplitTree(NamedTuple):
     """A binary tree of cuts whose leaves are the regions. Axis 0 is the ``group_id``.
 
@@ -37,25 +59,23 @@ class SplitTree(NamedTuple):
     child: np.ndarray
 
     @classmethod
-    def fit(cls, points: DataFrame, n_rows: int, n_regions: int) -> "SplitTree":
-        """Cut ``n_rows`` rows of ``group_id``, ``point_id`` and ``v`` into about ``n_regions``."""
-        fraction = max(MIN_SAMPLE, n_regions * SAMPLES_PER_REGION) / n_rows
-        sample = points.where(in_sample(fraction, "group_id", "point_id"))
-        sample = sample.select("group_id", "v").toArrow()
-        keys = _sort_keys(sample)
-        leaf_size = 1.5 * sample.num_rows / n_regions
-        members, nodes = [np.arange(sample.num_rows)], []
-        for node, rows in enumerate(members):
-            extent = np.ptp(keys[:, rows], axis=1)
-            if rows.size <= leaf_size or not extent.any():
-                nodes.append((0, math.inf, node))
-                continue
-            axis = 0 if extent[0] else extent.argmax()
-            values = keys[axis, rows]
-            median = np.sort(values)[(rows.size - 1) // 2]
-            pivot = min(median, values[values < values.max()].max())
-            nodes.append((axis, pivot, len(members)))
-            members += [rows[values <= pivot], rows[values > pivot]]
+    def fit(cls, sample: pa.Table, n_parts: int) -> "SplitTree":
+        """Cut until no region holds more than one part in ``n_parts`` of the ``sample_points``.
+
+        Thin regions come on top, up to ``REGIONS_PER_PART`` times ``n_parts`` in all.
+        """
+        keys, nodes = _sort_keys(sample), [(0, math.inf, 0)]
+        fullest = [(-sample.num_rows, 0, np.arange(sample.num_rows))]
+        while fullest and len(nodes) < 2 * REGIONS_PER_PART * n_parts - 1:
+            _, node, rows = heapq.heappop(fullest)
+            if rows.size * n_parts <= sample.num_rows:
+                break
+            if cut := _cut(keys[:, rows]):
+                axis, pivot = cut
+                nodes[node], above = (axis, pivot, len(nodes)), keys[axis, rows] > pivot
+                for half in (rows[~above], rows[above]):
+                    heapq.heappush(fullest, (-half.size, len(nodes), half))
+                    nodes.append((0, math.inf, len(nodes)))
         return cls(len(keys) - 1, *map(np.array, zip(*nodes, strict=True)))
 
     def locate(self, rows: Rows) -> np.ndarray:

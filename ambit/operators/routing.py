@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
 from ambit.functions.vectors import bounding_box
-from ambit.kernels.blocks import coordinates, numbers, present
+from ambit.kernels.blocks import coordinates, numbers, present, vector_array
 from ambit.kernels.geometry import box_distances
 from ambit.operators.regions import SplitTree
 
@@ -21,9 +21,10 @@ TILE_ROWS = 500_000
 # How many pairs of a point and a tile a task looks at in one go.
 ROUTING_PAIRS = 4_000_000
 
-ROUTED = (
-    "asker_tile bigint, target_tile bigint, group_id bigint, point_id bigint, v array<double>, "
-    "reach double, weight bigint, asker_weight bigint"
+# Sites with the same destination travel as one row, which makes copies cheap to shuffle.
+PARCEL = (
+    "asker_tile bigint, target_tile bigint, group_id bigint, point_id array<bigint>, "
+    "reach array<double>, weight array<bigint>, asker_weight array<bigint>, v array<double>"
 )
 
 
@@ -53,7 +54,27 @@ def route_sites(sites: DataFrame, tree: SplitTree, match: Match) -> DataFrame:
     )
     router = _Router(tree, measures.toArrow(), match)
     hashed = sites.withColumn("hash", salt(2**31, "group_id", "point_id"))
-    return hashed.mapInArrow(router.route, ROUTED)
+    return hashed.mapInArrow(router.route, PARCEL)
+
+
+def _pack(destinations: dict[str, np.ndarray], values: dict, x: np.ndarray) -> pa.RecordBatch:
+    order = np.lexsort(list(destinations.values()))
+    keys = np.array([key[order] for key in destinations.values()])
+    starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
+    offsets = np.append(starts, order.size).astype(np.int32)
+    return pa.record_batch(
+        dict(zip(destinations, keys.take(starts, axis=1), strict=True))
+        | {name: pa.ListArray.from_arrays(offsets, values[name].take(order)) for name in values}
+        | {"v": pa.ListArray.from_arrays(offsets * len(x), x.T[order].ravel())}
+    )
+
+
+def unpack(parcels: pa.Table) -> pa.Table:
+    """The sites in some rows of ``route_sites``."""
+    names = ("point_id", "reach", "weight", "asker_weight")
+    sites = pa.table({name: pc.list_flatten(parcels[name]) for name in names})
+    x = pc.list_flatten(parcels["v"]).to_numpy().reshape(sites.num_rows, -1).T
+    return sites.append_column("v", vector_array(x))
 
 
 class _Side:
@@ -123,24 +144,25 @@ class _Router:
             away = tiles != home_tile[at]
             return at[away], tiles[away], np.bincount(at[~away], minlength=rows.num_rows) > 0
 
-        def copies(at, asker_tile, target_tile, asks, serves, enclosed) -> pa.RecordBatch:
-            taken = rows.take(at)
-            return pa.record_batch(
-                {"asker_tile": asker_tile, "target_tile": target_tile}
-                | {name: taken[name] for name in ("group_id", "point_id", "v")}
-                | {"reach": pc.if_else(asks, taken["reach"], None)}
-                | {"weight": pc.if_else(serves, taken["weight"], None)}
-                | {"asker_weight": numbers(taken, "asker_weight") + enclosed}
-            )
+        def send(at, asker_tile, target_tile, asks, serves, enclosed) -> Iterator[pa.RecordBatch]:
+            if at.size:
+                to = {"asker_tile": asker_tile, "target_tile": target_tile, "group_id": group[at]}
+                values = {
+                    "point_id": rows["point_id"].take(at),
+                    "reach": pc.if_else(asks, rows["reach"].take(at), None),
+                    "weight": pc.if_else(serves, rows["weight"].take(at), None),
+                    "asker_weight": numbers(rows, "asker_weight")[at] + enclosed,
+                }
+                yield _pack(to, values, x.take(at, axis=1))
 
         at, tiles, asks_at_home = visits("reach", holds_targets)
-        yield copies(at, home_tile[at], tiles, True, False, 0)
+        yield from send(at, home_tile[at], tiles, True, False, 0)
         at, tiles, serves_at_home = visits("weight", holds_askers)
-        yield copies(at, tiles, home_tile[at], False, True, 0)
+        yield from send(at, tiles, home_tile[at], False, True, 0)
         asks_at_home |= enclosed_weight > 0
         at = np.flatnonzero(asks_at_home | serves_at_home)
         tiles = home_tile[at]
-        yield copies(at, tiles, tiles, asks_at_home[at], serves_at_home[at], enclosed_weight[at])
+        yield from send(at, tiles, tiles, asks_at_home[at], serves_at_home[at], enclosed_weight[at])
 
     def _encloses(self, askers: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Whether every asker under the one node may simply count every target under the other."""

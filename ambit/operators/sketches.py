@@ -68,15 +68,15 @@ def estimate_vocabulary(lines: DataFrame) -> DataFrame:
 def heavy_words(lines: DataFrame, min_share: float) -> DataFrame:
     """The words whose ``count_estimate`` reaches ``min_share`` of the exact ``n_words``."""
     accumulate = F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS}) AS sketch")
-    merged = f"approx_top_k_combine(sketch, {TRACKED_WORDS})"
+    combine = F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS}) AS sketch")
+    top = f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"
     return (
         words(lines, (F.spark_partition_id() % MERGE_LANES).alias("lane"))
         .groupBy("lane")
         .agg(accumulate, F.count("*").alias("n"))
-        .selectExpr(
-            f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)}) AS top",
-            "sum(n) AS n_words",
-        )
-        .selectExpr("inline(top) AS (word, count_estimate)", "n_words")
+        # Grouping by a constant gives no row for no words; combining no sketches would fail.
+        .groupBy(F.lit(True))
+        .agg(combine, F.sum("n").alias("n_words"))
+        .selectExpr(f"inline({top}) AS (word, count_estimate)", "n_words")
         .where(F.col("count_estimate") >= F.col("n_words") * min_share)
     )

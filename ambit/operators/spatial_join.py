@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from ambit.kernels.blocks import Block, coordinates, numbers, present
 from ambit.operators.groups import map_groups
-from ambit.operators.regions import SplitTree
-from ambit.operators.routing import Match, route_sites
+from ambit.operators.regions import SplitTree, sample_points
+from ambit.operators.routing import Match, route_sites, unpack
 from ambit.runtime import task_count
 
 MIN_REGION_ROWS = 4_000
 REGION_ROWS = 50_000
-MAX_REGIONS = 65_536
+MAX_PARTS = 32_768
 
 # Takes askers, targets and the askers' least reach, and yields dicts of columns. The askers carry
 # their own weight, or under WEIGHT_WITHIN the weight of the regions that they did not have to meet.
@@ -38,7 +38,7 @@ def spatial_join(sites: DataFrame, match: Match, kernel: PairKernel, schema: str
     sites = sites.withColumn("asker_weight", own_weight.cast("bigint"))
     n_rows = sites.count()
     tasks = task_count(sites.sparkSession, n_rows, 4 * REGION_ROWS)
-    n_regions = min(max(n_rows // REGION_ROWS, 2 * tasks), n_rows // MIN_REGION_ROWS, MAX_REGIONS)
+    n_parts = min(max(n_rows // REGION_ROWS, 2 * tasks), n_rows // MIN_REGION_ROWS, MAX_PARTS)
 
     def meet(rows: pa.Table) -> Iterator[dict]:
         rows = rows.sort_by("point_id")
@@ -50,12 +50,13 @@ def spatial_join(sites: DataFrame, match: Match, kernel: PairKernel, schema: str
             targets = Block(ids[serves], x.compress(serves, 1), weights)
             yield from kernel(askers, targets, numbers(rows, "reach")[asks].min())
 
-    if n_regions <= 1:
+    if n_parts <= 1:
         return map_groups(sites, ["group_id"], meet, schema)
 
     # A tile's meeting with itself is its largest, so these are dealt to the tasks in turn.
     task = F.expr(f"int(pmod(2 * asker_tile - target_tile, {tasks}))")
-    routed = route_sites(sites, SplitTree.fit(sites, n_rows, n_regions), match)
-    routed = routed.withColumn("task", task).repartitionById(tasks, "task")
+    tree = SplitTree.fit(sample_points(sites, n_rows, n_parts), n_parts)
+    routed = route_sites(sites, tree, match).withColumn("task", task).repartitionById(tasks, "task")
     keys = ["task", "asker_tile", "target_tile"]
-    return map_groups(routed, [*keys, "group_id"], meet, schema).drop(*keys)
+    met = map_groups(routed, [*keys, "group_id"], lambda parcels: meet(unpack(parcels)), schema)
+    return met.drop(*keys)

@@ -26,8 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ambit-"))
-    return context.getCheckpointDir()
+    return tempfile.mkdtemp(prefix="ambit-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -43,6 +42,14 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and cut its lineage. The result survives the loss of executors."""
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    return frame.checkpoint()
+
+
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, for readers that need only some columns or rows."""
     return write_table(frame, new_folder(frame.sparkSession, "step"))
 
 

@@ -7,7 +7,7 @@ from ambit.functions.parsing import evaluated_once, parse_decimals
 from ambit.functions.vectors import is_point
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize
+from ambit.runtime import materialize_columns
 from ambit.sources.text import is_table, read_numbered_lines
 
 NOT_NUMERIC = "not_numeric"
@@ -37,7 +37,7 @@ def parse_point_files(lines: DataFrame) -> DataFrame:
 
     Every file has a dimension of its own: that of its first numeric line.
     """
-    parsed = materialize(parse_point_lines(lines))
+    parsed = materialize_columns(parse_point_lines(lines))
     dimensions = (
         parsed.where(is_point("v"))
         .groupBy("file_id")
@@ -54,7 +54,7 @@ def read_point_set(spark: SparkSession, path: str, dimension: int | None = None)
     """
     rows = spark.read.parquet(path) if is_table(path) else read_numbered_lines(spark, path)
     if "v" not in rows.columns:
-        rows = materialize(parse_point_lines(rows).withColumnRenamed("line_id", "point_id"))
+        rows = materialize_columns(parse_point_lines(rows).withColumnRenamed("line_id", "point_id"))
     if dimension is None:
         dimension = rows.where(is_point("v")).agg(F.min_by(F.size("v"), "point_id")).first()[0]
     return _with_fault(rows.withColumn("dimension", F.lit(dimension))).drop("dimension")

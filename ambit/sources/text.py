@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ambit.operators.ordering import running_totals
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize
+from ambit.runtime import materialize_columns
 
 
 def is_table(path: str) -> bool:
@@ -31,7 +31,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_table(path):
         return spark.read.parquet(path).select("line_id", "file_id", "line_text")
-    lines = materialize(
+    lines = materialize_columns(
         spark.read.text(path).selectExpr(
             "_metadata.file_path AS file_id",
             "concat(_metadata.file_path, chr(0), lpad(_metadata.file_block_start, 19, '0')) split",
