@@ -9,7 +9,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.kernels.geometry import ABSOLUTE_ERROR, RELATIVE_ERROR
@@ -51,20 +51,24 @@ def distance(left: Vector, right: Vector, dimension: int) -> Column:
     return F.expr(distance_sql(left, right, dimension))
 
 
-def unpacked(vector: str, dimension: int) -> Column:
-    """A point as a struct of non-null fields, which generated code reads without any checks."""
-    values = enumerate(_coordinates(vector, dimension))
-    return F.expr(f"struct({', '.join(f'coalesce({value}, 0) x{axis}' for axis, value in values)})")
+def with_distances_to(points: DataFrame, centers: Sequence[Sequence[float]], name: str) -> DataFrame:
+    """Add an array of the distances from ``v`` to each of a few fixed centers.
 
-
-def distances_to(point: str, centers: Sequence[Sequence[float]]) -> Column:
-    """An array of the distances from an ``unpacked`` point to each of a few fixed centers."""
-
-    def one(center: Sequence[float]) -> str:
-        values = enumerate(_coordinates(center, len(center)))
-        return _norm([f"{point}.x{axis} - {value}" for axis, value in values])
-
-    return F.expr(f"array({', '.join(map(one, centers))})")
+    Point and centers first become non-null struct fields. The generated code then needs no checks
+    and holds no coordinates, so it is compiled only once for all center lists of the same shape.
+    """
+    dimension = len(centers[0])
+    own = ", ".join(f"coalesce({value}, 0)" for value in _coordinates("v", dimension))
+    fixed = ", ".join(value for center in centers for value in _coordinates(center, dimension))
+    lengths = (
+        _norm([f"_own.col{1 + axis} - _fixed.col{first + axis}" for axis in range(dimension)])
+        for first in range(1, len(centers) * dimension + 1, dimension)
+    )
+    return (
+        points.selectExpr("*", f"inline(array(struct(struct({own}) _own, struct({fixed}) _fixed)))")
+        .withColumn(name, F.expr(f"array({', '.join(lengths)})"))
+        .drop("_own", "_fixed")
+    )
 
 
 def _per_axis(aggregate: str, vector: str, dimension: int) -> Column:

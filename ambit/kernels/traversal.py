@@ -41,6 +41,7 @@ def traverse(block: Block, size: int, route: dict | None = None) -> dict:
         "spread": spreads,
         "radius": radii,
         "total_error": errors,
+        "block": np.full(size, block.ids[0]),
         "rival_id": rival["point_id"],
         "rival_v": rival["v"],
         "rival_gap": np.append(math.inf, radii[:-1]),

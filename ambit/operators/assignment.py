@@ -1,7 +1,8 @@
 """Assigning points to the nearest center of one or several plans."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -9,34 +10,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.functions.parsing import evaluated_once
-from ambit.functions.vectors import distances_to, unpacked
-from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value, to_block
+from ambit.functions.vectors import with_distances_to
+from ambit.kernels.blocks import Batches, Block, coordinates, numbers, positions_by_value, to_block
 from ambit.kernels.geometry import two_nearest
 from ambit.operators.groups import keyed_schema
 from ambit.runtime import fetch_if_small, local_frame, materialize
 
 BROADCAST_CENTERS = 500_000
 # With more center coordinates than this, generated methods grow too long for the JIT compiler.
-INLINE_COORDINATES = 64
+INLINE_COORDINATES = 32
 
 ASSIGNMENT = "plan_name string, center_id bigint, distance double, fallback_distance double"
 
 
+def center_rows(solutions: DataFrame, *keep: str) -> DataFrame:
+    """One row of ``center_rank``, ``center_id`` and ``v`` for each center of a solver's result."""
+    each = F.posexplode("centers").alias("i", "v")
+    return solutions.select(*keep, "center_ids", each).selectExpr(
+        *keep, "i + 1 AS center_rank", "center_ids[i] AS center_id", "v"
+    )
+
+
 class Centers:
     """Named plans of centers, given as rows of ``plan_name``, ``center_id`` and ``v``.
 
     Up to ``BROADCAST_CENTERS`` centers are fetched once and sent to the points, which then need no
     shuffle. More are taken in portions of that size, keeping each point's best so far.
+
+    Points with an ``own_plan`` column meet only the plan that it names; others meet every plan.
     """
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table.select("plan_name", "center_id", "v")
         held = fetch_if_small(self.table, BROADCAST_CENTERS)
         self._plans = None if held is None else _by_plan(held)
+        self.is_empty = self._plans == {}
 
     @classmethod
-    def of(cls, spark: SparkSession, plans: Mapping[str, Mapping[int, Sequence[float]]]) -> "Centers":
+    def of(cls, spark: SparkSession, plans: Mapping[str, Mapping[int, Sequence[float]]]) -> Self:
         """Centers that a solver returned: for each plan name, the coordinates by center id."""
         rows = [
             {"plan_name": name, "center_id": center_id, "v": v}
@@ -62,6 +73,11 @@ class Centers:
             best = materialize(found if best is None else _nearer(best.union(found), identity))
         return best if "point_id" in keep else best.drop("point_id")
 
+    def long_distances(self, points: DataFrame, n: int) -> DataFrame:
+        """Rows of ``plan_name`` and ``distance`` that include each plan's ``n`` largest."""
+        found = self.assign(points) if self._plans is None else _assign(points, self._plans, (), n)
+        return found.select("plan_name", "distance")
+
 
 def _by_plan(centers: pa.Table) -> dict[str, Block]:
     centers = centers.rename_columns({"center_id": "point_id"})
@@ -69,37 +85,44 @@ def _by_plan(centers: pa.Table) -> dict[str, Block]:
     return {name: to_block(centers.take(rows)) for name, rows in plans.items()}
 
 
-def _assign(points: DataFrame, plans: dict[str, Block], keep: Sequence[str]) -> DataFrame:
-    if len(plans) == 1:
+def _assign(
+    points: DataFrame, plans: dict[str, Block], keep: Sequence[str], farthest: int | None = None
+) -> DataFrame:
+    """With ``farthest``, a batch of points may pass on only that many per plan."""
+    chooses = ["own_plan"] if "own_plan" in points.columns else []
+    if len(plans) == 1 and not chooses:
         ((name, centers),) = plans.items()
         if centers.x.size <= INLINE_COORDINATES:
             return _assign_inline(points, name, centers, keep)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def within_plan(rows: pa.RecordBatch, name: str) -> pa.RecordBatch:
+        winner, first, second = two_nearest(coordinates(rows), plans[name].x)
+        found = pa.record_batch(
+            {column: rows[column] for column in keep}
+            | {"plan_name": pa.repeat(name, rows.num_rows), "center_id": plans[name].ids[winner]}
+            | {"distance": first, "fallback_distance": second}
+        )
+        return found.take(np.argsort(first)[-farthest:]) if farthest else found
+
+    def search(batches: Batches) -> Batches:
         for batch in batches:
-            x, kept = coordinates(batch), {column: batch[column] for column in keep}
-            for name, centers in plans.items():
-                winner, first, second = two_nearest(x, centers.x)
-                yield pa.record_batch(
-                    kept
-                    | {"plan_name": pa.repeat(name, batch.num_rows)}
-                    | {"center_id": centers.ids[winner]}
-                    | {"distance": first, "fallback_distance": second}
-                )
-
-    needed = points.select(*dict.fromkeys([*keep, "v"]))
+            if chooses:
+                chosen = positions_by_value(numbers(batch, "own_plan")).items()
+                yield from (within_plan(batch.take(at), plan) for plan, at in chosen if plan in plans)
+            else:
+                yield from (within_plan(batch, plan) for plan in plans)
+
+    needed = points.select(*dict.fromkeys([*keep, *chooses, "v"]))
     return needed.mapInArrow(search, keyed_schema(points, keep, ASSIGNMENT))
 
 
 def _assign_inline(points: DataFrame, name: str, centers: Block, keep: Sequence[str]) -> DataFrame:
-    """A small plan becomes part of the generated code, and no row leaves the JVM."""
-    ids = F.lit(centers.ids.astype(np.int64))
-    measured = points.withColumn("_point", evaluated_once(unpacked("v", len(centers.x))))
-    measured = measured.withColumn("_to", distances_to("_point", centers.x.T.tolist()))
-    return measured.select(
+    """A small plan is searched in generated code, and no row leaves the JVM."""
+    nearest = F.expr("int(array_position(_to, array_min(_to))) - 1")
+    return with_distances_to(points, centers.x.T.tolist(), "_to").select(
         *keep,
         F.lit(name).alias("plan_name"),
-        F.get(ids, F.expr("int(array_position(_to, array_min(_to))) - 1")).alias("center_id"),
+        F.get(F.lit(centers.ids.astype(np.int64)), nearest).alias("center_id"),
         F.array_min("_to").alias("distance"),
         F.expr("coalesce(get(sort_array(_to), 1), double('inf')) AS fallback_distance"),
     )

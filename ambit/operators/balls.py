@@ -1,7 +1,7 @@
 """Ball weights: how much weight lies within a radius of a point, the edge included."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.hashing import in_sample
 from ambit.functions.vectors import CELL_MARGIN, adjacent_cells, grid_cell, is_bounded_cell
-from ambit.kernels.blocks import Block, coordinates, numbers, positions_by_value, present
+from ambit.kernels.blocks import Batches, Block, coordinates, numbers, positions_by_value, present
 from ambit.kernels.geometry import ball_sums, surely_crowded
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.ordering import top_per_group
@@ -19,11 +19,9 @@ from ambit.operators.skew import lookup_join
 from ambit.operators.spatial_join import spatial_join
 from ambit.runtime import fetch_if_small, materialize, task_count
 
-Batches = Iterable[pa.RecordBatch]
-
 BROADCAST_ASKERS = 300_000
 # More suspects than this get a second cheap chance before their balls are counted.
-MANY_SUSPECTS = 10_000
+MANY_SUSPECTS = 5_000
 
 # With this many sampled points, an estimate is off by the larger of 10% of its value and 0.5% of
 # all points only at 4.5 standard deviations.
@@ -50,11 +48,15 @@ def ball_weights(sites: DataFrame) -> DataFrame:
 
 
 def probe_balls(
-    askers: pa.Table, targets: DataFrame, prepare: Callable[[Batches], Batches] = iter
+    askers: pa.Table,
+    targets: DataFrame,
+    prepare: Callable[[Batches], Batches] = iter,
+    enough: float = math.inf,
 ) -> pa.Table:
     """Add ``ball_weight`` to a bounded table of askers by sending it to the unshuffled targets.
 
-    The columns are those of ``ball_weights``; ``prepare`` may derive them inside the tasks.
+    The columns are those of ``ball_weights``; ``prepare`` may derive them inside the tasks. Weights
+    up to ``enough`` are exact, and greater ones may stop anywhere above it.
     """
 
     def add_up(batches: Batches) -> Batches:
@@ -65,7 +67,9 @@ def probe_balls(
             batch = batch.filter(present(batch, "weight"))
             x, weights = coordinates(batch, "v", len(centers)), numbers(batch, "weight")
             for group, at in positions_by_value(numbers(batch, "group_id")).items():
-                if (rows := asking.get(group)) is not None:
+                rows = asking.get(group, at[:0])
+                rows = rows[sums[rows] <= enough]
+                if rows.size:
                     sums[rows] += ball_sums(centers[:, rows], x[:, at], weights[at], reach[rows[0]])
         yield pa.record_batch({"asker": np.flatnonzero(sums), "weight": sums[sums > 0]})
 
@@ -147,7 +151,7 @@ def isolated(points: DataFrame, radius: float, company: int, dimension: int) ->
     if few is None:
         weights = ball_weights(askers.unionByName(targets, allowMissingColumns=True))
     else:
-        weights = points.sparkSession.createDataFrame(probe_balls(few, targets))
+        weights = points.sparkSession.createDataFrame(probe_balls(few, targets, enough=company))
     return weights.where(F.col("ball_weight") <= company).selectExpr(
         "point_id", "int(ball_weight - 1) AS n_neighbours"
     )

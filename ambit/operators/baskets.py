@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.operators.ordering import top_per_group
+from ambit.operators.ordering import numbered, top_per_group
 from ambit.operators.popularity import distinct_pairs
 from ambit.operators.skew import broadcast_if_small, lookup_join
 from ambit.runtime import local_frame, materialize, task_count
@@ -13,7 +13,8 @@ from ambit.runtime import local_frame, materialize, task_count
 BASKET_PART = 256
 # At most this many of the widest baskets become one bit of a product's signature.
 SIGNATURE_BITS = 10
-PAIRS_PER_TASK = 10_000_000
+SIGNATURE_MASK = 2**SIGNATURE_BITS - 1
+LINKS_PER_TASK = 20_000_000
 
 
 def greedy_reach(bought: DataFrame, n: int) -> DataFrame:
@@ -41,81 +42,83 @@ def bought_together(bought: DataFrame, n: int) -> DataFrame:
     """For each product, the ``n`` others with most ``shared_customers`` (ties: the lower product).
 
     A customer with m products links m * m pairs, so the widest baskets are never expanded. Each is
-    one bit in the ``signature`` of its products, and the customers that two products share among
-    them is the number of common bits. The result is exact all the same.
+    one bit in the signature of its products, and the customers that two products share among them
+    is the number of common bits. The result is exact all the same.
     """
     pairs = materialize(distinct_pairs(bought))
     sizes = materialize(pairs.groupBy("customer_id").agg(F.count("*").alias("size")))
     wide = sizes.where(F.col("size") > BASKET_PART)
     widest = [row.customer_id for row in wide.orderBy(F.desc("size")).take(SIGNATURE_BITS)]
+    codes = materialize(_product_codes(pairs, widest))
+
     ordinary = ~F.col("customer_id").isin(widest)
-    shared = _count_shared(pairs.where(ordinary), sizes.where(ordinary))
+    coded = lookup_join(pairs.where(ordinary), codes, ["product"])
+    linked = _count_links(coded, sizes.where(ordinary))
+    shared = F.expr(f"shared + bit_count(code & other & {SIGNATURE_MASK})")
+    best = _best_partners(linked.withColumn("shared", shared), n)
     if widest:
-        bit = F.array_position(F.lit(widest).cast("array<bigint>"), F.col("customer_id")) - 1
-        signatures = pairs.where(~ordinary).groupBy("product")
-        signatures = materialize(signatures.agg(F.sum(F.pow(2, bit)).cast("int").alias("signature")))
-        shared = _add_signatures(shared, signatures, n)
-    return _best_partners(shared, n).select("product", "top_rank", "other_product", "shared_customers")
+        both = best.unionByName(_signature_partners(codes, n), allowMissingColumns=True)
+        best = _best_partners(both.groupBy("code", "other").agg(F.max("shared").alias("shared")), n)
+    named = lookup_join(best.join(codes, "code"), codes.toDF("other_product", "other"), ["other"])
+    return named.selectExpr("product", "top_rank", "other_product", "shared AS shared_customers")
+
 
+def _product_codes(pairs: DataFrame, widest: list[int]) -> DataFrame:
+    """A ``code`` for each product that sorts like it and ends in the bits of its signature."""
+    place = F.array_position(F.lit(widest).cast("array<bigint>"), F.col("customer_id"))
+    signature = F.expr("sum(if(place > 0, shiftleft(1, int(place) - 1), 0)) AS signature")
+    products = pairs.withColumn("place", place).groupBy("product").agg(signature)
+    code = f"shiftleft(rank, {SIGNATURE_BITS}) + signature AS code"
+    return numbered(products, "product", "rank").selectExpr("product", code)
 
-def _best_partners(shared: DataFrame, n: int, of: str = "product") -> DataFrame:
-    return top_per_group(shared, [of], [F.desc("shared_customers"), "other_product"], n)
 
+def _best_partners(links: DataFrame, n: int) -> DataFrame:
+    return top_per_group(links, ["code"], [F.desc("shared"), "other"], n)
 
-def _count_shared(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Shared customers of every two products, from bounded basket parts spread over all tasks."""
+
+def _count_links(coded: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The customers ``shared`` by each ``code`` and ``other``, from basket parts of bounded size."""
     n_links = sizes.agg(F.sum(F.pow("size", 2))).first()[0] or 0
-    tasks = task_count(pairs.sparkSession, n_links, PAIRS_PER_TASK)
+    tasks = task_count(coded.sparkSession, n_links, LINKS_PER_TASK)
     parts = (
-        lookup_join(pairs, sizes.where(F.col("size") > BASKET_PART), ["customer_id"])
+        lookup_join(coded, sizes.where(F.col("size") > BASKET_PART), ["customer_id"])
         .withColumn("n_parts", F.expr(f"coalesce(ceil(size / {BASKET_PART}), 1)"))
-        .groupBy("customer_id", "n_parts", salt(F.col("n_parts"), "product").alias("part"))
-        .agg(F.collect_list("product").alias("products"))
+        .withColumn("part", salt(F.col("n_parts"), "code"))
+        .repartition(tasks, "customer_id", "part")
+        .groupBy("customer_id", "part", "n_parts")
+        .agg(F.collect_list("code").alias("codes"))
         .withColumn("partner", F.expr("explode(sequence(0, n_parts - 1))"))
     )
     key = ["customer_id", "part", "partner"]
-    others = parts.selectExpr("customer_id", "partner part", "part partner", "products others")
+    others = parts.selectExpr("customer_id", "partner AS part", "part AS partner", "codes AS others")
     return (
         parts.repartition(tasks, *key)
         .join(others.repartition(tasks, *key).hint("merge"), key)
-        .select(F.explode("products").alias("product"), "others")
-        .select("product", F.explode("others").alias("other_product"))
-        .where("product < other_product")
-        .groupBy("product", "other_product")
-        .agg(F.count("*").alias("shared_customers"))
-        .selectExpr(
-            "stack(2, product, other_product, other_product, product) AS (product, other_product)",
-            "shared_customers",
-        )
+        .selectExpr("explode(codes) AS code", "others")
+        .selectExpr("code", "explode(others) AS other")
+        .where("code < other")
+        .groupBy("code", "other")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("stack(2, code, other, other, code) AS (code, other)", "shared")
     )
 
 
-def _add_signatures(shared: DataFrame, signatures: DataFrame, n: int) -> DataFrame:
-    """Add the customers behind the signatures, and the best pairs that only they link.
+def _signature_partners(codes: DataFrame, n: int) -> DataFrame:
+    """Each product's best partners by the widest baskets alone.
 
-    Among products of one signature, those customers favour none, so only the lowest n + 1 of each
-    can enter a ranking on their account alone.
+    Those baskets favour no product over another of the same signature, so only the lowest n + 1 of
+    each can place. The work depends on the bounded number of signatures, not of products.
     """
-    others = signatures.toDF("other_product", "other_signature")
-    common = F.expr("bigint(coalesce(bit_count(signature & other_signature), 0))")
-    linked = lookup_join(lookup_join(shared, signatures, ["product"]), others, ["other_product"])
-    linked = _best_partners(linked.withColumn("shared_customers", F.col("shared_customers") + common), n)
-
-    def per_bit(rows: DataFrame, column: str) -> DataFrame:
-        bits = f"filter(sequence(0, {SIGNATURE_BITS - 1}), b -> bit_get({column}, b) = 1)"
-        return rows.withColumn("bit", F.explode(F.expr(bits)))
-
-    lowest = top_per_group(others, ["other_signature"], ["other_product"], n + 1)
+    signed = codes.selectExpr("code", f"code & {SIGNATURE_MASK} AS signature").where("signature > 0")
+    bit = f"explode(filter(sequence(0, {SIGNATURE_BITS - 1}), b -> getbit(signature, b) = 1)) bit"
+    lowest = top_per_group(signed, ["signature"], ["code"], n + 1).selectExpr("code AS other", bit)
     offers = (
-        per_bit(signatures.select("signature").distinct(), "signature")
-        .join(per_bit(lowest, "other_signature"), "bit")
-        .groupBy("signature", "other_product")
-        .agg(F.count("*").alias("shared_customers"))
-    )
-    offers = F.broadcast(_best_partners(offers, n + 1, of="signature"))
-    offered = signatures.join(offers, "signature").where("product != other_product")
-    return (
-        linked.unionByName(offered, allowMissingColumns=True)
-        .groupBy("product", "other_product")
-        .agg(F.max("shared_customers").alias("shared_customers"))
+        signed.select("signature")
+        .distinct()
+        .selectExpr("signature AS code", bit)
+        .join(lowest, "bit")
+        .groupBy("code", "other")
+        .agg(F.count("*").alias("shared"))
     )
+    offers = _best_partners(offers, n + 1).selectExpr("code AS signature", "other", "shared")
+    return signed.join(F.broadcast(offers), "signature").where("code != other").drop("signature")

@@ -16,7 +16,7 @@ from ambit.runtime import materialize
 
 def uncovered(points: DataFrame, plan: Centers, radius: float) -> DataFrame:
     """The points with no center of the plan at ``radius`` or less."""
-    if plan.table.isEmpty():
+    if plan.is_empty:
         return points
     assigned = plan.assign(points, *points.columns)
     return assigned.where(F.col("distance") > radius).select(*points.columns)

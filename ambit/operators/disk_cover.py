@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
 from ambit.functions.vectors import bounding_box
-from ambit.kernels.blocks import Rows, coordinates, numbers, to_block
+from ambit.kernels.blocks import Batches, Rows, coordinates, numbers, to_block
 from ambit.kernels.geometry import box_distances, detour_limit, distances, uncoverable_weight, weigh
-from ambit.operators.balls import BROADCAST_ASKERS, Batches, ball_weights, probe_balls
+from ambit.operators.balls import BROADCAST_ASKERS, ball_weights, probe_balls
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.regions import SplitTree, sample_points
 from ambit.runtime import local_frame, materialize, task_count

@@ -17,7 +17,7 @@ from ambit.functions.vectors import (
 )
 from ambit.operators.groups import locations
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize_columns, new_folder
+from ambit.runtime import materialize, materialize_columns
 
 
 def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataFrame:
@@ -36,8 +36,7 @@ def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataF
         .withColumn("colour", cell_colour("cell", period, dimension))
         .sortWithinPartitions("colour")
     )
-    spark = points.sparkSession
-    folder, centers = new_folder(spark, "centers"), None
+    centers = None
 
     def still_open(candidates: DataFrame) -> DataFrame:
         if centers is None:
@@ -52,14 +51,13 @@ def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataF
         if sweep and still_open(pending).isEmpty():
             return centers
         for colour in range(period**dimension):
-            chosen = (
+            chosen = materialize(
                 still_open(pending.where(F.col("colour") == colour))
                 .groupBy("cell")
                 .agg(F.min("point_id").alias("center_id"), F.min_by("v", "point_id").alias("center"))
                 .drop("cell")
             )
-            chosen.write.mode("append").parquet(folder)
-            centers = spark.read.schema(chosen.schema).parquet(folder)
+            centers = chosen if centers is None else centers.union(chosen)
 
 
 def _by_area(centers: DataFrame, radius: float, dimension: int) -> DataFrame:

@@ -8,11 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.vectors import distance_sql
-from ambit.operators.assignment import Centers
+from ambit.operators.assignment import Centers, center_rows
 from ambit.operators.ordering import running_totals, top_per_group, top_ranked
 from ambit.operators.radius_search import Coordinates
-from ambit.operators.skew import lookup_join, with_group_figures
+from ambit.operators.skew import with_group_figures
 
 # Approximate percentiles miss their rank by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
@@ -23,9 +22,13 @@ def farthest_points(assigned: DataFrame, n: int) -> DataFrame:
     return top_ranked(assigned, [F.desc("distance"), "point_id"], n, "outlier_rank")
 
 
-def largest_distances(assigned: DataFrame, by: str, n: int) -> DataFrame:
-    """The ``n`` largest values of ``distance`` in each group, with their ``place``."""
-    return top_per_group(assigned.select(by, "distance"), [by], [F.desc("distance")], n, "place")
+def largest_distances(distances: DataFrame, n: int) -> DataFrame:
+    """The ``n`` largest values of ``distance`` for each ``plan_name``, with their ``place``."""
+    return top_per_group(distances, ["plan_name"], [F.desc("distance")], n, "place")
+
+
+def _tail(points: DataFrame, plans: Centers, z: int) -> DataFrame:
+    return largest_distances(plans.long_distances(points, z + 1), z + 1)
 
 
 def _distance_after(z: Column) -> Column:
@@ -35,11 +38,10 @@ def _distance_after(z: Column) -> Column:
 
 def plan_objectives(points: DataFrame, centers: Centers, zs: Sequence[int]) -> DataFrame:
     """``objective`` per plan and ``z``: with too few points the least distance, with none 0."""
-    largest = largest_distances(centers.assign(points), "plan_name", max(zs) + 1)
     return (
         centers.table.select("plan_name")
         .distinct()
-        .join(largest, "plan_name", "left")
+        .join(_tail(points, centers, max(zs)), "plan_name", "left")
         .withColumn("z", F.explode(F.lit(list(zs))))
         .groupBy("plan_name", "z")
         .agg(F.expr("coalesce(min(distance) FILTER (WHERE place <= z + 1), 0) AS objective"))
@@ -49,21 +51,20 @@ def plan_objectives(points: DataFrame, centers: Centers, zs: Sequence[int]) -> D
 def score(points: DataFrame, plans: Sequence[Coordinates], zs: Sequence[int]) -> list[float]:
     """In one scan, the objective of each list of centers under its own z; 0 with too few points."""
     named = {str(number): dict(enumerate(centers)) for number, centers in enumerate(plans)}
-    assigned = Centers.of(points.sparkSession, named).assign(points)
+    tail = _tail(points, Centers.of(points.sparkSession, named), max(zs))
     z = F.get(F.lit(list(zs)), F.col("plan_name").cast("int"))
-    largest = largest_distances(assigned, "plan_name", max(zs) + 1)
-    found = dict(largest.groupBy("plan_name").agg(_distance_after(z)).collect())
+    found = dict(tail.groupBy("plan_name").agg(_distance_after(z)).collect())
     return [found.get(str(number), 0.0) for number in range(len(plans))]
 
 
-def score_groups(
-    points: DataFrame, solutions: DataFrame, by: str, z: int, dimension: int
-) -> DataFrame:
-    """Add to each group's row with ``centers`` their ``objective`` over the points of that group."""
-    nearest = F.expr(f"array_min(transform(centers, c -> {distance_sql('v', 'c', dimension)}))")
-    assigned = lookup_join(points, solutions.select(by, "centers"), [by])
-    largest = largest_distances(assigned.withColumn("distance", nearest), by, z + 1)
-    return solutions.join(largest.groupBy(by).agg(_distance_after(F.lit(z))), by)
+def score_groups(points: DataFrame, solutions: DataFrame, by: str, z: int) -> DataFrame:
+    """Add to each group's ``center_ids`` and ``centers`` their ``objective`` over its points."""
+    name = F.col(by).cast("string")
+    solutions = solutions.withColumn("plan_name", name)
+    plans = Centers(center_rows(solutions, "plan_name"))
+    tail = _tail(points.withColumn("own_plan", name), plans, z)
+    objectives = tail.groupBy("plan_name").agg(_distance_after(F.lit(z)))
+    return solutions.join(objectives, "plan_name").drop("plan_name")
 
 
 def objective_without_share(assigned: DataFrame, by: str, percent: int) -> DataFrame:

@@ -58,7 +58,7 @@ def running_totals(
     """
     rows = materialize(rows.withColumns(dict(totals)))
     direction = F.desc if descending else F.asc
-    cuts = _slice_cuts(rows, order)
+    cuts = _slice_cuts(rows, order, by)
     keys = [*by, "_slice"] if cuts else list(by)
     own = Window.partitionBy(*keys).orderBy(direction(order))
     own = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -87,12 +87,12 @@ def numbered(rows: DataFrame, order: str, name: str, by: Sequence[str] = ()) ->
     return running_totals(rows, order, {name: F.lit(1)}, by)
 
 
-def _slice_cuts(rows: DataFrame, order: str) -> list:
-    """Ascending values of ``order`` that cut the rows into even slices; none for a small table."""
-    n_rows = rows.count()
-    slices = min(math.ceil(n_rows / SLICE_ROWS), MAX_SLICES)
-    if slices <= 1:
+def _slice_cuts(rows: DataFrame, order: str, by: Sequence[str]) -> list:
+    """Ascending values of ``order`` that cut the rows evenly; none if every group is small."""
+    n_rows, largest = rows.groupBy(*by).count().agg(F.sum("count"), F.max("count")).first()
+    if not largest or largest <= SLICE_ROWS:
         return []
+    slices = min(math.ceil(n_rows / SLICE_ROWS), MAX_SLICES)
     sample = rows.select(order).where(in_sample(slices * SAMPLES_PER_SLICE / n_rows, order))
     values = sample.distinct().toArrow().column(order).to_pylist()
     return sorted(values)[SAMPLES_PER_SLICE // 2 :: SAMPLES_PER_SLICE]

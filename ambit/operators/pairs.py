@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
 from ambit.functions.vectors import distance
-from ambit.kernels.blocks import Block, to_block
+from ambit.kernels.blocks import Batches, Block, to_block
 from ambit.kernels.geometry import close_pairs, closest_distinct
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.routing import Match
@@ -48,7 +48,7 @@ def closest_pair(places: DataFrame) -> Row | None:
     Ties go to the lowest ids. None if no two locations lie apart.
     """
 
-    def closest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def closest_per_batch(batches: Batches) -> Batches:
         limit = math.inf
         for block in map(to_block, batches):
             if found := closest_distinct(block, block, limit):

@@ -21,8 +21,12 @@ from ambit.operators.pairs import closest_pair
 from ambit.operators.radius_search import Attempt, Coordinates, PointSet, Problem
 from ambit.runtime import local_frame, materialize, materialize_columns, new_folder
 
-# The largest set that is solved inside a task, and the largest whose distances are kept there.
+# A larger set would be a straggler and gets jobs of its own, unless there are more than a few such
+# sets. They then keep the cores busy side by side, as far as they fit the memory of a task.
 TASK_SET_POINTS = 30_000
+FEW_SETS = 64
+MAX_TASK_SET_POINTS = 500_000
+# The largest set whose distances a task computes once and keeps.
 MATRIX_POINTS = 3_000
 POINTS_PER_TASK = 100_000
 
@@ -31,7 +35,6 @@ GUESSES_AHEAD = 1
 TRACED_GUESSES_AHEAD = 7
 
 CONCURRENT_SETS = 4
-SETS_PER_WRITE = 64
 
 # Turns one point set into the records that are reported about it.
 Report = Callable[[PointSet], list[dict]]
@@ -47,6 +50,11 @@ def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> D
     points = points.select(by, *(c for c in ("point_id", "v", "weight") if c in points.columns))
     small, large = split_by_group_size(points, [by], TASK_SET_POINTS, POINTS_PER_TASK)
     reports = map_groups(small, [by], solve_in_task, schema)
+    if large is not None and large.select(by).distinct().count() > FEW_SETS:
+        medium, large = split_by_group_size(
+            large.drop("group_rows"), [by], MAX_TASK_SET_POINTS, POINTS_PER_TASK
+        )
+        reports = reports.union(map_groups(medium, [by], solve_in_task, schema))
     return reports if large is None else reports.union(_report_large(large, by, report, schema))
 
 
@@ -63,7 +71,7 @@ def _report_large(points: DataFrame, by: str, report: Report, schema: str) -> Da
 
     keys = (row[by] for row in stored.select(by).distinct().toLocalIterator())
     with ThreadPoolExecutor(CONCURRENT_SETS) as pool:
-        while portion := list(itertools.islice(keys, SETS_PER_WRITE)):
+        while portion := list(itertools.islice(keys, FEW_SETS)):
             records = list(itertools.chain.from_iterable(pool.map(solve, portion)))
             local_frame(spark, records, schema).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)

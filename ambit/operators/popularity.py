@@ -122,10 +122,21 @@ def monthly_leaders(bought: DataFrame, n: int) -> DataFrame:
 
 
 def moving_popularity(bought: DataFrame, weeks: int) -> DataFrame:
-    """Popularity in every window that starts on a Monday and lasts ``weeks`` weeks."""
+    """Popularity in every window that starts on a Monday and lasts ``weeks`` weeks.
+
+    A customer counts in a window through the first of its weeks in which they bought the product.
+    """
+    history = Window.partitionBy("product", "customer_id").orderBy("week_start")
     starts = F.array(*(F.date_sub("week_start", 7 * back) for back in range(weeks)))
-    windows = _with_period(bought, "week").withColumn("window_start", F.explode(starts))
-    return popularity(windows, ["window_start"])
+    return (
+        _with_period(bought, "week")
+        .distinct()
+        .withColumn("week_before", F.lag("week_start").over(history))
+        .withColumn("window_start", F.explode(starts))
+        .where("week_before IS NULL OR week_before < window_start")
+        .groupBy("window_start", "product")
+        .agg(F.count("*").alias("popularity"))
+    )
 
 
 def reach_growth(bought: DataFrame) -> DataFrame:

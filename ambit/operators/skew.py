@@ -13,7 +13,7 @@ HOT_KEYS = 10_000
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     """Mark a table of ``n_rows`` rows for broadcast if that is safe; else it is shuffled."""
-    return F.broadcast(frame) if n_rows <= BROADCAST_ROWS else frame
+    return frame.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -30,7 +30,8 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     lookup = materialize(lookup)
     hot_keys = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*on)
     hot = F.broadcast(materialize(lookup.join(F.broadcast(hot_keys), on, "left_semi")))
-    return rows.join(hot, on).unionByName(rows.join(hot, on, "left_anti").join(lookup, on, "left"))
+    cold = rows.join(hot, on, "left_anti").join(lookup.hint("merge"), on, "left")
+    return rows.join(hot, on).unionByName(cold)
 
 
 def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) -> DataFrame:
@@ -40,13 +41,14 @@ def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) ->
 
 
 def not_yet_in(rows: DataFrame, known: DataFrame) -> DataFrame:
-    """The rows that ``known`` lacks. Few rows are sent to it, so a long history is not shuffled."""
+    """The rows missing from ``known``, which has no repeats and is not shuffled for a few rows."""
     if known.isEmpty():
         return rows
     rows = materialize(rows)
-    if rows.count() <= BROADCAST_ROWS:
+    n_rows = rows.count()
+    if n_rows <= BROADCAST_ROWS:
         known = known.join(F.broadcast(rows), rows.columns, "left_semi")
-    return rows.join(known, rows.columns, "left_anti")
+    return rows.join(broadcast_if_small(known, n_rows), rows.columns, "left_anti")
 
 
 def count_in_two_steps(rows: DataFrame, key: str, bucket: Column, name: str) -> DataFrame:

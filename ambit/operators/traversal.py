@@ -15,28 +15,33 @@ pool, until nobody does. Each scan settles at least one more turn and usually do
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.kernels.blocks import to_block
+from ambit.kernels.blocks import Batches, to_block
 from ambit.kernels.traversal import traverse
-from ambit.operators.groups import keyed_batch, keyed_schema, map_groups, split_by_group_size
+from ambit.operators.groups import (
+    as_one_group,
+    keyed_batch,
+    keyed_schema,
+    map_groups,
+    split_by_group_size,
+)
 from ambit.runtime import arrow_schema, cached, materialize, task_count
 
 TASK_POINTS = 250_000
 # A scan adds at most this many points per turn to the pool.
-LANES = 32
+LANES = 64
 
 PICK_COLUMNS = ["pick_rank", "point_id", "v", "weight", "spread", "radius", "total_error"]
 PICKS = (
     "pick_rank int, point_id bigint, v array<double>, weight bigint, spread double, "
     "radius double, total_error double"
 )
-TURNS = f"{PICKS}, rival_id bigint, rival_v array<double>, rival_gap double"
+TURNS = f"{PICKS}, block bigint, rival_id bigint, rival_v array<double>, rival_gap double"
 ROUTE = "route struct<point_id: array<bigint>, v: array<array<double>>>"
 
 
@@ -51,19 +56,23 @@ def traverse_groups(points: DataFrame, by: Sequence[str], size: int) -> DataFram
 def traverse_table(points: DataFrame, size: int) -> DataFrame:
     """``size`` picks from a whole table, which is scanned a few times and never shuffled."""
     points, layout = points.select(*_point_columns(points)), arrow_schema(TURNS)
+    n_points = points.count()
+    # Even a small table is walked in enough blocks to fill all lanes, which saves scans.
+    block_rows = max(n_points // LANES, 10 * size)
 
     def scan(routes: DataFrame | None) -> DataFrame:
         route = None if routes is None else routes.first().route.asDict()
 
-        def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def follow(batches: Batches) -> Batches:
             for batch in batches:
-                yield pa.RecordBatch.from_pydict(traverse(to_block(batch), size, route), layout)
+                for start in range(0, batch.num_rows, block_rows):
+                    turns = traverse(to_block(batch.slice(start, block_rows)), size, route)
+                    yield pa.RecordBatch.from_pydict(turns, layout)
 
-        return points.mapInArrow(follow, TURNS).withColumn("_all", F.lit(True))
+        return as_one_group(points.mapInArrow(follow, TURNS))
 
-    if points.isEmpty():
-        return scan(None).select(*PICK_COLUMNS)
-    return _settle_routes(scan, ["_all"], size).drop("_all")
+    picks = _settle_routes(scan, ["group_id"], size) if n_points else scan(None)
+    return picks.select(*PICK_COLUMNS)
 
 
 def _point_columns(points: DataFrame) -> list[str]:
@@ -101,7 +110,7 @@ def _traverse_shards(points: DataFrame, by: Sequence[str], size: int) -> DataFra
         return _settle_routes(scan, group, size).drop("_shards")
 
 
-def _combine_turns(turns: DataFrame, by: Sequence[str]) -> DataFrame:
+def _combine_turns(turns: DataFrame, by: Sequence[str | Column]) -> DataFrame:
     """Merge what different blocks report about the same turn."""
     strongest = F.struct("rival_gap", F.bitwise_not("rival_id"))
     return turns.groupBy(*by, "pick_rank").agg(
@@ -125,17 +134,15 @@ def _settle_routes(
         yield {"route": [{"point_id": picks["point_id"], "v": picks["v"].to_pylist()}]}
 
     def report(routes: DataFrame | None) -> DataFrame:
-        return _combine_turns(scan(routes).withColumn("lane", salt(LANES, "rival_id")), [*by, "lane"])
+        return materialize(_combine_turns(scan(routes), [*by, salt(LANES, "block").alias("lane")]))
 
     def rivals(reports: DataFrame) -> DataFrame:
         return reports.selectExpr(*by, "rival_id AS point_id", "rival_v AS v")
 
-    pool, settled = materialize(rivals(report(None))), []
+    pool = rivals(report(None))
     while True:
-        reports = materialize(report(map_groups(pool, by, guess_route, ROUTE)))
+        reports = report(map_groups(pool, by, guess_route, ROUTE))
         turns = _combine_turns(reports, by)
-        beaten = turns.where("rival_id != point_id").select(*by).distinct()
-        if beaten.isEmpty():
-            return reduce(DataFrame.unionByName, settled, turns).select(*by, *PICK_COLUMNS)
-        settled.append(turns.join(beaten, list(by), "left_anti"))
-        pool = materialize(pool.union(rivals(reports)).join(beaten, list(by), "left_semi"))
+        if turns.where("rival_id != point_id").isEmpty():
+            return turns.select(*by, *PICK_COLUMNS)
+        pool = pool.union(rivals(reports))

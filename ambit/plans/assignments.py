@@ -26,7 +26,7 @@ def switch_plan(plan: Centers, store: Store) -> None:
     A point that changes remembers its ``previous`` center and distance. One that does not is left
     as it is, so repeating a switch changes nothing. Neither does a plan without centers.
     """
-    if plan.table.isEmpty():
+    if plan.is_empty:
         return
     standing = F.struct("center_id", "distance")
     stored = store.read(ASSIGNMENTS).select("point_id", "v", "previous", standing.alias("before"))

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambit.operators.assignment import center_rows
 from ambit.operators.kcenter import FULL_REPORT, full_report, solve_sets
 from ambit.operators.point_sets import TablePoints
 from ambit.operators.radius_search import Problem
 from ambit.plans.results import JobResult, finish, set_aside
-from ambit.runtime import local_frame, write_table
+from ambit.runtime import local_frame, with_min_partitions, write_table
 from ambit.sources.points import parse_point_files, read_point_set
 from ambit.sources.text import read_numbered_lines
 
@@ -38,9 +39,7 @@ def usable_points(
 def write_solutions(report: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
     """Write the ``report`` table, and a ``centers`` table with one row per center."""
     report = write_table(report, f"{output}/report")
-    centers = report.select(*by, "center_ids", F.posexplode("centers").alias("i", "v"))
-    centers = centers.selectExpr(*by, "i + 1 AS center_rank", "center_ids[i] AS point_id", "v")
-    centers.write.parquet(f"{output}/centers")
+    center_rows(report, *by).write.parquet(f"{output}/centers")
     return report
 
 
@@ -58,7 +57,7 @@ def finish_solution(
 def solve_each_file(spark: SparkSession, path: str, k: int, z: int, output: str) -> JobResult:
     """Treat every point file as a problem of its own, in its own dimension and line order."""
     problem = Problem(k, z)
-    lines = read_numbered_lines(spark, path)
+    lines = with_min_partitions(read_numbered_lines(spark, path))
     points = set_aside(parse_point_files(lines), lines.columns, output)
     solved = solve_sets(points.withColumnRenamed("line_id", "point_id"), "file_id", problem)
     report = write_solutions(solved, output, ["file_id"])

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.operators.ordering import numbered
-from ambit.operators.popularity import in_country, popularity, purchases, top_products
+from ambit.operators.popularity import in_country, is_purchase, popularity, top_products
 from ambit.plans.results import JobResult, finish, set_aside
-from ambit.runtime import with_min_partitions, write_table
+from ambit.runtime import materialize_columns, with_min_partitions, write_table
 from ambit.sources.invoices import parse_invoice_lines
 from ambit.sources.text import read_lines
 
@@ -29,7 +29,14 @@ def read_feed(spark: SparkSession, partitions: int, path: str, output: str) -> F
     lines = read_lines(spark, path)
     n_rows = lines.count()
     parsed = parse_invoice_lines(with_min_partitions(lines, partitions))
-    return Feed(n_rows, purchases(set_aside(parsed, lines.columns, output)))
+    # One pass over the text keeps the few fields that count, and the bad lines in full.
+    kept = materialize_columns(
+        parsed.where(is_purchase() | F.isnotnull("fault")).select(
+            *(F.when(F.isnotnull("fault"), F.col(name)).alias(name) for name in lines.columns),
+            *("fault", "country", "product", "customer_id"),
+        )
+    )
+    return Feed(n_rows, set_aside(kept, lines.columns, output))
 
 
 def write_report(feed: Feed, top: int, country: str, output: str) -> JobResult:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.operators.assignment import Centers
+from ambit.operators.assignment import Centers, center_rows
 from ambit.operators.clusters import assign_with_outliers
 from ambit.operators.coreset import (
     MAX_PARTS,
@@ -44,10 +44,8 @@ def segment_customers(bought: DataFrame, k: int, z: int, output: str) -> DataFra
     n_parts = min(max(math.ceil(places.count() / PART_LOCATIONS), 1), MAX_PARTS)
     picks = coreset_of_parts(places, hashed_part(n_parts), picks_needed(problem, 2, ALPHA))
     summary = as_one_group(materialize(picks.where("weight > 0")))
-    centers = solve_summaries(summary, "group_id", problem, BISECTIONS).selectExpr(
-        "'segments' AS plan_name", "inline(arrays_zip(center_ids, centers)) AS (center_id, v)"
-    )
-    plan = Centers(write_table(centers, output))
+    centers = center_rows(solve_summaries(summary, "group_id", problem, BISECTIONS))
+    plan = Centers(write_table(centers.withColumn("plan_name", F.lit("segments")), output))
     return assign_with_outliers(customers, plan, z, "n_products", "total_quantity").selectExpr(
         "point_id AS customer_id",
         "n_products",

@@ -20,7 +20,7 @@ from ambit.queries.tables import (
     sensor_points,
     weighted_points,
 )
-from ambit.runtime import local_frame, materialize, new_folder, write_table
+from ambit.runtime import local_frame, materialize, new_folder, with_min_partitions, write_table
 
 SAME_SPOT = 0.00025
 SAME_BLOCK = 0.00205
@@ -99,7 +99,8 @@ GROUP BY ALL HAVING n_neighbours < 3"""
 
 def approx_ball_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's local density, estimated in time linear in the number of readings."""
-    return balls.estimate_densities(sensor_points(spark, data_dir), SENSOR_BALL)
+    points = with_min_partitions(sensor_points(spark, data_dir))
+    return balls.estimate_densities(points, SENSOR_BALL)
 
 
 def point_diameter(spark: SparkSession, data_dir: str) -> DataFrame:

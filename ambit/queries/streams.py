@@ -19,7 +19,7 @@ from ambit.queries.tables import (
     depots,
     pickups,
     sensor_points,
-    table,
+    table_path,
 )
 from ambit.runtime import new_folder
 from ambit.sources.points import valid_points
@@ -32,7 +32,7 @@ BATCHES = 3
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str, order_by: str | None = None) -> DataFrame:
-    return replay(table(spark, data_dir, name), BATCHES, order_by)
+    return replay(spark, table_path(data_dir, name), BATCHES, order_by)
 
 
 def _pickup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def _cluster(job: StreamingKCenter, stream: DataFrame, points: DataFrame) -> Dat
     folder = new_folder(spark, "stream-kcenter")
     catch_up(job.writer(stream, folder))
     solutions = results(spark, folder).read(job.solutions)
-    scored = score_groups(points, solutions, job.by, job.problem.z, job.dimension)
+    scored = score_groups(points, solutions, job.by, job.problem.z)
     return scored.select(job.by, "n_points", "center_ids", "objective")
 
 

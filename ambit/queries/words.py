@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ambit.operators import sketches, words
 from ambit.plans import word_count
 from ambit.queries.tables import WORD_LENGTH_SQL, WORDS_SQL, table, table_path, words_sql
-from ambit.runtime import new_folder
+from ambit.runtime import new_folder, with_min_partitions
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,8 @@ WINDOW ranking AS (ORDER BY occurrences DESC, word) QUALIFY top_rank <= 100"""
 def document_word_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, words and vocabulary per language of the multi-line documents."""
     documents = table(spark, data_dir, "documents").dropna(subset=["text", "lang"])
-    return words.summarize_text(words.document_lines(documents, "lang"), "lang")
+    lines = words.document_lines(with_min_partitions(documents), "lang")
+    return words.summarize_text(lines, "lang")
 
 
 DOCUMENT_WORD_SUMMARY_SQL = f"""

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions.parsing import evaluated_once, parse_decimals
+from ambit.functions.parsing import parse_decimals
 from ambit.functions.vectors import is_point
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize_columns
+from ambit.runtime import materialize_columns, with_min_partitions
 from ambit.sources.text import is_table, read_numbered_lines
 
 NOT_NUMERIC = "not_numeric"
@@ -22,9 +22,9 @@ def valid_points(rows: DataFrame, dimension: int) -> DataFrame:
     return rows.where(is_point("v", dimension))
 
 
-def parse_point_lines(lines: DataFrame) -> DataFrame:
-    """Add ``v``, the numbers of ``line_text``; null unless the line is a list of decimals."""
-    return lines.withColumn("v", evaluated_once(parse_decimals(F.col("line_text"))))
+def _parse_once(lines: DataFrame) -> DataFrame:
+    """Store the lines with ``v``, their numbers; null unless a line is a list of decimals."""
+    return materialize_columns(lines.withColumn("v", parse_decimals(F.col("line_text"))))
 
 
 def _with_fault(rows: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_point_files(lines: DataFrame) -> DataFrame:
 
     Every file has a dimension of its own: that of its first numeric line.
     """
-    parsed = materialize_columns(parse_point_lines(lines))
+    parsed = _parse_once(lines)
     dimensions = (
         parsed.where(is_point("v"))
         .groupBy("file_id")
@@ -54,7 +54,8 @@ def read_point_set(spark: SparkSession, path: str, dimension: int | None = None)
     """
     rows = spark.read.parquet(path) if is_table(path) else read_numbered_lines(spark, path)
     if "v" not in rows.columns:
-        rows = materialize_columns(parse_point_lines(rows).withColumnRenamed("line_id", "point_id"))
+        lines = with_min_partitions(rows).withColumnRenamed("line_id", "point_id")
+        rows = _parse_once(lines)
     if dimension is None:
         dimension = rows.where(is_point("v")).agg(F.min_by(F.size("v"), "point_id")).first()[0]
     return _with_fault(rows.withColumn("dimension", F.lit(dimension))).drop("dimension")

@@ -2,30 +2,38 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.runtime import new_folder
 
 
-def replay(table: DataFrame, batches: int, order_by: str | None = None) -> DataFrame:
-    """A stream that delivers every row of ``table`` once, unchanged, in about ``batches`` batches.
+def replay(spark: SparkSession, path: str, batches: int, order_by: str | None = None) -> DataFrame:
+    """A stream of every row of a Parquet table, once and unchanged, in about ``batches`` batches.
 
-    With ``order_by``, a timestamp column without nulls, earlier rows come in earlier batches.
+    A table with enough files is streamed where it lies. With ``order_by``, a timestamp column
+    without nulls, the rows are first copied so that earlier ones come in earlier files.
     """
-    spark = table.sparkSession
-    folder = new_folder(spark, "replay")
-    files_per_batch = math.ceil(max(table.rdd.getNumPartitions(), 1) / batches)
-    if order_by is None:
-        table.repartition(batches * files_per_batch).write.parquet(folder)
-    else:
-        # A file stream takes files in the order in which they were written.
-        moment = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {order_by})")
-        shares = [(number + 1) / batches for number in range(batches)]
-        ends = table.agg(F.percentile_approx(moment, shares)).first()[0] or []
-        wave = sum(((moment > end).cast("int") for end in ends[:-1]), F.lit(0))
-        for number in range(batches):
-            rows = table.where(wave == number).repartition(files_per_batch)
-            rows.write.mode("append").parquet(folder)
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    table = spark.read.parquet(path)
+    if order_by or len(table.inputFiles()) < batches:
+        path = new_folder(spark, "replay")
+        splits = max(table.rdd.getNumPartitions(), 1)
+        if order_by:
+            # A file stream takes files in the order in which they were written.
+            for period in _periods(table, order_by, batches):
+                period.repartition(splits).write.mode("append").parquet(path)
+        else:
+            rows_per_file = math.ceil(table.count() / (batches * splits))
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    n_files = len(spark.read.schema(table.schema).parquet(path).inputFiles())
+    reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(n_files / batches))
+    return reader.schema(table.schema).parquet(path)
+
+
+def _periods(table: DataFrame, ts: str, count: int) -> list[DataFrame]:
+    """All rows, cut into consecutive periods of about equal size."""
+    second = F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', {ts})")
+    shares = [(number + 1) / count for number in range(count)]
+    ends = table.agg(F.percentile_approx(second, shares)).first()[0] or []
+    period = sum(((second > end).cast("int") for end in ends[:-1]), F.lit(0))
+    return [table.where(period == number) for number in range(count)]

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ambit.runtime import local_frame, write_table
+from ambit.operators.skew import broadcast_if_small
+from ambit.runtime import local_frame, materialize, write_table
 from ambit.sources.files import list_names, publish_folder
 
 # Keyed tables are written in full this often, so reading one opens at most this many versions.
@@ -58,6 +59,7 @@ class Store:
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The current rows of a keyed table whose key occurs in ``keys``."""
         history = self._history(table, _versions_of(table, self.versions()))
+        keys = broadcast_if_small(keys.select(*table.key), keys.count())
         return _newest(history.join(keys, list(table.key), "left_semi"), table)
 
     def plus(self, table: Table, gains: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
@@ -66,8 +68,12 @@ class Store:
         ``merges`` names the aggregate for a column that is not to be summed.
         """
         values = [name for name in gains.columns if name not in table.key]
-        both = self.lookup(table, gains.select(*table.key).distinct()).unionByName(gains)
-        return both.groupBy(*table.key).agg(*(merges.get(v, F.sum)(v).alias(v) for v in values))
+        totals = [merges.get(name, F.sum)(name).alias(name) for name in values]
+        gains = gains.groupBy(*table.key).agg(*totals)
+        if not self.versions():
+            return gains
+        gains = materialize(gains)
+        return self.lookup(table, gains).unionByName(gains).groupBy(*table.key).agg(*totals)
 
     @contextmanager
     def batch(self) -> Iterator[Writer]:

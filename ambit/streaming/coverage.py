@@ -57,9 +57,9 @@ def running_objectives(points: DataFrame, plans: Centers, z: int, folder: str) -
 
     def update(batch: DataFrame, store: Store, write: Writer) -> None:
         seen = F.zeroifnull(store.read(OBJECTIVES).agg(F.max("n_points")).scalar())
-        distances = store.read(FARTHEST).union(plans.assign(batch).select("plan_name", "distance"))
+        distances = store.read(FARTHEST).union(plans.long_distances(batch, z + 1))
         objectives = (
-            write(FARTHEST, largest_distances(distances, "plan_name", z + 1))
+            write(FARTHEST, largest_distances(distances, z + 1))
             .groupBy("plan_name")
             .agg(F.min("distance").alias("objective"), F.max("distance").alias("max_distance"))
         )

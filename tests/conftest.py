@@ -55,7 +55,6 @@ def tiny_limits(monkeypatch):
         "skew.HOT_KEYS": 2,
         "ordering.SLICE_ROWS": 10,
         "baskets.BASKET_PART": 4,
-        "baskets.SIGNATURE_BITS": 3,
         "spatial_join.MIN_REGION_ROWS": 10,
         "routing.TILE_ROWS": 15,
         "balls.BROADCAST_ASKERS": 20,

@@ -51,7 +51,7 @@ def test_lookup_join_keeps_hot_cold_and_unmatched_rows(spark, tiny_limits):
     assert_rows(joined, [(key, value, names.get(key)) for key, value in rows])
 
 
-@pytest.mark.parametrize("n_wholesalers", [1, 5])
+@pytest.mark.parametrize("n_wholesalers", [1, 14])
 def test_products_that_only_wholesalers_link(spark, tiny_limits, n_wholesalers):
     rng, products = random.Random(n_wholesalers), [f"P{number}" for number in range(80)]
     baskets = [rng.sample(products, 45) for _ in range(n_wholesalers)]

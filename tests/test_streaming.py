@@ -9,7 +9,7 @@ from ambit.operators.groups import as_one_group
 from ambit.operators.popularity import distinct_pairs, purchases
 from ambit.operators.radius_search import Problem
 from ambit.queries import streams
-from ambit.queries.tables import depots, table
+from ambit.queries.tables import depots, table, table_path
 from ambit.sources.points import valid_points
 from ambit.sources.replay import replay
 from ambit.streaming import counts, coverage
@@ -62,7 +62,7 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_stops_before_and_after_a_commit(spark, odd_tables, tmp_path, name):
     source, set_up, stored, sql = JOBS[name]
-    rows = replay(table(spark, odd_tables, source), 3)
+    rows = replay(spark, table_path(odd_tables, source), 3)
     rows = valid_points(rows, 2) if source == "pickups" else rows
     job = set_up(rows, lambda plan: depots(spark, odd_tables, plan), str(tmp_path))
     store = results(spark, str(tmp_path))
@@ -88,12 +88,21 @@ def test_new_pairs_are_remembered_across_restarts(spark, odd_tables, tmp_path):
 
 def test_replay_in_order_of_arrival(spark, sample_tables, tmp_path):
     lines, batches = table(spark, sample_tables, "invoice_feed"), []
-    job = replay(lines, 3, "arrived_at").writeStream.option("checkpointLocation", str(tmp_path))
+    stream = replay(spark, table_path(sample_tables, "invoice_feed"), 3, "arrived_at")
+    job = stream.writeStream.option("checkpointLocation", str(tmp_path))
     catch_up(job.foreachBatch(lambda rows, _: batches.append(tuples(rows.select("arrived_at")))))
     assert len(batches) == 3 and sum(map(len, batches)) == lines.count()
     assert max(batches[0]) <= min(batches[1]) <= max(batches[1]) <= min(batches[2])
 
 
+def test_replay_of_a_table_with_many_files(spark, tmp_path):
+    spark.range(60, numPartitions=6).write.parquet(f"{tmp_path}/table")
+    job, batches = replay(spark, f"{tmp_path}/table", 3).writeStream, []
+    job = job.option("checkpointLocation", f"{tmp_path}/checkpoint")
+    catch_up(job.foreachBatch(lambda rows, _: batches.append([row.id for row in rows.collect()])))
+    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(60))
+
+
 def test_a_drifting_stream_keeps_a_small_and_faithful_summary(spark, tmp_path):
     rng, inbox = np.random.default_rng(11), f"{tmp_path}/inbox"
     x = np.c_[np.geomspace(1, 1_000, 1_200), rng.normal(0, 5, 1_200)]
