@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import SparkSession
 
-from ambit.operators.popularity import purchases
+from ambit.operators.counting.popularity import purchases
 from ambit.plans import coreset_kcenter, kcenter, loads, merges, popularity_report, word_count
 from ambit.runtime import new_folder
 from ambit.sources.invoices import good_invoice_lines
@@ -32,7 +32,8 @@ def _word_count(spark: SparkSession, args: Arguments) -> Iterable[str]:
 
 def _kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Solve k-center with outliers directly on all points."""
-    return kcenter.solve_whole(spark, args.path, args.k, args.z, args.output, args.dimension).summary
+    job = kcenter.solve_whole(spark, args.path, args.k, args.z, args.output, args.dimension)
+    return job.summary
 
 
 def _kcenter_per_file(spark: SparkSession, args: Arguments) -> Iterable[str]:

@@ -51,7 +51,9 @@ def distance(left: Vector, right: Vector, dimension: int) -> Column:
     return F.expr(distance_sql(left, right, dimension))
 
 
-def with_distances_to(points: DataFrame, centers: Sequence[Sequence[float]], name: str) -> DataFrame:
+def with_distances_to(
+    points: DataFrame, centers: Sequence[Sequence[float]], name: str
+) -> DataFrame:
     """Add an array of the distances from ``v`` to each of a few fixed centers.
 
     Point and centers first become non-null struct fields. The generated code then needs no checks

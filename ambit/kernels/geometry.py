@@ -189,7 +189,7 @@ def uncoverable_weight(
 
 
 def surely_crowded(x: np.ndarray, radius: float, company: int, cell_size: int = 128) -> np.ndarray:
-    """Which points find ``company`` others within ``radius`` without looking beyond a small cell."""
+    """Which points find ``company`` others within ``radius`` inside their own small cell."""
     crowded = np.empty(x.shape[1], dtype=bool)
     pending = [np.arange(x.shape[1])]
     while pending:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.vectors import centroid, distance
-from ambit.operators.assignment import Centers
-from ambit.operators.balls import densest_balls
-from ambit.operators.extent import best_members, diameters
+from ambit.operators.clustering.objective import farthest_points
 from ambit.operators.groups import locations
-from ambit.operators.objective import farthest_points
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import broadcast_if_small, lookup_join
+from ambit.operators.spatial.assignment import Centers
+from ambit.operators.spatial.balls import densest_balls
+from ambit.operators.spatial.extent import best_members, diameters
 from ambit.runtime import materialize
 
 

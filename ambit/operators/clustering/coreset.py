@@ -12,18 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.operators.groups import as_one_group
-from ambit.operators.kcenter import CENTERS, SEARCH
-from ambit.operators.ordering import numbered
-from ambit.operators.point_sets import report_per_set
-from ambit.operators.radius_search import (
+from ambit.operators.clustering.kcenter import CENTERS, SEARCH
+from ambit.operators.clustering.point_sets import report_per_set
+from ambit.operators.clustering.radius_search import (
     PointSet,
     Problem,
     describe_search,
     search_radius,
     search_tightly,
 )
-from ambit.operators.traversal import TASK_POINTS, traverse_groups
+from ambit.operators.clustering.traversal import TASK_POINTS, traverse_groups
+from ambit.operators.groups import as_one_group
+from ambit.operators.ordering import numbered
 from ambit.runtime import materialize, task_count
 
 # k + z + 1 picks leave no point farther than this many optimal radii from its pick.
@@ -100,8 +100,12 @@ def solve_coreset(coreset: DataFrame, problems: Sequence[Problem]) -> list[Solut
     def report(picks: PointSet) -> list[dict]:
         searches = (search_radius(picks, problem) for problem in problems)
         return [
-            describe_search(tried)
-            | {"center_ids": tried[-1].center_ids, "centers": tried[-1].centers, "number": number}
+            {
+                **describe_search(tried),
+                "center_ids": tried[-1].center_ids,
+                "centers": tried[-1].centers,
+                "number": number,
+            }
             for number, tried in enumerate(searches)
         ]
 
@@ -139,7 +143,7 @@ def solve_summaries(summaries: DataFrame, by: str, problem: Problem, bisections:
 
 
 def error_by_size(points: DataFrame, by: str, sizes: Sequence[int]) -> DataFrame:
-    """Per coreset size: the distinct picks of all groups, and the points' largest and mean error."""
+    """Per coreset size: the distinct picks of all groups, and the largest and mean error."""
     last = F.col("pick_rank") == F.col("coreset_size")
     return (
         traverse_groups(points, [by], max(sizes))

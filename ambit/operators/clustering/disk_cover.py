@@ -18,9 +18,9 @@ from ambit.functions.hashing import salt
 from ambit.functions.vectors import bounding_box
 from ambit.kernels.blocks import Batches, Rows, coordinates, numbers, to_block
 from ambit.kernels.geometry import box_distances, detour_limit, distances, uncoverable_weight, weigh
-from ambit.operators.balls import BROADCAST_ASKERS, ball_weights, probe_balls
 from ambit.operators.groups import as_one_group, locations
-from ambit.operators.regions import SplitTree, sample_points
+from ambit.operators.spatial.balls import BROADCAST_ASKERS, ball_weights, probe_balls
+from ambit.operators.spatial.regions import SplitTree, sample_points
 from ambit.runtime import local_frame, materialize, task_count
 
 # No box holds much more than one part in this many of the rows, nor is cut below this many rows.
@@ -54,7 +54,7 @@ def greedy_cover(points: DataFrame, k: int, ball: float, disk: float) -> DataFra
 
 
 class DiskCoverer:
-    """Greedy covers of stored ``locations``: at least one row of ``point_id``, ``v``, ``weight``."""
+    """Greedy covers of a stored, non-empty table of ``locations``."""
 
     def __init__(self, places: DataFrame) -> None:
         places = as_one_group(places)
@@ -142,7 +142,8 @@ class DiskCoverer:
                     yield pa.record_batch({"run": run, "turn": turns, "weight": batch["weight"]})
 
         tallies = self._sites.mapInArrow(tally, "run bigint, turn bigint, weight bigint")
-        covered = {row[:2]: row[2] for row in tallies.groupBy("run", "turn").sum("weight").collect()}
+        totals = tallies.groupBy("run", "turn").sum("weight").collect()
+        covered = {(number, turn): weight for number, turn, weight in totals}
         return [
             [
                 pick._replace(newly_covered=covered.get((number, turn), 0))
@@ -177,10 +178,12 @@ class _Question(NamedTuple):
         asks = self.asking[box]
         fills = self.nearby[box] & (self.covered.covering_turn(coordinates(rows)) == 0)
         return pa.record_batch(
-            {"group_id": np.full(rows.num_rows, group_id)}
-            | {name: rows[name] for name in ("region", "point_id", "v")}
-            | {"reach": pa.array(np.full(rows.num_rows, float(self.ball)), mask=~asks)}
-            | {"weight": pa.array(numbers(rows, "weight"), mask=~fills)}
+            {
+                "group_id": np.full(rows.num_rows, group_id),
+                **{name: rows[name] for name in ("region", "point_id", "v")},
+                "reach": pa.array(np.full(rows.num_rows, float(self.ball)), mask=~asks),
+                "weight": pa.array(numbers(rows, "weight"), mask=~fills),
+            }
         ).filter(asks | fills)
 
 
@@ -233,7 +236,7 @@ class _Run:
         return False
 
     def question(self) -> _Question:
-        """Ask about the unknown boxes that may hold the next pick, or are likely to hold later ones."""
+        """Ask about the unknown boxes that may hold the next pick or probably hold later ones."""
         floor = np.where(self.known, self.ceiling, weigh(self.encloses, self.open_at_least))
         asking, undisturbed = np.zeros_like(self.known), self.ceiling > 0
         for _ in range(self.k - len(self.picks)):
@@ -254,8 +257,8 @@ class _Run:
         self.best_x[:, at] = coordinates(best, "v", len(self.best_x))
 
     def _pick(self, box: int) -> None:
-        center = self.best_x[:, [box]]
-        self.picks.append(Pick(int(self.best_id[box]), center[:, 0].tolist(), int(self.ceiling[box])))
+        center, weight = self.best_x[:, [box]], int(self.ceiling[box])
+        self.picks.append(Pick(int(self.best_id[box]), center[:, 0].tolist(), weight))
         near, far = self.boxes.distances(center, center)
         self.open_at_most[far <= self.disk] = 0
         self.open_at_least[near <= self.disk] = 0

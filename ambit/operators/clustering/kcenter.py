@@ -8,10 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ambit.operators.groups import locations
-from ambit.operators.pairs import closest_pair
-from ambit.operators.point_sets import report_per_set
-from ambit.operators.radius_search import (
+from ambit.operators.clustering.point_sets import report_per_set
+from ambit.operators.clustering.radius_search import (
     PointSet,
     Problem,
     describe_search,
@@ -21,6 +19,8 @@ from ambit.operators.radius_search import (
     search_tightly,
     solution_diameter,
 )
+from ambit.operators.groups import locations
+from ambit.operators.spatial.pairs import closest_pair
 from ambit.runtime import Stopwatch, local_frame, materialize
 
 SEARCH = "initial_guess double, final_guess double, n_guesses int"
@@ -73,9 +73,12 @@ def compare_alphas(points: DataFrame, by: str, k: int, z: int, alphas: Sequence[
     def report(members: PointSet) -> list[dict]:
         searches = {problem.alpha: search_radius(members, problem) for problem in problems}
         return [
-            describe_search(tried)
-            | {"alpha": alpha, "center_ids": tried[-1].center_ids}
-            | {"uncovered_weight": tried[-1].uncovered}
+            {
+                "alpha": alpha,
+                **describe_search(tried),
+                "center_ids": tried[-1].center_ids,
+                "uncovered_weight": tried[-1].uncovered,
+            }
             for alpha, tried in searches.items()
         ]
 
@@ -102,7 +105,9 @@ def trace_guesses(points: DataFrame, by: str, problem: Problem) -> DataFrame:
     return report_per_set(points, by, report, f"{schema}, accepted boolean")
 
 
-def solve_sets_tightly(points: DataFrame, by: str, k: int, z: int, bisections: int = 3) -> DataFrame:
+def solve_sets_tightly(
+    points: DataFrame, by: str, k: int, z: int, bisections: int = 3
+) -> DataFrame:
     """Per set, at least one center and the exact weighted ``objective``.
 
     Plain doubling promises 6 times the optimum. Three bisections of the last gap promise 3.28.

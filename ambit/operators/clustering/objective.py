@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambit.operators.assignment import Centers, center_rows
+from ambit.operators.clustering.radius_search import Coordinates
 from ambit.operators.ordering import running_totals, top_per_group, top_ranked
-from ambit.operators.radius_search import Coordinates
 from ambit.operators.skew import with_group_figures
+from ambit.operators.spatial.assignment import Centers, center_rows
 
 # Approximate percentiles miss their rank by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from ambit.kernels.blocks import Block, to_block
 from ambit.kernels.geometry import ball_sums, closest_distinct, distances, farthest, weigh
-from ambit.operators.assignment import Centers
-from ambit.operators.disk_cover import DiskCoverer
-from ambit.operators.extent import farthest_pair
+from ambit.operators.clustering.disk_cover import DiskCoverer
+from ambit.operators.clustering.radius_search import Attempt, Coordinates, PointSet, Problem
 from ambit.operators.groups import keyed_schema, locations, map_groups, split_by_group_size
-from ambit.operators.pairs import closest_pair
-from ambit.operators.radius_search import Attempt, Coordinates, PointSet, Problem
+from ambit.operators.spatial.assignment import Centers
+from ambit.operators.spatial.extent import farthest_pair
+from ambit.operators.spatial.pairs import closest_pair
 from ambit.runtime import local_frame, materialize, materialize_columns, new_folder
 
 # A larger set would be a straggler and gets jobs of its own, unless there are more than a few such
@@ -41,7 +41,7 @@ Report = Callable[[PointSet], list[dict]]
 
 
 def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
-    """Apply ``report`` to each set of ``point_id``, ``v`` and an optional ``weight`` of 0 or more."""
+    """Apply ``report`` to each set of ``point_id``, ``v`` and an optional ``weight``."""
 
     def solve_in_task(rows: pa.Table) -> Iterator[dict]:
         records = report(BlockPoints(to_block(rows)))

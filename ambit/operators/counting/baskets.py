@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
+from ambit.operators.counting.popularity import distinct_pairs
 from ambit.operators.ordering import numbered, top_per_group
-from ambit.operators.popularity import distinct_pairs
 from ambit.operators.skew import broadcast_if_small, lookup_join
 from ambit.runtime import local_frame, materialize, task_count
 
@@ -27,8 +27,12 @@ def greedy_reach(bought: DataFrame, n: int) -> DataFrame:
         product, gained = best
         reached += gained
         picks.append(
-            {"pick_rank": len(picks) + 1, "product": product}
-            | {"new_customers": gained, "reached_customers": reached}
+            {
+                "pick_rank": len(picks) + 1,
+                "product": product,
+                "new_customers": gained,
+                "reached_customers": reached,
+            }
         )
         if len(picks) < n:
             buyers = unreached.where(F.col("product") == product).select("customer_id")
@@ -77,7 +81,7 @@ def _best_partners(links: DataFrame, n: int) -> DataFrame:
 
 
 def _count_links(coded: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The customers ``shared`` by each ``code`` and ``other``, from basket parts of bounded size."""
+    """The customers ``shared`` by each ``code`` and ``other``, from bounded basket parts."""
     n_links = sizes.agg(F.sum(F.pow("size", 2))).first()[0] or 0
     tasks = task_count(coded.sparkSession, n_links, LINKS_PER_TASK)
     parts = (
@@ -90,7 +94,7 @@ def _count_links(coded: DataFrame, sizes: DataFrame) -> DataFrame:
         .withColumn("partner", F.expr("explode(sequence(0, n_parts - 1))"))
     )
     key = ["customer_id", "part", "partner"]
-    others = parts.selectExpr("customer_id", "partner AS part", "part AS partner", "codes AS others")
+    others = parts.select("customer_id", "partner", "part", "codes").toDF(*key, "others")
     return (
         parts.repartition(tasks, *key)
         .join(others.repartition(tasks, *key).hint("merge"), key)
@@ -109,7 +113,8 @@ def _signature_partners(codes: DataFrame, n: int) -> DataFrame:
     Those baskets favour no product over another of the same signature, so only the lowest n + 1 of
     each can place. The work depends on the bounded number of signatures, not of products.
     """
-    signed = codes.selectExpr("code", f"code & {SIGNATURE_MASK} AS signature").where("signature > 0")
+    signed = codes.selectExpr("code", f"code & {SIGNATURE_MASK} AS signature")
+    signed = signed.where("signature > 0")
     bit = f"explode(filter(sequence(0, {SIGNATURE_BITS - 1}), b -> getbit(signature, b) = 1)) bit"
     lowest = top_per_group(signed, ["signature"], ["code"], n + 1).selectExpr("code AS other", bit)
     offers = (

@@ -109,7 +109,7 @@ def monthly_leaders(bought: DataFrame, n: int) -> DataFrame:
     rivals = before.selectExpr("month_start", "product AS rival", "popularity AS rival_popularity")
     previous = (
         rivals.join(broadcast_if_small(standings, n_leaders), "month_start")
-        .where("rival_popularity > popularity OR rival_popularity = popularity AND rival <= product")
+        .where("if(rival_popularity = popularity, rival <= product, rival_popularity > popularity)")
         .groupBy(*key)
         .agg(
             F.count("*").cast("int").alias("previous_rank"),

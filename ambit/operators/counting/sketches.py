@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.calendar import period_start
 from ambit.functions.text import utf16_length
-from ambit.operators.words import words
+from ambit.operators.counting.words import words
 
 # HyperLogLog sketches have 2 ** 13 buckets: at most 4 kB and a standard error of about 1.1%.
 SKETCH_BITS = 13

@@ -1,4 +1,4 @@
-"""Applying a kernel to groups of rows, and telling groups that fit a task from those that do not."""
+"""Applying kernels to groups of rows, and finding the groups that are too large for that."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -59,7 +59,7 @@ def split_by_group_size(
 
 
 def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct ``v``, named by its lowest ``point_id`` and with its total ``weight``."""
+    """One row per distinct ``v``, with its lowest ``point_id`` and its total ``weight``."""
     weight = F.sum("weight") if "weight" in points.columns else F.count("*")
     return points.groupBy(*by, "v").agg(F.min("point_id").alias("point_id"), weight.alias("weight"))
 

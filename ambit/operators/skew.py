@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambit.runtime import fetch_if_small, materialize
+from ambit.runtime import materialize
 
 BROADCAST_ROWS = 200_000
 HOT_KEYS = 10_000
@@ -22,12 +22,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFr
     A small lookup table is broadcast. Of a large one only the entries of the ``HOT_KEYS`` most
     frequent keys are, so their rows stay where they are and every shuffled key is rare.
     """
-    on = list(on)
-    entries = fetch_if_small(lookup, BROADCAST_ROWS)
-    if entries is not None:
-        small = rows.sparkSession.createDataFrame(entries, lookup.schema)
-        return rows.join(F.broadcast(small), on, "left")
-    lookup = materialize(lookup)
+    on, lookup = list(on), materialize(lookup)
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), on, "left")
     hot_keys = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*on)
     hot = F.broadcast(materialize(lookup.join(F.broadcast(hot_keys), on, "left_semi")))
     cold = rows.join(hot, on, "left_anti").join(lookup.hint("merge"), on, "left")

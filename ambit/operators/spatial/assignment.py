@@ -98,19 +98,24 @@ def _assign(
     def within_plan(rows: pa.RecordBatch, name: str) -> pa.RecordBatch:
         winner, first, second = two_nearest(coordinates(rows), plans[name].x)
         found = pa.record_batch(
-            {column: rows[column] for column in keep}
-            | {"plan_name": pa.repeat(name, rows.num_rows), "center_id": plans[name].ids[winner]}
-            | {"distance": first, "fallback_distance": second}
+            {
+                **{column: rows[column] for column in keep},
+                "plan_name": pa.repeat(name, rows.num_rows),
+                "center_id": plans[name].ids[winner],
+                "distance": first,
+                "fallback_distance": second,
+            }
         )
         return found.take(np.argsort(first)[-farthest:]) if farthest else found
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
             if chooses:
-                chosen = positions_by_value(numbers(batch, "own_plan")).items()
-                yield from (within_plan(batch.take(at), plan) for plan, at in chosen if plan in plans)
+                for name, at in positions_by_value(numbers(batch, "own_plan")).items():
+                    if name in plans:
+                        yield within_plan(batch.take(at), name)
             else:
-                yield from (within_plan(batch, plan) for plan in plans)
+                yield from (within_plan(batch, name) for name in plans)
 
     needed = points.select(*dict.fromkeys([*keep, *chooses, "v"]))
     return needed.mapInArrow(search, keyed_schema(points, keep, ASSIGNMENT))

@@ -14,9 +14,9 @@ from ambit.kernels.blocks import Batches, Block, coordinates, numbers, positions
 from ambit.kernels.geometry import ball_sums, surely_crowded
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.ordering import top_per_group
-from ambit.operators.routing import Match
 from ambit.operators.skew import lookup_join
-from ambit.operators.spatial_join import spatial_join
+from ambit.operators.spatial.join import spatial_join
+from ambit.operators.spatial.routing import Match
 from ambit.runtime import fetch_if_small, materialize, task_count
 
 BROADCAST_ASKERS = 300_000
@@ -84,7 +84,7 @@ def probe_balls(
 def point_densities(points: DataFrame, radius: float) -> DataFrame:
     """``point_id`` and ``ball_weight`` of every point. Equal points are weighed once."""
     sites = materialize(as_one_group(locations(points))).withColumn("reach", F.lit(radius))
-    weights = materialize(ball_weights(sites).select("v", "ball_weight"))
+    weights = ball_weights(sites).select("v", "ball_weight")
     return lookup_join(points, weights, ["v"]).select("point_id", "ball_weight")
 
 
@@ -119,15 +119,16 @@ def densest_balls(sites: DataFrame, radius: float, dimension: int) -> DataFrame:
         .withColumn("cell", around)
         .groupBy(*key)
         .agg(F.max(F.when(F.col("cell") == F.col("middle"), radius)).alias("reach"))
+        .withColumn("kept", F.lit(True))
     )
-    nearby = lookup_join(sites.withColumn("cell", wide), needed.withColumn("kept", F.lit(True)), key)
+    nearby = lookup_join(sites.withColumn("cell", wide), needed, key)
     weights = ball_weights(materialize(nearby.where("kept").drop("cell", "kept")))
     order = [F.desc("ball_weight"), "point_id"]
     return top_per_group(weights, ["group_id"], order, 1).drop("top_rank")
 
 
 def isolated(points: DataFrame, radius: float, company: int, dimension: int) -> DataFrame:
-    """``point_id`` and ``n_neighbours`` of the points with fewer than ``company`` within ``radius``.
+    """The points with fewer than ``company`` others within ``radius``, and their ``n_neighbours``.
 
     Most points find enough company within their own batch of rows, without a shuffle. If many
     remain, they are sorted by place and try again. Only the rest have their balls counted.

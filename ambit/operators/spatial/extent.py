@@ -22,9 +22,9 @@ from ambit.kernels.blocks import Block
 from ambit.kernels.geometry import farthest
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.ordering import top_per_group
-from ambit.operators.routing import Match
 from ambit.operators.skew import with_group_figures
-from ambit.operators.spatial_join import spatial_join
+from ambit.operators.spatial.join import spatial_join
+from ambit.operators.spatial.routing import Match
 from ambit.runtime import materialize
 
 GROUP = ["group_id"]

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ambit.kernels.blocks import Block, coordinates, numbers, present
 from ambit.operators.groups import map_groups
-from ambit.operators.regions import SplitTree, sample_points
-from ambit.operators.routing import Match, route_sites, unpack
+from ambit.operators.spatial.regions import SplitTree, sample_points
+from ambit.operators.spatial.routing import Match, route_sites, unpack
 from ambit.runtime import task_count
 
 MIN_REGION_ROWS = 4_000

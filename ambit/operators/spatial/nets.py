@@ -42,7 +42,7 @@ def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataF
         if centers is None:
             return candidates
         near = _by_area(centers, radius, dimension).withColumnRenamed("area", "reached")
-        covers = (F.col("area") == F.col("reached")) & (distance("v", "center", dimension) <= radius)
+        covers = [F.col("area") == F.col("reached"), distance("v", "center", dimension) <= radius]
         return candidates.join(near, covers, "left_anti")
 
     for sweep in itertools.count():
@@ -54,8 +54,9 @@ def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataF
             chosen = materialize(
                 still_open(pending.where(F.col("colour") == colour))
                 .groupBy("cell")
-                .agg(F.min("point_id").alias("center_id"), F.min_by("v", "point_id").alias("center"))
+                .agg(F.min("point_id"), F.min_by("v", "point_id"))
                 .drop("cell")
+                .toDF("center_id", "center")
             )
             centers = chosen if centers is None else centers.union(chosen)
 

@@ -12,9 +12,9 @@ from ambit.functions.vectors import distance
 from ambit.kernels.blocks import Batches, Block, to_block
 from ambit.kernels.geometry import close_pairs, closest_distinct
 from ambit.operators.groups import as_one_group, locations
-from ambit.operators.routing import Match
 from ambit.operators.skew import lookup_join
-from ambit.operators.spatial_join import spatial_join
+from ambit.operators.spatial.join import spatial_join
+from ambit.operators.spatial.routing import Match
 from ambit.runtime import materialize, task_count
 
 # A distance table is computed in squares of about this many points a side.
@@ -59,7 +59,8 @@ def closest_pair(places: DataFrame) -> Row | None:
         if found := closest_distinct(askers, targets, reach):
             yield {"distance": [found[0]], "point_a": [found[1]], "point_b": [found[2]]}
 
-    bound = places.mapInArrow(closest_per_batch, "distance double").agg(F.min("distance")).first()[0]
+    within_batches = places.mapInArrow(closest_per_batch, "distance double")
+    (bound,) = within_batches.agg(F.min("distance")).first()
     sites = as_one_group(places).withColumn("reach", F.lit(bound))
     schema = "distance double, point_a bigint, point_b bigint"
     pairs = spatial_join(sites, Match.WITHIN, closest, schema).drop("group_id")

@@ -34,7 +34,7 @@ def _sort_keys(rows: Rows) -> np.ndarray:
 
 
 def _cut(keys: np.ndarray) -> tuple[int, float] | None:
-    """An axis and a pivot with rows on both sides: the median group, else the widest axis halved."""
+    """An axis and a pivot with rows on both sides: the median group or the widest axis halved."""
     extent = np.ptp(keys, axis=1)
     if not extent.any():
         return None

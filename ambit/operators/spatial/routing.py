@@ -14,7 +14,7 @@ from ambit.functions.hashing import salt
 from ambit.functions.vectors import bounding_box
 from ambit.kernels.blocks import coordinates, numbers, present, vector_array
 from ambit.kernels.geometry import box_distances
-from ambit.operators.regions import SplitTree
+from ambit.operators.spatial.regions import SplitTree
 
 # A region with more rows than this is dealt into several tiles by hash.
 TILE_ROWS = 500_000
@@ -41,7 +41,8 @@ def route_sites(sites: DataFrame, tree: SplitTree, match: Match) -> DataFrame:
     """Copy each site to every pair of ``asker_tile`` and ``target_tile`` that needs it."""
     measures = (
         tree.label(sites)
-        .groupBy("region", F.isnotnull("reach").alias("asks"), F.isnotnull("weight").alias("serves"))
+        .withColumns({"asks": F.isnotnull("reach"), "serves": F.isnotnull("weight")})
+        .groupBy("region", "asks", "serves")
         .agg(
             F.count("*").alias("n_rows"),
             F.sum("weight").alias("weight"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.operators.assignment import Centers
+from ambit.operators.spatial.assignment import Centers
 from ambit.sources.store import Store, Table
 
 ASSIGNMENTS = Table(
@@ -40,7 +40,10 @@ def moves(store: Store) -> DataFrame:
     return (
         store.read(ASSIGNMENTS)
         .where(F.isnotnull("previous"))
-        .groupBy(F.expr("previous.center_id AS from_center_id"), F.expr("center_id AS to_center_id"))
+        .groupBy(
+            F.col("previous.center_id").alias("from_center_id"),
+            F.col("center_id").alias("to_center_id"),
+        )
         .agg(
             F.count("*").alias("n_points"),
             F.avg("previous.distance").alias("mean_distance_before"),

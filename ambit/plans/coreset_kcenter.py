@@ -4,11 +4,12 @@ The objective is measured exactly over all points, and is at most 24 times the o
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators.coreset import (
+from ambit.operators.clustering.coreset import (
     CORESET_ALPHA,
     coreset_of_files,
     coreset_of_parts,
@@ -18,10 +19,10 @@ from ambit.operators.coreset import (
     shrink,
     solve_coreset,
 )
+from ambit.operators.clustering.kcenter import CENTERS, SEARCH
+from ambit.operators.clustering.objective import score
+from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.groups import keyed_schema
-from ambit.operators.kcenter import CENTERS, SEARCH
-from ambit.operators.objective import score
-from ambit.operators.radius_search import Problem
 from ambit.plans.kcenter import finish_solution, usable_points
 from ambit.plans.results import JobResult
 from ambit.runtime import Stopwatch, local_frame, materialize, write_table
@@ -55,12 +56,13 @@ def cluster_parts(
     stopwatch: Stopwatch | None = None,
 ) -> JobResult:
     """Cluster points that ``part`` deals into parts 0 to ``n_parts - 1``; keep the ``coreset``."""
-    stopwatch = stopwatch or Stopwatch()
+    spark, stopwatch = points.sparkSession, stopwatch or Stopwatch()
     with stopwatch.phase("coreset"):
-        coreset = write_table(coreset_of_parts(points, part, problem.witnesses), f"{output}/coreset")
-    record = _solve_and_score(points, coreset, problem, stopwatch)
-    record = record and record | {"n_partitions": n_parts}
-    return finish_solution(points.sparkSession, problem, record, REPORT, stopwatch.elapsed_ms, output)
+        picks = coreset_of_parts(points, part, problem.witnesses)
+        coreset = write_table(picks, f"{output}/coreset")
+    if record := _solve_and_score(points, coreset, problem, stopwatch):
+        record["n_partitions"] = n_parts
+    return finish_solution(spark, problem, record, REPORT, stopwatch.elapsed_ms, output)
 
 
 def run(
@@ -143,8 +145,7 @@ def sweep_parameters(points: DataFrame, ks: Sequence[int], zs: Sequence[int]) ->
     solutions = solve_coreset(materialize(coreset), problems)
     objectives = score(points, [s.centers for s in solutions], [problem.z for problem in problems])
     records = [
-        {"k": problem.k, "z": problem.z, "n_points": n_points}
-        | {"center_ids": solution.center_ids, "objective": objective}
+        asdict(problem) | solution._asdict() | {"n_points": n_points, "objective": objective}
         for problem, solution, objective in zip(problems, solutions, objectives, strict=True)
     ]
     return local_frame(spark, records, schema)

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators.assignment import center_rows
-from ambit.operators.kcenter import FULL_REPORT, full_report, solve_sets
-from ambit.operators.point_sets import TablePoints
-from ambit.operators.radius_search import Problem
+from ambit.operators.clustering.kcenter import FULL_REPORT, full_report, solve_sets
+from ambit.operators.clustering.point_sets import TablePoints
+from ambit.operators.clustering.radius_search import Problem
+from ambit.operators.spatial.assignment import center_rows
 from ambit.plans.results import JobResult, finish, set_aside
 from ambit.runtime import local_frame, with_min_partitions, write_table
 from ambit.sources.points import parse_point_files, read_point_set

@@ -20,7 +20,9 @@ class BadLineError(ValueError):
     """A strict load met a line that it cannot use."""
 
 
-def _load(parsed: DataFrame, good: DataFrame, table: Table, store: Store, strict: bool) -> DataFrame:
+def _load(
+    parsed: DataFrame, good: DataFrame, table: Table, store: Store, strict: bool
+) -> DataFrame:
     bad = parsed.where(F.isnotnull("fault"))
     if strict and (line := bad.orderBy("line_id").first()):
         raise BadLineError(f"{line.fault} in file {line.file_id}: {line.line_text!r}")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.operators.popularity import distinct_pairs
+from ambit.operators.counting.popularity import distinct_pairs
+from ambit.operators.counting.words import count_words
 from ambit.operators.skew import not_yet_in
-from ambit.operators.words import count_words
 from ambit.sources.store import SEEN_FILES, Store, Table, unseen_files
 
 PAIRS = Table("pairs", "product string, customer_id bigint")
@@ -14,7 +14,7 @@ WORD_COUNTS = Table("word_counts", "word string, occurrences bigint, n_files big
 
 
 def merge_purchases(bought: DataFrame, store: Store) -> None:
-    """Add purchases to the stored popularity. A known pair adds nothing, so replays are harmless."""
+    """Add purchases to the stored popularity. Known pairs add nothing, so a replay is harmless."""
     with store.batch() as write:
         fresh = write(PAIRS, not_yet_in(distinct_pairs(bought), store.read(PAIRS)))
         gains = fresh.groupBy("product").agg(F.count("*").alias("popularity"))

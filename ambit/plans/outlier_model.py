@@ -5,17 +5,17 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators.assignment import Centers
-from ambit.operators.coreset import (
+from ambit.operators.clustering.coreset import (
     CORESET_ALPHA,
     coreset_of_parts,
     default_parts,
     hashed_part,
     solve_coreset,
 )
-from ambit.operators.kcenter import CENTERS
-from ambit.operators.objective import score
-from ambit.operators.radius_search import Problem
+from ambit.operators.clustering.kcenter import CENTERS
+from ambit.operators.clustering.objective import score
+from ambit.operators.clustering.radius_search import Problem
+from ambit.operators.spatial.assignment import Centers
 from ambit.runtime import local_frame, materialize, write_table
 
 MODEL = f"{CENTERS}, radius double"
@@ -58,7 +58,10 @@ class OutlierModel:
 
 def flag_readings(readings: DataFrame, model: OutlierModel, output: str) -> DataFrame:
     """Write the flagged readings with their distances, and return a tally per ``file_id``."""
-    scored = model.transform(readings.select("file_id", "point_id", "v"))
+    readings = readings.select("file_id", "point_id", "v")
+    if not model.centers:
+        readings = readings.limit(0)
+    scored = model.transform(readings)
     flagged = write_table(scored.where("flagged").drop("flagged"), output)
     ids = flagged.groupBy("file_id").agg(F.sort_array(F.collect_list("point_id")).alias("ids"))
     return (

@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ambit.operators.counting.popularity import in_country, is_purchase, popularity, top_products
 from ambit.operators.ordering import numbered
-from ambit.operators.popularity import in_country, is_purchase, popularity, top_products
 from ambit.plans.results import JobResult, finish, set_aside
 from ambit.runtime import materialize_columns, with_min_partitions, write_table
 from ambit.sources.invoices import parse_invoice_lines
@@ -30,17 +30,15 @@ def read_feed(spark: SparkSession, partitions: int, path: str, output: str) -> F
     n_rows = lines.count()
     parsed = parse_invoice_lines(with_min_partitions(lines, partitions))
     # One pass over the text keeps the few fields that count, and the bad lines in full.
-    kept = materialize_columns(
-        parsed.where(is_purchase() | F.isnotnull("fault")).select(
-            *(F.when(F.isnotnull("fault"), F.col(name)).alias(name) for name in lines.columns),
-            *("fault", "country", "product", "customer_id"),
-        )
-    )
+    is_bad = F.isnotnull("fault")
+    raw = [F.when(is_bad, F.col(name)).alias(name) for name in lines.columns]
+    needed = parsed.where(is_purchase() | is_bad)
+    kept = materialize_columns(needed.select(*raw, "fault", "country", "product", "customer_id"))
     return Feed(n_rows, set_aside(kept, lines.columns, output))
 
 
 def write_report(feed: Feed, top: int, country: str, output: str) -> JobResult:
-    """Write ``report`` as text: the ``top`` most popular products, or for 0 all in product order."""
+    """Write ``report`` as text: the ``top`` products by popularity, or for 0 all by name."""
     if top < 0:
         raise ValueError("the number of top products must be 0 or more")
     counts = write_table(popularity(in_country(feed.bought, country)), f"{output}/popularity")
@@ -57,7 +55,8 @@ def write_report(feed: Feed, top: int, country: str, output: str) -> JobResult:
         }
     )
     report.orderBy(rank).select("report_text").write.text(f"{output}/report")
-    return finish(report, output, {"Number of rows": feed.n_rows, "Product-Customer Pairs": n_pairs})
+    figures = {"Number of rows": feed.n_rows, "Product-Customer Pairs": n_pairs}
+    return finish(report, output, figures)
 
 
 def run(

@@ -5,17 +5,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.operators.assignment import Centers, center_rows
-from ambit.operators.clusters import assign_with_outliers
-from ambit.operators.coreset import (
+from ambit.operators.clustering.clusters import assign_with_outliers
+from ambit.operators.clustering.coreset import (
     MAX_PARTS,
     coreset_of_parts,
     hashed_part,
     picks_needed,
     solve_summaries,
 )
+from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.groups import as_one_group, locations
-from ambit.operators.radius_search import Problem
+from ambit.operators.spatial.assignment import Centers, center_rows
 from ambit.runtime import materialize, write_table
 
 # A fine coreset and a fine search keep the objective below 3.99 times the optimum.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators.words import (
+from ambit.operators.counting.words import (
     count_words,
     count_words_by_partition,
     count_words_salted,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators import coreset, kcenter
-from ambit.operators.disk_cover import greedy_cover
-from ambit.operators.radius_search import Problem
-from ambit.operators.traversal import traverse_table
+from ambit.operators.clustering import coreset, kcenter
+from ambit.operators.clustering.disk_cover import greedy_cover
+from ambit.operators.clustering.radius_search import Problem
+from ambit.operators.clustering.traversal import traverse_table
 from ambit.plans import coreset_kcenter, segments
 from ambit.plans.kcenter import solve_each_file, solve_whole
 from ambit.plans.outlier_model import OutlierModel, flag_readings
@@ -173,4 +173,5 @@ def outlier_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten segments by breadth and volume of buying, with the hundred oddest customers marked."""
-    return segments.segment_customers(bought(spark, data_dir), 10, 100, new_folder(spark, "segments"))
+    output = new_folder(spark, "segments")
+    return segments.segment_customers(bought(spark, data_dir), k=10, z=100, output=output)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.calendar import day_of
-from ambit.operators import clusters, extent, objective
+from ambit.operators.clustering import clusters, objective
 from ambit.operators.skew import with_group_figures
+from ambit.operators.spatial import extent
 from ambit.plans import assignments
 from ambit.queries.tables import (
     DEPOTS_SQL,
@@ -87,7 +88,8 @@ def approx_objective(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_plan_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, the radius that the current plan needs for all but the farthest hundredth."""
-    dated = pickups(spark, data_dir).where(F.isnotnull("ts")).withColumn("pickup_date", day_of("ts"))
+    dated = pickups(spark, data_dir).where(F.isnotnull("ts"))
+    dated = dated.withColumn("pickup_date", day_of("ts"))
     assigned = depots(spark, data_dir, "current").assign(dated, "pickup_date")
     return objective.objective_without_share(assigned, "pickup_date", percent=1)
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.calendar import day_of
-from ambit.operators import balls, extent, nets, pairs
 from ambit.operators.groups import locations
+from ambit.operators.spatial import balls, extent, nets, pairs
 from ambit.queries.tables import (
     EMBEDDING_DIMENSION,
     PICKUP_DIMENSION,

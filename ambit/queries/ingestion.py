@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.hashing import salt
-from ambit.operators.popularity import purchases
+from ambit.operators.counting.popularity import purchases
 from ambit.plans import loads, merges
 from ambit.queries.tables import BOUGHT_SQL, FEED_BOUGHT_SQL, FEED_SQL, WORDS_SQL, bought, table
 from ambit.runtime import new_folder
@@ -59,7 +59,8 @@ POINT_LINES_SQL = r"""(
                                      AND coalesce(isfinite(try_cast(f AS DOUBLE)), false)
                                      FOR f IN fields]),
                       [try_cast(f AS DOUBLE) + 0 FOR f IN fields], NULL) AS v
-            FROM (SELECT *, string_split(rtrim(line_text, ','), ',') AS fields FROM point_files))))"""
+            FROM (SELECT *, string_split(rtrim(line_text, ','), ',') AS fields
+                  FROM point_files))))"""
 
 POINT_FILES_CHECK_SQL = f"""
 SELECT file_id, count(*) AS n_lines, max(dimension)::INTEGER AS dimension,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators import baskets, popularity, sketches
+from ambit.operators.counting import baskets, popularity, sketches
 from ambit.plans import popularity_report
 from ambit.queries.tables import BOUGHT_SQL, FEED_BOUGHT_SQL, bought, table, table_path, words_sql
 from ambit.runtime import new_folder, write_table
@@ -284,4 +284,5 @@ def approx_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_popularity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly popularity, estimated from stored monthly sketches alone."""
     monthly = sketches.monthly_customer_sketches(bought(spark, data_dir))
-    return sketches.quarterly_popularity(write_table(monthly, new_folder(spark, "monthly-sketches")))
+    stored = write_table(monthly, new_folder(spark, "monthly-sketches"))
+    return sketches.quarterly_popularity(stored)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.calendar import period_start
+from ambit.operators.clustering.objective import score_groups
+from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.groups import as_one_group
-from ambit.operators.objective import score_groups
-from ambit.operators.radius_search import Problem
 from ambit.queries.coverage import OUTLIERS, SERVICE_RADIUS
 from ambit.queries.tables import (
     FEED_BOUGHT_SQL,
@@ -31,7 +31,9 @@ from ambit.streaming.sinks import catch_up, events, results
 BATCHES = 3
 
 
-def _stream(spark: SparkSession, data_dir: str, name: str, order_by: str | None = None) -> DataFrame:
+def _stream(
+    spark: SparkSession, data_dir: str, name: str, order_by: str | None = None
+) -> DataFrame:
     return replay(spark, table_path(data_dir, name), BATCHES, order_by)
 
 
@@ -148,4 +150,5 @@ def stream_weekly_kcenter(spark: SparkSession, data_dir: str) -> DataFrame:
         return points.where(F.isnotnull("ts")).withColumn("week_start", period_start("ts", "week"))
 
     job = StreamingKCenter(Problem(k=10, z=100, alpha=0.8), PICKUP_DIMENSION, "week_start", "date")
-    return _cluster(job, by_week(_pickup_stream(spark, data_dir)), by_week(pickups(spark, data_dir)))
+    stream, points = _pickup_stream(spark, data_dir), pickups(spark, data_dir)
+    return _cluster(job, by_week(stream), by_week(points))

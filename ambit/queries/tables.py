@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ambit.operators.assignment import Centers
-from ambit.operators.popularity import purchases
+from ambit.operators.counting.popularity import purchases
+from ambit.operators.spatial.assignment import Centers
 from ambit.sources.points import valid_points
 
 PICKUP_DIMENSION = 2

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ambit.operators import sketches, words
+from ambit.operators.counting import sketches, words
 from ambit.plans import word_count
 from ambit.queries.tables import WORD_LENGTH_SQL, WORDS_SQL, table, table_path, words_sql
 from ambit.runtime import new_folder, with_min_partitions

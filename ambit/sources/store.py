@@ -86,7 +86,7 @@ class Store:
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
             if table.key and version > 0 and version % SNAPSHOT_INTERVAL == 0:
                 history = self._history(table, _versions_of(table, version))
-                rows = _newest(history.unionByName(rows.withColumn("version", F.lit(version))), table)
+                rows = _newest(history.union(rows.withColumn("version", F.lit(version))), table)
             return write_table(rows, f"{staging}/table={table.name}")
 
         yield write

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ambit.functions.calendar import day_of
-from ambit.operators.popularity import distinct_pairs, purchases
+from ambit.operators.counting.popularity import distinct_pairs, purchases
+from ambit.operators.counting.words import count_words_per_line
 from ambit.operators.skew import not_yet_in
-from ambit.operators.words import count_words_per_line
 from ambit.runtime import cached
 from ambit.sources.invoices import good_invoice_lines
 from ambit.sources.store import Store, Table, Writer

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ambit.functions.calendar import hour_start
-from ambit.operators.assignment import Centers
-from ambit.operators.objective import largest_distances
+from ambit.operators.clustering.objective import largest_distances
+from ambit.operators.spatial.assignment import Centers
 from ambit.sources.store import Store, Table, Writer
 from ambit.streaming.sinks import update_store
 
@@ -43,7 +43,9 @@ def hourly_load(points: DataFrame, plan: Centers, radius: float, folder: str) ->
     return update_store(points.where(F.isnotnull("ts")), folder, update)
 
 
-def outlier_alerts(points: DataFrame, plan: Centers, radius: float, folder: str) -> DataStreamWriter:
+def outlier_alerts(
+    points: DataFrame, plan: Centers, radius: float, folder: str
+) -> DataStreamWriter:
     """Append to ``ALERTS`` every point that lies more than ``radius`` from its nearest center."""
 
     def update(batch: DataFrame, store: Store, write: Writer) -> None:
@@ -53,7 +55,7 @@ def outlier_alerts(points: DataFrame, plan: Centers, radius: float, folder: str)
 
 
 def running_objectives(points: DataFrame, plans: Centers, z: int, folder: str) -> DataStreamWriter:
-    """Keep the exact ``OBJECTIVES`` current. The only state is each plan's z + 1 largest distances."""
+    """Keep the exact ``OBJECTIVES`` current from each plan's z + 1 largest distances so far."""
 
     def update(batch: DataFrame, store: Store, write: Writer) -> None:
         seen = F.zeroifnull(store.read(OBJECTIVES).agg(F.max("n_points")).scalar())

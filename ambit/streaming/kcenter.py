@@ -18,11 +18,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ambit.kernels.blocks import numbers, to_block
 from ambit.kernels.traversal import absorb, traverse
-from ambit.operators.coreset import hashed_part, picks_needed, solve_summaries
+from ambit.operators.clustering.coreset import hashed_part, picks_needed, solve_summaries
+from ambit.operators.clustering.kcenter import CENTERS
+from ambit.operators.clustering.radius_search import Problem
+from ambit.operators.clustering.traversal import traverse_groups
 from ambit.operators.groups import map_groups
-from ambit.operators.kcenter import CENTERS
-from ambit.operators.radius_search import Problem
-from ambit.operators.traversal import traverse_groups
 from ambit.sources.store import Store, Table, Writer
 from ambit.streaming.sinks import update_store
 

@@ -1,9 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from ambit.runtime import materialize
 from tests.odd_tables import write_odd_tables
 
 
@@ -47,6 +49,28 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark) -> dict:
+    """Runs the module's selected queries side by side, as each alone leaves most cores idle."""
+    cases = {
+        (item.callspec.params["query"], request.getfixturevalue(item.callspec.params["data_dir"]))
+        for item in request.session.items
+        if item.module is request.module and "answer" in item.fixturenames
+    }
+
+    def run(query, data_dir: str) -> DataFrame:
+        return materialize(query(spark, data_dir))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case) for case in cases}
+
+
+@pytest.fixture
+def answer(answers, query, data_dir) -> DataFrame:
+    """The result of the test's ``query`` over its ``data_dir``."""
+    return answers[query, data_dir].result()
+
+
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Shrink every size limit, so that small inputs take the paths meant for huge ones."""
@@ -54,16 +78,16 @@ def tiny_limits(monkeypatch):
         "skew.BROADCAST_ROWS": 3,
         "skew.HOT_KEYS": 2,
         "ordering.SLICE_ROWS": 10,
-        "baskets.BASKET_PART": 4,
-        "spatial_join.MIN_REGION_ROWS": 10,
-        "routing.TILE_ROWS": 15,
-        "balls.BROADCAST_ASKERS": 20,
-        "balls.MANY_SUSPECTS": 2,
-        "disk_cover.BROADCAST_ASKERS": 150,
-        "pairs.TABLE_BLOCK": 7,
-        "traversal.TASK_POINTS": 100,
-        "point_sets.TASK_SET_POINTS": 100,
-        "point_sets.MATRIX_POINTS": 10,
+        "counting.baskets.BASKET_PART": 4,
+        "spatial.join.MIN_REGION_ROWS": 10,
+        "spatial.routing.TILE_ROWS": 15,
+        "spatial.balls.BROADCAST_ASKERS": 20,
+        "spatial.balls.MANY_SUSPECTS": 2,
+        "clustering.disk_cover.BROADCAST_ASKERS": 150,
+        "spatial.pairs.TABLE_BLOCK": 7,
+        "clustering.traversal.TASK_POINTS": 100,
+        "clustering.point_sets.TASK_SET_POINTS": 100,
+        "clustering.point_sets.MATRIX_POINTS": 10,
     }
     for name, value in limits.items():
         monkeypatch.setattr(f"ambit.operators.{name}", value)

@@ -24,8 +24,12 @@ MOMENTS = [
     datetime(2023, 12, 31, 23, 30), datetime(2024, 1, 1), None,
 ]
 DAMAGED_INVOICES = [
-    "", ",,,,,,,", "1,A,cut off,2", "invoice,product,description,quantity,ts,price,customer,country",
-    "1;A;x;2;2024-01-02 10:00:00;1.5;7;Orsenia", "1,A,x, y,2,2024-01-02 10:00:00,1.5,7,Orsenia",
+    "",
+    ",,,,,,,",
+    "1,A,cut off,2",
+    "invoice,product,description,quantity,ts,price,customer,country",
+    "1;A;x;2;2024-01-02 10:00:00;1.5;7;Orsenia",
+    "1,A,x, y,2,2024-01-02 10:00:00,1.5,7,Orsenia",
     "1,A,x,2,2024-01-02 10:00:00,1.5,7,Orsenia,",
 ]
 QUANTITIES = ["1"] * 20 + [
@@ -48,7 +52,7 @@ def _ids(n: int, rng: random.Random) -> list[int]:
     return sorted(rng.sample(range(-(2**40), 2**62), n))
 
 
-def _cloud(n: int, dimension: int, step: float, rng: random.Random, origin=0.0) -> list[list[float]]:
+def _cloud(n: int, dimension: int, step: float, rng: random.Random, origin=0.0) -> list:
     """Clumps on a lattice, so distances tie; a third of the points are one, a few lie far out."""
     clumps = [[rng.randint(-900, 900) for _ in range(dimension)] for _ in range(12)]
 
@@ -106,8 +110,8 @@ def _invoice_feed(rng: random.Random):
 
 
 def _text_lines(rng: random.Random):
-    files = [["  "], VERSES, VERSES, [""], *(rng.choices(VERSES, k=3) + [f"w{i}"] for i in range(30))]
-    return LINES, _lines(files, rng)
+    short = [[*rng.choices(VERSES, k=3), f"w{number}"] for number in range(30)]
+    return LINES, _lines([["  "], VERSES, VERSES, [""], *short], rng)
 
 
 def _documents(rng: random.Random):
@@ -142,8 +146,8 @@ def _weighted_points(rng: random.Random):
 
 
 def _pickups(rng: random.Random):
-    vectors = _cloud(700, 2, 0.00005, rng, 27.0) + [[0.0, 0.0], [-0.0, 0.0], [1e30, 1.0], [2e30, 1.0]]
-    vectors += _broken(2)
+    vectors = _cloud(700, 2, 0.00005, rng, 27.0)
+    vectors += [[0.0, 0.0], [-0.0, 0.0], [1e30, 1.0], [2e30, 1.0], *_broken(2)]
     files = [-(2**62)] * 10 + [3] * 6 + [5, 2**62]
     moments = MOMENTS + [datetime(2023, 1, 2, 8)] * 9
     ids = _ids(len(vectors), rng)
@@ -198,8 +202,21 @@ def _nation(rng: random.Random):
 
 
 BUILDERS = [
-    _invoice_rows, _invoice_feed, _text_lines, _documents, _point_files, _weighted_points, _pickups,
-    _depot_plans, _sensor_points, _sensor_lines, _embeddings, _lineitem, _orders, _customer, _nation,
+    _invoice_rows,
+    _invoice_feed,
+    _text_lines,
+    _documents,
+    _point_files,
+    _weighted_points,
+    _pickups,
+    _depot_plans,
+    _sensor_points,
+    _sensor_lines,
+    _embeddings,
+    _lineitem,
+    _orders,
+    _customer,
+    _nation,
 ]
 
 

@@ -8,12 +8,18 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from ambit.runtime import arrow_schema
 from ambit.sources import store
 
 
+def for_queries(*queries):
+    """Run a test once for each ``query``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     before = {key: spark.conf.get(key) for key in settings}
@@ -42,9 +48,10 @@ def stop_at_commit(version: int, published: bool = False):
         if due:
             raise Stopped("stopped at a commit")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped at a commit"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(store, "publish_folder", failing)
-        yield
+        with pytest.raises((Stopped, StreamingQueryException), match="stopped at a commit"):
+            yield
 
 
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:

@@ -12,16 +12,15 @@ PICKUPS = points_sql("pickups", 2)
 SENSORS = points_sql("sensor_points", 7)
 WEIGHTED = points_sql("(SELECT * FROM weighted_points WHERE weight >= 0)", 3)
 EMBEDDINGS = points_sql("(SELECT vec_id AS point_id, embedding::DOUBLE[] AS v FROM embeddings)", 64)
-READINGS = points_sql(
-    f"(SELECT line_id AS point_id, * FROM {POINT_LINES_SQL.replace('point_files', 'sensor_lines')})", 7
-)
+SENSOR_LINES = POINT_LINES_SQL.replace("point_files", "sensor_lines")
+READINGS = points_sql(f"(SELECT line_id AS point_id, * FROM {SENSOR_LINES})", 7)
 
 
 def point_sets(data_dir: str, points: str, key: str = "0", weight: str = "1") -> dict:
     """For each value of ``key``, its (id, vector, weight) triples in order of id."""
     sets = defaultdict(list)
     with connect(data_dir) as connection:
-        rows = connection.sql(f"SELECT {key}, point_id, v, {weight} FROM {points} ORDER BY point_id")
+        rows = connection.sql(f"SELECT {key}, point_id, v, {weight} FROM {points} ORDER BY 2")
         for group, *point in rows.fetchall():
             sets[group].append(tuple(point))
     return dict(sets)

@@ -8,7 +8,8 @@ import pytest
 from ambit.queries import clustering, coverage, geometry, popularity, streams, words
 from ambit.queries.tables import BOUGHT_SQL, WORD_LENGTH_SQL, assigned_sql
 from tests import brute_force as brute
-from tests.support import connect, records
+from tests.odd_tables import write_odd_tables
+from tests.support import connect, for_queries, records
 from tests.table_points import (
     EMBEDDINGS,
     PICKUPS,
@@ -50,10 +51,11 @@ def check_estimates(pairs):
     assert all(1 <= est and abs(est - true) <= max(0.15 * true, 3) for est, true in pairs)
 
 
-def test_coreset_kcenter_job(spark, data_dir):
-    points, rows = all_points(data_dir, READINGS), clustering.coreset_kcenter_job(spark, data_dir)
-    assert rows.count() == bool(points)
-    for row in records(rows):
+@for_queries(clustering.coreset_kcenter_job)
+def test_coreset_kcenter_job(answer, data_dir):
+    points, rows = all_points(data_dir, READINGS), records(answer)
+    assert len(rows) == bool(points)
+    for row in rows:
         assert row["n_points"] == len(points)
         check_centers(points, row["centers"], row["objective"], 9, 200, 24)
         assert row["initial_guess"] <= row["objective"]
@@ -61,9 +63,10 @@ def test_coreset_kcenter_job(spark, data_dir):
             assert row["final_guess"] == row["initial_guess"] * 2 ** (row["n_guesses"] - 1)
 
 
-def test_parameter_sweep(spark, data_dir):
+@for_queries(clustering.kcenter_parameter_sweep)
+def test_parameter_sweep(answer, data_dir):
     points = all_points(data_dir, SENSORS)
-    rows = records(clustering.kcenter_parameter_sweep(spark, data_dir))
+    rows = records(answer)
     combinations = [(k, z) for k in (6, 9, 12) for z in (0, 200, 300) if points]
     assert sorted((row["k"], row["z"]) for row in rows) == combinations
     for row in rows:
@@ -72,9 +75,10 @@ def test_parameter_sweep(spark, data_dir):
         check_centers(points, centers, row["objective"], row["k"], row["z"], 24)
 
 
-def test_tight_weighted_kcenter(spark, data_dir):
+@for_queries(clustering.weighted_kcenter_tight)
+def test_tight_weighted_kcenter(answer, data_dir):
     sets = point_sets(data_dir, WEIGHTED, "set_id", "weight")
-    rows = records(clustering.weighted_kcenter_tight(spark, data_dir))
+    rows = records(answer)
     assert sorted(row["set_id"] for row in rows) == sorted(sets)
     for row in rows:
         points = sets[row["set_id"]]
@@ -83,21 +87,23 @@ def test_tight_weighted_kcenter(spark, data_dir):
 
 
 def test_tight_weighted_kcenter_beyond_the_size_limits(spark, odd_tables, tiny_limits):
-    test_tight_weighted_kcenter(spark, odd_tables)
+    test_tight_weighted_kcenter(clustering.weighted_kcenter_tight(spark, odd_tables), odd_tables)
 
 
-def test_stream_kcenter(spark, data_dir):
-    points, rows = all_points(data_dir, SENSORS), records(streams.stream_kcenter(spark, data_dir))
+@for_queries(streams.stream_kcenter)
+def test_stream_kcenter(answer, data_dir):
+    points, rows = all_points(data_dir, SENSORS), records(answer)
     assert len(rows) == bool(points)
     for row in rows:
         assert row["n_points"] == len(points)
         check_centers(points, places(points, row["center_ids"]), row["objective"], 9, 200, 24)
 
 
-def test_stream_weekly_kcenter(spark, data_dir):
+@for_queries(streams.stream_weekly_kcenter)
+def test_stream_weekly_kcenter(answer, data_dir):
     weeks = point_sets(data_dir, PICKUPS, "date_trunc('week', ts)::DATE")
     weeks.pop(None, None)
-    rows = records(streams.stream_weekly_kcenter(spark, data_dir))
+    rows = records(answer)
     assert sorted(row["week_start"] for row in rows) == sorted(weeks)
     for row in rows:
         points = weeks[row["week_start"]]
@@ -105,9 +111,10 @@ def test_stream_weekly_kcenter(spark, data_dir):
         check_centers(points, places(points, row["center_ids"]), row["objective"], 10, 100, 8)
 
 
-def test_outlier_model_scoring(spark, data_dir):
+@for_queries(clustering.outlier_model_scoring)
+def test_outlier_model_scoring(answer, data_dir):
     training, files = all_points(data_dir, SENSORS), point_sets(data_dir, READINGS, "file_id")
-    rows = records(clustering.outlier_model_scoring(spark, data_dir))
+    rows = records(answer)
     assert sorted(row["file_id"] for row in rows) == sorted(files if training else [])
     models = {(tuple(row["center_ids"]), row["radius"]) for row in rows}
     assert len(models) == bool(rows)
@@ -122,10 +129,16 @@ def test_outlier_model_scoring(spark, data_dir):
             assert row["flagged_line_ids"] == flagged
 
 
-def test_customer_segments(spark, data_dir):
+def test_nothing_is_scored_without_training_points(spark, tmp_path):
+    tables = write_odd_tables(tmp_path, n_rows=0, keep=["sensor_lines"])
+    assert clustering.outlier_model_scoring(spark, tables).isEmpty()
+
+
+@for_queries(clustering.customer_segments)
+def test_customer_segments(answer, data_dir):
     habits = f"SELECT customer_id, count(DISTINCT product), sum(quantity) FROM {BOUGHT_SQL}"
     habits = fetch(data_dir, f"{habits} GROUP BY 1 ORDER BY 1")
-    rows = records(clustering.customer_segments(spark, data_dir).orderBy("customer_id"))
+    rows = records(answer.orderBy("customer_id"))
     assert [tuple(row.values())[:3] for row in rows] == habits
     if not rows:
         return
@@ -142,9 +155,10 @@ def test_customer_segments(spark, data_dir):
     assert np.delete(reported, outliers).max(initial=0) <= 4 * brute.optimum_at_least(x, 10, 100)
 
 
-def test_radius_cover(spark, data_dir):
+@for_queries(geometry.radius_cover)
+def test_radius_cover(answer, data_dir):
     points = all_points(data_dir, PICKUPS)
-    rows = records(geometry.radius_cover(spark, data_dir).orderBy("point_id"))
+    rows = records(answer.orderBy("point_id"))
     assert [row["point_id"] for row in rows] == [point[0] for point in points]
     if not rows:
         return
@@ -157,29 +171,32 @@ def test_radius_cover(spark, data_dir):
     assert (brute.matrix(centers, centers)[np.triu_indices(len(ids), 1)] > 0.01005).all()
 
 
-def test_approx_diameter(spark, data_dir):
-    points, rows = all_points(data_dir, EMBEDDINGS), geometry.approx_diameter(spark, data_dir)
-    assert rows.count() == (len(points) > 1)
-    for row in records(rows):
+@for_queries(geometry.approx_diameter)
+def test_approx_diameter(answer, data_dir):
+    points, rows = all_points(data_dir, EMBEDDINGS), records(answer)
+    assert len(rows) == (len(points) > 1)
+    for row in rows:
         x, ends = vectors_of(points), places(points, [row["vec_a"], row["vec_b"]])
         assert row["n_points"] == len(points) and row["vec_a"] < row["vec_b"]
         assert row["lower_bound"] == brute.matrix(ends, ends).max()
         assert brute.matrix(x, x).max() <= row["upper_bound"] <= 2 * row["lower_bound"]
 
 
-def test_approx_ball_weights(spark, data_dir):
+@for_queries(geometry.approx_ball_weights)
+def test_approx_ball_weights(answer, data_dir):
     points = all_points(data_dir, SENSORS)
-    rows = records(geometry.approx_ball_weights(spark, data_dir).orderBy("point_id"))
+    rows = records(answer.orderBy("point_id"))
     assert [row["point_id"] for row in rows] == [point[0] for point in points]
     x = vectors_of(points).reshape(-1, 7)
     for row, true in zip(rows, (brute.matrix(x, x) <= 6).sum(axis=1), strict=True):
         assert abs(row["weight_estimate"] - true) <= max(0.1 * true, 0.005 * len(x), 1)
 
 
-def test_approx_objective(spark, data_dir):
+@for_queries(coverage.approx_objective)
+def test_approx_objective(answer, data_dir):
     ranked = f"SELECT plan_name, list(distance ORDER BY distance DESC) FROM {assigned_sql()}"
     plans = dict(fetch(data_dir, f"{ranked} GROUP BY 1"))
-    rows = records(coverage.approx_objective(spark, data_dir))
+    rows = records(answer)
     keys = sorted((row["plan_name"], row["outlier_percent"]) for row in rows)
     assert keys == [(name, percent) for name in sorted(plans) for percent in (1, 5, 10)]
     for row in rows:
@@ -191,38 +208,42 @@ def test_approx_objective(spark, data_dir):
         assert allowed[-1] <= row["objective_estimate"] <= allowed[0]
 
 
-def test_approx_popularity(spark, data_dir):
+@for_queries(popularity.approx_popularity)
+def test_approx_popularity(answer, data_dir):
     exact = f"SELECT product, count(*), count(DISTINCT customer_id) FROM {BOUGHT_SQL} GROUP BY 1"
     exact = sorted(fetch(data_dir, exact))
-    rows = sorted(popularity.approx_popularity(spark, data_dir).collect())
+    rows = sorted(answer.collect())
     assert [row[:2] for row in rows] == [row[:2] for row in exact]
     check_estimates([(row[2], true[2]) for row, true in zip(rows, exact, strict=True)])
 
 
-def test_approx_popularity_rollup(spark, data_dir):
+@for_queries(popularity.approx_popularity_rollup)
+def test_approx_popularity_rollup(answer, data_dir):
     exact = f"""
         SELECT product, date_trunc('quarter', ts)::DATE, count(DISTINCT month(ts)),
                count(DISTINCT customer_id)
         FROM {BOUGHT_SQL} WHERE ts IS NOT NULL GROUP BY ALL"""
     exact = sorted(fetch(data_dir, exact))
-    rows = sorted(popularity.approx_popularity_rollup(spark, data_dir).collect())
+    rows = sorted(answer.collect())
     assert [row[:3] for row in rows] == [row[:3] for row in exact]
     check_estimates([(row[3], true[3]) for row, true in zip(rows, exact, strict=True)])
 
 
-def test_approx_vocabulary(spark, data_dir):
+@for_queries(words.approx_vocabulary)
+def test_approx_vocabulary(answer, data_dir):
     figures = f"coalesce(sum(occurrences), 0), count(*), avg({WORD_LENGTH_SQL})"
     ((total, distinct, mean),) = fetch(data_dir, f"SELECT {figures} FROM ({words.WORD_COUNTS_SQL})")
-    (row,) = records(words.approx_vocabulary(spark, data_dir))
+    (row,) = records(answer)
     assert row["n_words"] == total
     assert row["distinct_estimate"] == pytest.approx(distinct, rel=0.05, abs=2)
     assert row["mean_length_estimate"] == (pytest.approx(mean, rel=0.1) if distinct else None)
 
 
-def test_approx_frequent_words(spark, data_dir):
+@for_queries(words.approx_frequent_words)
+def test_approx_frequent_words(answer, data_dir):
     counts = dict(fetch(data_dir, words.WORD_COUNTS_SQL))
     total = sum(counts.values())
-    rows = records(words.approx_frequent_words(spark, data_dir))
+    rows = records(answer)
     assert {word for word in counts if counts[word] >= total / 1000} <= {r["word"] for r in rows}
     for row in rows:
         assert row["n_words"] == total and counts[row["word"]] >= 0.0008 * total

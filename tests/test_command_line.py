@@ -40,7 +40,7 @@ def spelled(points) -> str:
 
 
 def text_of(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def test_popularity_listing(spark, run, tmp_path):

@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ambit.operators import sketches
-from ambit.operators.baskets import bought_together
+from ambit.operators.counting import sketches
+from ambit.operators.counting.baskets import bought_together
 from ambit.operators.ordering import running_totals, top_per_group
 from ambit.operators.skew import lookup_join
 from tests.support import assert_rows, frame, session_settings, tuples
@@ -64,7 +64,8 @@ def test_products_that_only_wholesalers_link(spark, tiny_limits, n_wholesalers):
         for rank, (product, n, other) in enumerate(list(group)[:3], start=1)
     ]
     rows = [(product, customer) for customer, basket in enumerate(baskets) for product in basket]
-    assert_rows(bought_together(frame(spark, "product string, customer_id bigint", rows), 3), expected)
+    bought = frame(spark, "product string, customer_id bigint", rows)
+    assert_rows(bought_together(bought, 3), expected)
 
 
 def test_popularity_sketches_past_their_exact_range(spark):

@@ -4,13 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ambit.operators import balls, extent
-from ambit.operators.disk_cover import greedy_cover
+from ambit.operators.clustering.disk_cover import greedy_cover
+from ambit.operators.clustering.traversal import traverse_table
 from ambit.operators.groups import as_one_group, locations
-from ambit.operators.pairs import closest_pair
-from ambit.operators.routing import Match
-from ambit.operators.spatial_join import spatial_join
-from ambit.operators.traversal import traverse_table
+from ambit.operators.spatial import balls, extent
+from ambit.operators.spatial.join import spatial_join
+from ambit.operators.spatial.pairs import closest_pair
+from ambit.operators.spatial.routing import Match
 from ambit.runtime import materialize
 from tests import brute_force as brute
 from tests.support import assert_rows, points_frame, tuples

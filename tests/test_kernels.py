@@ -8,9 +8,14 @@ from hypothesis import strategies as st
 from ambit.kernels import geometry
 from ambit.kernels.blocks import Block
 from ambit.kernels.traversal import absorb, traverse
-from ambit.operators.coreset import picks_needed
-from ambit.operators.point_sets import BlockPoints
-from ambit.operators.radius_search import Problem, objective, search_radius, search_tightly
+from ambit.operators.clustering.coreset import picks_needed
+from ambit.operators.clustering.point_sets import BlockPoints
+from ambit.operators.clustering.radius_search import (
+    Problem,
+    objective,
+    search_radius,
+    search_tightly,
+)
 from tests import brute_force as brute
 
 examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -22,7 +27,7 @@ def deep_searches():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(geometry, "LEAF_QUERIES", 2)
         patch.setattr(geometry, "LEAF_PAIRS", 4)
-        patch.setattr("ambit.operators.point_sets.MATRIX_POINTS", 15)
+        patch.setattr("ambit.operators.clustering.point_sets.MATRIX_POINTS", 15)
         yield
 
 
@@ -49,7 +54,8 @@ def test_ball_sums(block, radius):
 @examples
 @given(blocks(), radii)
 def test_close_pairs(block, radius):
-    found = [pair for i, j, _ in geometry.close_pairs(block.x, block.x, radius) for pair in zip(i, j)]
+    pieces = geometry.close_pairs(block.x, block.x, radius)
+    found = [pair for i, j, _ in pieces for pair in zip(i, j)]
     assert sorted(found) == list(zip(*np.nonzero(matrix(block) <= radius)))
 
 

@@ -53,7 +53,8 @@ def test_timestamps(spark):
 
 def test_decimal_lists(spark):
     expected = {" -3 ,+.5,2.,1.25E+01,,": [-3.0, 0.5, 2.0, 12.5], "1," * 20_000: [1.0] * 20_000}
-    expected |= dict.fromkeys(["", ",", "1,,2", ",1", "1, ", "NaN", "1f", "0x1p3", "1" * 9_000 + "x"])
+    expected |= dict.fromkeys(["", ",", "1,,2", ",1", "1, ", "NaN", "1f", "0x1p3"])
+    expected["1" * 9_000 + "x"] = None
     check(spark, parse_decimals(F.col("text")), expected)
 
 

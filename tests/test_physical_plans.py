@@ -7,6 +7,7 @@ import pytest
 
 from ambit.queries import coverage, geometry, popularity, words
 from ambit.runtime import shared_folder
+from tests.support import for_queries
 
 
 @pytest.fixture
@@ -24,9 +25,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "ReadSchema: struct<product:string,quantity:int,customer_id:bigint>" in plan
 
 
-@pytest.mark.parametrize(
-    "query", [words.line_word_counts, coverage.uncovered_points], ids=lambda query: query.__name__
-)
+@for_queries(words.line_word_counts, coverage.uncovered_points)
 def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search("Exchange|Arrow|Python", plan_of(query))
 
@@ -35,11 +34,7 @@ def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(popularity.country_top_products))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [popularity.also_bought, geometry.pairwise_distances, coverage.center_closure_impact],
-    ids=lambda query: query.__name__,
-)
+@for_queries(popularity.also_bought, geometry.pairwise_distances, coverage.center_closure_impact)
 def test_pairing_needs_no_nested_loop(plan_of, query):
     assert not re.search("Cartesian|NestedLoop", plan_of(query))
 

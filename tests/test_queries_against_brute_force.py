@@ -8,7 +8,7 @@ import pytest
 from ambit.queries import clustering, coverage, popularity
 from ambit.queries.ingestion import POINT_LINES_SQL
 from tests import brute_force as brute
-from tests.support import assert_rows, connect, records
+from tests.support import assert_rows, connect, for_queries, records
 from tests.table_points import EMBEDDINGS, PICKUPS, SENSORS, WEIGHTED, point_sets, vectors_of
 
 
@@ -157,17 +157,25 @@ WITH_LARGE_PATH = [
 ]
 
 
-@pytest.mark.parametrize("query", list(EXPECTED), ids=lambda query: query.__name__)
-def test_result(spark, data_dir, query):
-    assert_rows(query(spark, data_dir), EXPECTED[query](data_dir))
+@for_queries(*EXPECTED)
+def test_result(answer, data_dir, query):
+    assert_rows(answer, EXPECTED[query](data_dir))
 
 
-@pytest.mark.parametrize("query", WITH_LARGE_PATH, ids=lambda query: query.__name__)
+@for_queries(*WITH_LARGE_PATH)
 def test_result_beyond_the_size_limits(spark, odd_tables, tiny_limits, query):
     assert_rows(query(spark, odd_tables), EXPECTED[query](odd_tables))
 
 
-def test_trimmed_means(spark, data_dir):
+def test_many_large_sets_are_solved_side_by_side(spark, odd_tables, monkeypatch):
+    limits = {"TASK_SET_POINTS": 5, "FEW_SETS": 2, "MAX_TASK_SET_POINTS": 100}
+    for name, value in limits.items():
+        monkeypatch.setattr(f"ambit.operators.clustering.point_sets.{name}", value)
+    assert_rows(clustering.weighted_kcenter(spark, odd_tables), expect_weighted(odd_tables))
+
+
+@for_queries(coverage.trimmed_means_refit)
+def test_trimmed_means(answer, data_dir):
     plan = "(SELECT center_id AS point_id, v FROM depot_plans WHERE plan_name = 'proposed')"
     (centers,) = point_sets(data_dir, f"(SELECT * FROM {plan} WHERE len(v) = 2)").values()
     x = vectors_of(point_sets(data_dir, PICKUPS).get(0, [])).reshape(-1, 2)
@@ -179,7 +187,7 @@ def test_trimmed_means(spark, data_dir):
         members = [x[owners == number] for number in range(len(places))]
         places = np.array([m.mean(axis=0) if len(m) else p for m, p in zip(members, places)])
 
-    rows = records(coverage.trimmed_means_refit(spark, data_dir).orderBy("center_id"))
+    rows = records(answer.orderBy("center_id"))
     assert [row["center_id"] for row in rows] == [center[0] for center in centers]
     for row, place, own in zip(rows, places, members, strict=True):
         assert [row["lat"], row["lon"]] == pytest.approx(place, rel=1e-12)

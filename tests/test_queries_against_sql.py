@@ -1,10 +1,8 @@
 """Every query whose result SQL can state gives exactly that result."""
 
-import pytest
-
 from ambit.queries import clustering, coverage, geometry, ingestion, popularity, streams, words
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, for_queries
 
 SQL = {
     popularity.popularity_listing_job: popularity.POPULARITY_LISTING_SQL,
@@ -93,27 +91,23 @@ WITH_LARGE_PATH = [
 WITH_PLANS = [query for query in SQL if "depot_plans" in SQL[query]]
 
 
-def each(queries):
-    return pytest.mark.parametrize("query", list(queries), ids=lambda query: query.__name__)
-
-
-@each(SQL)
-def test_result(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), SQL[query], data_dir)
+@for_queries(*SQL)
+def test_result(answer, data_dir, query):
+    assert_matches_sql(answer, SQL[query], data_dir)
 
 
-@each(WITH_LARGE_PATH)
+@for_queries(*WITH_LARGE_PATH)
 def test_result_beyond_the_size_limits(spark, odd_tables, tiny_limits, query):
     assert_matches_sql(query(spark, odd_tables), SQL[query], odd_tables)
 
 
-@each([coverage.outlier_points, coverage.center_closure_impact])
+@for_queries(coverage.outlier_points, coverage.center_closure_impact)
 def test_result_with_too_many_centers_to_broadcast(spark, odd_tables, monkeypatch, query):
-    monkeypatch.setattr("ambit.operators.assignment.BROADCAST_CENTERS", 6)
+    monkeypatch.setattr("ambit.operators.spatial.assignment.BROADCAST_CENTERS", 6)
     assert_matches_sql(query(spark, odd_tables), SQL[query], odd_tables)
 
 
-@each(WITH_PLANS)
+@for_queries(*WITH_PLANS)
 def test_result_without_centers(spark, tmp_path, query):
     tables = write_odd_tables(tmp_path, n_rows=0, keep=["pickups"])
     assert_matches_sql(query(spark, tables), SQL[query], tables)

@@ -3,10 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ambit.operators.coreset import coreset_of_files
+from ambit.operators.clustering.coreset import coreset_of_files
 from ambit.plans import assignments, coreset_kcenter, loads, merges
-from ambit.queries import ingestion
 from ambit.queries.coverage import ASSIGNMENT_MOVES_SQL
+from ambit.queries.ingestion import WORD_AND_FILE_COUNTS_SQL
 from ambit.queries.popularity import PRODUCT_POPULARITY_SQL
 from ambit.queries.tables import bought, depots, pickups, table
 from ambit.sources.store import Store, Table
@@ -58,7 +58,8 @@ def test_a_strict_load_publishes_all_or_nothing(spark, odd_tables, store, tmp_pa
     with pytest.raises(loads.BadLineError):
         LOADS[name](lines, store, strict=True)
     assert store.versions() == 0
-    good = lines.join(LOADS[name](lines, Store(spark, f"{tmp_path}/lenient")), "line_id", "left_semi")
+    usable = LOADS[name](lines, Store(spark, f"{tmp_path}/lenient"))
+    good = lines.join(usable, "line_id", "left_semi")
     assert LOADS[name](good, store, strict=True).count() == good.count() > 0
 
 
@@ -82,7 +83,7 @@ def test_word_count_merge_with_a_stop_and_files_offered_again(spark, odd_tables,
         merges.merge_text_files(lines, store)
     merges.merge_text_files(lines, store)
     merges.merge_text_files(lines, store)
-    assert_matches_sql(store.read(merges.WORD_COUNTS), ingestion.WORD_AND_FILE_COUNTS_SQL, odd_tables)
+    assert_matches_sql(store.read(merges.WORD_COUNTS), WORD_AND_FILE_COUNTS_SQL, odd_tables)
 
 
 def test_only_missing_coresets_are_built(spark, odd_tables, store, monkeypatch):
@@ -104,9 +105,10 @@ def test_only_missing_coresets_are_built(spark, odd_tables, store, monkeypatch):
 
 
 def test_repeating_a_switch_of_plans_changes_nothing(spark, odd_tables, store):
-    assignments.assign_points(pickups(spark, odd_tables), depots(spark, odd_tables, "current"), store)
-    assignments.switch_plan(depots(spark, odd_tables, "proposed"), store)
+    current, proposed = (depots(spark, odd_tables, name) for name in ("current", "proposed"))
+    assignments.assign_points(pickups(spark, odd_tables), current, store)
+    assignments.switch_plan(proposed, store)
     once = tuples(store.read(assignments.ASSIGNMENTS))
-    assignments.switch_plan(depots(spark, odd_tables, "proposed"), store)
+    assignments.switch_plan(proposed, store)
     assert_rows(store.read(assignments.ASSIGNMENTS), once)
     assert_matches_sql(assignments.moves(store), ASSIGNMENT_MOVES_SQL, odd_tables)

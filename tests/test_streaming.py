@@ -5,9 +5,9 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from ambit.operators.clustering.radius_search import Problem
+from ambit.operators.counting.popularity import distinct_pairs, purchases
 from ambit.operators.groups import as_one_group
-from ambit.operators.popularity import distinct_pairs, purchases
-from ambit.operators.radius_search import Problem
 from ambit.queries import streams
 from ambit.queries.tables import depots, table, table_path
 from ambit.sources.points import valid_points
@@ -121,7 +121,8 @@ def test_a_drifting_stream_keeps_a_small_and_faithful_summary(spark, tmp_path):
     assert solution.n_points == sum(entry.weight for entry in entries) == len(x)
     assert len(entries) < 100
     spreads = [entry.spread for entry in entries]
-    assert (brute.matrix(x, [entry.v for entry in entries]) <= np.add(spreads, 1e-9)).any(axis=1).all()
+    to_entries = brute.matrix(x, [entry.v for entry in entries])
+    assert (to_entries <= np.add(spreads, 1e-9)).any(axis=1).all()
     assert max(spreads) <= 0.8 * best
     assert brute.objective(x, solution.centers, 2) <= 8 * best
     assert solution.centers != store.read(job.solutions, versions=1).first().centers
