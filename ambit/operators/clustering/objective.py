@@ -48,13 +48,19 @@ def plan_objectives(points: DataFrame, centers: Centers, zs: Sequence[int]) -> D
     )
 
 
-def score(points: DataFrame, plans: Sequence[Coordinates], zs: Sequence[int]) -> list[float]:
-    """In one scan, the objective of each list of centers under its own z; 0 with too few points."""
+def score(
+    points: DataFrame, plans: Sequence[Coordinates], zs: Sequence[int]
+) -> list[dict[int, float]]:
+    """In one scan, the objective of each list of centers by z; 0 where there are too few points."""
     named = {str(number): dict(enumerate(centers)) for number, centers in enumerate(plans)}
-    tail = _tail(points, Centers.of(points.sparkSession, named), max(zs))
-    z = F.get(F.lit(list(zs)), F.col("plan_name").cast("int"))
-    found = dict(tail.groupBy("plan_name").agg(_distance_after(z)).collect())
-    return [found.get(str(number), 0.0) for number in range(len(plans))]
+    objectives = (
+        _tail(points, Centers.of(points.sparkSession, named), max(zs))
+        .withColumn("z", F.explode(F.lit(list(zs))))
+        .groupBy("plan_name", "z")
+        .agg(_distance_after(F.col("z")))
+    )
+    found = {(name, z): objective for name, z, objective in objectives.collect()}
+    return [{z: found.get((name, z), 0.0) for z in zs} for name in named]
 
 
 def score_groups(points: DataFrame, solutions: DataFrame, by: str, z: int) -> DataFrame:

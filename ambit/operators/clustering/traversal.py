@@ -54,7 +54,11 @@ def traverse_groups(points: DataFrame, by: Sequence[str], size: int) -> DataFram
 
 
 def traverse_table(points: DataFrame, size: int) -> DataFrame:
-    """``size`` picks from a whole table, which is scanned a few times and never shuffled."""
+    """``size`` picks from a whole table, which is scanned a few times and never shuffled.
+
+    The table must be stored or materialized, so that a retried task meets its rows in the same
+    order and forms the same blocks.
+    """
     points, layout = points.select(*_point_columns(points)), arrow_schema(TURNS)
     n_points = points.count()
     # Even a small table is walked in enough blocks to fill all lanes, which saves scans.

@@ -1,6 +1,7 @@
 """Joins and counts that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from ambit.runtime import materialize
 
 BROADCAST_ROWS = 200_000
 HOT_KEYS = 10_000
+# Hot keys are spotted in this share of the rows. A key that is missed still joins correctly.
+HOT_KEY_SAMPLE = 0.02
 
 
 def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
@@ -16,18 +19,21 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return frame.hint("broadcast" if n_rows <= BROADCAST_ROWS else "merge")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join ``rows`` to a table with one row per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: Iterable[str], how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key.
 
     A small lookup table is broadcast. Of a large one only the entries of the ``HOT_KEYS`` most
     frequent keys are, so their rows stay where they are and every shuffled key is rare.
     """
     on, lookup = list(on), materialize(lookup)
     if lookup.count() <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), on, "left")
-    hot_keys = rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*on)
+        return rows.join(F.broadcast(lookup), on, how)
+    frequencies = rows.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count()
+    hot_keys = frequencies.orderBy(F.desc("count")).limit(HOT_KEYS)
     hot = F.broadcast(materialize(lookup.join(F.broadcast(hot_keys), on, "left_semi")))
-    cold = rows.join(hot, on, "left_anti").join(lookup.hint("merge"), on, "left")
+    cold = rows.join(hot, on, "left_anti").join(lookup.hint("merge"), on, how)
     return rows.join(hot, on).unionByName(cold)
 
 

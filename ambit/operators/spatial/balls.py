@@ -81,11 +81,13 @@ def probe_balls(
     return askers.append_column("ball_weight", [weights])
 
 
-def point_densities(points: DataFrame, radius: float) -> DataFrame:
+def point_densities(points: DataFrame, radius: float, dimension: int) -> DataFrame:
     """``point_id`` and ``ball_weight`` of every point. Equal points are weighed once."""
     sites = materialize(as_one_group(locations(points))).withColumn("reach", F.lit(radius))
-    weights = ball_weights(sites).select("v", "ball_weight")
-    return lookup_join(points, weights, ["v"]).select("point_id", "ball_weight")
+    # Unlike an array, plain numbers make a join key that stays in generated code.
+    axes = {f"x{axis}": F.get("v", axis) for axis in range(dimension)}
+    weights = ball_weights(sites).withColumns(axes).select(*axes, "ball_weight")
+    return lookup_join(points.withColumns(axes), weights, axes).select("point_id", "ball_weight")
 
 
 def densest_balls(sites: DataFrame, radius: float, dimension: int) -> DataFrame:

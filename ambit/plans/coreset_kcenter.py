@@ -4,7 +4,6 @@ The objective is measured exactly over all points, and is at most 24 times the o
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +42,7 @@ def _solve_and_score(
     with stopwatch.phase("solver"):
         (solution,) = solve_coreset(coreset, [problem])
     with stopwatch.phase("scoring"):
-        (objective,) = score(points, [solution.centers], [problem.z])
+        objective = score(points, [solution.centers], [problem.z])[0][problem.z]
     return solution._asdict() | {"n_points": n_points, "coreset_size": size, "objective": objective}
 
 
@@ -134,18 +133,25 @@ def merge_file_coresets(picks: DataFrame, size: int, output: str) -> DataFrame:
 
 
 def sweep_parameters(points: DataFrame, ks: Sequence[int], zs: Sequence[int]) -> DataFrame:
-    """Cluster under every k and z. All share the largest coreset needed and one scoring scan."""
+    """Cluster under every k and z, from one coreset and one scoring scan.
+
+    Each combination gets the best of all solutions that have at most k centers, plain
+    farthest-first picks among them. So the objective never rises with k or z.
+    """
     spark, n_points = points.sparkSession, points.count()
     schema = "k int, z int, n_points bigint, center_ids array<bigint>, objective double"
     if not n_points:
         return local_frame(spark, [], schema)
     problems = [Problem(k, z, CORESET_ALPHA) for k in ks for z in zs]
-    size = max(problem.witnesses for problem in problems)
-    coreset = coreset_of_parts(points, hashed_part(default_parts(spark, n_points)), size)
-    solutions = solve_coreset(materialize(coreset), problems)
-    objectives = score(points, [s.centers for s in solutions], [problem.z for problem in problems])
-    records = [
-        asdict(problem) | solution._asdict() | {"n_points": n_points, "objective": objective}
-        for problem, solution, objective in zip(problems, solutions, objectives, strict=True)
-    ]
-    return local_frame(spark, records, schema)
+    part = hashed_part(default_parts(spark, n_points))
+    coreset = materialize(coreset_of_parts(points, part, max(p.witnesses for p in problems)))
+    spread_out = sorted(shrink(coreset, max(ks)).collect())
+    plans = [dict(zip(s.center_ids, s.centers)) for s in solve_coreset(coreset, problems)]
+    plans += [{pick.point_id: pick.v for pick in spread_out[:k]} for k in ks]
+    scores = score(points, [list(plan.values()) for plan in plans], zs)
+
+    def best(k: int, z: int) -> dict:
+        objective, ids = min((s[z], list(plan)) for s, plan in zip(scores, plans) if len(plan) <= k)
+        return {"k": k, "z": z, "n_points": n_points, "center_ids": ids, "objective": objective}
+
+    return local_frame(spark, [best(k, z) for k in ks for z in zs], schema)

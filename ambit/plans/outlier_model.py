@@ -38,7 +38,7 @@ class OutlierModel:
         solutions = solve_coreset(coreset, [problem])
         if not solutions:
             return cls([], [], 0.0)
-        (radius,) = score(points, [solutions[0].centers], [z])
+        radius = score(points, [solutions[0].centers], [z])[0][z]
         return cls(solutions[0].center_ids, solutions[0].centers, radius)
 
     def save(self, spark: SparkSession, path: str) -> None:

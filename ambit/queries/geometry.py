@@ -56,7 +56,7 @@ WHERE a.id < b.id AND distance <= {SAME_SPOT}"""
 
 def ball_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pickup's local density: the exact number of pickups in the ball around it."""
-    return balls.point_densities(pickups(spark, data_dir), SAME_BLOCK)
+    return balls.point_densities(pickups(spark, data_dir), SAME_BLOCK, PICKUP_DIMENSION)
 
 
 BALL_MEMBERS_SQL = f"""(

@@ -7,6 +7,7 @@ from ambit.operators.counting import baskets, popularity, sketches
 from ambit.plans import popularity_report
 from ambit.queries.tables import BOUGHT_SQL, FEED_BOUGHT_SQL, bought, table, table_path, words_sql
 from ambit.runtime import new_folder, write_table
+from ambit.sources.warehouse import ordered_parts
 
 HOME_COUNTRY = "Upper_Veldmark"
 EXPORT_COUNTRY = "Orsenia"
@@ -100,16 +101,8 @@ SELECT product, count(DISTINCT customer_id) AS popularity FROM {BOUGHT_SQL} GROU
 
 def warehouse_top_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each nation's five most popular parts, from normalised order tables."""
-    lines, orders, customers, nations = (
-        table(spark, data_dir, name) for name in ("lineitem", "orders", "customer", "nation")
-    )
-    ordered = (
-        lines.where("l_quantity > 0 AND NOT isnan(l_quantity) AND l_partkey IS NOT NULL")
-        .join(orders, lines.l_orderkey == orders.o_orderkey)
-        .join(customers, orders.o_custkey == customers.c_custkey)
-        .join(nations, customers.c_nationkey == nations.n_nationkey)
-        .selectExpr("n_name AS nation_name", "l_partkey AS product", "c_custkey AS customer_id")
-    )
+    names = ("lineitem", "orders", "customer", "nation")
+    ordered = ordered_parts(*(table(spark, data_dir, name) for name in names))
     counts = popularity.popularity(ordered, ["nation_name"])
     best = popularity.top_products(counts, TOP, ["nation_name"])
     return best.withColumnRenamed("product", "part_key")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ambit.operators.skew import broadcast_if_small
+from ambit.operators.skew import broadcast_if_small, lookup_join
 from ambit.runtime import local_frame, materialize, write_table
 from ambit.sources.files import list_names, publish_folder
 
@@ -120,5 +120,8 @@ SEEN_FILES = Table("seen_files", "file_id string")
 
 def unseen_files(store: Store, rows: DataFrame) -> DataFrame:
     """The rows whose ``file_id`` is not on the store's record."""
-    seen = store.read(SEEN_FILES).select(F.col("file_id").alias("_seen"))
-    return rows.join(seen, F.col("file_id").cast("string") == F.col("_seen"), "left_anti")
+    if not store.versions():
+        return rows
+    seen = store.read(SEEN_FILES).selectExpr("file_id AS _file", "true AS _seen")
+    marked = lookup_join(rows.withColumn("_file", F.col("file_id").cast("string")), seen, ["_file"])
+    return marked.where(F.isnull("_seen")).select(*rows.columns)

@@ -77,6 +77,7 @@ def tiny_limits(monkeypatch):
     limits = {
         "skew.BROADCAST_ROWS": 3,
         "skew.HOT_KEYS": 2,
+        "skew.HOT_KEY_SAMPLE": 0.5,
         "ordering.SLICE_ROWS": 10,
         "counting.baskets.BASKET_PART": 4,
         "spatial.join.MIN_REGION_ROWS": 10,

@@ -73,6 +73,8 @@ def test_parameter_sweep(answer, data_dir):
         assert row["n_points"] == len(points)
         centers = places(points, row["center_ids"])
         check_centers(points, centers, row["objective"], row["k"], row["z"], 24)
+        freer = [other for other in rows if other["k"] >= row["k"] and other["z"] >= row["z"]]
+        assert all(other["objective"] <= row["objective"] for other in freer)
 
 
 @for_queries(clustering.weighted_kcenter_tight)

@@ -32,7 +32,7 @@ def x(request, tiny_limits) -> np.ndarray:
 
 def test_densities(spark, x):
     expected = (brute.matrix(x, x) <= 2).sum(axis=1).tolist()
-    assert_rows(balls.point_densities(points_frame(spark, x), 2.0), enumerate(expected))
+    assert_rows(balls.point_densities(points_frame(spark, x), 2.0, x.shape[1]), enumerate(expected))
 
 
 def test_closest_and_farthest_pair(spark, x):
