@@ -12,7 +12,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 class Block(NamedTuple):
-    """Points in ascending order of id, so the first of several equals has the lowest id."""
+    """Weighted points. Kernels break ties in favour of the earlier one."""
 
     ids: np.ndarray
     x: np.ndarray
@@ -49,7 +49,7 @@ def vector_array(x: np.ndarray) -> pa.Array:
 
 
 def to_block(rows: Rows) -> Block:
-    """Rows of ``point_id``, ``v`` and an optional ``weight``, which defaults to 1."""
+    """Rows of ``point_id``, ``v`` and an optional ``weight`` (default 1), in order of id."""
     ids = numbers(rows, "point_id")
     weights = numbers(rows, "weight") if "weight" in rows.schema.names else np.ones_like(ids)
     order = np.argsort(ids, kind="stable")

@@ -8,11 +8,11 @@ from ambit.kernels.blocks import Block
 from ambit.kernels.geometry import distances
 
 
-def traverse(block: Block, size: int, route: dict | None = None) -> dict:
+def traverse(block: Block, size: int, route: Block | None = None) -> dict:
     """Make ``size`` picks and return columns with one entry per pick.
 
     Each turn has a rival: the block's first point among those farthest from the earlier picks. The
-    rival is picked, unless a ``route`` lists the ``point_id`` and ``v`` of the picks to follow.
+    rival is picked, unless a ``route`` lists the picks to follow instead.
     """
     gaps = np.full(block.ids.size, math.inf)
     owners = np.zeros(block.ids.size, dtype=np.intp)
@@ -20,7 +20,7 @@ def traverse(block: Block, size: int, route: dict | None = None) -> dict:
     radii, errors = np.zeros(size), np.zeros(size)
     masses = block.weights.astype(float)
     for turn in range(size):
-        pick = np.array(route["v"][turn]) if route else block.x[:, rivals[turn]]
+        pick = route.x[:, turn] if route else block.x[:, rivals[turn]]
         to_pick = distances(pick[:, None], block.x)[0]
         np.putmask(owners, to_pick < gaps, turn)
         np.minimum(gaps, to_pick, out=gaps)
@@ -35,13 +35,11 @@ def traverse(block: Block, size: int, route: dict | None = None) -> dict:
     rival = block.take(rivals[:size]).columns()
     return {
         "pick_rank": np.arange(1, size + 1),
-        "point_id": (route or rival)["point_id"],
-        "v": (route or rival)["v"],
+        **(route.columns() if route else rival),
         "weight": weights,
         "spread": spreads,
         "radius": radii,
         "total_error": errors,
-        "block": np.full(size, block.ids[0]),
         "rival_id": rival["point_id"],
         "rival_v": rival["v"],
         "rival_gap": np.append(math.inf, radii[:-1]),

@@ -15,7 +15,13 @@ from ambit.kernels.blocks import Block, to_block
 from ambit.kernels.geometry import ball_sums, closest_distinct, distances, farthest, weigh
 from ambit.operators.clustering.disk_cover import DiskCoverer
 from ambit.operators.clustering.radius_search import Attempt, Coordinates, PointSet, Problem
-from ambit.operators.groups import keyed_schema, locations, map_groups, split_by_group_size
+from ambit.operators.groups import (
+    bare_points,
+    keyed_schema,
+    locations,
+    map_groups,
+    split_by_group_size,
+)
 from ambit.operators.spatial.assignment import Centers
 from ambit.operators.spatial.extent import farthest_pair
 from ambit.operators.spatial.pairs import closest_pair
@@ -47,7 +53,7 @@ def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> D
         records = report(BlockPoints(to_block(rows)))
         yield {name: [record[name] for record in records] for name in records[0]}
 
-    points = points.select(by, *(c for c in ("point_id", "v", "weight") if c in points.columns))
+    points = bare_points(points, [by])
     small, large = split_by_group_size(points, [by], TASK_SET_POINTS, POINTS_PER_TASK)
     reports = map_groups(small, [by], solve_in_task, schema)
     if large is not None and large.select(by).distinct().count() > FEW_SETS:

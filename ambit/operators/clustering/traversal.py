@@ -14,17 +14,18 @@ small pool of points, and one scan checks every turn of it. Points that beat the
 pool, until nobody does. Each scan settles at least one more turn and usually dozens.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.kernels.blocks import Batches, to_block
+from ambit.kernels.blocks import Batches, Block, Rows, coordinates, numbers, to_block
 from ambit.kernels.traversal import traverse
 from ambit.operators.groups import (
-    as_one_group,
+    bare_points,
     keyed_batch,
     keyed_schema,
     map_groups,
@@ -33,24 +34,25 @@ from ambit.operators.groups import (
 from ambit.runtime import arrow_schema, cached, materialize, task_count
 
 TASK_POINTS = 250_000
-# A scan adds at most this many points per turn to the pool.
-LANES = 64
+# Blocks report through this many lanes, so a scan adds at most as many points per turn to the pool.
+LANES = 256
+BLOCK_ROWS = 2_500
 
 PICK_COLUMNS = ["pick_rank", "point_id", "v", "weight", "spread", "radius", "total_error"]
 PICKS = (
     "pick_rank int, point_id bigint, v array<double>, weight bigint, spread double, "
     "radius double, total_error double"
 )
-TURNS = f"{PICKS}, block bigint, rival_id bigint, rival_v array<double>, rival_gap double"
-ROUTE = "route struct<point_id: array<bigint>, v: array<array<double>>>"
+TURNS = f"{PICKS}, block int, rival_id bigint, rival_v array<double>, rival_gap double"
+ROUTE = "route array<struct<point_id: bigint, v: array<double>>>"
+RIVAL = ["rival_id", "rival_v"]
 
 
 def traverse_groups(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     """``size`` picks for each group of points, which may carry a ``weight``."""
-    points = points.select(*by, *_point_columns(points))
-    small, large = split_by_group_size(points, by, TASK_POINTS, TASK_POINTS)
+    small, large = split_by_group_size(bare_points(points, by), by, TASK_POINTS, TASK_POINTS)
     picks = map_groups(small, by, lambda rows: [traverse(to_block(rows), size)], PICKS)
-    return picks if large is None else picks.unionByName(_traverse_shards(large, by, size))
+    return picks if large is None else picks.unionByName(_traverse_large(large, by, size))
 
 
 def traverse_table(points: DataFrame, size: int) -> DataFrame:
@@ -59,32 +61,33 @@ def traverse_table(points: DataFrame, size: int) -> DataFrame:
     The table must be stored or materialized, so that a retried task meets its rows in the same
     order and forms the same blocks.
     """
-    points, layout = points.select(*_point_columns(points)), arrow_schema(TURNS)
-    n_points = points.count()
-    # Even a small table is walked in enough blocks to fill all lanes, which saves scans.
-    block_rows = max(n_points // LANES, 10 * size)
-
-    def scan(routes: DataFrame | None) -> DataFrame:
-        route = None if routes is None else routes.first().route.asDict()
+    layout = arrow_schema(TURNS)
 
+    def scan(route: Block | None) -> pa.Table:
         def follow(batches: Batches) -> Batches:
-            for batch in batches:
-                for start in range(0, batch.num_rows, block_rows):
-                    turns = traverse(to_block(batch.slice(start, block_rows)), size, route)
-                    yield pa.RecordBatch.from_pydict(turns, layout)
-
-        return as_one_group(points.mapInArrow(follow, TURNS))
-
-    picks = _settle_routes(scan, ["group_id"], size) if n_points else scan(None)
-    return picks.select(*PICK_COLUMNS)
-
-
-def _point_columns(points: DataFrame) -> list[str]:
-    return [name for name in ("point_id", "v", "weight") if name in points.columns]
-
-
-def _traverse_shards(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Traverse all large groups together, each dealt into shards that fit a task."""
+            blocks = (
+                batch.slice(start, BLOCK_ROWS)
+                for batch in batches
+                for start in range(0, batch.num_rows, BLOCK_ROWS)
+            )
+            for number, rows in enumerate(blocks):
+                yield pa.RecordBatch.from_pydict(_walk(rows, number, size, route), layout)
+
+        return _per_lane(bare_points(points).mapInArrow(follow, TURNS), []).toArrow()
+
+    reports, checked = scan(None), None
+    pool = reports.select(RIVAL)
+    while pool.num_rows:
+        route = _guess_route(pool, size)
+        if checked and np.array_equal(route.ids, checked.ids):
+            break
+        reports, checked = scan(route), route
+        pool = pa.concat_tables([pool, reports.select(RIVAL)])
+    return _combine_turns(points.sparkSession.createDataFrame(reports), []).select(*PICK_COLUMNS)
+
+
+def _traverse_large(points: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Traverse any number of large groups together, each dealt into shards that fit a task."""
     tasks = task_count(points.sparkSession, points.count(), TASK_POINTS)
     group, shard = [*by, "_shards"], [*by, "_shards", "_shard"]
     shards = (
@@ -97,56 +100,61 @@ def _traverse_shards(points: DataFrame, by: Sequence[str], size: int) -> DataFra
     schema = keyed_schema(shards, group, TURNS)
     layout = arrow_schema(schema)
 
+    def walk(rows: pa.Table, route: Block | None = None) -> dict:
+        return _walk(rows, rows["_shard"][0].as_py(), size, route)
+
+    def guess(pool: pa.Table) -> Iterator[dict]:
+        yield {"route": [pa.table(_guess_route(pool, size).columns()).to_pylist()]}
+
     def follow(rows: pa.Table, routes: pa.Table) -> pa.Table:
-        if not rows.num_rows or not routes.num_rows:
+        if not rows.num_rows:
             return layout.empty_table()
-        turns = traverse(to_block(rows), size, routes["route"][0].as_py())
-        return pa.Table.from_batches([keyed_batch(rows, group, turns, layout)])
-
-    def scan(routes: DataFrame | None) -> DataFrame:
-        if routes is None:
-            return map_groups(shards, shard, lambda rows: [traverse(to_block(rows), size)], TURNS)
-        copies = routes.withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
-        copies = copies.repartition(tasks, *shard)
-        return shards.groupBy(*shard).cogroup(copies.groupBy(*shard)).applyInArrow(follow, schema)
+        route = _in_turn_order(pa.Table.from_pylist(routes["route"][0].as_py()))
+        return pa.Table.from_batches([keyed_batch(rows, group, walk(rows, route), layout)])
 
     with cached(shards):
-        return _settle_routes(scan, group, size).drop("_shards")
+        own_ways = map_groups(shards, shard, lambda rows: [walk(rows)], TURNS)
+        pool = materialize(_per_lane(own_ways, group).select(*group, *RIVAL))
+        while True:
+            routes = (
+                map_groups(pool, group, guess, ROUTE)
+                .withColumn("_shard", F.expr("explode(sequence(0, _shards - 1))"))
+                .repartition(tasks, *shard)
+            )
+            met = shards.groupBy(*shard).cogroup(routes.groupBy(*shard))
+            reports = materialize(_per_lane(met.applyInArrow(follow, schema), group))
+            turns = _combine_turns(reports, by)
+            if turns.where("rival_id != point_id").isEmpty():
+                return turns.select(*by, *PICK_COLUMNS)
+            pool = pool.union(reports.select(*pool.columns))
 
 
-def _combine_turns(turns: DataFrame, by: Sequence[str | Column]) -> DataFrame:
-    """Merge what different blocks report about the same turn."""
-    strongest = F.struct("rival_gap", F.bitwise_not("rival_id"))
-    return turns.groupBy(*by, "pick_rank").agg(
-        *(F.first(name).alias(name) for name in ("point_id", "v")),
-        *(F.sum(name).alias(name) for name in ("weight", "total_error")),
-        *(F.max(name).alias(name) for name in ("spread", "radius", "rival_gap")),
-        *(F.max_by(name, strongest).alias(name) for name in ("rival_id", "rival_v")),
-    )
+def _walk(rows: Rows, number: int, size: int, route: Block | None) -> dict:
+    """The ``TURNS`` of one numbered block that follows a route, or its own way without one."""
+    return traverse(to_block(rows), size, route) | {"block": np.full(size, number)}
 
 
-def _settle_routes(
-    scan: Callable[[DataFrame | None], DataFrame], by: Sequence[str], size: int
-) -> DataFrame:
-    """Improve the route of each group until it is the true one.
+def _in_turn_order(picks: Rows) -> Block:
+    ids = numbers(picks, "point_id")
+    return Block(ids, coordinates(picks), np.zeros_like(ids))
 
-    ``scan(routes)`` has every block follow its group's route, or its own way if there is none yet.
-    """
 
-    def guess_route(pool: pa.Table) -> Iterator[dict]:
-        picks = traverse(to_block(pool), size)
-        yield {"route": [{"point_id": picks["point_id"], "v": picks["v"].to_pylist()}]}
+def _guess_route(pool: pa.Table, size: int) -> Block:
+    candidates = to_block(pool.select(RIVAL).rename_columns(["point_id", "v"]))
+    return _in_turn_order(pa.table(traverse(candidates, size)))
+
 
-    def report(routes: DataFrame | None) -> DataFrame:
-        return materialize(_combine_turns(scan(routes), [*by, salt(LANES, "block").alias("lane")]))
+def _per_lane(turns: DataFrame, by: Sequence[str]) -> DataFrame:
+    lane = (salt(LANES, F.spark_partition_id(), "pick_rank") + F.col("block")) % LANES
+    return _combine_turns(turns.withColumn("lane", lane), [*by, "lane"])
 
-    def rivals(reports: DataFrame) -> DataFrame:
-        return reports.selectExpr(*by, "rival_id AS point_id", "rival_v AS v")
 
-    pool = rivals(report(None))
-    while True:
-        reports = report(map_groups(pool, by, guess_route, ROUTE))
-        turns = _combine_turns(reports, by)
-        if turns.where("rival_id != point_id").isEmpty():
-            return turns.select(*by, *PICK_COLUMNS)
-        pool = pool.union(rivals(reports))
+def _combine_turns(turns: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge what different blocks report about the same turn."""
+    strongest = F.struct("rival_gap", F.bitwise_not("rival_id"))
+    return turns.groupBy(*by, "pick_rank").agg(
+        *(F.first(name).alias(name) for name in ("point_id", "v")),
+        *(F.sum(name).alias(name) for name in ("weight", "total_error")),
+        *(F.max(name).alias(name) for name in ("spread", "radius", "rival_gap")),
+        *(F.max_by(name, strongest).alias(name) for name in RIVAL),
+    )

@@ -58,6 +58,11 @@ def split_by_group_size(
     return small.repartition(tasks, *by), marked.where(F.isnotnull("group_rows"))
 
 
+def bare_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Only the group key, ``point_id``, ``v`` and the ``weight`` if there is one."""
+    return points.select(*by, "point_id", "v", *({"weight"} & set(points.columns)))
+
+
 def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``v``, with its lowest ``point_id`` and its total ``weight``."""
     weight = F.sum("weight") if "weight" in points.columns else F.count("*")

@@ -1,9 +1,12 @@
-"""Covering all points at a given radius with centers that lie more than that radius apart."""
+"""Covering all points at a given radius with centers that lie more than that radius apart.
+
+This works on two grids and is meant for up to three dimensions. A ``cell`` fits into the ball
+around any of its points. An ``area`` is as wide as the radius, so balls reach only adjacent ones.
+"""
 
-import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.vectors import (
@@ -16,69 +19,73 @@ from ambit.functions.vectors import (
     is_bounded_cell,
 )
 from ambit.operators.groups import locations
-from ambit.operators.skew import lookup_join
+from ambit.operators.skew import broadcast_if_small, lookup_join
 from ambit.runtime import materialize, materialize_columns
 
 
-def separated_centers(points: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """``center_id`` and ``center`` of such a cover, chosen among the points of a low dimension.
+def cover_at_radius(points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Per ``point_id``: its nearest ``center_point_id`` (ties: the lowest) and the ``distance``."""
+    # Being separated, only a handful of centers can reach one area.
+    nearby = (
+        _centers_by_area(points, radius, dimension)
+        .groupBy("area")
+        .agg(F.collect_list(F.struct("center_id", "center")).alias("nearby"))
+    )
+    option = f"struct({distance_sql('v', 'c.center', dimension)} AS distance, c.center_id AS id)"
+    return (
+        lookup_join(points.withColumn("area", _area("v", radius, dimension)), nearby, ["area"])
+        .withColumn("best", F.expr(f"array_min(transform(nearby, c -> {option}))"))
+        .selectExpr("point_id", "best.id AS center_point_id", "best.distance")
+    )
+
+
+def _area(vector: str, radius: float, dimension: int) -> Column:
+    return grid_cell(vector, radius * CELL_MARGIN, dimension)
+
 
-    A grid has cells that fit into any ball around one of their points, coloured so that cells of
-    one colour are out of each other's reach. Colour by colour, every cell makes its first uncovered
-    point a center. That needs no agreement between cells, and a dense cell is just an aggregate.
+def _centers_by_area(points: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """Choose the centers, and list each once for every area that it can reach.
+
+    Cells are coloured so that those of one colour are out of each other's reach. Colour by colour,
+    every cell makes its first uncovered point a center. That needs no agreement between cells, and
+    a dense cell is just an aggregate.
     """
     side = radius / math.sqrt(dimension) / CELL_MARGIN
     period = math.ceil(radius * CELL_MARGIN / side) + 1
     places = materialize_columns(
         locations(points.select("point_id", "v"))
         .withColumn("cell", grid_cell("v", side, dimension))
-        .withColumn("area", grid_cell("v", radius * CELL_MARGIN, dimension))
         .withColumn("colour", cell_colour("cell", period, dimension))
         .sortWithinPartitions("colour")
     )
-    centers = None
-
-    def still_open(candidates: DataFrame) -> DataFrame:
-        if centers is None:
-            return candidates
-        near = _by_area(centers, radius, dimension).withColumnRenamed("area", "reached")
-        covers = [F.col("area") == F.col("reached"), distance("v", "center", dimension) <= radius]
-        return candidates.join(near, covers, "left_anti")
+    # A cell holds one center at most, except for the grid's endless outer cells.
+    is_remote = ~is_bounded_cell("cell", dimension)
+    n_cells, n_remote = places.agg(F.count_distinct("cell"), F.count_if(is_remote)).first()
+    most_rows = (n_cells + n_remote) * 3**dimension
 
-    for sweep in itertools.count():
-        # Only the grid's endless outer cells can hold more than one center and need more sweeps.
-        pending = places.where(~is_bounded_cell("cell", dimension)) if sweep else places
-        if sweep and still_open(pending).isEmpty():
-            return centers
-        for colour in range(period**dimension):
-            chosen = materialize(
-                still_open(pending.where(F.col("colour") == colour))
-                .groupBy("cell")
-                .agg(F.min("point_id"), F.min_by("v", "point_id"))
-                .drop("cell")
-                .toDF("center_id", "center")
-            )
-            centers = chosen if centers is None else centers.union(chosen)
+    def uncovered(candidates: DataFrame, centers: DataFrame) -> DataFrame:
+        in_area = _area("v", radius, dimension) == F.col("area")
+        covers = in_area & (distance("v", "center", dimension) <= radius)
+        return candidates.join(broadcast_if_small(centers, most_rows), covers, "left_anti")
 
+    def first_of_each_cell(candidates: DataFrame) -> DataFrame:
+        return (
+            candidates.groupBy("cell")
+            .agg(F.min("point_id").alias("center_id"), F.min_by("v", "point_id").alias("center"))
+            .withColumn("area", _area("center", radius, dimension))
+            .withColumn("area", F.explode(adjacent_cells("area", dimension)))
+            .drop("cell")
+        )
 
-def _by_area(centers: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """Each center once for every ``area``, a cell as wide as the radius, that it can reach."""
-    placed = centers.withColumn("area", grid_cell("center", radius * CELL_MARGIN, dimension))
-    return placed.withColumn("area", F.explode(adjacent_cells("area", dimension)))
+    def sweep(candidates: DataFrame, centers: DataFrame, colours: range) -> DataFrame:
+        for colour in colours:
+            chosen = first_of_each_cell(uncovered(candidates.where(f"colour = {colour}"), centers))
+            centers = materialize(centers.union(chosen))
+        return centers
 
-
-def cover_at_radius(points: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """Per ``point_id``: its nearest of the ``separated_centers`` (ties: lowest id), and how far."""
-    # Being separated, only a handful of centers can reach one area.
-    nearby = (
-        _by_area(separated_centers(points, radius, dimension), radius, dimension)
-        .groupBy("area")
-        .agg(F.collect_list(F.struct("center_id", "center")).alias("nearby"))
-    )
-    placed = points.withColumn("area", grid_cell("v", radius * CELL_MARGIN, dimension))
-    option = f"struct({distance_sql('v', 'c.center', dimension)} AS distance, c.center_id AS id)"
-    return (
-        lookup_join(placed, nearby, ["area"])
-        .withColumn("best", F.expr(f"array_min(transform(nearby, c -> {option}))"))
-        .selectExpr("point_id", "best.id AS center_point_id", "best.distance")
-    )
+    colours = range(period**dimension)
+    centers = materialize(first_of_each_cell(places.where("colour = 0")))
+    centers = sweep(places, centers, colours[1:])
+    while n_remote and not uncovered(places.where(is_remote), centers).isEmpty():
+        centers = sweep(places.where(is_remote), centers, colours)
+    return centers

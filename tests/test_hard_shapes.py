@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambit.operators.clustering.disk_cover import greedy_cover
-from ambit.operators.clustering.traversal import traverse_table
+from ambit.operators.clustering.traversal import traverse_groups, traverse_table
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.spatial import balls, extent
 from ambit.operators.spatial.join import spatial_join
@@ -61,6 +61,19 @@ def test_traversal_corrects_wrong_guesses_of_its_route(spark):
     assert [row.point_id for row in picks.collect()] == brute.farthest_first(x, 25)
 
 
+def test_large_groups_correct_wrong_guesses_of_their_routes(spark, monkeypatch):
+    monkeypatch.setattr("ambit.operators.clustering.traversal.TASK_POINTS", 1_000)
+    x = np.random.default_rng(6).integers(0, 200, (3_000, 2)) * 1.0
+    points = points_frame(spark, x).withColumn("half", F.expr("point_id DIV 1500"))
+    expected = [
+        (half, rank, *pick)
+        for half, ids in enumerate((range(1_500), range(1_500, 3_000)))
+        for rank, pick in enumerate(brute.coreset([(i, x[i].tolist(), 1) for i in ids], 12), 1)
+    ]
+    picks = traverse_groups(points, ["half"], 12)
+    assert_rows(picks.select("half", "pick_rank", "point_id", "v", "weight"), expected)
+
+
 def test_one_point_has_no_pair(spark):
     lone = points_frame(spark, [[1.0, 2.0]])
     assert extent.farthest_pair(lone, 2) is None
