@@ -12,8 +12,8 @@ import numpy as np
 from ambit.kernels.blocks import Block
 
 # A search stops splitting and compares directly at this many queries or this many pairs.
-LEAF_QUERIES = 32
-LEAF_PAIRS = 32_768
+LEAF_QUERIES = 16
+LEAF_PAIRS = 65_536
 
 # The hunt for scattered sets ends after this many in a row that are too small to prove anything.
 SCATTER_MISSES = 8

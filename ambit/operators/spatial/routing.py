@@ -105,7 +105,9 @@ class _Router:
         self.tree, self.match = tree, match
         self.askers, self.targets = _Side(tree, asking), _Side(tree, serving)
         self.least_reach = per_node(asking, "least_reach", np.minimum, math.inf)
-        self.greatest_reach = per_node(asking, "greatest_reach", np.maximum, -math.inf)
+        greatest_reach = per_node(asking, "greatest_reach", np.maximum, -math.inf)
+        # A target travels to a node if the asker with the loosest condition there could match it.
+        self.loosest_reach = self.least_reach if match is Match.BEYOND else greatest_reach
         self.weight = per_node(serving, "weight", np.add, 0)
         n_rows = per_node(measures, "n_rows", np.add, 0)
         self.n_tiles = np.where(tree.pivot == math.inf, -(-n_rows // TILE_ROWS), 0)
@@ -136,7 +138,7 @@ class _Router:
             return needed & ~whole
 
         def holds_askers(at: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            needed = matches(self.askers, at, nodes, self.greatest_reach[nodes])
+            needed = matches(self.askers, at, nodes, self.loosest_reach[nodes])
             return needed & ~self._encloses(nodes, home[at])
 
         def visits(role: str, holds_partners) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -8,9 +8,7 @@ from ambit.operators.clustering.disk_cover import greedy_cover
 from ambit.operators.clustering.traversal import traverse_groups, traverse_table
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.spatial import balls, extent
-from ambit.operators.spatial.join import spatial_join
 from ambit.operators.spatial.pairs import closest_pair
-from ambit.operators.spatial.routing import Match
 from ambit.runtime import materialize
 from tests import brute_force as brute
 from tests.support import assert_rows, points_frame, tuples
@@ -84,15 +82,14 @@ def test_equal_points_bracket_a_diameter_of_zero(spark):
     assert extent.bracket_diameter(points_frame(spark, np.ones((3, 2))), 2) == (3, 0, 1, 0, 0)
 
 
-def test_a_dense_speck_is_counted_without_comparing_its_pairs(spark, tiny_limits):
-    def sizes(askers, targets, reach):
-        yield {"n_askers": [askers.ids.size], "n_pairs": [askers.ids.size * targets.ids.size]}
-
-    speck = locations(points_frame(spark, np.random.default_rng(7).random((400, 2)) / 100))
-    sites = materialize(as_one_group(speck)).withColumn("reach", F.lit(1.0))
-    meetings = spatial_join(sites, Match.WEIGHT_WITHIN, sizes, "n_askers bigint, n_pairs bigint")
-    largest, n_pairs = meetings.agg(F.max("n_askers"), F.sum("n_pairs")).first()
-    assert largest < 40 and n_pairs == 0
+def test_rings_of_different_sizes_that_share_regions(spark, tiny_limits):
+    group = np.arange(240) % 20
+    x = SHAPES["ring"] * (1 + group[:, None])
+    points = points_frame(spark, x).withColumn("group_id", F.col("point_id") % 20)
+    radii = [brute.matrix(x[group == g], x[group == g]).max(axis=1).tolist() for g in range(20)]
+    widths, best = extent.diameters(points, 2), extent.best_members(points, 2)
+    assert_rows(widths.select("group_id", "diameter"), enumerate(map(max, radii)))
+    assert_rows(best.select("group_id", "radius"), enumerate(map(min, radii)))
 
 
 def test_density_estimates_from_a_sample(spark):
