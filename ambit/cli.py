@@ -51,7 +51,7 @@ def _coreset_kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
 def _resumable_kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Solve k-center with outliers through one stored coreset per file."""
     return coreset_kcenter.run_resumable(
-        spark, args.path, args.k, args.z, args.store, args.output, args.dimension
+        spark, args.path, args.k, args.z, args.store, args.dimension
     ).summary
 
 
@@ -115,7 +115,7 @@ JOBS = {
     "kcenter": (_kcenter, "path k z --dimension --output"),
     "kcenter-per-file": (_kcenter_per_file, "path k z --output"),
     "coreset-kcenter": (_coreset_kcenter, "path k z partitions --dimension --output"),
-    "resumable-kcenter": (_resumable_kcenter, "path k z store --dimension --output"),
+    "resumable-kcenter": (_resumable_kcenter, "path k z store --dimension"),
     "load-invoices": (_load_invoices, "path store --strict"),
     "load-points": (_load_points, "path store --strict"),
     "merge-popularity": (_merge_popularity, "path store"),

@@ -53,13 +53,15 @@ def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> D
         records = report(BlockPoints(to_block(rows)))
         yield {name: [record[name] for record in records] for name in records[0]}
 
-    points = bare_points(points, [by])
-    small, large = split_by_group_size(points, [by], TASK_SET_POINTS, POINTS_PER_TASK)
+    def split(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+        # The work grows with the dimension and the square of the size; limits are for a plane.
+        cost = F.sqrt(F.size("v") / 2)
+        return split_by_group_size(bare_points(rows, [by]), [by], limit, POINTS_PER_TASK, cost)
+
+    small, large = split(points, TASK_SET_POINTS)
     reports = map_groups(small, [by], solve_in_task, schema)
     if large is not None and large.select(by).distinct().count() > FEW_SETS:
-        medium, large = split_by_group_size(
-            large.drop("group_rows"), [by], MAX_TASK_SET_POINTS, POINTS_PER_TASK
-        )
+        medium, large = split(large, MAX_TASK_SET_POINTS)
         reports = reports.union(map_groups(medium, [by], solve_in_task, schema))
     return reports if large is None else reports.union(_report_large(large, by, report, schema))
 
@@ -89,7 +91,11 @@ class BlockPoints:
     def __init__(self, block: Block) -> None:
         self._block = block
         self.n_points, self.total_weight = block.ids.size, int(block.weights.sum())
-        self._matrix = distances(block.x, block.x) if self.n_points <= MATRIX_POINTS else None
+
+    @cached_property
+    def _matrix(self) -> np.ndarray | None:
+        x = self._block.x
+        return distances(x, x) if self.n_points <= MATRIX_POINTS else None
 
     def head(self, n: int) -> tuple[list[int], Coordinates]:
         return self._block.ids[:n].tolist(), self._block.x[:, :n].T.tolist()

@@ -4,11 +4,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.operators.skew import lookup_join
-from ambit.runtime import ROWS_PER_TASK, arrow_schema, task_count
+from ambit.runtime import arrow_schema, task_count
 
 # Takes the rows of one group and yields its output in pieces, each a dict of columns.
 GroupKernel = Callable[[pa.Table], Iterable[dict]]
@@ -41,14 +41,14 @@ def map_groups(rows: DataFrame, by: Sequence[str], kernel: GroupKernel, schema:
 
 
 def split_by_group_size(
-    rows: DataFrame, by: Sequence[str], limit: int, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, by: Sequence[str], limit: int, rows_per_task: int, row_cost: int | Column = 1
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups of up to ``limit`` rows from the larger ones.
+    """Separate the groups of up to ``limit`` rows, each counted ``row_cost`` times, from the rest.
 
     The first come partitioned for ``map_groups``. The others come with their size as
     ``group_rows``, or as None if there are none.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("group_rows"))
+    sizes = rows.groupBy(*by).agg(F.sum(F.lit(row_cost)).alias("group_rows"))
     n_rows, largest = sizes.agg(F.sum("group_rows"), F.max("group_rows")).first()
     tasks = task_count(rows.sparkSession, n_rows or 0, rows_per_task)
     if not largest or largest <= limit:

@@ -25,6 +25,7 @@ from ambit.operators.groups import keyed_schema
 from ambit.plans.kcenter import finish_solution, usable_points
 from ambit.plans.results import JobResult
 from ambit.runtime import Stopwatch, local_frame, materialize, write_table
+from ambit.sources.files import list_names
 from ambit.sources.store import Store, Table
 
 REPORT = (
@@ -108,20 +109,20 @@ def store_file_coresets(
 
 
 def run_resumable(
-    spark: SparkSession,
-    path: str,
-    k: int,
-    z: int,
-    store_path: str,
-    output: str,
-    dimension: int | None = None,
+    spark: SparkSession, path: str, k: int, z: int, folder: str, dimension: int | None = None
 ) -> JobResult:
-    """The job with one stored coreset per input file. A rerun builds only what is missing."""
+    """The job with one stored coreset per input file, which must not change once it is delivered.
+
+    ``folder`` keeps the ``coresets``, so a rerun builds only those that are missing. Every run
+    writes its centers and report to the next numbered folder under ``runs``.
+    """
     problem, stopwatch = Problem(k, z, CORESET_ALPHA), Stopwatch()
+    store, runs = Store(spark, f"{folder}/coresets"), f"{folder}/runs"
+    output = f"{runs}/{len(list_names(spark, runs)) + 1}"
     with stopwatch.phase("reading"):
         points = usable_points(spark, path, output, dimension).select("file_id", "point_id", "v")
     with stopwatch.phase("coreset"):
-        picks = store_file_coresets(points, problem.witnesses, Store(spark, store_path))
+        picks = store_file_coresets(points, problem.witnesses, store)
         coreset = in_file_order(picks, problem.witnesses)
     record = _solve_and_score(points, coreset, problem, stopwatch)
     return finish_solution(spark, problem, record, REPORT, stopwatch.elapsed_ms, output)

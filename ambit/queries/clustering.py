@@ -11,11 +11,10 @@ from ambit.plans import coreset_kcenter, segments
 from ambit.plans.kcenter import solve_each_file, solve_whole
 from ambit.plans.outlier_model import OutlierModel, flag_readings
 from ambit.queries.coverage import SITE_BALL, SITE_DISK
+from ambit.queries.sql_views import SENSORS_SQL, between_sql
 from ambit.queries.tables import (
     PICKUP_DIMENSION,
     SENSOR_DIMENSION,
-    SENSORS_SQL,
-    between_sql,
     bought,
     embeddings,
     pickups,
@@ -62,10 +61,8 @@ def coreset_kcenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coreset_kcenter_resumable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers for the pickups through one stored coreset per dispatch file."""
-    path, output = table_path(data_dir, "pickups"), new_folder(spark, "resumable-kcenter")
-    job = coreset_kcenter.run_resumable(
-        spark, path, PICKUPS.k, PICKUPS.z, f"{output}/coresets", output, PICKUP_DIMENSION
-    )
+    path, folder = table_path(data_dir, "pickups"), new_folder(spark, "resumable-kcenter")
+    job = coreset_kcenter.run_resumable(spark, path, PICKUPS.k, PICKUPS.z, folder, PICKUP_DIMENSION)
     return job.table.select("n_points", "coreset_size", *GUESSES, "center_ids", "objective")
 
 

@@ -8,15 +8,8 @@ from ambit.operators.clustering import clusters, objective
 from ambit.operators.skew import with_group_figures
 from ambit.operators.spatial import extent
 from ambit.plans import assignments
-from ambit.queries.tables import (
-    DEPOTS_SQL,
-    PICKUP_DIMENSION,
-    PICKUPS_SQL,
-    assigned_sql,
-    between_sql,
-    depots,
-    pickups,
-)
+from ambit.queries.sql_views import DEPOTS_SQL, PICKUPS_SQL, assigned_sql, between_sql
+from ambit.queries.tables import PICKUP_DIMENSION, depots, pickups
 from ambit.runtime import new_folder, write_table
 from ambit.sources.store import Store
 

@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from ambit.functions.calendar import day_of
 from ambit.operators.groups import locations
 from ambit.operators.spatial import balls, extent, nets, pairs
+from ambit.queries.sql_views import PICKUPS_SQL, SENSORS_SQL, between_sql, points_sql
 from ambit.queries.tables import (
     EMBEDDING_DIMENSION,
     PICKUP_DIMENSION,
-    PICKUPS_SQL,
     SENSOR_DIMENSION,
-    SENSORS_SQL,
     WEIGHTED_DIMENSION,
-    between_sql,
     embeddings,
     pickups,
-    points_sql,
     sensor_points,
     weighted_points,
 )

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ambit.functions.hashing import salt
 from ambit.operators.counting.popularity import purchases
 from ambit.plans import loads, merges
-from ambit.queries.tables import BOUGHT_SQL, FEED_BOUGHT_SQL, FEED_SQL, WORDS_SQL, bought, table
+from ambit.queries.sql_views import BOUGHT_SQL, FEED_BOUGHT_SQL, FEED_SQL, WORDS_SQL
+from ambit.queries.tables import bought, table
 from ambit.runtime import new_folder
 from ambit.sources.invoices import check_invoice_files, good_invoice_lines
 from ambit.sources.points import check_point_files

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ambit.operators.counting import baskets, popularity, sketches
 from ambit.plans import popularity_report
-from ambit.queries.tables import BOUGHT_SQL, FEED_BOUGHT_SQL, bought, table, table_path, words_sql
+from ambit.queries.sql_views import BOUGHT_SQL, FEED_BOUGHT_SQL, words_sql
+from ambit.queries.tables import bought, table, table_path
 from ambit.runtime import new_folder, write_table
 from ambit.sources.warehouse import ordered_parts
 

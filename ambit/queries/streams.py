@@ -10,12 +10,10 @@ from ambit.operators.clustering.objective import score_groups
 from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.groups import as_one_group
 from ambit.queries.coverage import OUTLIERS, SERVICE_RADIUS
+from ambit.queries.sql_views import FEED_BOUGHT_SQL, WORDS_SQL, assigned_sql
 from ambit.queries.tables import (
-    FEED_BOUGHT_SQL,
     PICKUP_DIMENSION,
     SENSOR_DIMENSION,
-    WORDS_SQL,
-    assigned_sql,
     depots,
     pickups,
     sensor_points,

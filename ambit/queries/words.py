@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.operators.counting import sketches, words
 from ambit.plans import word_count
-from ambit.queries.tables import WORD_LENGTH_SQL, WORDS_SQL, table, table_path, words_sql
+from ambit.queries.sql_views import WORD_LENGTH_SQL, WORDS_SQL, words_sql
+from ambit.queries.tables import table, table_path
 from ambit.runtime import new_folder, with_min_partitions
 
 

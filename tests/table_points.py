@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 
 from ambit.queries.ingestion import POINT_LINES_SQL
-from ambit.queries.tables import points_sql
+from ambit.queries.sql_views import points_sql
 from tests.support import connect
 
 PICKUPS = points_sql("pickups", 2)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ambit.queries import clustering, coverage, geometry, popularity, streams, words
-from ambit.queries.tables import BOUGHT_SQL, WORD_LENGTH_SQL, assigned_sql
+from ambit.queries.sql_views import BOUGHT_SQL, WORD_LENGTH_SQL, assigned_sql
 from tests import brute_force as brute
 from tests.odd_tables import write_odd_tables
 from tests.support import connect, for_queries, records

@@ -6,7 +6,7 @@ import pytest
 
 from ambit.cli import main
 from tests import brute_force as brute
-from tests.support import tuples
+from tests.support import stop_at_commit, tuples
 
 INVOICES = """\
 1,B7,MUG,2,2024-01-02 10:00:00,1.5,11,Orsenia
@@ -103,9 +103,12 @@ def test_coreset_kcenter_ends_with_short_and_empty_parts(spark, run, tmp_path, n
     assert all(printed[f"Time of {phase} (ms)"].isdigit() for phase in phases)
 
 
-def test_resumable_kcenter_takes_in_a_new_file(run):
+def test_resumable_kcenter_takes_in_a_new_file_after_a_stop(run, tmp_path):
     first = run("resumable-kcenter IN 3 1 STORE", {"a.csv": spelled(POINTS[:6])})
-    second = run("resumable-kcenter IN 3 1 STORE", {"b.csv": spelled(POINTS[6:])})
+    with stop_at_commit(1):
+        run("resumable-kcenter IN 3 1 STORE", {"b.csv": spelled(POINTS[6:])})
+    second = run("resumable-kcenter IN 3 1 STORE", {})
+    assert "Coreset size = 10" in (tmp_path / "STORE/runs/3/summary.txt").read_text()
     assert (first["Number of points"], first["Coreset size"]) == ("6", "5")
     assert (second["Number of points"], second["Coreset size"]) == ("10", "10")
 
