@@ -129,12 +129,14 @@ def solve_summaries(summaries: DataFrame, by: str, problem: Problem, bisections:
     """``n_points``, ``center_ids`` and ``centers`` for each summary of distinct weighted points.
 
     Every point must lie within ``problem.alpha`` optimal radii of the entry that counts it. The
-    objective is then below ``(3 + 4 * alpha) * 2 ** 0.5 ** bisections + alpha`` times the optimum.
+    objective is then below ``(3 + 4 * alpha) * excess + alpha`` times the optimum, where the excess
+    is that of ``search_tightly``.
     """
 
     def report(entries: PointSet) -> list[dict]:
-        # Any smaller guess covers nothing but the centers themselves, and so acts like this one.
-        start = (entries.least_distance() or 0) / problem.disks(2)[1]
+        # At this guess a disk holds nothing but its center, so no smaller guess could do better.
+        _, disk_per_radius = problem.disks(1)
+        start = (entries.least_distance() or 0) / 2 / disk_per_radius
         solution = search_tightly(entries, problem, start, bisections)
         found = {"center_ids": solution.center_ids, "centers": solution.centers}
         return [{"n_points": entries.total_weight} | found]

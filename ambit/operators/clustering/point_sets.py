@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.kernels.blocks import Block, to_block
-from ambit.kernels.geometry import ball_sums, closest_distinct, distances, farthest, weigh
+from ambit.kernels.geometry import (
+    ball_sums,
+    closest_distinct,
+    distances,
+    farthest,
+    uncoverable_weight,
+    weigh,
+)
 from ambit.operators.clustering.disk_cover import DiskCoverer
 from ambit.operators.clustering.radius_search import Attempt, Coordinates, PointSet, Problem
 from ambit.operators.groups import (
@@ -29,11 +36,13 @@ from ambit.runtime import local_frame, materialize, materialize_columns, new_fol
 
 # A larger set would be a straggler and gets jobs of its own, unless there are more than a few such
 # sets. They then keep the cores busy side by side, as far as they fit the memory of a task.
-TASK_SET_POINTS = 30_000
+TASK_SET_POINTS = 18_000
 FEW_SETS = 64
 MAX_TASK_SET_POINTS = 500_000
 # The largest set whose distances a task computes once and keeps.
 MATRIX_POINTS = 3_000
+# From this size on, proving a guess hopeless is cheaper than trying it.
+SCREENED_POINTS = 200
 POINTS_PER_TASK = 100_000
 
 # How many later guesses share the scans of a guess. A trace cannot skip any, so it takes more.
@@ -107,7 +116,13 @@ class BlockPoints:
     def attempts(
         self, radii: Iterable[float], problem: Problem, trace: bool = False
     ) -> Iterator[Attempt]:
-        return (self._attempt(radius, problem) for radius in radii)
+        _, x, weights = self._block
+        for radius in radii:
+            lost, (_, disk) = 0, problem.disks(radius)
+            if not trace and self.n_points >= SCREENED_POINTS:
+                lost = uncoverable_weight(x, x, weights, problem.k, disk, problem.z)
+            hopeless = lost > problem.z
+            yield Attempt(radius, [], [], lost) if hopeless else self._attempt(radius, problem)
 
     def farthest_from(self, centers: Coordinates, n: int) -> Iterable[tuple[float, int]]:
         weighty = self._block.take(self._block.weights > 0)

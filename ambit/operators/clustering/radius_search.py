@@ -127,10 +127,11 @@ def describe_search(tried: Sequence[Attempt]) -> dict:
 def search_tightly(
     points: PointSet, problem: Problem, lower_bound: float, bisections: int
 ) -> Attempt:
-    """A solution whose guess exceeds the optimal radius by a factor below 2 ** 0.5 ** bisections.
+    """Double the guess until it is good enough, then bisect the gap to the last failure.
 
-    A failed guess is always too small, so the gap to the last failure bounds the excess.
-    ``lower_bound`` must not exceed the optimal radius.
+    A failed guess is always below the optimal radius. The result's guess therefore exceeds that by
+    less than a factor 2, and each bisection takes the square root of this excess. ``lower_bound``
+    is the first guess, which must be no worse than the optimal radius.
     """
     *failures, best = search_radius(points, problem, lower_bound)
     too_small = failures[-1].radius if failures else 0

@@ -18,11 +18,12 @@ from ambit.functions.vectors import (
     distance_sql,
     farthest_corner,
 )
+from ambit.kernels import geometry
 from ambit.kernels.blocks import Block
-from ambit.kernels.geometry import farthest
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import with_group_figures
+from ambit.operators.spatial.assignment import Centers
 from ambit.operators.spatial.join import spatial_join
 from ambit.operators.spatial.routing import Match
 from ambit.runtime import materialize
@@ -34,7 +35,7 @@ def _farthest_partners(sites: DataFrame) -> DataFrame:
     """Rows of ``point_id``, ``partner_id`` and ``distance`` that include each asker's farthest."""
 
     def search(askers: Block, targets: Block, reach: float):
-        winners, lengths = farthest(askers.x, targets.x, reach)
+        winners, lengths = geometry.farthest(askers.x, targets.x, reach)
         found = lengths >= reach
         partners = targets.ids[winners[found]]
         yield {"point_id": askers.ids[found], "partner_id": partners, "distance": lengths[found]}
@@ -46,7 +47,9 @@ def _farthest_partners(sites: DataFrame) -> DataFrame:
 def diameters(points: DataFrame, dimension: int) -> DataFrame:
     """Per ``group_id``: the ``diameter``, and the lowest ``point_a`` and ``point_b`` that span it.
 
-    If all points of a group are equal, both ids are its lowest.
+    The longest distance from the outermost point is the one to reach. A point stays in the running
+    only if both the group's box and its enclosing ball leave room for that. If all points of a
+    group are equal, both ids are its lowest.
     """
     low, high = bounding_box("v", dimension)
     from_middle = distance("v", "middle", dimension)
@@ -93,9 +96,8 @@ def bracket_diameter(points: DataFrame, dimension: int) -> Row | None:
         return None
 
     def farthest_from(origin: list[float], among: DataFrame) -> Row:
-        measured = among.select("point_id", "v", distance("v", origin, dimension).alias("length"))
-        measured = measured.withColumn("across", detour_limit(2 * F.col("length")))
-        return measured.orderBy(F.desc("length"), "point_id").first()
+        plan = Centers.of(points.sparkSession, {"origin": {0: origin}})
+        return plan.assign(among, "point_id", "v").orderBy(F.desc("distance"), "point_id").first()
 
     start = farthest_from(middle, points)
     end = farthest_from(start.v, points.where(F.col("point_id") != start.point_id))
@@ -104,8 +106,8 @@ def bracket_diameter(points: DataFrame, dimension: int) -> Row | None:
         n_points=n_points,
         point_a=point_a,
         point_b=point_b,
-        lower_bound=end.length,
-        upper_bound=min(start.across, 2 * end.length),
+        lower_bound=end.distance,
+        upper_bound=min(geometry.detour_limit(2 * start.distance), 2 * end.distance),
     )
 
 
@@ -120,7 +122,8 @@ def best_members(points: DataFrame, dimension: int) -> DataFrame:
     """Per ``group_id``, the ``point_id`` whose farthest fellow is nearest, and that ``radius``.
 
     The distance to a few extreme points is a floor for each member's radius. Only members whose
-    floor does not exceed the true radius of the most promising one stay in the running.
+    floor does not exceed the true radius of the most promising one, the pivot, stay in the running.
+    They lie within some leeway of the pivot, so only points far from it can be far from them.
     """
     extremes = _extreme_points(dimension)
     floors = (distance_sql("v", f"extremes[{i}]", dimension) for i in range(len(extremes)))

@@ -18,8 +18,9 @@ from ambit.operators.spatial.regions import SplitTree
 
 # A region with more rows than this is dealt into several tiles by hash.
 TILE_ROWS = 500_000
-# How many pairs of a point and a tile a task looks at in one go.
+# With many tiles, a task routes fewer points in one go: each might have to visit them all.
 ROUTING_PAIRS = 4_000_000
+MIN_ROUTING_ROWS = 1_000
 
 # Sites with the same destination travel as one row, which makes copies cheap to shuffle.
 PARCEL = (
@@ -114,7 +115,7 @@ class _Router:
         self.first_tile = np.cumsum(self.n_tiles) - self.n_tiles
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = max(1, ROUTING_PAIRS // self.n_tiles.sum())
+        step = max(MIN_ROUTING_ROWS, ROUTING_PAIRS // self.n_tiles.sum())
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 yield from self._route(batch.slice(start, step))

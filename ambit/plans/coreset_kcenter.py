@@ -25,7 +25,7 @@ from ambit.operators.groups import keyed_schema
 from ambit.plans.kcenter import finish_solution, usable_points
 from ambit.plans.results import JobResult
 from ambit.runtime import Stopwatch, local_frame, materialize, write_table
-from ambit.sources.files import list_names
+from ambit.sources.files import count_numbered
 from ambit.sources.store import Store, Table
 
 REPORT = (
@@ -117,8 +117,8 @@ def run_resumable(
     writes its centers and report to the next numbered folder under ``runs``.
     """
     problem, stopwatch = Problem(k, z, CORESET_ALPHA), Stopwatch()
-    store, runs = Store(spark, f"{folder}/coresets"), f"{folder}/runs"
-    output = f"{runs}/{len(list_names(spark, runs)) + 1}"
+    store, runs = Store(spark, f"{folder}/coresets"), f"{folder}/runs/"
+    output = f"{runs}{count_numbered(spark, runs)}"
     with stopwatch.phase("reading"):
         points = usable_points(spark, path, output, dimension).select("file_id", "point_id", "v")
     with stopwatch.phase("coreset"):

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = 1_000_000
+MAX_TASKS = 100_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,11 +72,12 @@ def fetch_if_small(frame: DataFrame, limit: int) -> pa.Table | None:
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
-    """How many tasks keep every core busy without giving one more than ``rows_per_task`` rows.
+    """How many tasks keep every core busy and get about ``rows_per_task`` rows each.
 
     Adaptive execution sizes partitions by bytes, which starves stages that compute a lot per row.
     """
-    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
+    wanted = min(math.ceil(n_rows / rows_per_task), MAX_TASKS)
+    return max(spark.sparkContext.defaultParallelism, wanted)
 
 
 def with_min_partitions(scan: DataFrame, partitions: int | None = None) -> DataFrame:

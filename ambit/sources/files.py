@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import bisect
+import itertools
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -10,12 +12,18 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, none if the folder does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def count_numbered(spark: SparkSession, prefix: str) -> int:
+    """How many paths exist of those that append 0, 1, 2 and so on, without gaps, to ``prefix``.
+
+    This takes a few probes, however long the series has grown.
+    """
+
+    def is_free(number: int) -> bool:
+        file_system, location = _resolve(spark, f"{prefix}{number}")
+        return not file_system.exists(location)
+
+    limit = next(2**power for power in itertools.count() if is_free(2**power))
+    return bisect.bisect_left(range(limit), True, key=is_free)
 
 
 def publish_folder(spark: SparkSession, staged: str, final: str) -> None:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ambit.operators.skew import broadcast_if_small, lookup_join
 from ambit.runtime import local_frame, materialize, write_table
-from ambit.sources.files import list_names, publish_folder
+from ambit.sources.files import count_numbered, publish_folder
 
 # Keyed tables are written in full this often, so reading one opens at most this many versions.
 SNAPSHOT_INTERVAL = 16
@@ -48,7 +48,7 @@ class Store:
 
     def versions(self) -> int:
         """How many batches have been committed."""
-        return sum(name.startswith("version=") for name in list_names(self.spark, self.path))
+        return count_numbered(self.spark, f"{self.path}/version=")
 
     def read(self, table: Table, versions: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the first ``versions`` commits."""

@@ -108,7 +108,7 @@ def test_resumable_kcenter_takes_in_a_new_file_after_a_stop(run, tmp_path):
     with stop_at_commit(1):
         run("resumable-kcenter IN 3 1 STORE", {"b.csv": spelled(POINTS[6:])})
     second = run("resumable-kcenter IN 3 1 STORE", {})
-    assert "Coreset size = 10" in (tmp_path / "STORE/runs/3/summary.txt").read_text()
+    assert "Coreset size = 10" in (tmp_path / "STORE/runs/2/summary.txt").read_text()
     assert (first["Number of points"], first["Coreset size"]) == ("6", "5")
     assert (second["Number of points"], second["Coreset size"]) == ("10", "10")
 

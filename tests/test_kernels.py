@@ -28,6 +28,7 @@ def deep_searches():
         patch.setattr(geometry, "LEAF_QUERIES", 2)
         patch.setattr(geometry, "LEAF_PAIRS", 4)
         patch.setattr("ambit.operators.clustering.point_sets.MATRIX_POINTS", 15)
+        patch.setattr("ambit.operators.clustering.point_sets.SCREENED_POINTS", 5)
         yield
 
 
@@ -122,9 +123,11 @@ def test_absorbing_keeps_the_weight_and_the_budget(block, budget):
 @examples
 @given(blocks(), st.integers(1, 3), st.integers(0, 4), st.sampled_from([0, 2]))
 def test_radius_search(block, k, z, alpha):
-    tried = search_radius(BlockPoints(block), Problem(k, z, alpha))
+    points, problem = BlockPoints(block), Problem(k, z, alpha)
+    traced, screened = search_radius(points, problem, trace=True), search_radius(points, problem)
     expected = brute.guesses(block.x.T, block.weights, k, z, alpha)
-    assert [(a.radius, a.center_ids, a.uncovered) for a in tried] == expected
+    assert [(a.radius, a.center_ids, a.uncovered) for a in traced] == expected
+    assert [a.radius for a in screened] == [a.radius for a in traced] and screened[-1] == traced[-1]
 
 
 @examples
