@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which means the same place to code outside of Spark."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def count_numbered(spark: SparkSession, prefix: str) -> int:
     """How many paths exist of those that append 0, 1, 2 and so on, without gaps, to ``prefix``.
 
