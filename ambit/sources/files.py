@@ -18,6 +18,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def count_numbered(spark: SparkSession, prefix: str) -> int:
     """How many paths exist of those that append 0, 1, 2 and so on, without gaps, to ``prefix``.
 
@@ -25,8 +30,7 @@ def count_numbered(spark: SparkSession, prefix: str) -> int:
     """
 
     def is_free(number: int) -> bool:
-        file_system, location = _resolve(spark, f"{prefix}{number}")
-        return not file_system.exists(location)
+        return not exists(spark, f"{prefix}{number}")
 
     limit = next(2**power for power in itertools.count() if is_free(2**power))
     return bisect.bisect_left(range(limit), True, key=is_free)
