@@ -17,6 +17,11 @@ from ambit.kernels.geometry import ABSOLUTE_ERROR, RELATIVE_ERROR
 # The name of a vector column, or the coordinates of a fixed point.
 Vector = str | Sequence[float]
 
+# Up to this dimension, expressions are spelled out per axis so that they stay in generated code.
+UNROLLED_DIMENSION = 16
+# A cell has 3 ** dimension neighbours, so grids are of no use beyond this dimension.
+GRID_DIMENSION = 3
+
 # Cell numbers stop here, where doubles still place a point to within 1/4000 of a cell.
 LAST_CELL = 2**40
 # A cell this much wider or narrower than needed absorbs that imprecision.
@@ -40,8 +45,22 @@ def _norm(components: list[str]) -> str:
     return "sqrt(" + " + ".join(f"pow({component}, 2)" for component in components) + ")"
 
 
+def _long_norm(components: str) -> str:
+    return f"sqrt(aggregate({components}, 0D, (_sum, _part) -> _sum + _part * _part))"
+
+
+def _gaps(left: Vector, right: Vector) -> str:
+    left, right = (
+        vector if isinstance(vector, str) else f"array({', '.join(_coordinates(vector, 0))})"
+        for vector in (left, right)
+    )
+    return f"zip_with({left}, {right}, (_a, _b) -> _a - _b)"
+
+
 def distance_sql(left: Vector, right: Vector, dimension: int) -> str:
-    """The distance as SQL text, spelled out per axis so that it stays in generated code."""
+    """The distance as SQL text."""
+    if dimension > UNROLLED_DIMENSION:
+        return _long_norm(_gaps(left, right))
     pairs = zip(_coordinates(left, dimension), _coordinates(right, dimension), strict=True)
     return _norm([f"{a} - {b}" for a, b in pairs])
 
@@ -73,28 +92,40 @@ def with_distances_to(
     )
 
 
-def _per_axis(aggregate: str, vector: str, dimension: int) -> Column:
-    values = (f"{aggregate}({value})" for value in _coordinates(vector, dimension))
-    return F.expr(f"array({', '.join(values)})")
-
-
-def centroid(vector: str, dimension: int) -> Column:
-    """Aggregate: the mean of the points."""
-    return _per_axis("avg", vector, dimension)
-
-
-def bounding_box(vector: str, dimension: int) -> tuple[Column, Column]:
-    """Aggregates: the corners ``low`` and ``high`` of the smallest box around the points."""
-    low, high = _per_axis("min", vector, dimension), _per_axis("max", vector, dimension)
-    return low.alias("low"), high.alias("high")
+def per_axis(
+    points: DataFrame, by: Sequence[str], dimension: int, *figures: Column, **aggregates: str
+) -> DataFrame:
+    """Per group, whose key is never null: vectors of SQL aggregates of each axis, and ``figures``."""
+    if dimension <= UNROLLED_DIMENSION:
+        values = _coordinates("v", dimension)
+        vectors = (
+            F.expr(f"array({', '.join(f'{how}({value})' for value in values)}) AS {name}")
+            for name, how in aggregates.items()
+        )
+        return points.groupBy(*by).agg(*vectors, *figures)
+    in_order = F.sort_array(F.collect_list(F.struct("axis", *aggregates)))
+    vectors = (
+        points.select(*by, F.posexplode("v").alias("axis", "value"))
+        .groupBy(*by, "axis")
+        .agg(*(F.expr(f"{how}(value) AS {name}") for name, how in aggregates.items()))
+        .groupBy(*by)
+        .agg(*(in_order[name].alias(name) for name in aggregates))
+    )
+    return vectors.join(points.groupBy(*by).agg(*figures), list(by)) if figures else vectors
 
 
-def box_middle(low: Column, high: Column) -> Column:
-    return F.zip_with(low, high, lambda a, b: a / 2 + b / 2)
+def group_boxes(
+    points: DataFrame, by: Sequence[str], dimension: int, *figures: Column
+) -> DataFrame:
+    """Per group: the corners ``low`` and ``high`` of the smallest box around it, and ``figures``."""
+    return per_axis(points, by, dimension, *figures, low="min", high="max")
 
 
 def farthest_corner(vector: str, low: str, high: str, dimension: int) -> Column:
     """The greatest distance from a point to anything inside a box."""
+    if dimension > UNROLLED_DIMENSION:
+        sides = f"{_gaps(vector, low)}, {_gaps(high, vector)}"
+        return F.expr(_long_norm(f"zip_with({sides}, (_down, _up) -> greatest(_down, _up))"))
     axes = zip(*(_coordinates(name, dimension) for name in (vector, low, high)), strict=True)
     return F.expr(_norm([f"greatest({value} - {a}, {b} - {value})" for value, a, b in axes]))
 

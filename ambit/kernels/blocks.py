@@ -48,12 +48,12 @@ def vector_array(x: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * dimension, x.T.ravel())
 
 
-def to_block(rows: Rows) -> Block:
+def to_block(rows: Rows, dimension: int = -1) -> Block:
     """Rows of ``point_id``, ``v`` and an optional ``weight`` (default 1), in order of id."""
     ids = numbers(rows, "point_id")
     weights = numbers(rows, "weight") if "weight" in rows.schema.names else np.ones_like(ids)
     order = np.argsort(ids, kind="stable")
-    return Block(ids[order], coordinates(rows).take(order, axis=1), weights[order])
+    return Block(ids[order], coordinates(rows, "v", dimension).take(order, axis=1), weights[order])
 
 
 def positions_by_value(values: np.ndarray) -> dict:

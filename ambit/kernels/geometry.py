@@ -14,6 +14,9 @@ from ambit.kernels.blocks import Block
 # A search stops splitting and compares directly at this many queries or this many pairs.
 LEAF_QUERIES = 16
 LEAF_PAIRS = 65_536
+# Beyond this dimension, a matrix product screens larger leaves before exact distances are taken.
+NARROW_DIMENSION = 16
+WIDE_LEAF_QUERIES = 256
 
 # The hunt for scattered sets ends after this many in a row that are too small to prove anything.
 SCATTER_MISSES = 8
@@ -40,6 +43,19 @@ def _length(components: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(components * components))
 
 
+def _screened(a: np.ndarray, b: np.ndarray, in_doubt: Callable[..., np.ndarray]) -> np.ndarray:
+    """Lower bounds on ``distances``, made exact where ``in_doubt(lower, upper)``."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        left, right = a - a[:, :1], b - a[:, :1]
+        sizes = np.einsum("ij,ij->j", left, left)[:, None] + np.einsum("ij,ij->j", right, right)
+        squares, slack = sizes - 2 * left.T @ right, RELATIVE_ERROR * sizes + ABSOLUTE_ERROR**2
+        lower, upper = np.sqrt(np.fmax(squares - slack, 0)), np.sqrt(squares + slack)
+    i, j = np.nonzero(in_doubt(lower, np.fmin(upper, math.inf)))
+    if i.size:
+        lower[i, j] = np.sqrt(sum(np.square(own[i] - other[j]) for own, other in zip(a, b)))
+    return lower
+
+
 def box_distances(
     low_a: np.ndarray, high_a: np.ndarray, low_b: np.ndarray, high_b: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -55,13 +71,18 @@ def detour_limit(length: float) -> float:
 
 
 def _relevant_pairs(
-    queries: np.ndarray, targets: np.ndarray, matters: Callable[..., np.ndarray]
+    queries: np.ndarray,
+    targets: np.ndarray,
+    matters: Callable[..., np.ndarray],
+    in_doubt: Callable[..., np.ndarray],
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Yield query positions, target positions and their distances, in small blocks.
 
     The queries are halved again and again. For each half, ``matters(rows, columns, near, far)``
-    sees how near and how far each remaining target can be, and says which ones to keep.
+    sees how near and how far each remaining target can be, and says which ones to keep. In many
+    dimensions, a distance is exact only where ``in_doubt`` says that its bounds decide nothing.
     """
+    is_wide = len(queries) > NARROW_DIMENSION
     queries, targets = np.ascontiguousarray(queries), np.ascontiguousarray(targets)
     pending = [(np.arange(queries.shape[1]), np.arange(targets.shape[1]))]
     while pending:
@@ -71,7 +92,9 @@ def _relevant_pairs(
         columns = columns[matters(rows, columns, *box_distances(low, high, others, others))]
         if columns.size == 0:
             continue
-        if rows.size <= LEAF_QUERIES or rows.size * columns.size <= LEAF_PAIRS:
+        if is_wide and rows.size <= WIDE_LEAF_QUERIES:
+            yield rows, columns, _screened(block, targets.take(columns, axis=1), in_doubt)
+        elif not is_wide and (rows.size <= LEAF_QUERIES or rows.size * columns.size <= LEAF_PAIRS):
             yield rows, columns, distances(block, targets.take(columns, axis=1))
         else:
             middle = rows.size // 2
@@ -96,7 +119,10 @@ def ball_sums(
             sums[rows] += weights[columns[enclosed]].sum()
         return (near <= radius) & ~enclosed
 
-    for rows, columns, between in _relevant_pairs(queries, targets, on_the_edge):
+    def in_doubt(lower, upper):
+        return (lower <= radius) & (upper > radius)
+
+    for rows, columns, between in _relevant_pairs(queries, targets, on_the_edge, in_doubt):
         sums[rows] += weigh(between <= radius, weights[columns])
     return sums
 
@@ -109,7 +135,10 @@ def close_pairs(
     def in_reach(rows, columns, near, far):
         return near <= radius
 
-    for rows, columns, between in _relevant_pairs(queries, targets, in_reach):
+    def in_doubt(lower, upper):
+        return lower <= radius
+
+    for rows, columns, between in _relevant_pairs(queries, targets, in_reach, in_doubt):
         i, j = np.nonzero(between <= radius)
         yield rows[i], columns[j], between[i, j]
 
@@ -124,7 +153,11 @@ def two_nearest(
     def may_place(rows, columns, near, far):
         return near <= (np.partition(far, 1)[1] if far.size > 1 else math.inf)
 
-    for rows, columns, between in _relevant_pairs(queries, targets, may_place):
+    def in_doubt(lower, upper):
+        place = min(upper.shape[1] - 1, 1)
+        return lower <= np.partition(upper, place, axis=1)[:, [place]]
+
+    for rows, columns, between in _relevant_pairs(queries, targets, may_place, in_doubt):
         best = (np.arange(rows.size), between.argmin(axis=1))
         winner[rows], first[rows] = columns[best[1]], between[best]
         between[best] = math.inf
@@ -141,11 +174,23 @@ def farthest(
     def may_win(rows, columns, near, far):
         return far >= max(near.max(), at_least)
 
-    for rows, columns, between in _relevant_pairs(queries, targets, may_win):
+    def in_doubt(lower, upper):
+        return upper >= lower.max(axis=1, keepdims=True)
+
+    for rows, columns, between in _relevant_pairs(queries, targets, may_win, in_doubt):
         winner[rows], length[rows] = columns[between.argmax(axis=1)], between.max(axis=1)
     return winner, length
 
 
+def far_pair(x: np.ndarray) -> tuple[np.ndarray, float]:
+    """Two of the points that lie at least half the diameter apart, and their distance."""
+    ends = [0]
+    for _ in range(3):
+        lengths = distances(x[:, ends[-1:]], x)[0]
+        ends.append(lengths.argmax())
+    return x[:, ends[-2:]], float(lengths.max())
+
+
 def closest_distinct(
     queries: Block, targets: Block, limit: float = math.inf
 ) -> tuple[float, int, int] | None:
@@ -155,7 +200,10 @@ def closest_distinct(
     def may_win(rows, columns, near, far):
         return (near <= best[0]) & (far > 0)
 
-    for rows, columns, between in _relevant_pairs(queries.x, targets.x, may_win):
+    def in_doubt(lower, upper):
+        return lower <= upper.min(where=lower > 0, initial=math.inf)
+
+    for rows, columns, between in _relevant_pairs(queries.x, targets.x, may_win, in_doubt):
         least = between.min(where=between > 0, initial=math.inf)
         i, j = np.nonzero(between == least)
         if i.size:
@@ -188,15 +236,35 @@ def uncoverable_weight(
     return lost
 
 
-def surely_crowded(x: np.ndarray, radius: float, company: int, cell_size: int = 128) -> np.ndarray:
-    """Which points find ``company`` others within ``radius`` inside their own small cell."""
-    crowded = np.empty(x.shape[1], dtype=bool)
+def compact_cells(x: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The positions of the points in cells of at most ``size``, adjacent cells in a row."""
     pending = [np.arange(x.shape[1])]
     while pending:
         rows = pending.pop()
-        cell = x.take(rows, axis=1)
-        if rows.size <= cell_size:
-            crowded[rows] = np.count_nonzero(distances(cell, cell) <= radius, axis=1) > company
+        if rows.size <= size:
+            yield rows
         else:
+            cell = x.take(rows, axis=1)
             pending += np.array_split(rows[np.argsort(cell[cell.std(axis=1).argmax()])], 2)
+
+
+def surely_crowded(x: np.ndarray, radius: float, company: int, cell_size: int = 128) -> np.ndarray:
+    """Which points find ``company`` others within ``radius`` inside their own small cell."""
+    crowded = np.empty(x.shape[1], dtype=bool)
+    for rows in compact_cells(x, cell_size):
+        cell = x.take(rows, axis=1)
+        crowded[rows] = np.count_nonzero(distances(cell, cell) <= radius, axis=1) > company
     return crowded
+
+
+def pool_weights(block: Block, step: int, cell_size: int = 16) -> Block:
+    """Let runs of nearby points, of about ``step`` weight each, hand it all to one of them.
+
+    That one is drawn in proportion to its positive weight, so no ball gains or loses on average.
+    """
+    block = block.take(np.concatenate(list(compact_cells(block.x, cell_size))))
+    run = (np.cumsum(block.weights) - block.weights) // step
+    firsts = np.flatnonzero(np.diff(run, prepend=-1))
+    random = np.random.default_rng([step, int(block.ids.min()) % 2**64])
+    order = np.lexsort((random.exponential(1 / block.weights), run))
+    return block.take(order[firsts])._replace(weights=np.add.reduceat(block.weights, firsts))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.vectors import centroid, distance
+from ambit.functions.vectors import distance, per_axis
 from ambit.operators.clustering.objective import farthest_points
 from ambit.operators.groups import locations
 from ambit.operators.ordering import top_per_group
@@ -140,7 +140,7 @@ def trimmed_means(
     for _ in range(iterations):
         plan = plan if moved is None else Centers(moved)
         members = assign_with_outliers(points, plan, z, "v").where("NOT is_outlier")
-        means = members.groupBy("center_id").agg(centroid("v", dimension).alias("mean"))
+        means = per_axis(members, ["center_id"], dimension, mean="avg")
         moved = materialize(
             plan.table.join(means, "center_id", "left").selectExpr(
                 "plan_name", "center_id", "coalesce(mean, v) AS v"

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
@@ -21,14 +21,15 @@ from ambit.operators.clustering.radius_search import (
     search_radius,
     search_tightly,
 )
-from ambit.operators.clustering.traversal import TASK_POINTS, traverse_groups
+from ambit.operators.clustering.traversal import traverse_groups
 from ambit.operators.groups import as_one_group
 from ambit.operators.ordering import numbered
-from ambit.runtime import materialize, task_count
+from ambit.runtime import materialize
 
 # k + z + 1 picks leave no point farther than this many optimal radii from its pick.
 CORESET_ALPHA = 2
-MAX_PARTS = 2_048
+# The number of parts shapes the answer, so it follows neither the cluster nor the data.
+DEFAULT_PARTS = 8
 
 
 class Solution(NamedTuple):
@@ -53,11 +54,6 @@ def picks_needed(problem: Problem, dimension: int, error: float) -> int:
     return problem.k * per_cluster + problem.z + 1
 
 
-def default_parts(spark: SparkSession, n_points: int) -> int:
-    """Enough parts to use every core and to fit tasks, but few enough for a small coreset."""
-    return min(task_count(spark, n_points, TASK_POINTS * 4 // 5), MAX_PARTS)
-
-
 def hashed_part(n_parts: int) -> Column:
     return salt(n_parts, "point_id")
 

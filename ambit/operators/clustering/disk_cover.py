@@ -3,31 +3,25 @@
 Weighing every ball again for every center would be ruinous. The table is therefore summarised once
 as a bounded number of boxes, whose weights give each box a ceiling for its heaviest ball. Spark
 weighs balls only in the boxes that can still win. A box's result stays valid until a center lands
-near it, so one scan often yields several centers, and several radii share their scans.
+near it, so one scan often yields several centers, and all sets and radii share their scans. Only
+the winner of each box comes back from a scan.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.hashing import salt
-from ambit.functions.vectors import bounding_box
-from ambit.kernels.blocks import Batches, Rows, coordinates, numbers, to_block
-from ambit.kernels.geometry import box_distances, detour_limit, distances, uncoverable_weight, weigh
-from ambit.operators.groups import as_one_group, locations
-from ambit.operators.spatial.balls import BROADCAST_ASKERS, ball_weights, probe_balls
-from ambit.operators.spatial.regions import SplitTree, sample_points
-from ambit.runtime import local_frame, materialize, task_count
+from ambit.kernels.blocks import Block, coordinates, numbers
+from ambit.kernels.geometry import ball_sums, detour_limit, distances, uncoverable_weight, weigh
+from ambit.operators.groups import as_one_group, bare_points, map_blocks, size_and_dimension
+from ambit.operators.spatial.boxes import BoxedSets, Boxes, Meeting
+from ambit.runtime import local_frame
 
-# No box holds much more than one part in this many of the rows, nor is cut below this many rows.
-MAX_PARTS = 1_000
-MIN_BOX_ROWS = 16
-
-SITES = "group_id bigint, region int, point_id bigint, v array<double>, reach double, weight bigint"
+BALLS = "run int, box bigint, point_id bigint, v array<double>, ball_weight bigint"
 
 
 class Pick(NamedTuple):
@@ -39,11 +33,12 @@ class Pick(NamedTuple):
 
 def greedy_cover(points: DataFrame, k: int, ball: float, disk: float) -> DataFrame:
     """The picks of one greedy cover, with the weight that each covers and leaves."""
-    places, records = materialize(locations(points)), []
-    if not places.isEmpty():
-        coverer = DiskCoverer(places)
-        left = coverer.total_weight
-        for rank, pick in enumerate(coverer.cover(k, [(ball, disk)])[0], start=1):
+    points, records = as_one_group(bare_points(points)), []
+    n_points, dimension = size_and_dimension(points)
+    if n_points:
+        table = BoxedSets(points, [n_points], dimension)
+        left = int(table.boxes[0].weight.sum())
+        for rank, pick in enumerate(cover(table, [(0, k, ball, disk)])[0], start=1):
             left -= pick.newly_covered
             records.append(pick._asdict() | {"center_rank": rank, "uncovered_after": left})
     schema = (
@@ -53,104 +48,80 @@ def greedy_cover(points: DataFrame, k: int, ball: float, disk: float) -> DataFra
     return local_frame(points.sparkSession, records, schema)
 
 
-class DiskCoverer:
-    """Greedy covers of a stored, non-empty table of ``locations``."""
-
-    def __init__(self, places: DataFrame) -> None:
-        places = as_one_group(places)
-        n_rows = places.count()
-        n_parts = min(MAX_PARTS, 1 + n_rows // MIN_BOX_ROWS)
-        tasks = task_count(places.sparkSession, n_rows)
-        self._sample = sample_points(places, n_rows, n_parts)
-        self._tree = SplitTree.fit(self._sample, n_parts)
-        self._sites = materialize(
-            self._tree.label(places)
-            .drop("group_id")
-            .repartition(tasks, "region", salt(1 + 8 * tasks // n_parts, "point_id"))
-            .sortWithinPartitions("region")
-        )
-        measures = self._sites.groupBy("region").agg(
-            F.count("*").alias("n_rows"),
-            F.sum("weight").alias("weight"),
-            *bounding_box("v", self._tree.dimension),
-        )
-        self._boxes = _Boxes(measures.toArrow().sort_by("region"))
-        self.total_weight = int(self._boxes.weight.sum())
-
-    def out_of_reach(self, k: int, disk: float, enough: int) -> int:
-        """Without a scan: a weight that stays uncovered wherever ``k`` such disks are put."""
-        boxes, sample = self._boxes, to_block(self._sample)
-        compact = np.argsort(boxes.far.diagonal())
-        low, high, weights = boxes.low[:, compact], boxes.high[:, compact], boxes.weight[compact]
-        lost = uncoverable_weight(low, high, weights, k, disk, enough)
-        if lost > enough:
-            return lost
-        middle = np.median(sample.x, axis=1, keepdims=True)
-        _, x, weights = sample.take(np.argsort(-distances(middle, sample.x)[0]))
-        return uncoverable_weight(x, x, weights, k, disk, enough)
-
-    def cover(self, k: int, radii: Sequence[tuple[float, float]]) -> list[list[Pick]]:
-        """For each pair of ball and disk radius, up to ``k`` picks while any weight is uncovered.
-
-        A pick is the point, covered or not, with most uncovered weight in its ball (ties: lowest
-        ``point_id``). It covers everything in its disk.
-        """
-        runs = [_Run(self._boxes, k, ball, disk) for ball, disk in radii]
-        while active := [run for run in runs if run.advance()]:
-            questions = [run.question() for run in active]
-            balls = self._weigh(questions)
-            for number, (run, question) in enumerate(zip(active, questions, strict=True)):
-                run.learn(question.asking, balls.filter(numbers(balls, "group_id") == number))
-        return self._with_coverage(runs)
-
-    def _weigh(self, questions: Sequence["_Question"]) -> pa.Table:
-        """Balls that include the heaviest of each asking box; ``group_id`` numbers the question."""
-        boxes, regions = self._boxes, self._boxes.region
-
-        def as_sites(batches: Batches) -> Batches:
-            for batch in batches:
-                box = np.searchsorted(regions, numbers(batch, "region"))
-                for number, question in enumerate(questions):
-                    yield question.sites(batch, box, number)
-
-        asking = np.array([question.asking for question in questions])
-        involved = asking | np.array([question.nearby for question in questions])
-        relevant = self._sites.where(boxes.holds(involved.any(axis=0)))
-        if weigh(asking, boxes.n_rows).sum() <= BROADCAST_ASKERS:
-            fetched = self._sites.where(boxes.holds(asking.any(axis=0))).toArrow()
-            askers = pa.Table.from_batches(as_sites(fetched.to_batches())).drop_columns("weight")
-            return probe_balls(askers.drop_null(), relevant, as_sites)
-
-        balls = ball_weights(materialize(relevant.mapInArrow(as_sites, SITES)))
+def out_of_reach(boxes: Boxes, k: int, disk: float, enough: int) -> int:
+    """Without a scan: a weight that stays uncovered wherever ``k`` such disks are put."""
+    compact = np.argsort(boxes.far.diagonal())
+    low, high, weights = boxes.low[:, compact], boxes.high[:, compact], boxes.weight[compact]
+    lost = uncoverable_weight(low, high, weights, k, disk, enough)
+    if lost > enough or not boxes.sample.ids.size:
+        return lost
+    middle = np.median(boxes.sample.x, axis=1, keepdims=True)
+    _, x, weights = boxes.sample.take(np.argsort(-distances(middle, boxes.sample.x)[0]))
+    return uncoverable_weight(x, x, weights, k, disk, enough)
+
+
+def cover(sets: BoxedSets, tries: Sequence[tuple[int, int, float, float]]) -> list[list[Pick]]:
+    """For each set number, k, ball and disk radius: up to k picks while any weight is uncovered.
+
+    A pick is the point, covered or not, with most uncovered weight in its ball (ties: lowest
+    ``point_id``). It covers everything in its disk.
+    """
+    runs = [_Run(group, sets.boxes[group], *radii) for group, *radii in tries]
+    while active := [run for run in runs if run.advance()]:
+        _weigh(sets, active)
+    return _with_coverage(sets, runs)
+
+
+def _weigh(sets: BoxedSets, runs: Sequence["_Run"]) -> None:
+    """In one scan, teach every run the heaviest ball of each box that it asks about."""
+    meetings = sets.plan([(run.group, run.question()) for run in runs])
+    settings = [(run.ball, run.disks()) for run in runs]
+
+    def add_up(meeting: Meeting, askers: Block, boxes: np.ndarray, targets: Block) -> Iterator[dict]:
+        ball, disks = settings[meeting.question]
+        _, x, weights = targets.take(disks.covering_turn(targets.x) == 0)
+        sums = ball_sums(askers.x, x, weights, ball)
+        best = np.lexsort((askers.ids, -sums, boxes))
+        if meeting.target_tiles == 1:
+            best = best[np.unique(boxes[best], return_index=True)[1]]
+        found = {"run": np.full(best.size, meeting.question), "box": boxes[best]}
+        yield found | askers.take(best).columns() | {"ball_weight": sums[best]}
+
+    balls = sets.meet(meetings, add_up, BALLS)
+    if any(meeting.target_tiles > 1 for meeting in meetings):
         heaviest = F.struct("ball_weight", F.bitwise_not("point_id"), "point_id", "v")
-        return (
-            self._tree.label(as_one_group(balls.withColumnRenamed("group_id", "question")))
-            .groupBy("question", "region")
+        balls = (
+            balls.groupBy("run", "box", "point_id", "v")
+            .agg(F.sum("ball_weight").alias("ball_weight"))
+            .groupBy("run", "box")
             .agg(F.max(heaviest).alias("best"))
-            .selectExpr("question AS group_id", "region", "best.*")
-            .toArrow()
+            .select("run", "box", "best.*")
         )
+    winners = balls.toArrow().sort_by("box")
+    for meeting in meetings:
+        asked = np.isin(numbers(winners, "box"), meeting.askers)
+        own = winners.filter(asked & (numbers(winners, "run") == meeting.question))
+        runs[meeting.question].learn(own, meeting.targets)
 
-    def _with_coverage(self, runs: Sequence["_Run"]) -> list[list[Pick]]:
-        disks = [run.disks() for run in runs]
 
-        def tally(batches: Batches) -> Batches:
-            for batch in batches:
-                for number, placed in enumerate(disks):
-                    turns = placed.covering_turn(coordinates(batch))
-                    run = np.full_like(turns, number)
-                    yield pa.record_batch({"run": run, "turn": turns, "weight": batch["weight"]})
+def _with_coverage(sets: BoxedSets, runs: Sequence["_Run"]) -> list[list[Pick]]:
+    placed = [(run.group, run.disks()) for run in runs]
 
-        tallies = self._sites.mapInArrow(tally, "run bigint, turn bigint, weight bigint")
-        totals = tallies.groupBy("run", "turn").sum("weight").collect()
-        covered = {(number, turn): weight for number, turn, weight in totals}
-        return [
-            [
-                pick._replace(newly_covered=covered.get((number, turn), 0))
-                for turn, pick in enumerate(run.picks, start=1)
-            ]
-            for number, run in enumerate(runs)
-        ]
+    def tally(group: int, block: Block) -> Iterator[dict]:
+        for number, (own_group, disks) in enumerate(placed):
+            if own_group == group:
+                totals = np.zeros(len(disks.centers) + 1, dtype=np.int64)
+                np.add.at(totals, disks.covering_turn(block.x), block.weights)
+                turns = np.arange(totals.size)
+                yield {"run": np.full_like(turns, number), "turn": turns, "weight": totals}
+
+    tallies = map_blocks(sets.sites, tally, "run bigint, turn bigint, weight bigint")
+    totals = tallies.groupBy("run", "turn").sum("weight").collect()
+    covered = {(number, turn): weight for number, turn, weight in totals}
+    return [
+        [pick._replace(newly_covered=covered[number, turn]) for turn, pick in enumerate(run.picks, 1)]
+        for number, run in enumerate(runs)
+    ]
 
 
 class _Disks(NamedTuple):
@@ -165,54 +136,11 @@ class _Disks(NamedTuple):
         return np.where(inside.any(axis=0), inside.argmax(axis=0) + 1, 0)
 
 
-class _Question(NamedTuple):
-    """What one run needs from a scan: the balls in some boxes, filled from the boxes nearby."""
-
-    asking: np.ndarray
-    nearby: np.ndarray
-    ball: float
-    covered: _Disks
-
-    def sites(self, rows: pa.RecordBatch, box: np.ndarray, group_id: int) -> pa.RecordBatch:
-        """The rows as ``SITES``: with a reach if they ask, with a weight if they fill balls."""
-        asks = self.asking[box]
-        fills = self.nearby[box] & (self.covered.covering_turn(coordinates(rows)) == 0)
-        return pa.record_batch(
-            {
-                "group_id": np.full(rows.num_rows, group_id),
-                **{name: rows[name] for name in ("region", "point_id", "v")},
-                "reach": pa.array(np.full(rows.num_rows, float(self.ball)), mask=~asks),
-                "weight": pa.array(numbers(rows, "weight"), mask=~fills),
-            }
-        ).filter(asks | fills)
-
-
-class _Boxes:
-    """The size and bounding box of each region, and how near and far any two can be."""
-
-    def __init__(self, rows: Rows) -> None:
-        self.region, self.n_rows = numbers(rows, "region"), numbers(rows, "n_rows")
-        self.weight = numbers(rows, "weight")
-        self.low, self.high = coordinates(rows, "low"), coordinates(rows, "high")
-        self.near, self.far = np.empty((2, rows.num_rows, rows.num_rows))
-        for i in range(rows.num_rows):
-            self.near[i], self.far[i] = self.distances(self.low[:, [i]], self.high[:, [i]])
-
-    def distances(self, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return box_distances(low, high, self.low, self.high)
-
-    def holds(self, boxes: np.ndarray) -> Column:
-        """True for the sites in one of the marked boxes."""
-        marks = np.zeros(self.region.max() + 1, dtype=bool)
-        marks[self.region[boxes]] = True
-        return F.substring(F.lit(marks.tobytes()), F.col("region") + 1, 1) == F.lit(b"\x01")
-
-
 class _Run:
     """What is known about each box during one greedy cover."""
 
-    def __init__(self, boxes: _Boxes, k: int, ball: float, disk: float) -> None:
-        self.boxes, self.k, self.ball, self.disk = boxes, k, ball, disk
+    def __init__(self, group: int, boxes: Boxes, k: int, ball: float, disk: float) -> None:
+        self.group, self.boxes, self.k, self.ball, self.disk = group, boxes, k, ball, disk
         self.picks: list[Pick] = []
         self.touches, self.encloses = boxes.near <= ball, boxes.far <= ball
         # Beyond this distance from a pick, no ball loses weight to it.
@@ -235,26 +163,28 @@ class _Run:
             self._pick(leaders[self.best_id[leaders].argmin()])
         return False
 
-    def question(self) -> _Question:
-        """Ask about the unknown boxes that may hold the next pick or probably hold later ones."""
+    def question(self) -> np.ndarray:
+        """Pair the unknown boxes that may hold the next picks with the boxes they have to see.
+
+        A box that no disk has touched and that lies wholly in reach needs no look.
+        """
         floor = np.where(self.known, self.ceiling, weigh(self.encloses, self.open_at_least))
         asking, undisturbed = np.zeros_like(self.known), self.ceiling > 0
         for _ in range(self.k - len(self.picks)):
             leader = np.where(undisturbed, floor, -1).argmax()
             asking |= undisturbed & ~self.known & (self.ceiling >= floor[leader])
             undisturbed &= self.boxes.near[leader] > self.wake
-        nearby = self.touches[asking].any(axis=0) & (self.open_at_most > 0)
-        return _Question(asking, nearby, self.ball, self.disks())
-
-    def learn(self, asked: np.ndarray, balls: pa.Table) -> None:
-        """Take in each asked box's heaviest ball. A box without one holds only empty balls."""
-        balls = balls.sort_by([("ball_weight", "descending"), ("point_id", "ascending")])
-        regions, firsts = np.unique(numbers(balls, "region"), return_index=True)
-        at, best = np.searchsorted(self.boxes.region, regions), balls.take(firsts)
-        self.known |= asked
-        self.ceiling[asked] = 0
-        self.ceiling[at], self.best_id[at] = numbers(best, "ball_weight"), numbers(best, "point_id")
-        self.best_x[:, at] = coordinates(best, "v", len(self.best_x))
+        is_settled = self.encloses & (self.open_at_least == self.open_at_most)
+        needed = self.touches & (self.open_at_most > 0) & ~is_settled
+        return asking[:, None] & (needed | np.eye(asking.size, dtype=bool))
+
+    def learn(self, winners: pa.Table, seen: np.ndarray) -> None:
+        """Take in the heaviest ball of some boxes, whose weight so far is from the boxes ``seen``."""
+        at = np.searchsorted(self.boxes.ids, numbers(winners, "box"))
+        unseen = np.where(np.isin(self.boxes.ids, seen), 0, self.open_at_most)
+        self.known[at], self.best_id[at] = True, numbers(winners, "point_id")
+        self.ceiling[at] = numbers(winners, "ball_weight") + weigh(self.encloses[at], unseen)
+        self.best_x[:, at] = coordinates(winners)
 
     def _pick(self, box: int) -> None:
         center, weight = self.best_x[:, [box]], int(self.ceiling[box])

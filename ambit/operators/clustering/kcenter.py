@@ -21,7 +21,7 @@ from ambit.operators.clustering.radius_search import (
 )
 from ambit.operators.groups import locations
 from ambit.operators.spatial.pairs import closest_pair
-from ambit.runtime import Stopwatch, local_frame, materialize
+from ambit.runtime import local_frame, materialize
 
 SEARCH = "initial_guess double, final_guess double, n_guesses int"
 CENTERS = "center_ids array<bigint>, centers array<array<double>>"
@@ -33,10 +33,9 @@ FULL_REPORT = (
 
 def full_report(points: PointSet, problem: Problem) -> dict:
     """Solve one set of positive weight and describe search and solution as ``FULL_REPORT``."""
-    stopwatch = Stopwatch()
-    with stopwatch.phase("solver"):
-        tried = search_radius(points, problem)
-    solution = tried[-1]
+    start = points.clock()
+    tried = search_radius(points, problem)
+    solution, solver_ms = tried[-1], int(1000 * (points.clock() - start))
     return describe_search(tried) | {
         "n_points": points.n_points,
         "center_ids": solution.center_ids,
@@ -45,7 +44,7 @@ def full_report(points: PointSet, problem: Problem) -> dict:
         "objective": objective(points, solution.centers, problem.z),
         "diameter": points.diameter(),
         "solution_diameter": solution_diameter(solution.centers),
-        "solver_ms": stopwatch.elapsed_ms["solver"],
+        "solver_ms": solver_ms,
     }
 
 

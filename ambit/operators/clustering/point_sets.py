@@ -1,18 +1,19 @@
 """Solving many point sets: small ones side by side in tasks, large ones across the cluster."""
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+import math
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.kernels.blocks import Block, to_block
 from ambit.kernels.geometry import (
+    NARROW_DIMENSION,
     ball_sums,
     closest_distinct,
     distances,
@@ -20,76 +21,68 @@ from ambit.kernels.geometry import (
     uncoverable_weight,
     weigh,
 )
-from ambit.operators.clustering.disk_cover import DiskCoverer
-from ambit.operators.clustering.radius_search import Attempt, Coordinates, PointSet, Problem
+from ambit.operators.clustering.large_sets import report_together
+from ambit.operators.clustering.radius_search import Attempt, Coordinates, Problem, Report
 from ambit.operators.groups import (
+    as_one_group,
     bare_points,
     keyed_schema,
-    locations,
     map_groups,
+    size_and_dimension,
     split_by_group_size,
 )
-from ambit.operators.spatial.assignment import Centers
-from ambit.operators.spatial.extent import farthest_pair
-from ambit.operators.spatial.pairs import closest_pair
-from ambit.runtime import local_frame, materialize, materialize_columns, new_folder
+from ambit.runtime import local_frame, materialize_columns, new_folder
 
-# A larger set would be a straggler and gets jobs of its own, unless there are more than a few such
-# sets. They then keep the cores busy side by side, as far as they fit the memory of a task.
+# The most points in a plane that one task solves. The work grows with the dimension and with the
+# square of the size, so the limit falls with the square root of the dimension.
 TASK_SET_POINTS = 18_000
-FEW_SETS = 64
-MAX_TASK_SET_POINTS = 500_000
 # The largest set whose distances a task computes once and keeps.
 MATRIX_POINTS = 3_000
 # From this size on, proving a guess hopeless is cheaper than trying it.
 SCREENED_POINTS = 200
 POINTS_PER_TASK = 100_000
+# This many large sets in a plane share their jobs, and fewer in more dimensions.
+SETS_TOGETHER = 256
 
-# How many later guesses share the scans of a guess. A trace cannot skip any, so it takes more.
-GUESSES_AHEAD = 1
-TRACED_GUESSES_AHEAD = 7
 
-CONCURRENT_SETS = 4
+def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
+    """Apply ``report`` to each set of ``point_id``, ``v`` and an optional ``weight``."""
+    points, cost = bare_points(points, [by]), F.sqrt(F.size("v") / 2)
+    small, large = split_by_group_size(points, [by], TASK_SET_POINTS, POINTS_PER_TASK, cost)
+    reports = _report_in_tasks(small, by, report, schema)
+    return reports if large is None else reports.union(_report_large(large, by, report, schema))
 
-# Turns one point set into the records that are reported about it.
-Report = Callable[[PointSet], list[dict]]
 
+def report_on_table(points: DataFrame, report: Report, schema: str) -> list[dict]:
+    """The records that ``report`` gives for all the points as one set; none without points."""
+    points = as_one_group(bare_points(points))
+    n_points, dimension = size_and_dimension(points)
+    if n_points * math.sqrt(dimension / 2) > TASK_SET_POINTS:
+        return report_together(points, [n_points], dimension, report)[0]
+    return _report_in_tasks(points, "group_id", report, schema).drop("group_id").toArrow().to_pylist()
 
-def report_per_set(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
-    """Apply ``report`` to each set of ``point_id``, ``v`` and an optional ``weight``."""
 
-    def solve_in_task(rows: pa.Table) -> Iterator[dict]:
+def _report_in_tasks(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
+    def solve(rows: pa.Table) -> Iterator[dict]:
         records = report(BlockPoints(to_block(rows)))
         yield {name: [record[name] for record in records] for name in records[0]}
 
-    def split(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
-        # The work grows with the dimension and the square of the size; limits are for a plane.
-        cost = F.sqrt(F.size("v") / 2)
-        return split_by_group_size(bare_points(rows, [by]), [by], limit, POINTS_PER_TASK, cost)
-
-    small, large = split(points, TASK_SET_POINTS)
-    reports = map_groups(small, [by], solve_in_task, schema)
-    if large is not None and large.select(by).distinct().count() > FEW_SETS:
-        medium, large = split(large, MAX_TASK_SET_POINTS)
-        reports = reports.union(map_groups(medium, [by], solve_in_task, schema))
-    return reports if large is None else reports.union(_report_large(large, by, report, schema))
+    return map_groups(points, [by], solve, schema)
 
 
 def _report_large(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
-    """Give each large set jobs of its own. Sorted storage lets them skip the other sets' rows."""
+    """Solve large sets of one dimension together. Sorted storage lets them skip the others' rows."""
     spark = points.sparkSession
     stored = materialize_columns(points.drop("group_rows").orderBy(by, "point_id"))
     schema, folder = keyed_schema(points, [by], schema), new_folder(spark, "large-sets")
-
-    @inheritable_thread_target(spark)
-    def solve(key) -> list[dict]:
-        members = TablePoints(stored.where(F.col(by) == F.lit(key)).drop(by))
-        return [{by: key} | record for record in report(members)]
-
-    keys = (row[by] for row in stored.select(by).distinct().toLocalIterator())
-    with ThreadPoolExecutor(CONCURRENT_SETS) as pool:
-        while portion := list(itertools.islice(keys, FEW_SETS)):
-            records = list(itertools.chain.from_iterable(pool.map(solve, portion)))
+    shapes = stored.groupBy(F.size("v").alias("dimension"), by).count().orderBy("dimension", by)
+    for dimension, alike in itertools.groupby(shapes.toLocalIterator(), lambda row: row[0]):
+        for portion in itertools.batched(alike, math.ceil(2 * SETS_TOGETHER / dimension)):
+            _, keys, sizes = map(list, zip(*portion))
+            number = F.array_position(F.lit(keys), F.col(by)) - 1
+            members = stored.where(F.col(by).isin(keys)).withColumn("group_id", number)
+            found = report_together(bare_points(members, ["group_id"]), sizes, dimension, report)
+            records = [{by: key} | record for key, own in zip(keys, found) for record in own]
             local_frame(spark, records, schema).write.mode("append").parquet(folder)
     return spark.read.schema(schema).parquet(folder)
 
@@ -104,7 +97,11 @@ class BlockPoints:
     @cached_property
     def _matrix(self) -> np.ndarray | None:
         x = self._block.x
-        return distances(x, x) if self.n_points <= MATRIX_POINTS else None
+        is_cheap = self.n_points <= MATRIX_POINTS and len(x) <= NARROW_DIMENSION
+        return distances(x, x) if is_cheap else None
+
+    def clock(self) -> float:
+        return time.perf_counter()
 
     def head(self, n: int) -> tuple[list[int], Coordinates]:
         return self._block.ids[:n].tolist(), self._block.x[:, :n].T.tolist()
@@ -165,57 +162,3 @@ class BlockPoints:
         if self._matrix is None:
             return ball_sums(x, x[:, members], weights[members], radius)
         return weigh((self._matrix[members] <= radius).T, weights[members])
-
-
-class TablePoints:
-    """A ``PointSet`` that stays distributed. Only bounded results come back from its jobs."""
-
-    def __init__(self, points: DataFrame) -> None:
-        self._points = points
-        self.n_points = points.count()
-        self._places = materialize(locations(points))
-
-    @cached_property
-    def _coverer(self) -> DiskCoverer:
-        return DiskCoverer(self._places)
-
-    @property
-    def total_weight(self) -> int:
-        return self._coverer.total_weight
-
-    def head(self, n: int) -> tuple[list[int], Coordinates]:
-        rows = self._points.select("point_id", "v").orderBy("point_id").take(n)
-        return [row.point_id for row in rows], [row.v for row in rows]
-
-    def least_distance(self) -> float | None:
-        pair = closest_pair(self._places)
-        return pair and pair.distance
-
-    def attempts(
-        self, radii: Iterable[float], problem: Problem, trace: bool = False
-    ) -> Iterator[Attempt]:
-        radii = iter(radii)
-        for radius in radii:
-            if not trace:
-                lost = self._coverer.out_of_reach(problem.k, problem.disks(radius)[1], problem.z)
-                if lost > problem.z:
-                    yield Attempt(radius, [], [], lost)
-                    continue
-            ahead = TRACED_GUESSES_AHEAD if trace else GUESSES_AHEAD
-            together = [radius, *itertools.islice(radii, ahead)]
-            covers = self._coverer.cover(problem.k, [problem.disks(r) for r in together])
-            for guess, picks in zip(together, covers, strict=True):
-                left = self.total_weight - sum(pick.newly_covered for pick in picks)
-                yield Attempt(guess, [p.point_id for p in picks], [p.v for p in picks], left)
-
-    def farthest_from(self, centers: Coordinates, n: int) -> Iterable[tuple[float, int]]:
-        plan = Centers.of(self._places.sparkSession, {"solution": dict(enumerate(centers))})
-        assigned = plan.assign(self._places.where("weight > 0"), "weight")
-        return assigned.select("distance", "weight").orderBy(F.desc("distance")).take(n)
-
-    def diameter(self) -> float:
-        pair = farthest_pair(self._places, len(self._places.first().v))
-        return pair.diameter if pair else 0.0
-
-    def positions(self, ids: Sequence[int]) -> list[int]:
-        return list(self._points.agg(*(F.count_if(F.col("point_id") <= i) for i in ids)).first())

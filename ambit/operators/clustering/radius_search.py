@@ -6,7 +6,7 @@ weight stays uncovered. The search is the same whether a point set fits a task o
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -58,6 +58,9 @@ class PointSet(Protocol):
     n_points: int
     total_weight: int
 
+    def clock(self) -> float:
+        """Seconds on a clock that also runs while the set's questions are being answered."""
+
     def head(self, n: int) -> tuple[list[int], Coordinates]:
         """Ids and coordinates of the first ``n`` points in order of id."""
 
@@ -83,6 +86,10 @@ class PointSet(Protocol):
         """The places of these points in order of id, from 1."""
 
 
+# Turns one point set into the records that are reported about it, and does nothing else.
+Report = Callable[[PointSet], list[dict]]
+
+
 def first_guess(head: Coordinates, problem: Problem) -> float:
     """Half the least distance among the first k + z + 1 points, or 0 if there are fewer."""
     if len(head) < problem.witnesses:

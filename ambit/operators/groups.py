@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ambit.kernels.blocks import Batches, Block, numbers, positions_by_value, to_block
 from ambit.operators.skew import lookup_join
 from ambit.runtime import arrow_schema, task_count
 
@@ -40,6 +41,23 @@ def map_groups(rows: DataFrame, by: Sequence[str], kernel: GroupKernel, schema:
     return rows.groupBy(*by).applyInArrow(apply, schema)
 
 
+def map_blocks(
+    points: DataFrame, kernel: Callable[[int, Block], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Without a shuffle, apply ``kernel`` to each ``group_id`` and its points in each batch."""
+    schema = keyed_schema(points, ["group_id"], schema)
+    layout = arrow_schema(schema)
+
+    def apply(batches: Batches) -> Batches:
+        for batch in batches:
+            for group, at in positions_by_value(numbers(batch, "group_id")).items():
+                rows = pa.Table.from_batches([batch.take(at)])
+                for columns in kernel(group, to_block(rows)):
+                    yield keyed_batch(rows, ["group_id"], columns, layout)
+
+    return bare_points(points, ["group_id"]).mapInArrow(apply, schema)
+
+
 def split_by_group_size(
     rows: DataFrame, by: Sequence[str], limit: int, rows_per_task: int, row_cost: int | Column = 1
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -63,6 +81,12 @@ def bare_points(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return points.select(*by, "point_id", "v", *({"weight"} & set(points.columns)))
 
 
+def size_and_dimension(points: DataFrame) -> tuple[int, int]:
+    """How many points there are and how many coordinates they have; zeros without points."""
+    n_points, dimension = points.agg(F.count("*"), F.max(F.size("v"))).first()
+    return n_points, dimension or 0
+
+
 def locations(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``v``, with its lowest ``point_id`` and its total ``weight``."""
     weight = F.sum("weight") if "weight" in points.columns else F.count("*")

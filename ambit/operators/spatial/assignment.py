@@ -17,6 +17,9 @@ from ambit.operators.groups import keyed_schema
 from ambit.runtime import fetch_if_small, local_frame, materialize
 
 BROADCAST_CENTERS = 500_000
+BROADCAST_NUMBERS = 8_000_000
+# So few centers are fetched without first asking how long their vectors are.
+FEW_CENTERS = 2_500
 # With more center coordinates than this, generated methods grow too long for the JIT compiler.
 INLINE_COORDINATES = 32
 
@@ -34,15 +37,20 @@ def center_rows(solutions: DataFrame, *keep: str) -> DataFrame:
 class Centers:
     """Named plans of centers, given as rows of ``plan_name``, ``center_id`` and ``v``.
 
-    Up to ``BROADCAST_CENTERS`` centers are fetched once and sent to the points, which then need no
-    shuffle. More are taken in portions of that size, keeping each point's best so far.
+    Up to ``BROADCAST_CENTERS`` centers with ``BROADCAST_NUMBERS`` coordinates in all are fetched
+    once and sent to the points, which then need no shuffle. More are taken in portions of that
+    size, keeping each point's best so far.
 
     Points with an ``own_plan`` column meet only the plan that it names; others meet every plan.
     """
 
     def __init__(self, table: DataFrame) -> None:
         self.table = table.select("plan_name", "center_id", "v")
-        held = fetch_if_small(self.table, BROADCAST_CENTERS)
+        held = fetch_if_small(self.table, min(FEW_CENTERS, BROADCAST_CENTERS))
+        if held is None:
+            n_centers, n_numbers = self.table.agg(F.count("*"), F.sum(F.size("v"))).first()
+            self._load = max(n_centers / BROADCAST_CENTERS, n_numbers / BROADCAST_NUMBERS)
+            held = self.table.toArrow() if self._load <= 1 else None
         self._plans = None if held is None else _by_plan(held)
         self.is_empty = self._plans == {}
 
@@ -64,7 +72,7 @@ class Centers:
         """
         if self._plans is not None:
             return _assign(points, self._plans, keep)
-        portions = math.ceil(2 * self.table.count() / BROADCAST_CENTERS)
+        portions = math.ceil(2 * self._load)
         identity = list(dict.fromkeys(["point_id", *keep]))
         best = None
         for portion in range(portions):

@@ -1,31 +1,38 @@
 """Ball weights: how much weight lies within a radius of a point, the edge included."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ambit.functions.hashing import in_sample
-from ambit.functions.vectors import CELL_MARGIN, adjacent_cells, grid_cell, is_bounded_cell
-from ambit.kernels.blocks import Batches, Block, coordinates, numbers, positions_by_value, present
-from ambit.kernels.geometry import ball_sums, surely_crowded
-from ambit.operators.groups import as_one_group, locations
+from ambit.functions.hashing import salt
+from ambit.functions.vectors import (
+    CELL_MARGIN,
+    GRID_DIMENSION,
+    UNROLLED_DIMENSION,
+    adjacent_cells,
+    grid_cell,
+    is_bounded_cell,
+)
+from ambit.kernels.blocks import Batches, Block, coordinates, numbers, present
+from ambit.kernels.geometry import ball_sums, pool_weights, surely_crowded
+from ambit.operators.groups import as_one_group, locations, map_blocks, map_groups
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import lookup_join
 from ambit.operators.spatial.join import spatial_join
 from ambit.operators.spatial.routing import Match
 from ambit.runtime import fetch_if_small, materialize, task_count
 
-BROADCAST_ASKERS = 300_000
+BROADCAST_NUMBERS = 1_000_000
 # More suspects than this get a second cheap chance before their balls are counted.
 MANY_SUSPECTS = 5_000
 
-# With this many sampled points, an estimate is off by the larger of 10% of its value and 0.5% of
-# all points only at 4.5 standard deviations.
-DENSITY_SAMPLE = 40_000
+# An estimate exceeds its allowed error only at this many standard deviations, or more.
+DENSITY_CONFIDENCE = 3.5
+POOLED_ROWS = 100_000
 
 
 def ball_weights(sites: DataFrame) -> DataFrame:
@@ -47,35 +54,23 @@ def ball_weights(sites: DataFrame) -> DataFrame:
     )
 
 
-def probe_balls(
-    askers: pa.Table,
-    targets: DataFrame,
-    prepare: Callable[[Batches], Batches] = iter,
-    enough: float = math.inf,
-) -> pa.Table:
-    """Add ``ball_weight`` to a bounded table of askers by sending it to the unshuffled targets.
+def _probe_balls(askers: pa.Table, points: DataFrame, radius: float, enough: int) -> pa.Table:
+    """Add ``ball_weight`` to a bounded table of askers by sending it to the unshuffled points.
 
-    The columns are those of ``ball_weights``; ``prepare`` may derive them inside the tasks. Weights
-    up to ``enough`` are exact, and greater ones may stop anywhere above it.
+    Weights up to ``enough`` are exact, and greater ones may stop anywhere above it.
     """
 
     def add_up(batches: Batches) -> Batches:
-        centers, reach = coordinates(askers), numbers(askers, "reach")
-        asking = positions_by_value(numbers(askers, "group_id"))
-        sums = np.zeros(askers.num_rows, dtype=np.int64)
-        for batch in prepare(batches):
-            batch = batch.filter(present(batch, "weight"))
-            x, weights = coordinates(batch, "v", len(centers)), numbers(batch, "weight")
-            for group, at in positions_by_value(numbers(batch, "group_id")).items():
-                rows = asking.get(group, at[:0])
-                rows = rows[sums[rows] <= enough]
-                if rows.size:
-                    sums[rows] += ball_sums(centers[:, rows], x[:, at], weights[at], reach[rows[0]])
+        centers, sums = coordinates(askers), np.zeros(askers.num_rows, dtype=np.int64)
+        for batch in batches:
+            if (rows := np.flatnonzero(sums <= enough)).size:
+                ones = np.ones(batch.num_rows, dtype=np.int64)
+                sums[rows] += ball_sums(centers[:, rows], coordinates(batch), ones, radius)
         yield pa.record_batch({"asker": np.flatnonzero(sums), "weight": sums[sums > 0]})
 
     weights = np.zeros(askers.num_rows, dtype=np.int64)
     if askers.num_rows:
-        shares = targets.mapInArrow(add_up, "asker bigint, weight bigint")
+        shares = points.select("v").mapInArrow(add_up, "asker bigint, weight bigint")
         totals = shares.groupBy("asker").agg(F.sum("weight").alias("weight")).toArrow()
         weights[numbers(totals, "asker")] = numbers(totals, "weight")
     return askers.append_column("ball_weight", [weights])
@@ -86,6 +81,7 @@ def point_densities(points: DataFrame, radius: float, dimension: int) -> DataFra
     sites = materialize(as_one_group(locations(points))).withColumn("reach", F.lit(radius))
     # Unlike an array, plain numbers make a join key that stays in generated code.
     axes = {f"x{axis}": F.get("v", axis) for axis in range(dimension)}
+    axes = axes if dimension <= UNROLLED_DIMENSION else {"v": F.col("v")}
     weights = ball_weights(sites).withColumns(axes).select(*axes, "ball_weight")
     return lookup_join(points.withColumns(axes), weights, axes).select("point_id", "ball_weight")
 
@@ -93,9 +89,21 @@ def point_densities(points: DataFrame, radius: float, dimension: int) -> DataFra
 def densest_balls(sites: DataFrame, radius: float, dimension: int) -> DataFrame:
     """Per ``group_id``, the site with the heaviest ball (ties: lowest ``point_id``).
 
-    Every site is a candidate; those with a ``weight`` fill the balls. A grid first rules out most
-    of them: a ball holds no more than the cells around it, and the best ball holds at least the
-    heaviest cell that fits into a ball. The grid is meant for up to three dimensions.
+    Every site is a candidate; those with a ``weight`` fill the balls.
+    """
+    if dimension <= GRID_DIMENSION:
+        sites = _contenders(sites, radius, dimension)
+    else:
+        sites = sites.withColumn("reach", F.lit(radius))
+    order = [F.desc("ball_weight"), "point_id"]
+    return top_per_group(ball_weights(materialize(sites)), ["group_id"], order, 1).drop("top_rank")
+
+
+def _contenders(sites: DataFrame, radius: float, dimension: int) -> DataFrame:
+    """The sites whose ball can be the heaviest, with a ``reach``, and those that fill such balls.
+
+    A ball holds no more than the grid cells around it, and the best ball holds at least the
+    heaviest cell that fits into a ball.
     """
     wide = grid_cell("v", radius * CELL_MARGIN, dimension)
     narrow = grid_cell("v", radius / math.sqrt(dimension) / CELL_MARGIN, dimension)
@@ -124,9 +132,7 @@ def densest_balls(sites: DataFrame, radius: float, dimension: int) -> DataFrame:
         .withColumn("kept", F.lit(True))
     )
     nearby = lookup_join(sites.withColumn("cell", wide), needed, key)
-    weights = ball_weights(materialize(nearby.where("kept").drop("cell", "kept")))
-    order = [F.desc("ball_weight"), "point_id"]
-    return top_per_group(weights, ["group_id"], order, 1).drop("top_rank")
+    return nearby.where("kept").drop("cell", "kept")
 
 
 def isolated(points: DataFrame, radius: float, company: int, dimension: int) -> DataFrame:
@@ -148,28 +154,52 @@ def isolated(points: DataFrame, radius: float, company: int, dimension: int) ->
         place = [grid_cell("v", 8 * radius, dimension), "point_id"]
         by_place = suspects.repartitionByRange(tasks, *place).sortWithinPartitions(*place)
         suspects = materialize(by_place.mapInArrow(drop_crowded, points.schema))
-    askers = suspects.withColumn("reach", F.lit(radius))
-    targets = points.withColumn("weight", F.lit(1).cast("bigint"))
-    few = fetch_if_small(askers, BROADCAST_ASKERS)
+    few = fetch_if_small(suspects, BROADCAST_NUMBERS // dimension)
     if few is None:
+        askers = suspects.withColumn("reach", F.lit(radius))
+        targets = points.withColumn("weight", F.lit(1).cast("bigint"))
         weights = ball_weights(askers.unionByName(targets, allowMissingColumns=True))
     else:
-        weights = points.sparkSession.createDataFrame(probe_balls(few, targets, enough=company))
+        weights = points.sparkSession.createDataFrame(_probe_balls(few, points, radius, company))
     return weights.where(F.col("ball_weight") <= company).selectExpr(
         "point_id", "int(ball_weight - 1) AS n_neighbours"
     )
 
 
-def estimate_densities(points: DataFrame, radius: float) -> DataFrame:
-    """``point_id`` and ``weight_estimate``: each ball counted in a bounded sample and scaled up."""
-    n_points = points.count()
-    sampled = in_sample(DENSITY_SAMPLE / max(n_points, 1), "point_id")
-    sample = points.where(sampled).select("v").toArrow()
-
-    @F.arrow_udf("bigint")
-    def estimate(v: pa.Array) -> pa.Array:
-        ones = np.ones(sample.num_rows, dtype=np.int64)
-        found = ball_sums(coordinates(pa.table({"v": v})), coordinates(sample), ones, radius)
-        return pa.array(np.rint(found * (n_points / sample.num_rows)).clip(min=1), pa.int64())
+def estimate_densities(
+    points: DataFrame, radius: float, relative_error: float = 0.1, share_error: float = 0.005
+) -> DataFrame:
+    """``point_id`` and ``weight_estimate`` of every point, in time linear in their number.
 
-    return points.select("point_id", estimate("v").alias("weight_estimate"))
+    The allowed error is the larger of ``relative_error`` times the true weight and ``share_error``
+    times all points. Every point hands its weight to a representative close by, as far as that
+    error allows, and each task weighs the balls of its points against all representatives.
+    """
+    points = as_one_group(points.select("point_id", "v"))
+    n_points = points.count()
+    # Pooling in steps gives a ball of weight w a variance of at most step * w.
+    step = max(round(n_points * relative_error * share_error / DENSITY_CONFIDENCE**2), 1)
+
+    def pool(_, block: Block) -> Iterator[dict]:
+        pooled = pool_weights(block, step)
+        yield pooled.columns() | {"weight": pooled.weights}
+
+    def estimate(rows: pa.Table) -> Iterator[dict]:
+        is_target = present(rows, "weight")
+        askers, targets = rows.filter(~is_target), rows.filter(is_target)
+        if askers.num_rows:
+            weights = numbers(targets, "weight")
+            found = ball_sums(coordinates(askers), coordinates(targets), weights, radius)
+            yield {"point_id": numbers(askers, "point_id"), "weight_estimate": found.clip(min=1)}
+
+    schema = "point_id bigint, v array<double>, weight bigint"
+    pooled = materialize(map_blocks(points, pool, schema))
+    # A batch that weighs less than a step cannot fill one, so such batches are brought together.
+    while (n_pooled := pooled.count()) > 2 * math.ceil(n_points / step):
+        merged = pooled.repartition(math.ceil(n_pooled / POOLED_ROWS), "point_id")
+        pooled = materialize(map_blocks(merged, pool, schema))
+    tasks = task_count(points.sparkSession, n_points)
+    copies = pooled.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    askers = points.withColumn("task", salt(tasks, "point_id").cast("int"))
+    both = askers.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "task")
+    return map_groups(both, ["task"], estimate, "point_id bigint, weight_estimate bigint").drop("task")

@@ -1,34 +1,38 @@
 """How far groups of points stretch: exact diameters and best-placed members, without all pairs.
 
-A few aggregations find the rim of each group, the only place where a far point can lie. The rim
-then goes through a spatial join, so even a group that is all rim is spread over many tasks.
+Two scans find the rim of each group, the only place where a far point can lie. The rim then
+goes through a spatial join, so even a group that is all rim is spread over many tasks.
 """
 
 import itertools
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ambit.functions.vectors import (
-    bounding_box,
-    box_middle,
-    centroid,
-    detour_limit,
-    distance,
-    distance_sql,
-    farthest_corner,
-)
+from ambit.functions.hashing import salt
+from ambit.functions.vectors import detour_limit, distance, distance_sql, farthest_corner, per_axis
 from ambit.kernels import geometry
-from ambit.kernels.blocks import Block
-from ambit.operators.groups import as_one_group, locations
+from ambit.kernels.blocks import Block, coordinates, numbers
+from ambit.operators.groups import as_one_group, locations, map_blocks, map_groups
 from ambit.operators.ordering import top_per_group
-from ambit.operators.skew import with_group_figures
+from ambit.operators.skew import lookup_join, with_group_figures
 from ambit.operators.spatial.assignment import Centers
 from ambit.operators.spatial.join import spatial_join
 from ambit.operators.spatial.routing import Match
 from ambit.runtime import materialize
 
 GROUP = ["group_id"]
+OUTLINE = (
+    "n_points bigint, low array<double>, high array<double>, one_end array<double>, "
+    "other_end array<double>, reach double"
+)
+# A group's partial outlines are first merged in this many lots.
+OUTLINE_LOTS = 32
+# Extreme points are sought along no more than this many axes.
+EXTREME_AXES = 8
 
 
 def _farthest_partners(sites: DataFrame) -> DataFrame:
@@ -44,24 +48,42 @@ def _farthest_partners(sites: DataFrame) -> DataFrame:
     return spatial_join(materialize(sites), Match.BEYOND, search, schema)
 
 
-def diameters(points: DataFrame, dimension: int) -> DataFrame:
+def outlines(points: DataFrame) -> DataFrame:
+    """From one scan, per ``group_id``: its size, its box, and two points that lie ``reach`` apart."""
+
+    def outline(n_points: int, corners: np.ndarray, members: np.ndarray) -> Iterator[dict]:
+        ends, reach = geometry.far_pair(members)
+        values = n_points, corners.min(axis=1), corners.max(axis=1), *ends.T.copy(), reach
+        names = "n_points", "low", "high", "one_end", "other_end", "reach"
+        yield {name: [value] for name, value in zip(names, values, strict=True)}
+
+    def merge(parts: pa.Table) -> Iterator[dict]:
+        low, high, *ends = (coordinates(parts, n) for n in ("low", "high", "one_end", "other_end"))
+        return outline(numbers(parts, "n_points").sum(), np.hstack([low, high]), np.hstack(ends))
+
+    parts = map_blocks(points, lambda _, block: outline(block.ids.size, block.x, block.x), OUTLINE)
+    lots = parts.withColumn("lot", salt(OUTLINE_LOTS, F.spark_partition_id()))
+    return map_groups(map_groups(lots, [*GROUP, "lot"], merge, OUTLINE), GROUP, merge, OUTLINE)
+
+
+def diameters(points: DataFrame, dimension: int, known: DataFrame | None = None) -> DataFrame:
     """Per ``group_id``: the ``diameter``, and the lowest ``point_a`` and ``point_b`` that span it.
 
-    The longest distance from the outermost point is the one to reach. A point stays in the running
-    only if both the group's box and its enclosing ball leave room for that. If all points of a
-    group are equal, both ids are its lowest.
+    The ``outlines``, which may be ``known``, give a distance to reach. The second and last scan
+    keeps the points for which the box leaves room for that, and the ball around those thins them
+    again. If all points of a group are equal, both ids are its lowest.
     """
-    low, high = bounding_box("v", dimension)
-    from_middle = distance("v", "middle", dimension)
-    points = with_group_figures(points, GROUP, low=low, high=high, middle=box_middle(low, high))
-    points = with_group_figures(
-        points, GROUP, rim=F.max(from_middle), outermost=F.max_by("v", from_middle)
+    shapes = (known or outlines(points)).selectExpr(
+        *GROUP, "low", "high", "reach", "zip_with(low, high, (a, b) -> a / 2 + b / 2) AS middle"
     )
-    points = with_group_figures(points, GROUP, reach=F.max(distance("v", "outermost", dimension)))
-    longest_possible = F.least(
-        detour_limit(from_middle + F.col("rim")), farthest_corner("v", "low", "high", dimension)
+    outer = (
+        lookup_join(points, shapes, GROUP)
+        .where(farthest_corner("v", "low", "high", dimension) >= F.col("reach"))
+        .withColumn("offset", distance("v", "middle", dimension))
     )
-    ends = locations(points.where(longest_possible >= F.col("reach")), [*GROUP, "reach"])
+    outer = materialize(locations(outer, [*GROUP, "reach", "offset"]))
+    is_far_out = detour_limit(F.col("offset") + F.col("rim")) >= F.col("reach")
+    ends = with_group_figures(outer, GROUP, rim=F.max("offset")).where(is_far_out)
     pairs = _farthest_partners(ends).select(
         *GROUP,
         F.col("distance").alias("diameter"),
@@ -77,12 +99,14 @@ def _two_lowest_ids(points: DataFrame) -> list[int]:
 
 
 def farthest_pair(points: DataFrame, dimension: int) -> Row | None:
-    """``diameter``, ``point_a`` and ``point_b`` of a whole table; None below two points."""
-    pair = diameters(as_one_group(points), dimension).drop(*GROUP).first()
-    if pair is None or pair.diameter > 0:
-        return pair
-    ids = _two_lowest_ids(points)
-    return Row(diameter=0.0, point_a=ids[0], point_b=ids[1]) if len(ids) == 2 else None
+    """``diameter``, ``point_a``, ``point_b`` and ``n_points`` of a table; None below two points."""
+    outline = materialize(outlines(as_one_group(points)))
+    n_points = sum(row.n_points for row in outline.collect())
+    if n_points < 2:
+        return None
+    _, diameter, *ends = diameters(as_one_group(points), dimension, outline).collect()[0]
+    point_a, point_b = ends if diameter > 0 else _two_lowest_ids(points)
+    return Row(diameter=diameter, point_a=point_a, point_b=point_b, n_points=n_points)
 
 
 def bracket_diameter(points: DataFrame, dimension: int) -> Row | None:
@@ -91,7 +115,8 @@ def bracket_diameter(points: DataFrame, dimension: int) -> Row | None:
     ``point_a`` and ``point_b`` lie ``lower_bound`` apart. All points lie within some radius of
     their mean and within ``lower_bound`` of one end; twice the lesser is ``upper_bound``.
     """
-    n_points, middle = points.agg(F.count("*"), centroid("v", dimension)).first()
+    means = per_axis(as_one_group(points), GROUP, dimension, F.count("*"), middle="avg")
+    _, middle, n_points = means.first() or (0, None, 0)
     if n_points < 2:
         return None
 
@@ -113,7 +138,7 @@ def bracket_diameter(points: DataFrame, dimension: int) -> Row | None:
 
 def _extreme_points(dimension: int) -> list[Column]:
     """Aggregates: the outermost points along each axis and along the diagonals of two axes."""
-    axes = [F.get("v", axis) for axis in range(dimension)]
+    axes = [F.get("v", axis) for axis in range(min(dimension, EXTREME_AXES))]
     diagonals = [a + sign * b for a, b in itertools.pairwise(axes) for sign in (1, -1)]
     return [pick("v", line) for line in axes + diagonals for pick in (F.min_by, F.max_by)]
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.vectors import (
     CELL_MARGIN,
+    GRID_DIMENSION,
     adjacent_cells,
     cell_colour,
     distance,
@@ -25,6 +26,10 @@ from ambit.runtime import materialize, materialize_columns
 
 def cover_at_radius(points: DataFrame, radius: float, dimension: int) -> DataFrame:
     """Per ``point_id``: its nearest ``center_point_id`` (ties: the lowest) and the ``distance``."""
+    if dimension > GRID_DIMENSION:
+        raise ValueError(
+            f"a grid cover needs at most {GRID_DIMENSION} dimensions; use a farthest-first traversal"
+        )
     # Being separated, only a handful of centers can reach one area.
     nearby = (
         _centers_by_area(points, radius, dimension)

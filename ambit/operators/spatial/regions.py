@@ -86,6 +86,17 @@ class SplitTree(NamedTuple):
             nodes = self.child[nodes] + (keys[self.axis[nodes], each] > self.pivot[nodes])
         return nodes
 
+    def leaf_places(self) -> np.ndarray:
+        """For each region, its place from left to right, which keeps adjacent regions close."""
+        places, pending, passed = np.zeros_like(self.child), [0], 0
+        while pending:
+            node = pending.pop()
+            if self.child[node] == node:
+                places[node], passed = passed, passed + 1
+            else:
+                pending += [self.child[node] + 1, self.child[node]]
+        return places
+
     def search(self, at: np.ndarray, enters: Callable) -> tuple[np.ndarray, np.ndarray]:
         """Walk the items ``at`` down the tree, into every node for which ``enters(at, nodes)``.
 

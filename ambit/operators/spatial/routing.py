@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
-from ambit.functions.vectors import bounding_box
+from ambit.functions.vectors import group_boxes
 from ambit.kernels.blocks import coordinates, numbers, present, vector_array
 from ambit.kernels.geometry import box_distances
 from ambit.operators.spatial.regions import SplitTree
@@ -40,19 +40,17 @@ class Match(Enum):
 
 def route_sites(sites: DataFrame, tree: SplitTree, match: Match) -> DataFrame:
     """Copy each site to every pair of ``asker_tile`` and ``target_tile`` that needs it."""
-    measures = (
-        tree.label(sites)
-        .withColumns({"asks": F.isnotnull("reach"), "serves": F.isnotnull("weight")})
-        .groupBy("region", "asks", "serves")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.sum("weight").alias("weight"),
-            F.min("group_id").alias("first_group"),
-            F.max("group_id").alias("last_group"),
-            F.min("reach").alias("least_reach"),
-            F.max("reach").alias("greatest_reach"),
-            *bounding_box("v", tree.dimension),
-        )
+    roles = {"asks": F.isnotnull("reach"), "serves": F.isnotnull("weight")}
+    measures = group_boxes(
+        tree.label(sites).withColumns(roles),
+        ["region", *roles],
+        tree.dimension,
+        F.count("*").alias("n_rows"),
+        F.sum("weight").alias("weight"),
+        F.min("group_id").alias("first_group"),
+        F.max("group_id").alias("last_group"),
+        F.min("reach").alias("least_reach"),
+        F.max("reach").alias("greatest_reach"),
     )
     router = _Router(tree, measures.toArrow(), match)
     hashed = sites.withColumn("hash", salt(2**31, "group_id", "point_id"))

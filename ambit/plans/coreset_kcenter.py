@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ambit.operators.clustering.coreset import (
     CORESET_ALPHA,
+    DEFAULT_PARTS,
     coreset_of_files,
     coreset_of_parts,
-    default_parts,
     hashed_part,
     in_file_order,
     shrink,
@@ -70,17 +70,16 @@ def run(
     path: str,
     k: int,
     z: int,
-    n_parts: int | None,
+    n_parts: int,
     output: str,
     dimension: int | None = None,
 ) -> JobResult:
-    """The whole job from point files. With ``n_parts`` None, their number follows the data."""
+    """The whole job from point files, which are dealt into ``n_parts`` parts by hash."""
     problem, stopwatch = Problem(k, z, CORESET_ALPHA), Stopwatch()
-    if n_parts is not None and n_parts < 1:
+    if n_parts < 1:
         raise ValueError("the number of partitions must be at least 1")
     with stopwatch.phase("reading"):
         points = usable_points(spark, path, output, dimension).select("point_id", "v")
-        n_parts = n_parts or default_parts(spark, points.count())
     return cluster_parts(points, hashed_part(n_parts), n_parts, problem, output, stopwatch)
 
 
@@ -133,7 +132,9 @@ def merge_file_coresets(picks: DataFrame, size: int, output: str) -> DataFrame:
     return write_table(shrink(in_file_order(picks, size), size), output)
 
 
-def sweep_parameters(points: DataFrame, ks: Sequence[int], zs: Sequence[int]) -> DataFrame:
+def sweep_parameters(
+    points: DataFrame, ks: Sequence[int], zs: Sequence[int], n_parts: int = DEFAULT_PARTS
+) -> DataFrame:
     """Cluster under every k and z, from one coreset and one scoring scan.
 
     Each combination gets the best of all solutions that have at most k centers, plain
@@ -144,7 +145,7 @@ def sweep_parameters(points: DataFrame, ks: Sequence[int], zs: Sequence[int]) ->
     if not n_points:
         return local_frame(spark, [], schema)
     problems = [Problem(k, z, CORESET_ALPHA) for k in ks for z in zs]
-    part = hashed_part(default_parts(spark, n_points))
+    part = hashed_part(n_parts)
     coreset = materialize(coreset_of_parts(points, part, max(p.witnesses for p in problems)))
     spread_out = sorted(shrink(coreset, max(ks)).collect())
     plans = [dict(zip(s.center_ids, s.centers)) for s in solve_coreset(coreset, problems)]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.operators.clustering.kcenter import FULL_REPORT, full_report, solve_sets
-from ambit.operators.clustering.point_sets import TablePoints
+from ambit.operators.clustering.point_sets import report_on_table
 from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.spatial.assignment import center_rows
 from ambit.plans.results import JobResult, finish, set_aside
@@ -70,7 +70,8 @@ def solve_whole(
 ) -> JobResult:
     """Treat all points under ``path`` as one problem, solved exactly as a small one would be."""
     problem = Problem(k, z)
-    points = TablePoints(usable_points(spark, path, output, dimension).select("point_id", "v"))
-    record = full_report(points, problem) if points.n_points else {}
+    points = usable_points(spark, path, output, dimension).select("point_id", "v")
+    records = report_on_table(points, lambda whole: [full_report(whole, problem)], FULL_REPORT)
+    record = records[0] if records else {}
     times = {"solver": record.get("solver_ms", 0)}
     return finish_solution(spark, problem, record, FULL_REPORT, times, output)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ambit.operators.clustering.coreset import (
     CORESET_ALPHA,
+    DEFAULT_PARTS,
     coreset_of_parts,
-    default_parts,
     hashed_part,
     solve_coreset,
 )
@@ -30,11 +30,10 @@ class OutlierModel:
     radius: float
 
     @classmethod
-    def fit(cls, points: DataFrame, k: int, z: int) -> "OutlierModel":
+    def fit(cls, points: DataFrame, k: int, z: int, n_parts: int = DEFAULT_PARTS) -> "OutlierModel":
         """Learn up to ``k`` centers through a coreset. Without points the model scores nothing."""
         problem = Problem(k, z, CORESET_ALPHA)
-        part = hashed_part(default_parts(points.sparkSession, points.count()))
-        coreset = materialize(coreset_of_parts(points, part, problem.witnesses))
+        coreset = materialize(coreset_of_parts(points, hashed_part(n_parts), problem.witnesses))
         solutions = solve_coreset(coreset, [problem])
         if not solutions:
             return cls([], [], 0.0)

@@ -1,13 +1,10 @@
 """Customer segments by k-center with outliers, so that extreme accounts do not distort them."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.operators.clustering.clusters import assign_with_outliers
 from ambit.operators.clustering.coreset import (
-    MAX_PARTS,
     coreset_of_parts,
     hashed_part,
     picks_needed,
@@ -21,7 +18,6 @@ from ambit.runtime import materialize, write_table
 # A fine coreset and a fine search keep the objective below 3.99 times the optimum.
 ALPHA = 0.18
 BISECTIONS = 5
-PART_LOCATIONS = 20_000
 
 
 def customer_points(bought: DataFrame) -> DataFrame:
@@ -36,12 +32,13 @@ def customer_points(bought: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(bought: DataFrame, k: int, z: int, output: str) -> DataFrame:
+def segment_customers(
+    bought: DataFrame, k: int, z: int, output: str, n_parts: int = 2
+) -> DataFrame:
     """Save up to ``k`` central customers, and return every customer with the nearest of them."""
     problem = Problem(k, z, ALPHA)
     customers = materialize(customer_points(bought))
     places = materialize(locations(customers))
-    n_parts = min(max(math.ceil(places.count() / PART_LOCATIONS), 1), MAX_PARTS)
     picks = coreset_of_parts(places, hashed_part(n_parts), picks_needed(problem, 2, ALPHA))
     summary = as_one_group(materialize(picks.where("weight > 0")))
     centers = center_rows(solve_summaries(summary, "group_id", problem, BISECTIONS))

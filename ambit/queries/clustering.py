@@ -55,7 +55,8 @@ def kcenter_whole_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def coreset_kcenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers for the raw sensor lines through per-partition coresets, scored over all lines."""
     path, output = table_path(data_dir, "sensor_lines"), new_folder(spark, "coreset-kcenter")
-    job = coreset_kcenter.run(spark, path, SENSORS.k, SENSORS.z, None, output, SENSOR_DIMENSION)
+    parts = coreset.DEFAULT_PARTS
+    job = coreset_kcenter.run(spark, path, SENSORS.k, SENSORS.z, parts, output, SENSOR_DIMENSION)
     return job.table.select("n_points", "n_partitions", *GUESSES, "centers", "objective")
 
 

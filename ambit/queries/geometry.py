@@ -17,7 +17,7 @@ from ambit.queries.tables import (
     sensor_points,
     weighted_points,
 )
-from ambit.runtime import local_frame, materialize, new_folder, with_min_partitions, write_table
+from ambit.runtime import local_frame, materialize, new_folder, write_table
 
 SAME_SPOT = 0.00025
 SAME_BLOCK = 0.00205
@@ -96,17 +96,14 @@ GROUP BY ALL HAVING n_neighbours < 3"""
 
 def approx_ball_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's local density, estimated in time linear in the number of readings."""
-    points = with_min_partitions(sensor_points(spark, data_dir))
-    return balls.estimate_densities(points, SENSOR_BALL)
+    return balls.estimate_densities(sensor_points(spark, data_dir), SENSOR_BALL)
 
 
 def point_diameter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact diameter of the readings and the two that span it."""
-    points = sensor_points(spark, data_dir)
-    pair = extent.farthest_pair(points, SENSOR_DIMENSION)
-    records = [pair.asDict() | {"n_points": points.count()}] if pair else []
+    pair = extent.farthest_pair(sensor_points(spark, data_dir), SENSOR_DIMENSION)
     schema = "diameter double, point_a bigint, point_b bigint, n_points bigint"
-    return local_frame(spark, records, schema)
+    return local_frame(spark, [pair.asDict()] if pair else [], schema)
 
 
 POINT_DIAMETER_SQL = f"""

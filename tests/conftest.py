@@ -82,9 +82,9 @@ def tiny_limits(monkeypatch):
         "counting.baskets.BASKET_PART": 4,
         "spatial.join.MIN_REGION_ROWS": 10,
         "spatial.routing.TILE_ROWS": 15,
-        "spatial.balls.BROADCAST_ASKERS": 20,
+        "spatial.balls.BROADCAST_NUMBERS": 140,
         "spatial.balls.MANY_SUSPECTS": 2,
-        "clustering.disk_cover.BROADCAST_ASKERS": 150,
+        "spatial.boxes.TILE_ROWS": 60,
         "spatial.pairs.TABLE_BLOCK": 7,
         "clustering.traversal.TASK_POINTS": 100,
         "clustering.point_sets.TASK_SET_POINTS": 100,

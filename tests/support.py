@@ -1,6 +1,7 @@
 """Helpers to build small inputs and to compare results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -32,6 +33,18 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession):
+    """Yields a list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -5,13 +5,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambit.operators.clustering.disk_cover import greedy_cover
+from ambit.operators.clustering.kcenter import solve_sets
+from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.clustering.traversal import traverse_groups, traverse_table
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.spatial import balls, extent
+from ambit.operators.spatial.nets import cover_at_radius
 from ambit.operators.spatial.pairs import closest_pair
+from ambit.plans.kcenter import solve_whole
 from ambit.runtime import materialize
 from tests import brute_force as brute
-from tests.support import assert_rows, points_frame, tuples
+from tests.support import assert_rows, counted_jobs, points_frame, session_settings, tuples
 
 RNG = np.random.default_rng(3)
 ANGLES = RNG.permutation(240) * 2 * np.pi / 240
@@ -20,6 +24,7 @@ SHAPES = {
     "lattice": RNG.permutation(np.argwhere(np.ones((16, 16)))) * 1.0,
     "speck_and_dust": np.r_[RNG.random((200, 3)) / 100, RNG.normal(0, 3, (60, 3))],
     "one_place": np.ones((30, 2)),
+    "cube_corners": (RNG.random((90, 40)) < 0.06) * 1.0,
 }
 
 
@@ -38,7 +43,8 @@ def test_closest_and_farthest_pair(spark, x):
     pairs = [(between[i, j], i, j) for i, j in zip(*np.triu_indices(len(x), 1))]
     closest = min((pair for pair in pairs if pair[0] > 0), default=None)
     assert closest_pair(materialize(locations(points))) == closest
-    assert extent.farthest_pair(points, x.shape[1]) == max(pairs, key=lambda pair: pair[0])
+    farthest = max(pairs, key=lambda pair: pair[0])
+    assert extent.farthest_pair(points, x.shape[1]) == (*farthest, len(x))
 
 
 def test_best_member(spark, x):
@@ -92,10 +98,57 @@ def test_rings_of_different_sizes_that_share_regions(spark, tiny_limits):
     assert_rows(best.select("group_id", "radius"), enumerate(map(min, radii)))
 
 
-def test_density_estimates_from_a_sample(spark):
-    line = np.sort(np.random.default_rng(9).normal(0, 8, 4 * balls.DENSITY_SAMPLE))
-    true = np.searchsorted(line, line + 1, side="right") - np.searchsorted(line, line - 1)
-    rows = balls.estimate_densities(points_frame(spark, line[:, None]), 1.0).toArrow()
-    estimates = rows.sort_by("point_id")["weight_estimate"].to_numpy()
-    assert estimates.min() >= 1
-    assert (np.abs(estimates - true) <= np.maximum(0.1 * true, 0.005 * line.size)).all()
+def check_densities(estimated, x: np.ndarray, radius: float, relative: float, share: float) -> None:
+    estimates = estimated.toArrow().sort_by("point_id")["weight_estimate"].to_numpy()
+    checked = np.arange(0, len(x), len(x) // 400)
+    true = np.array([(np.square(x - x[i]).sum(axis=1) <= radius**2).sum() for i in checked])
+    assert len(estimates) == len(x) and estimates.min() >= 1
+    assert 0 < (np.abs(estimates[checked] - true) / np.maximum(relative * true, share * len(x))).max() < 1
+
+
+def test_density_estimates_in_seven_dimensions(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(0, 6, (9, 7))[rng.integers(0, 9, 120_000)] + rng.normal(0, 1.6, (120_000, 7))
+    check_densities(balls.estimate_densities(points_frame(spark, x), 6.0), x, 6.0, 0.1, 0.005)
+
+
+def test_density_estimates_when_a_batch_weighs_less_than_a_step(spark):
+    x = np.random.default_rng(10).normal(0, 1, (4_000, 2))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        check_densities(balls.estimate_densities(points_frame(spark, x), 1, 0.5, 0.2), x, 1, 0.5, 0.2)
+
+
+def test_grid_operators_work_or_refuse_in_seven_dimensions(spark):
+    x = np.random.default_rng(12).integers(0, 3, (300, 7)) * 1.0
+    weights, points = (brute.matrix(x, x) <= 2).sum(axis=1), points_frame(spark, x)
+    best = balls.densest_balls(as_one_group(locations(points)), 2.0, 7)
+    assert tuples(best.select("point_id", "ball_weight")) == [(weights.argmax(), weights.max())]
+    with pytest.raises(ValueError, match="at most 3 dimensions"):
+        cover_at_radius(points, 2.0, 7)
+
+
+def solution(x: np.ndarray, k: int, z: int) -> tuple:
+    tried = brute.guesses(x, [1] * len(x), k, z)
+    figures = brute.objective(x, x[tried[-1].chosen], z), float(brute.matrix(x, x).max())
+    return *brute.search_figures(tried), [place + 1 for place in tried[-1].chosen], *figures
+
+
+SOLUTION = "initial_guess final_guess n_guesses center_positions objective diameter".split()
+
+
+def test_kcenter_on_a_thousand_points_of_768_numbers(spark, tmp_path):
+    rng = np.random.default_rng(13)
+    x = rng.normal(0, 3, (7, 768))[rng.integers(0, 7, 1_000)] + rng.normal(0, 1, (1_000, 768))
+    points_frame(spark, x).write.parquet(f"{tmp_path}/points.parquet")
+    report = solve_whole(spark, f"{tmp_path}/points.parquet", 7, 5, f"{tmp_path}/out").table
+    assert tuples(report.select(SOLUTION)) == [solution(x, 7, 5)]
+
+
+def test_a_hundred_oversized_sets_share_their_jobs(spark, monkeypatch):
+    monkeypatch.setattr("ambit.operators.clustering.point_sets.TASK_SET_POINTS", 50)
+    x = np.random.default_rng(14).integers(0, 40, (100, 60, 2)) * 1.0
+    points = points_frame(spark, x.reshape(-1, 2)).withColumn("name", F.expr("point_id DIV 60"))
+    with counted_jobs(spark) as jobs:
+        found = solve_sets(points, "name", Problem(k=3, z=4)).select("name", *SOLUTION)
+        assert_rows(found, [(name, *solution(own, 3, 4)) for name, own in enumerate(x)])
+    assert len(jobs) < 100

@@ -27,6 +27,7 @@ def deep_searches():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(geometry, "LEAF_QUERIES", 2)
         patch.setattr(geometry, "LEAF_PAIRS", 4)
+        patch.setattr(geometry, "WIDE_LEAF_QUERIES", 6)
         patch.setattr("ambit.operators.clustering.point_sets.MATRIX_POINTS", 15)
         patch.setattr("ambit.operators.clustering.point_sets.SCREENED_POINTS", 5)
         yield
@@ -35,7 +36,7 @@ def deep_searches():
 @st.composite
 def blocks(draw, max_points=40, least_weight=0):
     """Points on a lattice of tenths, where distances tie or differ by one bit."""
-    n, dimension = draw(st.integers(1, max_points)), draw(st.sampled_from([1, 2, 2, 3, 9]))
+    n, dimension = draw(st.integers(1, max_points)), draw(st.sampled_from([1, 2, 2, 3, 9, 20, 20]))
     rng = np.random.default_rng(draw(st.integers(0, 2**32)))
     x = rng.integers(0, draw(st.sampled_from([1, 3, 8, 60])), (dimension, n)) * 0.1
     return Block(np.arange(n), x, rng.integers(least_weight, 4, n))

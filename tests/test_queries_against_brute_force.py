@@ -148,6 +148,7 @@ EXPECTED = {
 
 WITH_LARGE_PATH = [
     clustering.kcenter_per_file_job,
+    clustering.kcenter_whole_table_job,
     clustering.coreset_kcenter_resumable_job,
     clustering.coreset_merge,
     clustering.coreset_error_by_size,
@@ -167,8 +168,8 @@ def test_result_beyond_the_size_limits(spark, odd_tables, tiny_limits, query):
     assert_rows(query(spark, odd_tables), EXPECTED[query](odd_tables))
 
 
-def test_many_large_sets_are_solved_side_by_side(spark, odd_tables, monkeypatch):
-    limits = {"TASK_SET_POINTS": 5, "FEW_SETS": 2, "MAX_TASK_SET_POINTS": 100}
+def test_large_sets_in_several_portions(spark, odd_tables, monkeypatch):
+    limits = {"TASK_SET_POINTS": 5, "SETS_TOGETHER": 5}
     for name, value in limits.items():
         monkeypatch.setattr(f"ambit.operators.clustering.point_sets.{name}", value)
     assert_rows(clustering.weighted_kcenter(spark, odd_tables), expect_weighted(odd_tables))
