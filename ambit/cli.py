@@ -6,23 +6,36 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import SparkSession
 
 from ambit.operators.counting.popularity import purchases
-from ambit.plans import coreset_kcenter, kcenter, loads, merges, popularity_report, word_count
-from ambit.runtime import new_folder
+from ambit.plans import (
+    adoption,
+    coreset_kcenter,
+    kcenter,
+    loads,
+    merges,
+    popularity_report,
+    withdrawals,
+    word_count,
+)
+from ambit.runtime import local_frame, output_folder
 from ambit.sources.invoices import good_invoice_lines
 from ambit.sources.store import Store
-from ambit.sources.text import read_lines, read_numbered_lines
+from ambit.sources.text import FORMATS, Input, read_lines, read_ordered_lines
 
 Arguments = argparse.Namespace
 
 
 def _popularity(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Report how many distinct customers bought each product."""
-    job = popularity_report.run(
-        spark, args.partitions, args.top, args.country, args.path, args.output
-    )
+    chosen = args.strategy.replace("-", "_")
+    strategies = popularity_report.CROSS_CHECK if chosen == "both" else [chosen]
+    settings = args.partitions, args.top, args.country, args.path, args.output
+    job = popularity_report.run(spark, *settings, strategies, args.strict)
     yield from job.summary
-    if args.top:
-        yield from (row.report_text for row in job.table.orderBy("top_rank").toLocalIterator())
+    for strategy in strategies if args.top else ():
+        if len(strategies) > 1:
+            yield f"{strategy}:"
+        listing = job.table.where(job.table.strategy == strategy).orderBy("top_rank")
+        yield from (row.report_text for row in listing.toLocalIterator())
 
 
 def _word_count(spark: SparkSession, args: Arguments) -> Iterable[str]:
@@ -32,32 +45,39 @@ def _word_count(spark: SparkSession, args: Arguments) -> Iterable[str]:
 
 def _kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Solve k-center with outliers directly on all points."""
-    job = kcenter.solve_whole(spark, args.path, args.k, args.z, args.output, args.dimension)
-    return job.summary
+    return kcenter.solve_whole(
+        spark, args.path, args.k, args.z, args.output, args.dimension, args.strict
+    ).summary
 
 
 def _kcenter_per_file(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Solve k-center with outliers for each point file on its own."""
-    return kcenter.solve_each_file(spark, args.path, args.k, args.z, args.output).summary
+    job = kcenter.solve_each_file(spark, args.path, args.k, args.z, args.output, args.strict)
+    return job.summary
 
 
 def _coreset_kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Solve k-center with outliers through one coreset per partition."""
     return coreset_kcenter.run(
-        spark, args.path, args.k, args.z, args.partitions, args.output, args.dimension
+        spark, args.path, args.k, args.z, args.partitions, args.output, args.dimension, args.strict
     ).summary
 
 
 def _resumable_kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Solve k-center with outliers through one stored coreset per file."""
     return coreset_kcenter.run_resumable(
-        spark, args.path, args.k, args.z, args.store, args.dimension
+        spark, args.path, args.k, args.z, args.store, args.dimension, args.strict
     ).summary
 
 
+def _adoption_kcenter(spark: SparkSession, args: Arguments) -> Iterable[str]:
+    """Cluster products by their day-by-day adoption curves."""
+    return adoption.run(spark, args.invoices, args.k, args.z, args.output).summary
+
+
 def _load(load: Callable, spark: SparkSession, args: Arguments) -> Iterable[str]:
     store = Store(spark, args.store)
-    loaded = load(read_numbered_lines(spark, args.path), store, args.strict)
+    loaded = load(read_ordered_lines(spark, args.path), store, args.strict)
     yield f"Lines loaded so far = {loaded.count()}"
     yield f"Lines in quarantine = {store.read(loads.QUARANTINE).count()}"
 
@@ -86,6 +106,21 @@ def _merge_word_counts(spark: SparkSession, args: Arguments) -> Iterable[str]:
     yield f"Number of distinct words = {store.read(merges.WORD_COUNTS).count()}"
 
 
+def _add_invoices(spark: SparkSession, args: Arguments) -> Iterable[str]:
+    """Add new invoice files to stored popularity from which they can be withdrawn."""
+    store = Store(spark, args.store)
+    withdrawals.add_files(read_lines(spark, args.path), store)
+    yield f"Products = {store.read(withdrawals.POPULARITY).count()}"
+
+
+def _withdraw_invoices(spark: SparkSession, args: Arguments) -> Iterable[str]:
+    """Take invoice files back out of the popularity that add-invoices has stored."""
+    store = Store(spark, args.store)
+    files = local_frame(spark, [{"file_id": name} for name in args.files], "file_id string")
+    yield f"Files withdrawn = {withdrawals.withdraw_files(files, store)}"
+    yield f"Products = {store.read(withdrawals.POPULARITY).count()}"
+
+
 def _at_least(lowest: int) -> Callable[[str], int]:
     def integer(text: str) -> int:
         if int(text) < lowest:
@@ -96,30 +131,42 @@ def _at_least(lowest: int) -> Callable[[str], int]:
 
 
 ARGUMENTS = {
-    "path": {"help": "a text file, a folder or glob of them, or a table ending in .parquet"},
+    "path": {"help": "a text file, a folder or glob of them, or a Parquet table"},
+    "invoices": {"help": "a Parquet table of typed invoice rows"},
+    "files": {"nargs": "+", "help": "file ids as in the store's seen_files: the URIs of text files"},
     "partitions": {"type": _at_least(1), "help": "how many parts to split the input into"},
     "top": {"type": _at_least(0), "help": "how many products to report; 0 lists them all"},
     "country": {"help": "a country as written in the invoices, or 'all'"},
     "k": {"type": _at_least(1), "help": "the number of centers"},
     "z": {"type": _at_least(0), "help": "the number of outliers"},
     "store": {"help": "the folder that keeps the job's tables from run to run"},
-    "--output": {"help": "a folder that does not exist yet; default: under spark.checkpoint.dir"},
-    "--dimension": {"type": _at_least(1), "help": "default: that of the first numeric line"},
+    "--output": {"help": "a new folder; default: under spark.ambit.output.dir"},
+    "--dimension": {"type": _at_least(1), "help": "default: the commonest, at one more pass"},
+    "--format": {"choices": FORMATS, "help": "default: parquet for a path that ends in .parquet"},
     "--strategy": {"choices": word_count.STRATEGIES, "default": "plain"},
     "--strict": {"action": "store_true", "help": "fail on a bad line and publish nothing"},
 }
 
+# Where a job's argument differs from the usual one.
+SPECIAL = {("popularity", "--strategy"): {"choices": (*word_count.STRATEGIES, "both")}}
+
 JOBS = {
-    "popularity": (_popularity, "partitions top country path --output"),
-    "word-count": (_word_count, "partitions path --strategy --output"),
-    "kcenter": (_kcenter, "path k z --dimension --output"),
-    "kcenter-per-file": (_kcenter_per_file, "path k z --output"),
-    "coreset-kcenter": (_coreset_kcenter, "path k z partitions --dimension --output"),
-    "resumable-kcenter": (_resumable_kcenter, "path k z store --dimension"),
-    "load-invoices": (_load_invoices, "path store --strict"),
-    "load-points": (_load_points, "path store --strict"),
-    "merge-popularity": (_merge_popularity, "path store"),
-    "merge-word-counts": (_merge_word_counts, "path store"),
+    "popularity": (_popularity, "partitions top country path --format --strategy --strict --output"),
+    "word-count": (_word_count, "partitions path --format --strategy --output"),
+    "kcenter": (_kcenter, "path k z --format --dimension --strict --output"),
+    "kcenter-per-file": (_kcenter_per_file, "path k z --format --strict --output"),
+    "coreset-kcenter": (
+        _coreset_kcenter,
+        "path k z partitions --format --dimension --strict --output",
+    ),
+    "resumable-kcenter": (_resumable_kcenter, "path k z store --format --dimension --strict"),
+    "adoption-kcenter": (_adoption_kcenter, "invoices k z --output"),
+    "load-invoices": (_load_invoices, "path store --format --strict"),
+    "load-points": (_load_points, "path store --format --strict"),
+    "merge-popularity": (_merge_popularity, "path store --format"),
+    "merge-word-counts": (_merge_word_counts, "path store --format"),
+    "add-invoices": (_add_invoices, "path store --format"),
+    "withdraw-invoices": (_withdraw_invoices, "store files"),
 }
 
 
@@ -130,12 +177,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument])
+            command.add_argument(argument, **ARGUMENTS[argument] | SPECIAL.get((name, argument), {}))
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ambit {args.name}").getOrCreate()
+    if getattr(args, "format", None):
+        args.path = Input(args.path, args.format)
     if "output" in args:
-        args.output = args.output or new_folder(spark, args.name)
+        args.output = args.output or output_folder(spark, args.name)
         print(f"Output = {args.output}")
     for line in args.job(spark, args):
         print(line)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.vectors import distance, per_axis
 from ambit.operators.clustering.objective import farthest_points
+from ambit.operators.clustering.silhouette import mean_silhouettes
 from ambit.operators.groups import locations
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import broadcast_if_small, lookup_join
@@ -69,6 +70,12 @@ def recenter(points: DataFrame, plan: Centers, z: int, dimension: int) -> DataFr
     )
 
 
+def silhouettes(points: DataFrame, plan: Centers, z: int, dimension: int) -> DataFrame:
+    """Per center with members: their number, and an estimate of their mean silhouette."""
+    members = materialize(_members(assign_with_outliers(points, plan, z, "v")))
+    return mean_silhouettes(members, dimension).withColumnRenamed("group_id", "center_id")
+
+
 def closure_impact(points: DataFrame, plan: Centers, z: int) -> DataFrame:
     """Per center of a plan with at least two: the objective before and after closing it alone.
 

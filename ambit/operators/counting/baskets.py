@@ -1,26 +1,41 @@
 """Products seen through their customers: who buys what together, and which products reach most."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
+from ambit.kernels.blocks import coordinates, numbers
 from ambit.operators.counting.popularity import distinct_pairs
+from ambit.operators.groups import map_groups
 from ambit.operators.ordering import numbered, top_per_group
-from ambit.operators.skew import broadcast_if_small, lookup_join
+from ambit.operators.skew import broadcast_if_small, lookup_join, with_group_figures
 from ambit.runtime import local_frame, materialize, task_count
 
 # A basket with more products than this is cut into parts of about this size.
 BASKET_PART = 256
-# At most this many of the widest baskets become one bit of a product's signature.
-SIGNATURE_BITS = 10
-SIGNATURE_MASK = 2**SIGNATURE_BITS - 1
 LINKS_PER_TASK = 20_000_000
+# Counting one link costs about as much as comparing this many words of two signatures.
+WORDS_PER_LINK = 20
+# Either side of a tile holds about this many words of signatures.
+TILE_WORDS = 8_192
+COMPARED_AT_ONCE = 64
 
 
 def greedy_reach(bought: DataFrame, n: int) -> DataFrame:
-    """Up to ``n`` products, each bought by most of the customers that no earlier one reaches."""
-    unreached, picks, reached = materialize(distinct_pairs(bought)), [], 0
+    """Up to ``n`` products, each bought by most of the customers that no earlier one reaches.
+
+    The pairs are stored once. Who has been reached follows from the picks, so nothing else is kept.
+    """
+    pairs, picks, reached = materialize(distinct_pairs(bought)), [], 0
     while len(picks) < n:
+        chosen = pairs.where(F.col("product").isin([pick["product"] for pick in picks]))
+        buyers = broadcast_if_small(chosen.select("customer_id"), reached * len(picks))
+        unreached = pairs.join(buyers, "customer_id", "left_anti")
         best = unreached.groupBy("product").count().orderBy(F.desc("count"), "product").first()
         if best is None:
             break
@@ -34,10 +49,6 @@ def greedy_reach(bought: DataFrame, n: int) -> DataFrame:
                 "reached_customers": reached,
             }
         )
-        if len(picks) < n:
-            buyers = unreached.where(F.col("product") == product).select("customer_id")
-            buyers = broadcast_if_small(buyers, gained)
-            unreached = materialize(unreached.join(buyers, "customer_id", "left_anti"))
     schema = "pick_rank int, product string, new_customers bigint, reached_customers bigint"
     return local_frame(bought.sparkSession, picks, schema)
 
@@ -47,33 +58,62 @@ def bought_together(bought: DataFrame, n: int) -> DataFrame:
 
     A customer with m products links m * m pairs, so the widest baskets are never expanded. Each is
     one bit in the signature of its products, and the customers that two products share among them
-    is the number of common bits. The result is exact all the same.
+    is the number of common bits. Signatures are as long as it takes, and the result is exact.
     """
     pairs = materialize(distinct_pairs(bought))
+    codes = materialize(numbered(pairs.select("product").distinct(), "product", "code"))
+    coded = lookup_join(pairs, codes, ["product"]).drop("product")
     sizes = materialize(pairs.groupBy("customer_id").agg(F.count("*").alias("size")))
-    wide = sizes.where(F.col("size") > BASKET_PART)
-    widest = [row.customer_id for row in wide.orderBy(F.desc("size")).take(SIGNATURE_BITS)]
-    codes = materialize(_product_codes(pairs, widest))
-
-    ordinary = ~F.col("customer_id").isin(widest)
-    coded = lookup_join(pairs.where(ordinary), codes, ["product"])
-    linked = _count_links(coded, sizes.where(ordinary))
-    shared = F.expr(f"shared + bit_count(code & other & {SIGNATURE_MASK})")
-    best = _best_partners(linked.withColumn("shared", shared), n)
-    if widest:
-        both = best.unionByName(_signature_partners(codes, n), allowMissingColumns=True)
-        best = _best_partners(both.groupBy("code", "other").agg(F.max("shared").alias("shared")), n)
-    named = lookup_join(best.join(codes, "code"), codes.toDF("other_product", "other"), ["other"])
+    widest_expanded, n_wide = _widest_to_expand(sizes, codes.count())
+    if n_wide:
+        is_wide = F.col("size") > widest_expanded
+        bits = numbered(sizes.where(is_wide).select("customer_id"), "customer_id", "bit")
+        marked, n_words = lookup_join(coded, bits, ["customer_id"]), n_wide // 64 + 1
+        signatures = materialize(_signatures(marked.where(F.isnotnull("bit")), n_words))
+        linked = _count_links(marked.where(F.isnull("bit")), sizes.where(~is_wide))
+        both = _best_partners(_add_common_bits(linked, signatures), n).unionByName(
+            _signature_partners(signatures, n_words, n), allowMissingColumns=True
+        )
+        links = both.groupBy("code", "other").agg(F.max("shared").alias("shared"))
+    else:
+        links = _count_links(coded, sizes)
+    best = _best_partners(links, n).join(codes, "code")
+    named = lookup_join(best, codes.toDF("other_product", "other"), ["other"])
     return named.selectExpr("product", "top_rank", "other_product", "shared AS shared_customers")
 
 
-def _product_codes(pairs: DataFrame, widest: list[int]) -> DataFrame:
-    """A ``code`` for each product that sorts like it and ends in the bits of its signature."""
-    place = F.array_position(F.lit(widest).cast("array<bigint>"), F.col("customer_id"))
-    signature = F.expr("sum(if(place > 0, shiftleft(1, int(place) - 1), 0)) AS signature")
-    products = pairs.withColumn("place", place).groupBy("product").agg(signature)
-    code = f"shiftleft(rank, {SIGNATURE_BITS}) + signature AS code"
-    return numbered(products, "product", "rank").selectExpr("product", code)
+def _widest_to_expand(sizes: DataFrame, n_products: int) -> tuple[float, int]:
+    """The basket size above which signatures are the least work, and how many baskets exceed it."""
+    level = F.ceil(F.log2(F.greatest(F.col("size") / BASKET_PART, F.lit(1)))).alias("level")
+    figures = F.count("*"), F.sum("size"), F.sum(F.pow("size", 2)), F.min("size")
+    levels = sorted(sizes.groupBy(level).agg(*figures).collect(), reverse=True)
+    n_links, n_wide, n_entries = sum(row[3] for row in levels), 0, 0
+    best = (n_links, math.inf, 0)
+    for _, baskets, entries, links, narrowest in (row for row in levels if row.level):
+        n_links, n_wide, n_entries = n_links - links, n_wide + baskets, n_entries + entries
+        n_signatures, n_words = min(2 ** min(n_wide, 64), n_entries, n_products), n_wide // 64 + 1
+        n_compared = n_signatures**2 + min(n_links, n_products**2)
+        best = min(best, (n_links + n_compared * n_words / WORDS_PER_LINK, narrowest - 1, n_wide))
+    return best[1:]
+
+
+def _signatures(marked: DataFrame, n_words: int) -> DataFrame:
+    """For each ``code`` in a wide basket: the bits of all its wide baskets, 64 to a word."""
+    return (
+        marked.groupBy("code", F.expr("int(bit DIV 64) AS word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+        .groupBy("code")
+        .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
+        .selectExpr("code", f"transform(sequence(0, {n_words - 1}), w -> nvl(words[w], 0)) signature")
+    )
+
+
+def _add_common_bits(links: DataFrame, signatures: DataFrame) -> DataFrame:
+    signed = lookup_join(links, signatures, ["code"])
+    signed = lookup_join(signed, signatures.toDF("other", "others"), ["other"])
+    counts = "zip_with(signature, others, (own, theirs) -> bit_count(own & theirs))"
+    common = f"nvl(aggregate({counts}, 0, (total, count) -> total + count), 0)"
+    return signed.selectExpr("code", "other", f"shared + {common} AS shared")
 
 
 def _best_partners(links: DataFrame, n: int) -> DataFrame:
@@ -107,23 +147,46 @@ def _count_links(coded: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _signature_partners(codes: DataFrame, n: int) -> DataFrame:
+def _signature_partners(signatures: DataFrame, n_words: int, n: int) -> DataFrame:
     """Each product's best partners by the widest baskets alone.
 
-    Those baskets favour no product over another of the same signature, so only the lowest n + 1 of
-    each can place. The work depends on the bounded number of signatures, not of products.
+    Those baskets favour no product over another of the same signature. So one product asks for all
+    of them, and only the lowest n + 1 can place. A tile passes on no more than each asker's best.
     """
-    signed = codes.selectExpr("code", f"code & {SIGNATURE_MASK} AS signature")
-    signed = signed.where("signature > 0")
-    bit = f"explode(filter(sequence(0, {SIGNATURE_BITS - 1}), b -> getbit(signature, b) = 1)) bit"
-    lowest = top_per_group(signed, ["signature"], ["code"], n + 1).selectExpr("code AS other", bit)
+
+    def compare(rows: pa.Table) -> Iterator[dict]:
+        asks = numbers(rows, "asks")
+        askers, offers = rows.filter(asks), rows.filter(~asks).sort_by("code")
+        own, theirs = (coordinates(side, "signature", n_words) for side in (askers, offers))
+        kept, lower_first = min(n + 1, len(offers)), np.arange(len(offers))
+        for start in range(0, len(askers) if kept else 0, COMPARED_AT_ONCE):
+            some = slice(start, start + COMPARED_AT_ONCE)
+            common = (np.bitwise_and.outer(a, b).view(np.uint64) for a, b in zip(own[:, some], theirs))
+            shared = sum(np.bitwise_count(word).astype(np.int64) for word in common)
+            best = np.argpartition(lower_first - shared * len(offers), kept - 1, axis=1)[:, :kept]
+            yield {
+                "code": numbers(askers, "code")[some].repeat(kept),
+                "other": numbers(offers, "code")[best].ravel(),
+                "shared": np.take_along_axis(shared, best, axis=1).ravel(),
+            }
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        copies = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+        dealt = rows.withColumns({own: salt(blocks, "code"), "asks": F.lit(own == "row")})
+        return dealt.withColumn(other, copies)
+
+    lowest = materialize(top_per_group(signatures, ["signature"], ["code"], n + 1))
+    blocks = math.ceil(lowest.count() / max(TILE_WORDS // n_words, COMPARED_AT_ONCE))
+    tiles = tiled(lowest.where("top_rank = 1"), "row", "column").unionByName(
+        tiled(lowest, "column", "row")
+    )
+    tiles = tiles.repartition(task_count(lowest.sparkSession, blocks**2, 50), "row", "column")
+    found = map_groups(tiles, ["row", "column"], compare, "code bigint, other bigint, shared bigint")
     offers = (
-        signed.select("signature")
-        .distinct()
-        .selectExpr("signature AS code", bit)
-        .join(lowest, "bit")
-        .groupBy("code", "other")
-        .agg(F.count("*").alias("shared"))
+        _best_partners(found.where("shared > 0"), n + 1)
+        .groupBy(F.col("code").alias("asker"))
+        .agg(F.collect_list(F.struct("other", "shared")).alias("offers"))
     )
-    offers = _best_partners(offers, n + 1).selectExpr("code AS signature", "other", "shared")
-    return signed.join(F.broadcast(offers), "signature").where("code != other").drop("signature")
+    askers = with_group_figures(signatures, ["signature"], asker=F.min("code"))
+    offered = lookup_join(askers, offers, ["asker"]).selectExpr("code", "inline(offers)")
+    return offered.where("code != other")

@@ -22,11 +22,13 @@ from ambit.operators.clustering.kcenter import CENTERS, SEARCH
 from ambit.operators.clustering.objective import score
 from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.groups import keyed_schema
+from ambit.operators.skew import lookup_join
 from ambit.plans.kcenter import finish_solution, usable_points
 from ambit.plans.results import JobResult
 from ambit.runtime import Stopwatch, local_frame, materialize, write_table
 from ambit.sources.files import count_numbered
 from ambit.sources.store import Store, Table
+from ambit.sources.text import Source
 
 REPORT = (
     f"n_points bigint, n_partitions int, coreset_size bigint, {SEARCH}, {CENTERS}, objective double"
@@ -53,34 +55,37 @@ def cluster_parts(
     n_parts: int,
     problem: Problem,
     output: str,
-    stopwatch: Stopwatch | None = None,
+    earlier_figures: dict | None = None,
 ) -> JobResult:
     """Cluster points that ``part`` deals into parts 0 to ``n_parts - 1``; keep the ``coreset``."""
-    spark, stopwatch = points.sparkSession, stopwatch or Stopwatch()
+    stopwatch = Stopwatch()
     with stopwatch.phase("coreset"):
         picks = coreset_of_parts(points, part, problem.witnesses)
         coreset = write_table(picks, f"{output}/coreset")
     if record := _solve_and_score(points, coreset, problem, stopwatch):
         record["n_partitions"] = n_parts
-    return finish_solution(spark, problem, record, REPORT, stopwatch.elapsed_ms, output)
+    figures = (earlier_figures or {}) | stopwatch.figures
+    return finish_solution(points.sparkSession, problem, record, REPORT, figures, output)
 
 
 def run(
     spark: SparkSession,
-    path: str,
+    source: Source,
     k: int,
     z: int,
     n_parts: int,
     output: str,
     dimension: int | None = None,
+    strict: bool = False,
 ) -> JobResult:
-    """The whole job from point files, which are dealt into ``n_parts`` parts by hash."""
+    """The whole job from point files, whose points are dealt into ``n_parts`` parts by hash."""
     problem, stopwatch = Problem(k, z, CORESET_ALPHA), Stopwatch()
     if n_parts < 1:
         raise ValueError("the number of partitions must be at least 1")
     with stopwatch.phase("reading"):
-        points = usable_points(spark, path, output, dimension).select("point_id", "v")
-    return cluster_parts(points, hashed_part(n_parts), n_parts, problem, output, stopwatch)
+        points, rejected = usable_points(spark, source, output, dimension, strict)
+    points, figures = points.select("point_id", "v"), rejected | stopwatch.figures
+    return cluster_parts(points, hashed_part(n_parts), n_parts, problem, output, figures)
 
 
 def store_file_coresets(
@@ -88,27 +93,37 @@ def store_file_coresets(
 ) -> DataFrame:
     """Build the coresets that the store still lacks, and return those of the files in ``points``.
 
-    They are committed in portions, so a stop loses at most one portion's work.
+    They are committed in portions, so a stop loses at most one portion's work. The ids of a text
+    file shift when a file is added before it, so stored picks move along with their file's first id.
     """
-    picks = "pick_rank int, point_id bigint, v array<double>, weight bigint"
+    picks = "pick_rank int, point_id bigint, v array<double>, weight bigint, first_id bigint"
     table = Table("coresets", keyed_schema(points, ["file_id"], picks))
     if store.versions() and store.read(table).agg(F.max("pick_rank")).first()[0] != size:
         raise ValueError(f"{store.path} holds coresets of another size than {size}")
-    files = materialize(points.select("file_id").distinct())
+    files = materialize(points.groupBy("file_id").agg(F.min("point_id").alias("first_id")))
     while True:
-        stored = store.read(table)
+        stored = store.read(table).withColumnRenamed("first_id", "first_id_then")
         missing = files.join(stored.where("pick_rank = 1"), "file_id", "left_anti")
-        portion = missing.orderBy("file_id").limit(files_per_commit)
+        portion = F.broadcast(missing.orderBy("file_id").limit(files_per_commit))
         first, last = portion.agg(F.min("file_id"), F.max("file_id")).first()
         if first is None:
-            return stored.join(files, "file_id", "left_semi")
-        in_range = points.where(F.col("file_id").between(first, last))
+            break
+        due = points.where(F.col("file_id").between(first, last)).join(portion, "file_id")
         with store.batch() as write:
-            write(table, coreset_of_files(in_range.join(F.broadcast(portion), "file_id"), size))
+            write(table, coreset_of_files(due, size).join(portion, "file_id"))
+    return lookup_join(stored, files, ["file_id"], "inner").selectExpr(
+        "file_id", "pick_rank", "point_id + (first_id - first_id_then) AS point_id", "v", "weight"
+    )
 
 
 def run_resumable(
-    spark: SparkSession, path: str, k: int, z: int, folder: str, dimension: int | None = None
+    spark: SparkSession,
+    source: Source,
+    k: int,
+    z: int,
+    folder: str,
+    dimension: int | None = None,
+    strict: bool = False,
 ) -> JobResult:
     """The job with one stored coreset per input file, which must not change once it is delivered.
 
@@ -119,12 +134,13 @@ def run_resumable(
     store, runs = Store(spark, f"{folder}/coresets"), f"{folder}/runs/"
     output = f"{runs}{count_numbered(spark, runs)}"
     with stopwatch.phase("reading"):
-        points = usable_points(spark, path, output, dimension).select("file_id", "point_id", "v")
+        points, rejected = usable_points(spark, source, output, dimension, strict)
+    points = points.select("file_id", "point_id", "v")
     with stopwatch.phase("coreset"):
         picks = store_file_coresets(points, problem.witnesses, store)
         coreset = in_file_order(picks, problem.witnesses)
     record = _solve_and_score(points, coreset, problem, stopwatch)
-    return finish_solution(spark, problem, record, REPORT, stopwatch.elapsed_ms, output)
+    return finish_solution(spark, problem, record, REPORT, rejected | stopwatch.figures, output)
 
 
 def merge_file_coresets(picks: DataFrame, size: int, output: str) -> DataFrame:

@@ -9,14 +9,15 @@ from ambit.operators.clustering.kcenter import FULL_REPORT, full_report, solve_s
 from ambit.operators.clustering.point_sets import report_on_table
 from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.spatial.assignment import center_rows
-from ambit.plans.results import JobResult, finish, set_aside
+from ambit.plans.results import JobResult, Screened, finish, set_aside
 from ambit.runtime import local_frame, with_min_partitions, write_table
-from ambit.sources.points import parse_point_files, read_point_set
-from ambit.sources.text import read_numbered_lines
+from ambit.sources.points import FAULTS, parse_point_files, read_point_set
+from ambit.sources.text import Source, read_ordered_lines
 
 # How the figures of a solution are labelled in a summary.
 LABELS = {
     "n_points": "Number of points",
+    "dimension": "Dimension",
     "n_partitions": "Number of partitions L",
     "coreset_size": "Coreset size",
     "initial_guess": "Initial guess",
@@ -25,15 +26,16 @@ LABELS = {
     "objective": "Objective function",
     "diameter": "Diameter of the points",
     "solution_diameter": "Diameter of the centers",
+    "solver_ms": "Time of solver (ms)",
 }
 
 
 def usable_points(
-    spark: SparkSession, path: str, output: str, dimension: int | None = None
-) -> DataFrame:
+    spark: SparkSession, source: Source, output: str, dimension: int | None, strict: bool
+) -> Screened:
     """Read one point set. Unusable rows go to ``rejected`` in the output folder."""
-    rows = read_point_set(spark, path, dimension)
-    return set_aside(rows, rows.drop("fault").columns, output)
+    rows = read_point_set(spark, source, dimension)
+    return set_aside(rows, rows.drop("fault").columns, FAULTS, output, strict)
 
 
 def write_solutions(report: DataFrame, output: str, by: Sequence[str] = ()) -> DataFrame:
@@ -44,34 +46,47 @@ def write_solutions(report: DataFrame, output: str, by: Sequence[str] = ()) -> D
 
 
 def finish_solution(
-    spark: SparkSession, problem: Problem, record: dict, schema: str, times: dict, output: str
+    spark: SparkSession, problem: Problem, record: dict, schema: str, more: dict, output: str
 ) -> JobResult:
-    """Write centers, report and summary of one solution. An empty record means no points."""
+    """Write centers, report and a summary with ``more`` figures. No record means no points."""
     report = local_frame(spark, [record] if record else [], schema)
     figures = {"Number of centers k": problem.k, "Number of outliers z": problem.z}
     figures |= {label: record[name] for name, label in LABELS.items() if name in record}
-    figures |= {f"Time of {phase} (ms)": elapsed for phase, elapsed in times.items()}
-    return finish(write_solutions(report, output), output, figures)
+    return finish(write_solutions(report, output), output, figures | more)
 
 
-def solve_each_file(spark: SparkSession, path: str, k: int, z: int, output: str) -> JobResult:
+def solve_each_file(
+    spark: SparkSession, source: Source, k: int, z: int, output: str, strict: bool = False
+) -> JobResult:
     """Treat every point file as a problem of its own, in its own dimension and line order."""
     problem = Problem(k, z)
-    lines = with_min_partitions(read_numbered_lines(spark, path))
-    points = set_aside(parse_point_files(lines), lines.columns, output)
+    parsed = parse_point_files(with_min_partitions(read_ordered_lines(spark, source)))
+    points, rejected = set_aside(parsed, ["line_id", "file_id", "line_text"], FAULTS, output, strict)
     solved = solve_sets(points.withColumnRenamed("line_id", "point_id"), "file_id", problem)
     report = write_solutions(solved, output, ["file_id"])
     n_files, solver_ms = report.agg(F.count("*"), F.sum("solver_ms")).first()
-    return finish(report, output, {"Files solved": n_files, "Time of solver (ms)": solver_ms or 0})
+    figures = {"Files solved": n_files, LABELS["solver_ms"]: solver_ms or 0}
+    return finish(report, output, figures | rejected)
+
+
+def solve_points(points: DataFrame, problem: Problem) -> dict:
+    """The ``FULL_REPORT`` for all the points, each of weight 1; empty without points."""
+    points = points.select("point_id", "v")
+    records = report_on_table(points, lambda whole: [full_report(whole, problem)], FULL_REPORT)
+    return records[0] if records else {}
 
 
 def solve_whole(
-    spark: SparkSession, path: str, k: int, z: int, output: str, dimension: int | None = None
+    spark: SparkSession,
+    source: Source,
+    k: int,
+    z: int,
+    output: str,
+    dimension: int | None = None,
+    strict: bool = False,
 ) -> JobResult:
-    """Treat all points under ``path`` as one problem, solved exactly as a small one would be."""
+    """Treat all points of ``source`` as one problem, solved exactly as a small one would be."""
     problem = Problem(k, z)
-    points = usable_points(spark, path, output, dimension).select("point_id", "v")
-    records = report_on_table(points, lambda whole: [full_report(whole, problem)], FULL_REPORT)
-    record = records[0] if records else {}
-    times = {"solver": record.get("solver_ms", 0)}
-    return finish_solution(spark, problem, record, FULL_REPORT, times, output)
+    points, rejected = usable_points(spark, source, output, dimension, strict)
+    record = solve_points(points, problem)
+    return finish_solution(spark, problem, record, FULL_REPORT, rejected, output)

@@ -1,7 +1,9 @@
 """Loading delivered files into typed tables, with a quarantine for the lines that cannot be used.
 
 Good lines, bad lines and the record of loaded files are committed together. Running a load again,
-after a stop or with more files, therefore takes in only the files that are still missing.
+after a stop or with more files, therefore takes in only the files that are still missing. Lines of
+text files are numbered on from the highest ``line_id`` of earlier loads, so an id never changes or
+comes twice.
 """
 
 from pyspark.sql import DataFrame
@@ -9,15 +11,18 @@ from pyspark.sql import functions as F
 
 from ambit.operators.groups import keyed_schema
 from ambit.operators.ordering import numbered
+from ambit.plans.results import BadLineError
 from ambit.sources.invoices import INVOICE_SCHEMA, parse_invoice_lines
 from ambit.sources.points import parse_point_files
 from ambit.sources.store import SEEN_FILES, Store, Table, unseen_files
+from ambit.sources.text import store_numbered
 
 QUARANTINE = Table("quarantine", "line_id bigint, file_id string, line_text string, fault string")
+LAST_LINE = Table("last_line", "line_id bigint", replaced=True)
 
 
-class BadLineError(ValueError):
-    """A strict load met a line that it cannot use."""
+def _last_line_id(store: Store) -> int:
+    return max((row.line_id or 0 for row in store.read(LAST_LINE).collect()), default=0)
 
 
 def _load(
@@ -30,6 +35,8 @@ def _load(
         loaded, rejected = write(table, good), write(QUARANTINE, bad)
         files = loaded.select(F.col("file_id").cast("string")).union(rejected.select("file_id"))
         write(SEEN_FILES, files.distinct())
+        ids = store.read(LAST_LINE).union(loaded.select("line_id")).union(rejected.select("line_id"))
+        write(LAST_LINE, ids.agg(F.max("line_id").alias("line_id")))
     return store.read(table)
 
 
@@ -38,8 +45,11 @@ def load_invoices(lines: DataFrame, store: Store, strict: bool = False) -> DataF
 
     A ``strict`` load fails on the first bad line and publishes nothing.
     """
-    table = Table("invoices", keyed_schema(lines, ["line_id", "file_id"], INVOICE_SCHEMA))
     parsed = parse_invoice_lines(unseen_files(store, lines))
+    if "line_id" not in lines.columns:
+        bad_text = F.when(F.isnotnull("fault"), F.col("line_text"))
+        parsed = store_numbered(parsed.withColumn("line_text", bad_text), _last_line_id(store))
+    table = Table("invoices", keyed_schema(parsed, ["line_id", "file_id"], INVOICE_SCHEMA))
     return _load(parsed, parsed.where(F.isnull("fault")), table, store, strict)
 
 
@@ -48,8 +58,8 @@ def load_points(lines: DataFrame, store: Store, strict: bool = False) -> DataFra
 
     A ``strict`` load fails on the first unusable line and publishes nothing.
     """
-    columns = keyed_schema(lines, ["line_id", "file_id"], "point_position bigint, v array<double>")
-    parsed = parse_point_files(unseen_files(store, lines))
+    parsed = parse_point_files(unseen_files(store, lines), _last_line_id(store))
+    columns = keyed_schema(parsed, ["line_id", "file_id"], "point_position bigint, v array<double>")
     good = parsed.where(F.isnull("fault")).select("line_id", "file_id", "v")
     ordered = numbered(good, "line_id", "point_position", by=["file_id"])
     return _load(parsed, ordered, Table("points", columns), store, strict)

@@ -1,69 +1,132 @@
 """From raw invoice lines to a text report of how many distinct customers bought each product."""
 
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.operators.counting.popularity import in_country, is_purchase, popularity, top_products
+from ambit.operators.counting.popularity import (
+    ALL_COUNTRIES,
+    in_country,
+    is_purchase,
+    popularity,
+    popularity_by_partition,
+    popularity_salted,
+    top_products,
+)
 from ambit.operators.ordering import numbered
 from ambit.plans.results import JobResult, finish, set_aside
-from ambit.runtime import materialize_columns, with_min_partitions, write_table
-from ambit.sources.invoices import parse_invoice_lines
-from ambit.sources.text import read_lines
+from ambit.runtime import local_frame, materialize_columns, with_min_partitions, write_table
+from ambit.sources.invoices import FAULTS, parse_invoice_lines
+from ambit.sources.text import Source, read_lines
 
 # How a product is printed in the full listing and in the top report.
 LISTING_FORMAT = "Product: %s Popularity: %d;"
 TOP_FORMAT = "Product %s Popularity %d;"
 
+# Ways to count from purchases and a number of partitions. All give the same popularity.
+STRATEGIES = {
+    "plain": lambda bought, partitions: popularity(bought),
+    "by_partition": lambda bought, partitions: popularity_by_partition(bought),
+    "salted": popularity_salted,
+}
+CROSS_CHECK = ("by_partition", "salted")
+
 
 class Feed(NamedTuple):
-    """The purchases in some invoice files, and the number of lines they came from."""
+    """The purchases in some invoice files, and what there is to report about their lines."""
 
     n_rows: int
+    partitions: int
     bought: DataFrame
+    rejected: dict[str, int]
+
 
+def read_feed(
+    spark: SparkSession,
+    partitions: int,
+    source: Source,
+    output: str,
+    country: str = ALL_COUNTRIES,
+    strict: bool = False,
+) -> Feed:
+    """In one pass: count the lines, and keep what counts of the country's purchases.
 
-def read_feed(spark: SparkSession, partitions: int, path: str, output: str) -> Feed:
-    """Count the lines, then parse them. Bad lines go to ``rejected`` in the output folder."""
-    lines = read_lines(spark, path)
-    n_rows = lines.count()
-    parsed = parse_invoice_lines(with_min_partitions(lines, partitions))
-    # One pass over the text keeps the few fields that count, and the bad lines in full.
+    Bad lines go to ``rejected`` in the output folder.
+    """
+    seen = Observation()
+    lines = with_min_partitions(read_lines(spark, source), partitions)
+    parsed = parse_invoice_lines(lines.observe(seen, F.count("*").alias("n_rows")))
     is_bad = F.isnotnull("fault")
+    is_wanted = F.lit(country == ALL_COUNTRIES) | (F.col("country") == country)
     raw = [F.when(is_bad, F.col(name)).alias(name) for name in lines.columns]
-    needed = parsed.where(is_purchase() | is_bad)
+    needed = parsed.where((is_purchase() & is_wanted) | is_bad)
     kept = materialize_columns(needed.select(*raw, "fault", "country", "product", "customer_id"))
-    return Feed(n_rows, set_aside(kept, lines.columns, output))
+    screened = set_aside(kept, lines.columns, FAULTS, output, strict)
+    return Feed(seen.get["n_rows"], partitions, *screened)
 
 
-def write_report(feed: Feed, top: int, country: str, output: str) -> JobResult:
-    """Write ``report`` as text: the ``top`` products by popularity, or for 0 all by name."""
-    if top < 0:
-        raise ValueError("the number of top products must be 0 or more")
-    counts = write_table(popularity(in_country(feed.bought, country)), f"{output}/popularity")
+def write_report(
+    feed: Feed, top: int, country: str, output: str, strategies: Sequence[str] = ("plain",)
+) -> JobResult:
+    """Write ``report`` as text: the ``top`` products by popularity, or for 0 all by name.
+
+    With several strategies, the head counts come first and then each listing under its name.
+    """
+    _check(top, strategies)
+    rank, layout = ("top_rank", TOP_FORMAT) if top else ("list_rank", LISTING_FORMAT)
+    listings = []
+    for strategy in strategies:
+        counted = STRATEGIES[strategy](in_country(feed.bought, country), feed.partitions)
+        counts = write_table(counted, f"{output}/popularity/strategy={strategy}")
+        ranked = top_products(counts, top) if top else numbered(counts, "product", rank)
+        listings.append(ranked.select(F.lit(strategy).alias("strategy"), "*"))
     n_pairs = counts.agg(F.sum("popularity")).first()[0] or 0
-    if top:
-        ranked, rank, layout = top_products(counts, top), "top_rank", TOP_FORMAT
-    else:
-        ranked, rank, layout = numbered(counts, "product", "list_rank"), "list_rank", LISTING_FORMAT
-    report = ranked.withColumns(
+    report = reduce(DataFrame.union, listings).withColumns(
         {
             "report_text": F.format_string(layout, "product", "popularity"),
             "n_rows": F.lit(feed.n_rows).cast("bigint"),
             "n_pairs": F.lit(n_pairs).cast("bigint"),
         }
     )
-    report.orderBy(rank).select("report_text").write.text(f"{output}/report")
     figures = {"Number of rows": feed.n_rows, "Product-Customer Pairs": n_pairs}
-    return finish(report, output, figures)
+    lines = report.selectExpr("strategy AS section", f"{rank} AS place", "report_text AS text")
+    if len(strategies) > 1:
+        lines = lines.union(_headings(report.sparkSession, figures, strategies))
+    lines.orderBy("section", "place").select("text").write.text(f"{output}/report")
+    return finish(report, output, figures | feed.rejected)
+
+
+def _headings(spark: SparkSession, figures: dict, strategies: Sequence[str]) -> DataFrame:
+    rows = [("", place, f"{label} = {figures[label]}") for place, label in enumerate(figures)]
+    rows += [(strategy, 0, f"{strategy}:") for strategy in strategies]
+    records = [dict(zip(("section", "place", "text"), row)) for row in rows]
+    return local_frame(spark, records, "section string, place bigint, text string")
+
+
+def _check(top: int, strategies: Sequence[str]) -> None:
+    if top < 0:
+        raise ValueError("the number of top products must be 0 or more")
+    if not strategies or len(STRATEGIES.keys() & strategies) < len(strategies):
+        raise ValueError(f"strategies must be some of {tuple(STRATEGIES)}, not {strategies!r}")
 
 
 def run(
-    spark: SparkSession, partitions: int, top: int, country: str, path: str, output: str
+    spark: SparkSession,
+    partitions: int,
+    top: int,
+    country: str,
+    source: Source,
+    output: str,
+    strategies: Sequence[str] = ("plain",),
+    strict: bool = False,
 ) -> JobResult:
     """The whole job for one country, or for ``"all"``, on at least ``partitions`` partitions."""
-    return write_report(read_feed(spark, partitions, path, output), top, country, output)
+    _check(top, strategies)
+    feed = read_feed(spark, partitions, source, output, country, strict)
+    return write_report(feed, top, country, output, strategies)
 
 
 def extract_purchases(invoices: DataFrame, country: str, output: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """What every report job hands back and leaves behind."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ambit.sources.files import write_text
 
 
+class BadLineError(ValueError):
+    """A strict job met a line that it cannot use."""
+
+
 class JobResult(NamedTuple):
     """A job's result table and the lines of its ``summary.txt``."""
 
@@ -16,6 +20,13 @@ class JobResult(NamedTuple):
     summary: list[str]
 
 
+class Screened(NamedTuple):
+    """The usable rows of an input, and the summary's figures about the others."""
+
+    rows: DataFrame
+    rejected: dict[str, int]
+
+
 def finish(table: DataFrame, output: str, figures: Mapping[str, object]) -> JobResult:
     """Write the figures to the output folder, one ``label = value`` per line."""
     summary = [f"{label} = {value}" for label, value in figures.items()]
@@ -23,7 +34,19 @@ def finish(table: DataFrame, output: str, figures: Mapping[str, object]) -> JobR
     return JobResult(table, summary)
 
 
-def set_aside(parsed: DataFrame, columns: list[str], output: str) -> DataFrame:
-    """Write the rows with a ``fault`` to the output's ``rejected`` table and return the others."""
-    parsed.where(F.isnotnull("fault")).select(*columns, "fault").write.parquet(f"{output}/rejected")
-    return parsed.where(F.isnull("fault"))
+def set_aside(
+    parsed: DataFrame, columns: list[str], faults: Sequence[str], output: str, strict: bool = False
+) -> Screened:
+    """Write the rows with a ``fault`` to the output's ``rejected`` table, and count them.
+
+    A ``strict`` job ends here if there are any.
+    """
+    tally = Observation()
+    counts = (F.count_if(F.col("fault") == fault).alias(fault) for fault in faults)
+    bad = parsed.where(F.isnotnull("fault")).select(*columns, "fault")
+    bad.observe(tally, *counts).write.parquet(f"{output}/rejected")
+    by_fault = {f"Rejected as {fault}": count for fault, count in tally.get.items() if count}
+    if strict and by_fault:
+        raise BadLineError(f"{sum(by_fault.values())} unusable lines; see {output}/rejected")
+    total = {"Rejected lines": sum(by_fault.values())}
+    return Screened(parsed.where(F.isnull("fault")), total | by_fault)

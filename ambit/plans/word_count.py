@@ -11,7 +11,7 @@ from ambit.operators.counting.words import (
 )
 from ambit.plans.results import JobResult, finish
 from ambit.runtime import local_frame, with_min_partitions, write_table
-from ambit.sources.text import read_lines
+from ambit.sources.text import Source, read_lines
 
 STRATEGIES = ("plain", "salted", "by-partition")
 SUMMARY = "n_documents bigint, n_distinct_words bigint, avg_word_length bigint"
@@ -29,10 +29,10 @@ def _count(lines: DataFrame, strategy: str, partitions: int) -> DataFrame:
 
 
 def run(
-    spark: SparkSession, partitions: int, path: str, output: str, strategy: str = "plain"
+    spark: SparkSession, partitions: int, source: Source, output: str, strategy: str = "plain"
 ) -> JobResult:
     """Write the ``counts`` table. Each line is one document; all strategies count the same."""
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, source)
     counts = _count(with_min_partitions(lines, partitions), strategy, partitions)
     stored = write_table(counts, f"{output}/counts")
     n_documents = lines.count()

@@ -7,7 +7,7 @@ from ambit.operators.clustering import coreset, kcenter
 from ambit.operators.clustering.disk_cover import greedy_cover
 from ambit.operators.clustering.radius_search import Problem
 from ambit.operators.clustering.traversal import traverse_table
-from ambit.plans import coreset_kcenter, segments
+from ambit.plans import adoption, coreset_kcenter, segments
 from ambit.plans.kcenter import solve_each_file, solve_whole
 from ambit.plans.outlier_model import OutlierModel, flag_readings
 from ambit.queries.coverage import SITE_BALL, SITE_DISK
@@ -22,7 +22,7 @@ from ambit.queries.tables import (
     table_path,
     weighted_points,
 )
-from ambit.runtime import new_folder, write_table
+from ambit.runtime import output_folder, write_table
 from ambit.sources.points import read_point_set
 
 SMALL_SETS = Problem(k=3, z=3)
@@ -39,7 +39,7 @@ def _weighted_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guesses, centers, objective and diameters for each raw point file."""
-    path, output = table_path(data_dir, "point_files"), new_folder(spark, "kcenter-per-file")
+    path, output = table_path(data_dir, "point_files"), output_folder(spark, "kcenter-per-file")
     report = solve_each_file(spark, path, SMALL_SETS.k, SMALL_SETS.z, output).table
     positions = F.col("center_positions").cast("array<int>")
     return report.select("file_id", "n_points", *GUESSES, positions, *QUALITY)
@@ -47,14 +47,21 @@ def kcenter_per_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kcenter_whole_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact greedy solution over all pickups, without a coreset."""
-    path, output = table_path(data_dir, "pickups"), new_folder(spark, "kcenter")
+    path, output = table_path(data_dir, "pickups"), output_folder(spark, "kcenter")
     report = solve_whole(spark, path, PICKUPS.k, PICKUPS.z, output, PICKUP_DIMENSION).table
     return report.select("n_points", *GUESSES, "center_ids", *QUALITY)
 
 
+def kcenter_high_dimension_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten products whose day-by-day adoption curves stand for those of all but a hundred."""
+    path, output = table_path(data_dir, "invoice_rows"), output_folder(spark, "adoption-kcenter")
+    report = adoption.run(spark, path, k=10, z=100, output=output).table
+    return report.select("n_points", "dimension", *GUESSES[1:], "center_products", *QUALITY[:2])
+
+
 def coreset_kcenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers for the raw sensor lines through per-partition coresets, scored over all lines."""
-    path, output = table_path(data_dir, "sensor_lines"), new_folder(spark, "coreset-kcenter")
+    path, output = table_path(data_dir, "sensor_lines"), output_folder(spark, "coreset-kcenter")
     parts = coreset.DEFAULT_PARTS
     job = coreset_kcenter.run(spark, path, SENSORS.k, SENSORS.z, parts, output, SENSOR_DIMENSION)
     return job.table.select("n_points", "n_partitions", *GUESSES, "centers", "objective")
@@ -62,14 +69,14 @@ def coreset_kcenter_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coreset_kcenter_resumable_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centers for the pickups through one stored coreset per dispatch file."""
-    path, folder = table_path(data_dir, "pickups"), new_folder(spark, "resumable-kcenter")
+    path, folder = table_path(data_dir, "pickups"), output_folder(spark, "resumable-kcenter")
     job = coreset_kcenter.run_resumable(spark, path, PICKUPS.k, PICKUPS.z, folder, PICKUP_DIMENSION)
     return job.table.select("n_points", "coreset_size", *GUESSES, "center_ids", "objective")
 
 
 def coreset_partition_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coreset solution with all readings dealt by id into 16 and into 32 groups."""
-    points, output = sensor_points(spark, data_dir), new_folder(spark, "partition-sweep")
+    points, output = sensor_points(spark, data_dir), output_folder(spark, "partition-sweep")
 
     def solve(n_groups: int) -> DataFrame:
         group, folder = F.pmod("point_id", F.lit(n_groups)), f"{output}/{n_groups}"
@@ -92,7 +99,7 @@ def coreset_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coreset_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored coreset of k + z + 1 pickups, merged from those of the files."""
-    output = new_folder(spark, "coreset-merge")
+    output = output_folder(spark, "coreset-merge")
     picks = write_table(coreset_by_file(spark, data_dir), f"{output}/files")
     return coreset_kcenter.merge_file_coresets(picks, PICKUPS.witnesses, f"{output}/merged")
 
@@ -159,7 +166,7 @@ def kcenter_guess_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file of new readings, those outside a model that was learnt from the past ones."""
-    output = new_folder(spark, "outlier-model")
+    output = output_folder(spark, "outlier-model")
     learnt = OutlierModel.fit(sensor_points(spark, data_dir), SENSORS.k, SENSORS.z)
     learnt.save(spark, f"{output}/model")
     model = OutlierModel.load(spark, f"{output}/model")
@@ -171,5 +178,5 @@ def outlier_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten segments by breadth and volume of buying, with the hundred oddest customers marked."""
-    output = new_folder(spark, "segments")
+    output = output_folder(spark, "segments")
     return segments.segment_customers(bought(spark, data_dir), k=10, z=100, output=output)

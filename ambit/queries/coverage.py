@@ -10,7 +10,7 @@ from ambit.operators.spatial import extent
 from ambit.plans import assignments
 from ambit.queries.sql_views import DEPOTS_SQL, PICKUPS_SQL, assigned_sql, between_sql
 from ambit.queries.tables import PICKUP_DIMENSION, depots, pickups
-from ambit.runtime import new_folder, write_table
+from ambit.runtime import output_folder, write_table
 from ambit.sources.store import Store
 
 OUTLIERS = 100
@@ -121,6 +121,12 @@ LEFT JOIN {MEMBER_RADII_SQL} m USING (point_id)
 WHERE c.plan_name = 'current' GROUP BY ALL"""
 
 
+def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each cluster of the current plan stands apart, without the hundred outliers."""
+    plan = depots(spark, data_dir, "current")
+    return clusters.silhouettes(pickups(spark, data_dir), plan, OUTLIERS, PICKUP_DIMENSION)
+
+
 def cluster_recenter(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each current depot, the member of its cluster from which the radius would be least."""
     points, plan = pickups(spark, data_dir), depots(spark, data_dir, "current")
@@ -188,7 +194,7 @@ FROM {DEPOTS_SQL} a JOIN {DEPOTS_SQL} b USING (plan_name) GROUP BY ALL"""
 
 def assignment_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who moves where when the stored assignment goes from the current plan to the proposed one."""
-    store = Store(spark, new_folder(spark, "assignments"))
+    store = Store(spark, output_folder(spark, "assignments"))
     assignments.assign_points(pickups(spark, data_dir), depots(spark, data_dir, "current"), store)
     assignments.switch_plan(depots(spark, data_dir, "proposed"), store)
     return assignments.moves(store)
@@ -204,6 +210,6 @@ def trimmed_means_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The proposed depots after five moves to the mean of their pickups, outliers aside."""
     points, plan = pickups(spark, data_dir), depots(spark, data_dir, "proposed")
     refitted = clusters.trimmed_means(points, plan, OUTLIERS, 5, PICKUP_DIMENSION)
-    return write_table(refitted, new_folder(spark, "refitted-plan")).selectExpr(
+    return write_table(refitted, output_folder(spark, "refitted-plan")).selectExpr(
         "center_id", "v[0] AS lat", "v[1] AS lon", "n_points", "mean_distance"
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.functions.calendar import day_of
+from ambit.operators.clustering import zones
 from ambit.operators.groups import locations
 from ambit.operators.spatial import balls, extent, nets, pairs
 from ambit.queries.sql_views import PICKUPS_SQL, SENSORS_SQL, between_sql, points_sql
@@ -17,7 +18,7 @@ from ambit.queries.tables import (
     sensor_points,
     weighted_points,
 )
-from ambit.runtime import local_frame, materialize, new_folder, write_table
+from ambit.runtime import local_frame, materialize, output_folder, write_table
 
 SAME_SPOT = 0.00025
 SAME_BLOCK = 0.00205
@@ -28,7 +29,7 @@ SENSOR_BALL = 6.0
 def pairwise_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored distance table of every weighted point set."""
     distances = pairs.distance_table(weighted_points(spark, data_dir), "set_id", WEIGHTED_DIMENSION)
-    return write_table(distances, new_folder(spark, "distances"))
+    return write_table(distances, output_folder(spark, "distances"))
 
 
 PAIRWISE_DISTANCES_SQL = f"""
@@ -82,6 +83,11 @@ FROM (SELECT ts::DATE AS pickup_date, point_id, v, count(*) AS ball_weight
 QUALIFY row_number() OVER (PARTITION BY pickup_date ORDER BY ball_weight DESC, point_id) = 1"""
 
 
+def dense_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected dense zones of the pickups and those outside them: a hint at k and z."""
+    return zones.dense_zones(pickups(spark, data_dir), SAME_BLOCK, 5, 0.001, PICKUP_DIMENSION)
+
+
 def isolated_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings with fewer than three neighbours, a hint at how many outliers to allow."""
     return balls.isolated(sensor_points(spark, data_dir), SENSOR_BALL, 3, SENSOR_DIMENSION)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ambit.functions.hashing import salt
 from ambit.operators.counting.popularity import purchases
-from ambit.plans import loads, merges
+from ambit.plans import loads, merges, withdrawals
 from ambit.queries.sql_views import BOUGHT_SQL, FEED_BOUGHT_SQL, FEED_SQL, WORDS_SQL
 from ambit.queries.tables import bought, table
-from ambit.runtime import new_folder
+from ambit.runtime import materialize, output_folder
 from ambit.sources.invoices import check_invoice_files, good_invoice_lines
 from ambit.sources.points import check_point_files
 from ambit.sources.store import Store
@@ -36,7 +36,7 @@ FROM {FEED_SQL} GROUP BY ALL"""
 
 def invoice_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that loading the invoice lines gives; bad lines go to its quarantine."""
-    store = Store(spark, new_folder(spark, "invoices"))
+    store = Store(spark, output_folder(spark, "invoices"))
     return loads.load_invoices(table(spark, data_dir, "invoice_feed"), store).drop("file_id")
 
 
@@ -76,7 +76,7 @@ GROUP BY file_id"""
 
 def point_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered vectors that loading the point files gives; other lines go to its quarantine."""
-    store = Store(spark, new_folder(spark, "points"))
+    store = Store(spark, output_folder(spark, "points"))
     return loads.load_points(table(spark, data_dir, "point_files"), store)
 
 
@@ -88,7 +88,7 @@ FROM {POINT_LINES_SQL} WHERE usable"""
 
 def popularity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stored popularity changes when the delivered files are merged into the history."""
-    store = Store(spark, new_folder(spark, "popularity-store"))
+    store = Store(spark, output_folder(spark, "popularity-store"))
     merges.merge_purchases(bought(spark, data_dir), store)
     for lines in _batches_of_files(table(spark, data_dir, "invoice_feed")):
         merges.merge_purchases(purchases(good_invoice_lines(lines)), store)
@@ -105,9 +105,29 @@ FROM (SELECT product, customer_id, true AS old FROM {BOUGHT_SQL}
 GROUP BY product"""
 
 
+def popularity_withdrawal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stored popularity changes when every delivered file with a bad line is taken back out."""
+    lines = table(spark, data_dir, "invoice_feed")
+    store = Store(spark, output_folder(spark, "withdrawable-popularity"))
+    faulty = materialize(check_invoice_files(lines).where("NOT passed").select("file_id"))
+    withdrawals.add_files(lines, store)
+    withdrawals.withdraw_files(faulty, store)
+    return withdrawals.popularity_losses(store, since=1)
+
+
+POPULARITY_LOSSES_SQL = f"""
+WITH files AS (SELECT file_id, bool_and(good) AS passed FROM {FEED_SQL} GROUP BY ALL)
+SELECT product, count(DISTINCT customer_id) AS popularity_before,
+       count(DISTINCT customer_id) FILTER (passed) AS popularity_after,
+       CASE WHEN popularity_after = 0 THEN 'deleted'
+            WHEN popularity_after < popularity_before THEN 'updated' ELSE 'unchanged' END AS outcome
+FROM {FEED_BOUGHT_SQL} JOIN files USING (file_id)
+GROUP BY product"""
+
+
 def word_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word counts after all text files were added batch by batch."""
-    store = Store(spark, new_folder(spark, "word-store"))
+    store = Store(spark, output_folder(spark, "word-store"))
     for lines in _batches_of_files(table(spark, data_dir, "text_lines")):
         merges.merge_text_files(lines, store)
     return store.read(merges.WORD_COUNTS)

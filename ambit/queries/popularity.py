@@ -7,7 +7,7 @@ from ambit.operators.counting import baskets, popularity, sketches
 from ambit.plans import popularity_report
 from ambit.queries.sql_views import BOUGHT_SQL, FEED_BOUGHT_SQL, words_sql
 from ambit.queries.tables import bought, table, table_path
-from ambit.runtime import new_folder, write_table
+from ambit.runtime import output_folder, write_table
 from ambit.sources.warehouse import ordered_parts
 
 HOME_COUNTRY = "Upper_Veldmark"
@@ -15,17 +15,17 @@ EXPORT_COUNTRY = "Orsenia"
 TOP = 5
 
 
-def _feed(spark: SparkSession, data_dir: str, output: str) -> popularity_report.Feed:
+def _feed(spark: SparkSession, data_dir: str, country: str, output: str) -> popularity_report.Feed:
     partitions = spark.sparkContext.defaultParallelism
     path = table_path(data_dir, "invoice_feed")
-    return popularity_report.read_feed(spark, partitions, path, output)
+    return popularity_report.read_feed(spark, partitions, path, output, country)
 
 
 def popularity_listing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of every product that the export country bought, from the raw invoice lines."""
-    output = new_folder(spark, "popularity-listing")
-    feed = _feed(spark, data_dir, output)
-    return popularity_report.write_report(feed, 0, EXPORT_COUNTRY, output).table
+    output = output_folder(spark, "popularity-listing")
+    feed = _feed(spark, data_dir, EXPORT_COUNTRY, output)
+    return popularity_report.write_report(feed, 0, EXPORT_COUNTRY, output).table.drop("strategy")
 
 
 POPULARITY_LISTING_SQL = f"""
@@ -40,12 +40,12 @@ FROM counts"""
 
 def popularity_top_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of the five most popular products, overall and at home, from the raw lines."""
-    output = new_folder(spark, "popularity-top")
-    feed = _feed(spark, data_dir, output)
+    output = output_folder(spark, "popularity-top")
+    feed = _feed(spark, data_dir, popularity.ALL_COUNTRIES, output)
 
     def report(country: str) -> DataFrame:
         rows = popularity_report.write_report(feed, TOP, country, f"{output}/{country}").table
-        return rows.select(F.lit(country).alias("country_filter"), "*")
+        return rows.select(F.lit(country).alias("country_filter"), "*").drop("strategy")
 
     return report(popularity.ALL_COUNTRIES).union(report(HOME_COUNTRY))
 
@@ -63,9 +63,26 @@ SELECT country_filter,
 FROM counts WINDOW run AS (PARTITION BY country_filter) QUALIFY top_rank <= {TOP}"""
 
 
+def popularity_strategies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full report of all countries, counted by partition and by salt as a cross-check."""
+    path, output = table_path(data_dir, "invoice_feed"), output_folder(spark, "popularity-strategies")
+    both = popularity_report.CROSS_CHECK
+    return popularity_report.run(spark, 4, 0, popularity.ALL_COUNTRIES, path, output, both).table
+
+
+POPULARITY_BY_STRATEGY_SQL = f"""
+WITH counts AS (
+    SELECT product, count(DISTINCT customer_id) AS popularity FROM {FEED_BOUGHT_SQL} GROUP BY ALL)
+SELECT unnest(['by_partition', 'salted']) AS strategy, *,
+       row_number() OVER (ORDER BY product) AS list_rank,
+       'Product: ' || product || ' Popularity: ' || popularity || ';' AS report_text,
+       (SELECT count(*) FROM invoice_feed) AS n_rows, (sum(popularity) OVER ())::BIGINT AS n_pairs
+FROM counts"""
+
+
 def purchases_in_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A written extract of the export country's invoice rows with a positive quantity."""
-    invoices, output = table(spark, data_dir, "invoice_rows"), new_folder(spark, "purchases")
+    invoices, output = table(spark, data_dir, "invoice_rows"), output_folder(spark, "purchases")
     return popularity_report.extract_purchases(invoices, EXPORT_COUNTRY, output)
 
 
@@ -278,5 +295,5 @@ def approx_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_popularity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly popularity, estimated from stored monthly sketches alone."""
     monthly = sketches.monthly_customer_sketches(bought(spark, data_dir))
-    stored = write_table(monthly, new_folder(spark, "monthly-sketches"))
+    stored = write_table(monthly, output_folder(spark, "monthly-sketches"))
     return sketches.quarterly_popularity(stored)

@@ -19,7 +19,7 @@ from ambit.queries.tables import (
     sensor_points,
     table_path,
 )
-from ambit.runtime import new_folder
+from ambit.runtime import output_folder
 from ambit.sources.points import valid_points
 from ambit.sources.replay import replay
 from ambit.streaming import counts, coverage
@@ -41,7 +41,7 @@ def _pickup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity per country and product, kept current as invoice lines arrive."""
-    folder = new_folder(spark, "stream-popularity")
+    folder = output_folder(spark, "stream-popularity")
     catch_up(counts.country_popularity(_stream(spark, data_dir, "invoice_feed"), folder))
     return results(spark, folder).read(counts.COUNTRY_POPULARITY)
 
@@ -53,14 +53,14 @@ FROM {FEED_BOUGHT_SQL} GROUP BY ALL"""
 
 def stream_new_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All events raised for a customer's first purchase of a product."""
-    folder = new_folder(spark, "stream-new-pairs")
+    folder = output_folder(spark, "stream-new-pairs")
     catch_up(counts.first_purchases(_stream(spark, data_dir, "invoice_rows"), folder))
     return events(spark, folder, counts.NEW_PAIRS)
 
 
 def stream_daily_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popularity per sale day, with the lines that arrived over three days late set aside."""
-    folder = new_folder(spark, "stream-daily-popularity")
+    folder = output_folder(spark, "stream-daily-popularity")
     lines = _stream(spark, data_dir, "invoice_feed", order_by="arrived_at")
     catch_up(counts.daily_popularity(lines, timedelta(hours=72), folder))
     return results(spark, folder).read(counts.DAILY_POPULARITY)
@@ -75,7 +75,7 @@ WHERE ts IS NOT NULL GROUP BY ALL"""
 
 def stream_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's occurrences and lines, kept current as lines arrive."""
-    folder = new_folder(spark, "stream-word-counts")
+    folder = output_folder(spark, "stream-word-counts")
     catch_up(counts.word_counts(_stream(spark, data_dir, "text_lines"), folder))
     return results(spark, folder).read(counts.WORD_COUNTS)
 
@@ -87,7 +87,7 @@ FROM {WORDS_SQL} GROUP BY ALL"""
 
 def stream_center_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly load of each current depot, corrected as late pickups arrive."""
-    folder, plan = new_folder(spark, "stream-center-load"), depots(spark, data_dir, "current")
+    folder, plan = output_folder(spark, "stream-center-load"), depots(spark, data_dir, "current")
     catch_up(coverage.hourly_load(_pickup_stream(spark, data_dir), plan, SERVICE_RADIUS, folder))
     return results(spark, folder).read(coverage.HOURLY_LOAD)
 
@@ -100,7 +100,7 @@ FROM {assigned_sql("current")} WHERE ts IS NOT NULL GROUP BY ALL"""
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts raised for pickups outside the service radius of every taxi stand."""
-    folder, plan = new_folder(spark, "stream-alerts"), depots(spark, data_dir, "stands")
+    folder, plan = output_folder(spark, "stream-alerts"), depots(spark, data_dir, "stands")
     catch_up(coverage.outlier_alerts(_pickup_stream(spark, data_dir), plan, SERVICE_RADIUS, folder))
     return results(spark, folder).read(coverage.ALERTS)
 
@@ -112,7 +112,7 @@ FROM {assigned_sql("stands")} WHERE distance > {SERVICE_RADIUS}"""
 
 def stream_objective(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every plan's exact objective, kept current without reading a pickup twice."""
-    folder, plans = new_folder(spark, "stream-objective"), depots(spark, data_dir)
+    folder, plans = output_folder(spark, "stream-objective"), depots(spark, data_dir)
     catch_up(coverage.running_objectives(_pickup_stream(spark, data_dir), plans, OUTLIERS, folder))
     return results(spark, folder).read(coverage.OBJECTIVES)
 
@@ -126,7 +126,7 @@ FROM {assigned_sql()} GROUP BY ALL"""
 def _cluster(job: StreamingKCenter, stream: DataFrame, points: DataFrame) -> DataFrame:
     """Run the job over the stream, then measure its centers against the stored points."""
     spark = points.sparkSession
-    folder = new_folder(spark, "stream-kcenter")
+    folder = output_folder(spark, "stream-kcenter")
     catch_up(job.writer(stream, folder))
     solutions = results(spark, folder).read(job.solutions)
     scored = score_groups(points, solutions, job.by, job.problem.z)

@@ -6,7 +6,7 @@ from ambit.operators.counting import sketches, words
 from ambit.plans import word_count
 from ambit.queries.sql_views import WORD_LENGTH_SQL, WORDS_SQL, words_sql
 from ambit.queries.tables import table, table_path
-from ambit.runtime import new_folder, with_min_partitions
+from ambit.runtime import output_folder, with_min_partitions
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores all word counts and reports documents, vocabulary size and mean word length."""
     partitions, path = spark.sparkContext.defaultParallelism, table_path(data_dir, "text_lines")
-    return word_count.run(spark, partitions, path, new_folder(spark, "word-count")).table
+    return word_count.run(spark, partitions, path, output_folder(spark, "word-count")).table
 
 
 VOCABULARY_SUMMARY_SQL = f"""

@@ -1,5 +1,6 @@
 """What every job needs from the session: shared scratch space, task counts and size checks."""
 
+import logging
 import math
 import tempfile
 import time
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_TASK = 1_000_000
 MAX_TASKS = 100_000
+OUTPUT_SETTING = "spark.ambit.output.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,10 +34,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
+    """A scratch path under the shared folder that nothing has used yet."""
     return f"{shared_folder(spark).rstrip('/')}/ambit/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new folder, named by the time, for results of ``job`` that are worth keeping. It is logged.
+
+    It lies under ``spark.ambit.output.dir`` or else beside the scratch space, never inside it.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{shared_folder(spark)}/ambit-results"
+    run = f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    folder = f"{root.rstrip('/')}/{job}/{run}"
+    logging.getLogger("ambit").info("%s writes its results to %s", job, folder)
+    return folder
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` as Parquet to a path that must not exist, and return it as read back."""
     frame.write.parquet(path)
@@ -100,13 +114,13 @@ def local_frame(spark: SparkSession, records: list[dict], ddl: str) -> DataFrame
 
 
 class Stopwatch:
-    """Elapsed milliseconds of the named phases of a job."""
+    """Elapsed milliseconds of the named phases of a job, labelled for its summary."""
 
     def __init__(self) -> None:
-        self.elapsed_ms: dict[str, int] = {}
+        self.figures: dict[str, int] = {}
 
     @contextmanager
     def phase(self, name: str) -> Iterator[None]:
         start = time.perf_counter()
         yield
-        self.elapsed_ms[name] = int(1000 * (time.perf_counter() - start))
+        self.figures[f"Time of {name} (ms)"] = int(1000 * (time.perf_counter() - start))

@@ -1,17 +1,18 @@
 """Points from vector tables and from lines of comma-separated numbers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions.parsing import parse_decimals
+from ambit.functions.parsing import evaluated_once, parse_decimals
 from ambit.functions.vectors import is_point
 from ambit.operators.ordering import top_per_group
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize_columns, with_min_partitions
-from ambit.sources.text import is_table, read_numbered_lines
+from ambit.runtime import with_min_partitions
+from ambit.sources.text import Source, line_order, read_source, store_numbered
 
 NOT_NUMERIC = "not_numeric"
 WRONG_DIMENSION = "wrong_dimension"
+FAULTS = (NOT_NUMERIC, WRONG_DIMENSION)
 
 
 def valid_points(rows: DataFrame, dimension: int) -> DataFrame:
@@ -22,43 +23,51 @@ def valid_points(rows: DataFrame, dimension: int) -> DataFrame:
     return rows.where(is_point("v", dimension))
 
 
-def _parse_once(lines: DataFrame) -> DataFrame:
-    """Store the lines with ``v``, their numbers; null unless a line is a list of decimals."""
-    return materialize_columns(lines.withColumn("v", parse_decimals(F.col("line_text"))))
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    """Add ``v``, the numbers of a line; null unless it is a list of decimals."""
+    return lines.withColumn("v", evaluated_once(parse_decimals(F.col("line_text"))))
 
 
-def _with_fault(rows: DataFrame) -> DataFrame:
-    misshapen = F.when(F.size("v") != F.col("dimension"), WRONG_DIMENSION)
-    return rows.withColumn("fault", F.when(is_point("v"), misshapen).otherwise(NOT_NUMERIC))
+def _with_fault(rows: DataFrame, dimension: Column) -> DataFrame:
+    """Only a row with a fault keeps its ``line_text``."""
+    misshapen = F.when(F.size("v") != dimension, WRONG_DIMENSION)
+    rows = rows.withColumn("fault", F.when(is_point("v"), misshapen).otherwise(NOT_NUMERIC))
+    if "line_text" not in rows.columns:
+        return rows
+    return rows.withColumn("line_text", F.when(F.isnotnull("fault"), F.col("line_text")))
 
 
-def parse_point_files(lines: DataFrame) -> DataFrame:
-    """Add ``v``, the file's ``dimension`` and the line's ``fault`` (null for a usable line).
+def parse_point_files(lines: DataFrame, after: int = 0) -> DataFrame:
+    """Store ``v``, the file's ``dimension`` and the ``fault`` (null if usable) of ordered lines.
 
-    Every file has a dimension of its own: that of its first numeric line.
+    Every file has a dimension of its own: that of its first numeric line. Lines without an id are
+    numbered from ``after`` on.
     """
-    parsed = _parse_once(lines)
+    parsed = _with_numbers(lines)
     dimensions = (
         parsed.where(is_point("v"))
         .groupBy("file_id")
-        .agg(F.min_by(F.size("v"), "line_id").alias("dimension"))
+        .agg(F.min_by(F.size("v"), line_order(lines)).alias("dimension"))
     )
-    return _with_fault(lookup_join(parsed, dimensions, ["file_id"]))
+    sized = lookup_join(parsed, dimensions, ["file_id"])
+    return store_numbered(_with_fault(sized, F.col("dimension")), after)
 
 
-def read_point_set(spark: SparkSession, path: str, dimension: int | None = None) -> DataFrame:
+def read_point_set(spark: SparkSession, source: Source, dimension: int | None = None) -> DataFrame:
     """One point set as rows with ``point_id``, ``v`` and ``fault`` (null for a usable row).
 
-    ``path`` holds text files, a table of lines or a table with ``point_id`` and ``v``. Unless
-    ``dimension`` is given, the first numeric row decides it.
+    ``source`` holds text files, a table of lines or a table with ``point_id`` and ``v``. Lines are
+    read once and stored as numbers. Unless ``dimension`` is given, a first pass finds the commonest.
     """
-    rows = spark.read.parquet(path) if is_table(path) else read_numbered_lines(spark, path)
-    if "v" not in rows.columns:
-        lines = with_min_partitions(rows).withColumnRenamed("line_id", "point_id")
-        rows = _parse_once(lines)
+    rows = read_source(spark, source)
+    has_lines = "v" not in rows.columns
+    if has_lines:
+        rows = _with_numbers(with_min_partitions(rows))
     if dimension is None:
-        dimension = rows.where(is_point("v")).agg(F.min_by(F.size("v"), "point_id")).first()[0]
-    return _with_fault(rows.withColumn("dimension", F.lit(dimension))).drop("dimension")
+        shapes = rows.where(is_point("v")).groupBy(F.size("v").alias("dimension")).count()
+        dimension, _ = shapes.orderBy(F.desc("count"), F.desc("dimension")).first() or (0, 0)
+    rows = _with_fault(rows, F.lit(dimension))
+    return store_numbered(rows).withColumnRenamed("line_id", "point_id") if has_lines else rows
 
 
 def check_point_files(lines: DataFrame, k: int, z: int) -> DataFrame:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.operators.skew import broadcast_if_small, lookup_join
-from ambit.runtime import local_frame, materialize, write_table
+from ambit.runtime import local_frame, materialize
 from ambit.sources.files import count_numbered, publish_folder
 
 # Keyed tables are written in full this often, so reading one opens at most this many versions.
+# Appended tables are merged in runs of this many batches, of this many such runs, and so on.
 SNAPSHOT_INTERVAL = 16
 
 
@@ -26,13 +27,16 @@ class Table(NamedTuple):
     """A table of a store.
 
     New rows replace the old rows of the same ``key``, or all old rows if ``replaced`` is set.
-    Otherwise they are appended.
+    Otherwise they are appended. A keyed row that fails the SQL condition ``alive`` is a deletion.
+    Filters on the ``partitioned_by`` columns skip whole folders.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     replaced: bool = False
+    alive: str = "true"
+    partitioned_by: tuple[str, ...] = ()
 
 
 # Stages rows for a table and returns what was staged, read back.
@@ -52,13 +56,15 @@ class Store:
 
     def read(self, table: Table, versions: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after the first ``versions`` commits."""
-        needed = _versions_of(table, self.versions() if versions is None else versions)
-        history = self._history(table, needed)
-        return _newest(history, table) if table.key and len(needed) > 1 else history.drop("version")
+        folders = _folders_of(table, self.versions() if versions is None else versions)
+        history = self._history(table, folders)
+        if table.key and len(folders) > 1:
+            return _newest(history, table)
+        return history.drop("version").where(table.alive)
 
     def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
         """The current rows of a keyed table whose key occurs in ``keys``."""
-        history = self._history(table, _versions_of(table, self.versions()))
+        history = self._history(table, _folders_of(table, self.versions()))
         keys = broadcast_if_small(keys.select(*table.key), keys.count())
         return _newest(history.join(keys, list(table.key), "left_semi"), table)
 
@@ -81,37 +87,59 @@ class Store:
         version = self.versions()
         staging = f"{self.path}/staging-{uuid.uuid4().hex}"
 
+        def stage(table: Table, rows: DataFrame, name: str) -> DataFrame:
+            folder = f"{staging}/table={name}"
+            rows.write.partitionBy(*table.partitioned_by).parquet(folder)
+            return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
         def write(table: Table, rows: DataFrame) -> DataFrame:
             fields = StructType.fromDDL(table.schema)
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in fields))
-            if table.key and version > 0 and version % SNAPSHOT_INTERVAL == 0:
-                history = self._history(table, _versions_of(table, version))
-                rows = _newest(history.union(rows.withColumn("version", F.lit(version))), table)
-            return write_table(rows, f"{staging}/table={table.name}")
+            still_read = _folders_of(table, version + 1)
+            retired = [folder for folder in _folders_of(table, version) if folder not in still_read]
+            if table.replaced or not retired:
+                return stage(table, rows, table.name)
+            history = self._history(table, retired)
+            if table.key:
+                everything = history.union(rows.withColumn("version", F.lit(version)))
+                return stage(table, _newest(everything, table), table.name)
+            rows = stage(table, rows, table.name)
+            run = history.drop("version").union(rows).hint("rebalance", *table.partitioned_by)
+            stage(table, run, f"{table.name}-merged")
+            return rows
 
         yield write
         publish_folder(self.spark, staging, f"{self.path}/version={version}")
 
-    def _history(self, table: Table, versions: range) -> DataFrame:
+    def _history(self, table: Table, folders: list[str]) -> DataFrame:
         schema = f"{table.schema}, version int"
-        if not versions:
+        if not folders:
             return local_frame(self.spark, [], schema)
-        folders = [f"{self.path}/version={number}/table={table.name}" for number in versions]
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("table")
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.select(*StructType.fromDDL(schema).names)
 
 
-def _versions_of(table: Table, committed: int) -> range:
-    """The versions that may hold current rows of the table."""
+def _folders_of(table: Table, committed: int) -> list[str]:
+    """The folders that hold the table's current rows after that many commits."""
     last = max(committed - 1, 0)
-    if table.replaced:
-        return range(last, committed)
-    return range(last - last % SNAPSHOT_INTERVAL if table.key else 0, committed)
+    if table.replaced or table.key:
+        first = last if table.replaced else last - last % SNAPSHOT_INTERVAL
+        return [f"version={number}/table={table.name}" for number in range(first, committed)]
+    folders = []
+    while committed:
+        run = 1
+        while committed % (run * SNAPSHOT_INTERVAL) == 0:
+            run *= SNAPSHOT_INTERVAL
+        folders.append(f"version={committed - 1}/table={table.name}{'-merged' * (run > 1)}")
+        committed -= run
+    return folders
 
 
 def _newest(history: DataFrame, table: Table) -> DataFrame:
     age = F.rank().over(Window.partitionBy(*table.key).orderBy(F.desc("version")))
-    return history.withColumn("_age", age).where("_age = 1").drop("_age", "version")
+    newest = history.withColumn("_age", age).where("_age = 1").drop("_age", "version")
+    return newest.where(table.alive)
 
 
 # The record of input files that a store has taken in.

@@ -1,48 +1,84 @@
 """Lines of text, from text files or from a Parquet table in which they were landed.
 
-A path that ends in ``.parquet`` is such a table, with ``line_id``, ``file_id`` and ``line_text``.
-Any other path is a UTF-8 text file, a folder or a glob of them; ``file_id`` is then the file's URI.
+Such a table has ``line_id``, ``file_id`` and ``line_text``. Text is a UTF-8 file, a folder or a glob
+of them; ``file_id`` is then the file's URI.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ambit.operators.ordering import running_totals
 from ambit.operators.skew import lookup_join
 from ambit.runtime import materialize_columns
 
+FORMATS = ("text", "parquet")
+# How a Parquet file begins: its magic word, and the first field of a page header or the footer.
+PARQUET_START = "PAR1\x15"
 
-def is_table(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
 
+class Input(NamedTuple):
+    """A path and which of the ``FORMATS`` it has."""
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id`` and ``line_text`` of every line, empty ones included, in no particular order."""
-    if is_table(path):
-        return spark.read.parquet(path).select("file_id", "line_text")
-    return spark.read.text(path).selectExpr("_metadata.file_path AS file_id", "value AS line_text")
+    path: str
+    format: str
+
+
+# A bare path is a table if its name ends in ``.parquet``, and text otherwise.
+Source = Input | str
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines with a unique ``line_id`` that ascends by file name and then by place in the file.
+def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """A table as it is, or the lines of text files with the ``place`` that orders them.
 
-    Large files are still read in parallel: each split numbers its own lines and is then shifted by
-    the number of lines in the splits before it.
+    Reading Parquet files as text fails, since it would give nonsense.
     """
-    if is_table(path):
-        return spark.read.parquet(path).select("line_id", "file_id", "line_text")
-    lines = materialize_columns(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file_id",
-            "concat(_metadata.file_path, chr(0), lpad(_metadata.file_block_start, 19, '0')) split",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
+    if isinstance(source, str):
+        source = Input(source, "parquet" if source.rstrip("/").endswith(".parquet") else "text")
+    if source.format not in FORMATS:
+        raise ValueError(f"the format must be one of {FORMATS}, not {source.format!r}")
+    if source.format == "parquet":
+        return spark.read.parquet(source.path)
+    file, line = F.col("_metadata.file_path"), F.col("value")
+    refusal = F.raise_error(F.concat(file, F.lit(" is a Parquet file; give its format as parquet")))
+    split = F.concat(file, F.lit("\0"), F.lpad("_metadata.file_block_start", 19, "0"))
+    return spark.read.text(source.path).select(
+        F.struct(split.alias("split"), F.monotonically_increasing_id().alias("serial")).alias("place"),
+        file.alias("file_id"),
+        F.when(line.startswith(PARQUET_START), refusal).otherwise(line).alias("line_text"),
     )
-    splits = lines.groupBy("split").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
+
+
+def read_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """``file_id`` and ``line_text`` of every line, empty ones included, in no particular order."""
+    return read_source(spark, source).select("file_id", "line_text")
+
+
+def read_ordered_lines(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines with their ``line_order``."""
+    lines = read_source(spark, source)
+    return lines.select(line_order(lines), "file_id", "line_text")
+
+
+def line_order(lines: DataFrame) -> Column:
+    """A table's ``line_id``, or the ``place`` of a line of text that has not been numbered yet."""
+    return F.col("line_id" if "line_id" in lines.columns else "place")
+
+
+def store_numbered(rows: DataFrame, after: int = 0) -> DataFrame:
+    """Store what was made of all lines of some files, with a ``line_id`` if they have none yet.
+
+    Ids follow ``after`` without gaps, by file name and then by line. Large files are still read in
+    parallel: each split numbers its own lines and is shifted by the lines in the splits before it.
+    """
+    rows = materialize_columns(rows)
+    if "line_id" in rows.columns:
+        return rows
+    rows = rows.select("*", "place.*").drop("place")
+    splits = rows.groupBy("split").agg(F.count("*").alias("n"), F.max("serial").alias("last"))
     shifts = running_totals(splits, "split", {"lines_so_far": F.col("n")}).selectExpr(
-        "split", "lines_so_far - last AS shift"
-    )
-    return lookup_join(lines, shifts, ["split"]).selectExpr(
-        "serial + shift AS line_id", "file_id", "line_text"
+        "split", f"{after} + lines_so_far - last AS shift"
     )
+    numbered = lookup_join(rows, shifts, ["split"]).selectExpr("serial + shift AS line_id", "*")
+    return numbered.drop("split", "serial", "shift")

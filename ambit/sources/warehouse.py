@@ -2,15 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from ambit.operators.skew import lookup_join
-
 
 def ordered_parts(
     lines: DataFrame, orders: DataFrame, customers: DataFrame, nations: DataFrame
 ) -> DataFrame:
     """``nation_name``, ``product`` and ``customer_id`` of each line with a positive quantity.
 
-    Lines that do not lead to a nation are left out. A huge order or customer causes no skew.
+    Lines that do not lead to a nation are left out. Each table is scanned once; Spark broadcasts
+    the sides that it finds small, and splits the rows of a huge order or customer.
     """
     nations = nations.selectExpr("n_nationkey AS nation_id", "n_name AS nation_name")
     customers = customers.selectExpr("c_custkey AS customer_id", "c_nationkey AS nation_id")
@@ -18,6 +17,5 @@ def ordered_parts(
     lines = lines.where("l_quantity > 0 AND NOT isnan(l_quantity) AND l_partkey IS NOT NULL")
     lines = lines.selectExpr("l_orderkey AS order_id", "l_partkey AS product")
 
-    customers = lookup_join(customers, nations, ["nation_id"], "inner").drop("nation_id")
-    orders = lookup_join(orders, customers, ["customer_id"], "inner")
-    return lookup_join(lines, orders, ["order_id"], "inner").drop("order_id")
+    buyers = orders.join(customers.join(nations, "nation_id"), "customer_id")
+    return lines.join(buyers, "order_id").select("nation_name", "product", "customer_id")

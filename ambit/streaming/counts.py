@@ -1,7 +1,7 @@
 """Popularity and word counts over streams.
 
 A customer counts once however long ago they last bought a product, so pairs are never forgotten.
-On a cluster, keep that state in RocksDB rather than on the heap.
+That state lives in RocksDB rather than on the heap, unless the session has chosen a state store.
 """
 
 from datetime import timedelta
@@ -28,7 +28,11 @@ DAILY_POPULARITY = Table(
     "sale_date date, product string, popularity bigint, n_late_lines bigint",
     key=("sale_date", "product"),
 )
-DAILY_PAIRS = Table("daily_pairs", "sale_date date, product string, customer_id bigint")
+DAILY_PAIRS = Table(
+    "daily_pairs",
+    "sale_date date, product string, customer_id bigint",
+    partitioned_by=("sale_date",),
+)
 LATE_LINES = Table(
     "late_lines", "sale_date date, product string, arrived_at timestamp_ntz, line_text string"
 )

@@ -7,6 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ambit.sources.store import Store, Table, Writer
 
+# State that is never evicted must not live on the heap. A session's own choices come first.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Applies one micro-batch: reads what it needs from the store and writes the changes.
 Update = Callable[[DataFrame, Store, Writer], None]
 
@@ -22,6 +30,9 @@ def events(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _writer(stream: DataFrame, folder: str) -> DataStreamWriter:
+    settings = stream.sparkSession.conf
+    for key, value in STATE_DEFAULTS.items():
+        settings.set(key, settings.get(key, value))
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
 
 

@@ -65,6 +65,34 @@ def coreset(points: list[tuple], size: int) -> list[tuple]:
     return [(*points[pick][:2], weight) for pick, weight in zip(picks, weights, strict=True)]
 
 
+def zones(vectors, radius, min_points, min_share):
+    """Yield each position, whether it is dense, and the first dense position of its zone."""
+    between = matrix(vectors, vectors)
+    counts = (between <= radius).sum(axis=1)
+    dense = (counts >= min_points) & (counts / len(between) >= min_share)
+    to_dense = np.where(dense & (between <= radius), between, np.inf)
+    names = np.arange(len(between))
+    while (names[dense] != (lower := np.where(to_dense < np.inf, names, 2**62).min(1))[dense]).any():
+        names = lower
+    for place, nearest in enumerate(to_dense.argmin(axis=1)):
+        in_zone = to_dense[place, nearest] < np.inf
+        yield place, bool(dense[place]), int(names[nearest]) if in_zone else None
+
+
+def mean_silhouettes(vectors, owners) -> dict:
+    between, groups = matrix(vectors, vectors), np.unique(owners).tolist()
+
+    def silhouette(place: int) -> float:
+        own = between[place, owners == owners[place]]
+        others = [between[place, owners == g].mean() for g in groups if g != owners[place]]
+        if own.size == 1 or not others:
+            return 0.0
+        a, b = own.sum() / (own.size - 1), min(others)
+        return (b - a) / (max(a, b) or 1)
+
+    return {g: np.mean([*map(silhouette, np.flatnonzero(owners == g))]) for g in groups}
+
+
 def _radius(gaps: np.ndarray, weights, z: int) -> float:
     order = np.argsort(-gaps)
     beyond = np.cumsum(np.broadcast_to(weights, gaps.shape)[order]) > z

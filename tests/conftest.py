@@ -30,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -80,6 +82,8 @@ def tiny_limits(monkeypatch):
         "skew.HOT_KEY_SAMPLE": 0.5,
         "ordering.SLICE_ROWS": 10,
         "counting.baskets.BASKET_PART": 4,
+        "counting.baskets.TILE_WORDS": 30,
+        "counting.baskets.COMPARED_AT_ONCE": 7,
         "spatial.join.MIN_REGION_ROWS": 10,
         "spatial.routing.TILE_ROWS": 15,
         "spatial.balls.BROADCAST_NUMBERS": 140,

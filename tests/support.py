@@ -23,14 +23,16 @@ def for_queries(*queries):
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 @contextmanager

@@ -58,7 +58,7 @@ def test_coreset_kcenter_job(answer, data_dir):
     for row in rows:
         assert row["n_points"] == len(points)
         check_centers(points, row["centers"], row["objective"], 9, 200, 24)
-        assert row["initial_guess"] <= row["objective"]
+        assert row["initial_guess"] <= brute.optimum_at_least(vectors_of(points), 9, 200)
         if row["initial_guess"]:
             assert row["final_guess"] == row["initial_guess"] * 2 ** (row["n_guesses"] - 1)
 
@@ -194,6 +194,16 @@ def test_approx_ball_weights(answer, data_dir):
         assert abs(row["weight_estimate"] - true) <= max(0.1 * true, 0.005 * len(x), 1)
 
 
+@for_queries(coverage.cluster_silhouette)
+def test_cluster_silhouette(answer, data_dir):
+    ranked = f"SELECT center_id, v FROM {assigned_sql('current')} ORDER BY distance DESC, point_id"
+    members, rows = fetch(data_dir, ranked)[100:], answer.collect()
+    owners = np.array([center_id for center_id, _ in members])
+    true = brute.mean_silhouettes([v for _, v in members], owners) if members else {}
+    assert {row.center_id: row.silhouette_estimate for row in rows} == pytest.approx(true, abs=0.01)
+    assert all(row.n_points == (owners == row.center_id).sum() for row in rows)
+
+
 @for_queries(coverage.approx_objective)
 def test_approx_objective(answer, data_dir):
     ranked = f"SELECT plan_name, list(distance ORDER BY distance DESC) FROM {assigned_sql()}"

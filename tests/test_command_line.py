@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from ambit.cli import main
+from ambit.runtime import OUTPUT_SETTING, shared_folder
 from tests import brute_force as brute
-from tests.support import stop_at_commit, tuples
+from tests.support import records, session_settings, stop_at_commit, tuples
 
 INVOICES = """\
 1,B7,MUG,2,2024-01-02 10:00:00,1.5,11,Orsenia
@@ -46,7 +47,12 @@ def text_of(folder: Path) -> list[str]:
 def test_popularity_listing(spark, run, tmp_path):
     run("popularity 4 0 Orsenia IN --output OUT", {"day.csv": INVOICES})
     summary = (tmp_path / "OUT/summary.txt").read_text()
-    assert summary == "Number of rows = 8\nProduct-Customer Pairs = 3\n"
+    assert summary.splitlines() == [
+        "Number of rows = 8",
+        "Product-Customer Pairs = 3",
+        "Rejected lines = 2",
+        "Rejected as bad_shape = 2",
+    ]
     report = text_of(tmp_path / "OUT/report")
     assert report == ["Product: A1 Popularity: 1;", "Product: B7 Popularity: 2;"]
     rejected = spark.read.parquet(f"{tmp_path}/OUT/rejected").select("line_text", "fault")
@@ -78,6 +84,8 @@ def test_kcenter(spark, run, tmp_path):
     assert [float(printed[label]) for label in labels] == [*brute.search_figures(tried), objective]
     assert "Time of solver (ms)" in printed
     assert spark.read.parquet(f"{tmp_path}/OUT/rejected").count() == 2
+    centers = spark.read.parquet(f"{tmp_path}/OUT/centers").orderBy("center_rank").collect()
+    assert [tuple(row.v) for row in centers] == [POINTS[place] for place in tried[-1].chosen]
 
 
 def test_kcenter_per_file(spark, run, tmp_path):
@@ -128,6 +136,89 @@ def test_stores_grow_by_the_new_files_only(run, job, text, once, twice):
     assert list(run(f"{job} IN STORE", {"a.txt": text}).values()) == twice
 
 
+def test_both_strategies_are_listed_under_their_names(run, tmp_path):
+    run("popularity 4 0 Orsenia IN --strategy both --output OUT", {"day.csv": INVOICES})
+    listing = ["Product: A1 Popularity: 1;", "Product: B7 Popularity: 2;"]
+    heading = ["Number of rows = 8", "Product-Customer Pairs = 3"]
+    assert text_of(tmp_path / "OUT/report") == [*heading, "by_partition:", *listing, "salted:", *listing]
+    assert list(run("popularity 4 1 all IN --strategy by-partition", {}))[-1].startswith("Product B7")
+
+
+@pytest.mark.parametrize(
+    "job, text", [("load-invoices", INVOICES), ("load-points", "x\n1,2\n3,4\n")], ids=["invoices", "points"]
+)
+def test_line_ids_stay_unique_and_fixed_across_deliveries(spark, run, tmp_path, job, text):
+    (tmp_path / "LATER").mkdir()
+    (tmp_path / "LATER/m.txt").write_text(text)
+    run(f"{job} IN STORE", {"m.txt": text})
+    run(f"{job} IN STORE", {"a.txt": text})
+    run(f"{job} LATER STORE", {})
+    folders = f"{tmp_path}/STORE/version=*/table={{{job.removeprefix('load-')},quarantine}}"
+    lines = spark.read.schema("line_id bigint, file_id string").parquet(folders)
+    names = [name for name in ("IN/m.txt", "IN/a.txt", "LATER/m.txt") for _ in text.splitlines()]
+    found = [(line_id, uri.split(f"{tmp_path.name}/")[1]) for line_id, uri in sorted(tuples(lines))]
+    assert found == list(enumerate(names, start=1))
+
+
+def test_a_resumed_run_equals_a_fresh_one_after_an_earlier_file_is_added(spark, run, tmp_path):
+    near, far = [(0, 0), (0, 1), (1, 0), (2, 2)], [(900, 0), (900, 1), (901, 0), (902, 2)]
+    run("resumable-kcenter IN 2 0 STORE", {"m.txt": spelled(near)})
+    run("resumable-kcenter IN 2 0 STORE", {"a.txt": "x\n" + spelled(far)})
+    run("resumable-kcenter IN 2 0 FRESH", {})
+    resumed, fresh = (f"{tmp_path}/{name}/report" for name in ("STORE/runs/1", "FRESH/runs/0"))
+    (row,) = records(spark.read.parquet(resumed))
+    assert [row] == records(spark.read.parquet(fresh)) and row["center_ids"] == [3, 7]
+
+
+@pytest.mark.parametrize(
+    "command, text, n_kept",
+    [("popularity 2 0 Pelloria IN", INVOICES, 1), ("coreset-kcenter IN 3 1 2", spelled(POINTS) + "x\n1\n", 10)],
+    ids=["popularity", "coreset"],
+)
+def test_one_copy_is_stored_with_only_what_counts(spark, run, tmp_path, command, text, n_kept):
+    scratch = Path(shared_folder(spark).removeprefix("file:")) / "ambit"
+    before = set(scratch.glob("*"))
+    run(command, {"day.txt": text})
+    (copy,) = set(scratch.glob("*")) - before
+    rows = spark.read.parquet(str(copy)).collect()
+    assert [row.line_text for row in rows if not row.fault] == [None] * n_kept
+    assert sorted(row.line_text for row in rows if row.fault) == sorted(text.splitlines()[-2:])
+
+
+def test_a_cut_off_first_line_is_rejected_and_counted(run, tmp_path):
+    printed = run("kcenter IN 3 1", {"p.csv": "40.7\n" + spelled(POINTS)})
+    assert (printed["Number of points"], printed["Rejected as wrong_dimension"]) == ("10", "1")
+
+
+@pytest.mark.parametrize(
+    "command", ["popularity 1 0 all IN", "kcenter IN 1 0", "kcenter-per-file IN 1 0", "coreset-kcenter IN 1 0 1"]
+)
+def test_a_strict_job_reports_nothing_after_a_bad_line(run, tmp_path, command):
+    with pytest.raises(ValueError, match="unusable lines"):
+        run(f"{command} --strict --output OUT", {"p.csv": "1,2\nx\n"})
+    assert [path.name for path in (tmp_path / "OUT").iterdir()] == ["rejected"]
+
+
+def test_parquet_without_its_suffix_needs_its_format(spark, run, tmp_path):
+    spark.range(3).selectExpr("id line_id", "id file_id", "'a b' line_text").write.parquet(f"{tmp_path}/T")
+    with pytest.raises(Exception, match="is a Parquet file"):
+        run("word-count 1 T", {})
+    assert run("word-count 1 T --format parquet", {})["Number of documents"] == "3"
+
+
+def test_results_go_to_the_configured_folder(spark, run, tmp_path):
+    with session_settings(spark, {OUTPUT_SETTING: f"{tmp_path}/results"}):
+        output = Path(run("word-count 1 IN", {"verse.txt": "a"})["Output"])
+    assert output.parent == tmp_path / "results/word-count" and (output / "summary.txt").exists()
+
+
+def test_withdrawing_a_file(spark, run, tmp_path):
+    good, jugs = (INVOICES.splitlines(keepends=True)[line] for line in (0, 5))
+    assert run("add-invoices IN STORE", {"a.txt": good, "b.txt": good + jugs}) == {"Products": "2"}
+    printed = run(f"withdraw-invoices STORE file:{tmp_path}/IN/b.txt file://{tmp_path}/IN/b.txt", {})
+    assert printed == {"Files withdrawn": "1", "Products": "1"}
+
+
 def test_an_earlier_output_is_never_overwritten(run, tmp_path):
     run("word-count 1 IN --output OUT", {"verse.txt": "a"})
     with pytest.raises(Exception, match="already exists"):
@@ -142,6 +233,11 @@ def test_an_earlier_output_is_never_overwritten(run, tmp_path):
         "popularity 4 0 Orsenia",
         "popularity 0 0 Orsenia in",
         "popularity 4 -1 Orsenia in",
+        "popularity 4 0 all in --strategy fastest",
+        "word-count 4 in --strategy both",
+        "word-count 4 in --format csv",
+        "adoption-kcenter in 0 1",
+        "withdraw-invoices store",
         "word-count 4",
         "word-count 4 in extra",
         "kcenter in 0 1",

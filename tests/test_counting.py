@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ambit.operators.counting import baskets as basket_counts
 from ambit.operators.counting import sketches
 from ambit.operators.counting.baskets import bought_together
 from ambit.operators.ordering import running_totals, top_per_group
@@ -41,18 +42,26 @@ def test_top_per_group_above_the_built_in_limit(spark):
         assert_rows(top_per_group(rows, ["key"], ["value"], 4), expected)
 
 
-def test_lookup_join_keeps_hot_cold_and_unmatched_rows(spark, tiny_limits):
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_lookup_join_of_hot_cold_and_unmatched_rows(spark, tiny_limits, how):
     names, rows = {key: f"key {key}" for key in (0, 1, 2, 3, 99)}, [*SKEWED, (None, 5)]
     joined = lookup_join(
         frame(spark, "key int, value bigint", rows),
         frame(spark, "key int, name string", names.items()),
         ["key"],
+        how,
     )
-    assert_rows(joined, [(key, value, names.get(key)) for key, value in rows])
+    kept = [(key, value) for key, value in rows if how == "left" or key in names]
+    assert_rows(joined, [(key, value, names.get(key)) for key, value in kept])
 
 
-@pytest.mark.parametrize("n_wholesalers", [1, 14])
-def test_products_that_only_wholesalers_link(spark, tiny_limits, n_wholesalers):
+@pytest.mark.parametrize("n_wholesalers", [1, 30, 70])
+def test_huge_baskets_are_never_expanded(spark, tiny_limits, monkeypatch, n_wholesalers):
+    def count_links(coded, sizes, expand=basket_counts._count_links):
+        assert coded.groupBy("customer_id").count().where("count > 4").isEmpty()
+        return expand(coded, sizes)
+
+    monkeypatch.setattr(basket_counts, "_count_links", count_links)
     rng, products = random.Random(n_wholesalers), [f"P{number}" for number in range(80)]
     baskets = [rng.sample(products, 45) for _ in range(n_wholesalers)]
     baskets += [rng.sample(products[:30], rng.randint(1, 4)) for _ in range(25)]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from ambit.operators.clustering.disk_cover import greedy_cover
 from ambit.operators.clustering.kcenter import solve_sets
 from ambit.operators.clustering.radius_search import Problem
+from ambit.operators.clustering.silhouette import mean_silhouettes
 from ambit.operators.clustering.traversal import traverse_groups, traverse_table
+from ambit.operators.clustering.zones import dense_zones
 from ambit.operators.groups import as_one_group, locations
 from ambit.operators.spatial import balls, extent
 from ambit.operators.spatial.nets import cover_at_radius
@@ -15,7 +17,7 @@ from ambit.operators.spatial.pairs import closest_pair
 from ambit.plans.kcenter import solve_whole
 from ambit.runtime import materialize
 from tests import brute_force as brute
-from tests.support import assert_rows, counted_jobs, points_frame, session_settings, tuples
+from tests.support import assert_rows, counted_jobs, frame, points_frame, session_settings, tuples
 
 RNG = np.random.default_rng(3)
 ANGLES = RNG.permutation(240) * 2 * np.pi / 240
@@ -127,6 +129,23 @@ def test_grid_operators_work_or_refuse_in_seven_dimensions(spark):
         cover_at_radius(points, 2.0, 7)
 
 
+def test_a_long_spiral_is_one_zone_and_strays_join_none_together(spark):
+    turns, rng = np.sqrt(np.linspace(1, 900, 2_000)), np.random.default_rng(15)
+    x = rng.permutation(np.r_[np.c_[np.cos(turns), np.sin(turns)] * turns[:, None], rng.normal(0, 25, (700, 2))])
+    assert_rows(dense_zones(points_frame(spark, x), 0.8, 6, 0.001, 2), brute.zones(x, 0.8, 6, 0.001))
+
+
+def test_silhouettes_of_tight_blobs_with_far_strays(spark):
+    rng = np.random.default_rng(16)
+    blobs = [(0, 0, 0.02, 900), (0, 300, 1, 12), (1, 0.3, 0.2, 500), (1, 5, 0.1, 500), (2, 9, 0, 1)]
+    x = np.vstack([rng.normal(middle, width, (n, 2)) for _, middle, width, n in blobs])
+    owners = np.repeat([blob[0] for blob in blobs], [blob[-1] for blob in blobs])
+    rows = zip(range(len(x)), x.tolist(), owners.tolist())
+    members = frame(spark, "point_id bigint, v array<double>, group_id bigint", rows)
+    found = dict(tuples(mean_silhouettes(members, 2).drop("n_points")))
+    assert found == pytest.approx(brute.mean_silhouettes(x, owners), abs=0.01)
+
+
 def solution(x: np.ndarray, k: int, z: int) -> tuple:
     tried = brute.guesses(x, [1] * len(x), k, z)
     figures = brute.objective(x, x[tried[-1].chosen], z), float(brute.matrix(x, x).max())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ambit.functions.parsing import parse_decimals, parse_integer, parse_price, parse_timestamp
 from ambit.functions.text import split_words, utf16_length
-from ambit.sources.text import read_lines, read_numbered_lines
+from ambit.sources.text import read_lines, read_ordered_lines, store_numbered
 from tests.support import frame, session_settings, tuples
 
 
@@ -65,7 +65,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path, tiny_li
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress("päcked\n".encode()))
     expected = ["first", "", "last without a break", *long, "päcked"]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        lines = read_numbered_lines(spark, str(tmp_path)).select("line_id", "line_text")
+        lines = store_numbered(read_ordered_lines(spark, str(tmp_path))).drop("file_id")
         assert sorted(tuples(lines)) == list(enumerate(expected, start=1))
         unordered = read_lines(spark, str(tmp_path))
         assert sorted(row.line_text for row in unordered.collect()) == sorted(expected)

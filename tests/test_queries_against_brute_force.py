@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from ambit.queries import clustering, coverage, popularity
+from ambit.queries import clustering, coverage, geometry, popularity
 from ambit.queries.ingestion import POINT_LINES_SQL
+from ambit.queries.sql_views import BOUGHT_SQL
 from tests import brute_force as brute
 from tests.support import assert_rows, connect, for_queries, records
 from tests.table_points import EMBEDDINGS, PICKUPS, SENSORS, WEIGHTED, point_sets, vectors_of
@@ -130,7 +131,28 @@ def expect_product_cover(data_dir):
         yield rank, best, len(gained), len(reached)
 
 
+def expect_adoption_clusters(data_dir):
+    dated = f"SELECT product, customer_id, ts::DATE FROM {BOUGHT_SQL} WHERE ts IS NOT NULL"
+    with connect(data_dir) as connection:
+        sales = connection.sql(f"{dated} ORDER BY 3 DESC").fetchall()
+    firsts, days = defaultdict(dict), sorted({day for *_, day in sales})
+    for product, customer, day in sales:
+        firsts[product][customer] = day
+    if names := sorted(firsts):
+        x = np.array([[np.mean([d <= day for d in firsts[n].values()]) for day in days] for n in names])
+        (_, _, *search), chosen, quality = full_report([(0, v) for v in x], 10, 100)
+        yield *x.shape, *search, [names[place] for place in chosen], *quality[:2]
+
+
+def expect_zones(data_dir):
+    for points in point_sets(data_dir, PICKUPS).values():
+        for place, dense, zone in brute.zones(vectors_of(points), 0.00205, 5, 0.001):
+            yield points[place][0], dense, None if zone is None else points[zone][0]
+
+
 EXPECTED = {
+    clustering.kcenter_high_dimension_job: expect_adoption_clusters,
+    geometry.dense_zones: expect_zones,
     clustering.kcenter_per_file_job: expect_per_file,
     clustering.kcenter_whole_table_job: expect_whole_table,
     clustering.coreset_kcenter_resumable_job: expect_resumable,
@@ -147,6 +169,7 @@ EXPECTED = {
 }
 
 WITH_LARGE_PATH = [
+    geometry.dense_zones,
     clustering.kcenter_per_file_job,
     clustering.kcenter_whole_table_job,
     clustering.coreset_kcenter_resumable_job,

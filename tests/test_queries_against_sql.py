@@ -7,6 +7,7 @@ from tests.support import assert_matches_sql, for_queries
 SQL = {
     popularity.popularity_listing_job: popularity.POPULARITY_LISTING_SQL,
     popularity.popularity_top_job: popularity.POPULARITY_TOP_SQL,
+    popularity.popularity_strategies_job: popularity.POPULARITY_BY_STRATEGY_SQL,
     popularity.purchases_in_country: popularity.PURCHASES_IN_COUNTRY_SQL,
     popularity.product_customer_pairs: popularity.PRODUCT_CUSTOMER_PAIRS_SQL,
     popularity.product_popularity: popularity.PRODUCT_POPULARITY_SQL,
@@ -37,6 +38,7 @@ SQL = {
     ingestion.point_files_check: ingestion.POINT_FILES_CHECK_SQL,
     ingestion.point_files_load: ingestion.LOADED_POINTS_SQL,
     ingestion.popularity_merge: ingestion.POPULARITY_CHANGES_SQL,
+    ingestion.popularity_withdrawal_job: ingestion.POPULARITY_LOSSES_SQL,
     ingestion.word_count_merge: ingestion.WORD_AND_FILE_COUNTS_SQL,
     geometry.pairwise_distances: geometry.PAIRWISE_DISTANCES_SQL,
     geometry.radius_pairs: geometry.RADIUS_PAIRS_SQL,

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambit.operators.clustering.coreset import coreset_of_files
-from ambit.plans import assignments, coreset_kcenter, loads, merges
+from ambit.plans import assignments, coreset_kcenter, loads, merges, withdrawals
 from ambit.queries.coverage import ASSIGNMENT_MOVES_SQL
-from ambit.queries.ingestion import WORD_AND_FILE_COUNTS_SQL
+from ambit.queries.ingestion import POPULARITY_LOSSES_SQL, WORD_AND_FILE_COUNTS_SQL
 from ambit.queries.popularity import PRODUCT_POPULARITY_SQL
 from ambit.queries.tables import bought, depots, pickups, table
-from ambit.sources.store import Store, Table
+from ambit.sources.invoices import check_invoice_files
+from ambit.sources.store import Store, Table, _folders_of
 from tests.support import assert_matches_sql, assert_rows, frame, stop_at_commit, tuples
 
 LOADS = {"invoice_feed": loads.load_invoices, "point_files": loads.load_points}
@@ -23,7 +24,7 @@ def store(spark, tmp_path) -> Store:
 def test_table_kinds_across_snapshots(spark, store, monkeypatch):
     monkeypatch.setattr("ambit.sources.store.SNAPSHOT_INTERVAL", 2)
     schema = "name string, n bigint"
-    log, last = Table("log", schema), Table("last", schema, replaced=True)
+    log, last = Table("log", schema, partitioned_by=("name",)), Table("last", schema, replaced=True)
     totals = Table("totals", schema, key=("name",))
     batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [], [("a", 4), ("a", 1)]]
     for batch in batches:
@@ -37,6 +38,28 @@ def test_table_kinds_across_snapshots(spark, store, monkeypatch):
     assert_rows(store.read(totals), [("a", 8), ("b", 1), ("c", 5)])
     assert_rows(store.read(totals, versions=2), [("a", 3), ("b", 1)])
     assert all("version=4" in path for path in store.read(totals).inputFiles())
+    opened = {path.split("store/")[1].rpartition("/")[0] for path in store.read(log).inputFiles()}
+    merged = {f"version=3/table=log-merged/name={name}" for name in "abc"}
+    assert opened == merged | {"version=4/table=log/name=a"}
+
+
+@pytest.mark.parametrize("batches, folders", [(15, 15), (16, 1), (100, 10), (100_000, 25)])
+def test_a_long_log_is_read_from_few_folders(batches, folders):
+    assert len(_folders_of(merges.PAIRS, batches)) == folders
+
+
+def test_withdrawals_with_a_stop_repeats_and_a_snapshot(spark, odd_tables, store, monkeypatch):
+    monkeypatch.setattr("ambit.sources.store.SNAPSHOT_INTERVAL", 2)
+    lines = table(spark, odd_tables, "invoice_feed")
+    faulty = check_invoice_files(lines).where("NOT passed")
+    withdrawals.add_files(lines, store)
+    with stop_at_commit(1):
+        withdrawals.withdraw_files(faulty, store)
+    assert withdrawals.withdraw_files(faulty.orderBy("file_id").limit(1), store) == 1
+    assert withdrawals.withdraw_files(faulty.union(faulty), store) == faulty.count() - 1
+    withdrawals.add_files(lines, store)
+    assert_matches_sql(withdrawals.popularity_losses(store, 1), POPULARITY_LOSSES_SQL, odd_tables)
+    assert tuples(store.read(withdrawals.POPULARITY)) == [("A", 1)]
 
 
 @pytest.mark.parametrize("name", LOADS)
