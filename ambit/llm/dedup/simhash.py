@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ambit.kernels.graphs import local_roots
 from ambit.llm.batches import small_batches
-from ambit.llm.dedup.components import connected_components, local_roots
+from ambit.llm.dedup.components import connected_components
 from ambit.llm.dedup.survivors import identified_texts, seniority, store_numbered
 from ambit.operators.skew import lookup_join
 from ambit.runtime import materialize, task_count, with_min_partitions
@@ -79,7 +80,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     signed = texts.mapInArrow(sign, "doc_id bigint, text_key bigint, fingerprint bigint")
     signed = store_numbered(signed)
     distinct = materialize(
-        signed.groupBy("fingerprint").agg(F.min(seniority()).alias("first"), F.count("*").alias("n"))
+        signed.groupBy("fingerprint").agg(
+            F.min(seniority()).alias("first"), F.count("*").alias("n")
+        )
     )
     roots = connected_components(close_links(distinct.select("fingerprint"), radius))
     members = materialize(

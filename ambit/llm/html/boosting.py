@@ -65,7 +65,8 @@ def _leaf_numbers(inputs: np.ndarray, features: np.ndarray, thresholds: np.ndarr
 def _bin_edges(values: np.ndarray) -> np.ndarray:
     """Upper edges of the bins, from quantiles of all values and of the distinct ones."""
     shares = np.arange(BINS // 2) / (BINS // 2)
-    picked = [some[(shares * len(some)).astype(int)] for some in (np.sort(values), np.unique(values))]
+    ordered = np.sort(values), np.unique(values)
+    picked = [some[(shares * len(some)).astype(int)] for some in ordered]
     edges = np.unique(picked)[: BINS - 1]
     return np.pad(edges, (0, BINS - len(edges)), constant_values=np.inf)
 

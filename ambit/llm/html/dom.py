@@ -90,7 +90,7 @@ class Forest:
         self.page = np.cumsum(self.depth == 0) - 1
 
     def has(self, *names: str, inherited: bool = False) -> np.ndarray:
-        """Which nodes have one of the flags themselves or, if ``inherited``, through an ancestor."""
+        """Which nodes have one of the flags themselves or, if ``inherited``, by an ancestor."""
         flags = self.flags | self.above if inherited else self.flags
         return flags & sum(FLAGS[name] for name in names) != 0
 
@@ -103,15 +103,17 @@ class Forest:
 
 
 def _describe(tag: str, attributes: str) -> tuple[int, str, bool]:
-    """The flags and class of an element, and whether it is hidden. Inline ones have no flags."""
+    """The flags and class of an element, and whether its text is left out.
+
+    An inline element is no node and has no flags, so one that calls itself an advert is left out.
+    """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    flags = _BLOCKS.get(tag, FLAGS["box"] * ("-" in tag))
-    if flags:
-        names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        for word in _ATTRIBUTE_WORD.findall(names):
-            flags |= _CUES.get(word.lower(), 0)
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    cues = sum({_CUES.get(word.lower(), 0) for word in _ATTRIBUTE_WORD.findall(names)})
+    kind = _BLOCKS.get(tag, FLAGS["box"] * ("-" in tag))
     hidden = tag in _UNSEEN or "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
-    return flags, values.get("class", ""), bool(hidden)
+    is_inline_advert = not kind and cues & FLAGS["advert"]
+    return kind and kind | cues, values.get("class", ""), bool(hidden or is_inline_advert)
 
 
 class _PageReader:

@@ -1,4 +1,4 @@
-"""Main-text extraction: boosted trees score every DOM node, and the tree structure has the last word."""
+"""Main-text extraction: boosted trees score every DOM node, and decoding reconciles them."""
 
 from collections.abc import Iterator, Sequence
 

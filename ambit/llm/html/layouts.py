@@ -106,7 +106,8 @@ class Layout:
         return self.prose(6, 45) + self.random.choice(["", self.link(), "<button>OK</button>"])
 
     def advert(self) -> str:
-        return self.random.choice([self.prose(2, 30), self.link(12), self.prose(2, 20) + self.link()])
+        kinds = [self.prose(2, 30), self.link(12), self.prose(2, 20) + self.link()]
+        return self.random.choice(kinds)
 
     def share(self) -> str:
         return self.prose(1, 3) * self.chance(0.5) + self.menu()
@@ -139,7 +140,8 @@ class Layout:
             ).join(tags)
             for _ in self.several(1, 6)
         )
-        return self.caption() + (f"<ol>{entries}</ol>" if is_list else entries) + self.some(form=0.3)
+        thread = f"<ol>{entries}</ol>" if is_list else entries
+        return self.caption() + thread + self.some(form=0.3)
 
     def footer(self) -> str:
         lines = [self.prose(3, 35) for _ in self.several(1, 2)] + [self.some(menu=0.5)]
@@ -174,7 +176,8 @@ class Layout:
         if self.chance(0.85):
             title = self.block(self.random.choice(["h1"] * 4 + ["h2"]), self.phrase(1, 12))
             title = self.part("heading", title, 0.25)
-        tag, insets = self.random.choice(["p"] * 6 + ["div", ""]), self.random.choice([0, 0.15, 0.4])
+        tag = self.random.choice(["p"] * 6 + ["div", ""])
+        insets = self.random.choice([0, 0.15, 0.4])
         has_sections, blocks = self.chance(0.2), []
         for number, text in enumerate(paragraphs):
             if number and has_sections and self.chance(0.4):

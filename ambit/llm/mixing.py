@@ -112,7 +112,7 @@ def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:
 
 
 def _lowest_mix(sources: DataFrame, holds: Callable[[Row], bool]) -> Row:
-    """Bisect for the lowest exponent up to 1 from which on ``holds`` is true; 1 if there is none."""
+    """Bisect for the lowest exponent from which on ``holds`` is true; 1 if there is none."""
     low, high, steps = 0.0, 1.0, 2**HALVINGS_PER_PASS
     for _ in range(PASSES):
         step = F.explode(F.sequence(F.lit(0), F.lit(steps))).alias("step")

@@ -25,24 +25,30 @@ PENALTY = 1.0
 MAX_SWEEPS = 30
 TOLERANCE = 0.05
 FOLDS = 3
+EXCERPT_WORDS = (2, 4, 8, 16, 32)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Per feature a log-count ratio and a weight, 16 MB in all, and the sigmoid over the margin."""
+    """Per feature a log-count ratio and a weight, 16 MB in all, and the sigmoid over the margin.
+
+    A text without any known feature scores the ``prior``, the share of label 1.
+    """
 
     ratios: np.ndarray
     weights: np.ndarray
     slope: float
     intercept: float
+    prior: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """For each UTF-8 text, the probability of label 1."""
         rows, features = ngram_indicators(texts)
         values = self.ratios[features].astype(np.float64)
-        lengths = np.sqrt(np.bincount(rows, values * values, len(texts)) + DAMPING)
+        squares = np.bincount(rows, values * values, len(texts))
         sums = np.bincount(rows, values * self.weights[features], len(texts))
-        return _sigmoid(self.slope * sums / lengths + self.intercept)
+        chances = _sigmoid(self.slope * sums / np.sqrt(squares + DAMPING) + self.intercept)
+        return np.where(squares > 0, chances, self.prior)
 
 
 def fit_quality_model(
@@ -54,8 +60,9 @@ def fit_quality_model(
     """Learn from the whole ``text`` of documents whose ``doc_id`` has a ``label`` of 0 or 1.
 
     The examples are a sample, fixed by the hash of their ids, of at most ``max_examples`` documents
-    with at most ``max_indicators`` n-grams together, and half of each bound for either class. The
-    scores are corrected for the classes' shares among all labelled documents.
+    with at most ``max_indicators`` n-grams together, and half of each bound for either class. A
+    short excerpt of each is an example too, so that being short is not taken for a sign. The scores
+    are corrected for the classes' shares among all labelled documents.
 
     Null ids, other labels and ids with conflicting labels are left out. Of rows with the same id,
     the least text counts, and a null text is an empty one. Without examples of both classes there
@@ -74,23 +81,24 @@ def fit_quality_model(
     classes = examples["label"].to_numpy()
     if len(set(classes)) < 2:
         nothing = np.zeros(N_FEATURES, np.float32)
-        return QualityModel(nothing, nothing, 0.0, -np.inf if list(totals) == [0] else np.inf)
+        return QualityModel(nothing, nothing, 0.0, 0.0, float(list(totals) != [0]))
 
-    rows = np.empty(len(classes), object)
-    rows[:] = [row.values.to_numpy() for row in examples["features"]]
+    rows = np.concatenate([examples[name].to_numpy() for name in ("features", "excerpt")])
+    folds, classes = np.tile(np.arange(len(classes)) % FOLDS, 2), np.tile(classes, 2)
     margins = np.zeros(len(rows))
     for fold in range(FOLDS):
-        unseen = np.arange(len(rows)) % FOLDS == fold
+        unseen = folds == fold
         ratios, weights, bias = fit_machine(rows[~unseen], classes[~unseen])
         margins[unseen] = [_unit(ratios[row]) @ weights[row] + bias for row in rows[unseen]]
     ratios, weights, bias = fit_machine(rows, classes)
     slope, intercept = _fit_sigmoid(margins, classes)
-    prior = np.log(totals[1] / totals[0]) - np.log(classes.sum() / (1 - classes).sum())
-    return QualityModel(ratios, weights, slope, slope * bias + intercept + prior)
+    intercept += np.log(totals[1] / totals[0]) - np.log(classes.sum() / (1 - classes).sum())
+    prior = totals[1] / (totals[0] + totals[1])
+    return QualityModel(ratios, weights, slope, slope * bias + intercept, prior)
 
 
 def quality_score(spark: SparkSession, model: QualityModel, text: str | Column = "text") -> Column:
-    """The probability of label 1 for a whole text. Null and empty texts get the same score."""
+    """The probability of label 1 for a whole text. Null and blank texts get the prior."""
     shared = broadcast_model(spark, model)
 
     @F.arrow_udf("double")
@@ -107,22 +115,21 @@ def good_documents(docs: DataFrame, model: QualityModel, threshold: float) -> Da
 
 
 def _sample(docs: DataFrame, known: DataFrame, n_rows: int, n_indicators: int) -> pa.Table:
-    """``label`` and ``features`` of the first examples of each class. Only their texts are moved."""
+    """``label``, ``features`` and ``excerpt`` of the examples. Only their texts are moved."""
     bad, good = (known.where(known.label == label).orderBy("lot").limit(n_rows) for label in (0, 1))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, SLICE_BYTES):
-            rows, features = ngram_indicators(batch["text"])
-            offsets = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
-            listed = pa.ListArray.from_arrays(offsets, features)
-            yield batch.drop_columns("text").append_column("features", listed)
+            excerpts = pa.array([_excerpt(text) for text in batch["text"].to_pylist()])
+            listed = {"features": _listed(batch["text"]), "excerpt": _listed(excerpts)}
+            yield pa.record_batch({name: batch[name] for name in ("lot", "label")} | listed)
 
     described = materialize(
         docs.select(document_id(), text_bytes())
         .join(F.broadcast(bad.union(good)), "doc_id")
         .groupBy("lot", "label")
         .agg(F.min("text").alias("text"))
-        .mapInArrow(describe, "lot bigint, label int, features array<int>")
+        .mapInArrow(describe, "lot bigint, label int, features array<int>, excerpt array<int>")
     )
     so_far = F.sum(F.size("features")).over(Window.partitionBy("label").orderBy("lot"))
     within = described.select("lot", so_far.alias("so_far")).where(F.col("so_far") <= n_indicators)
@@ -130,6 +137,18 @@ def _sample(docs: DataFrame, known: DataFrame, n_rows: int, n_indicators: int) -
     return examples.sort_by([("label", "ascending"), ("lot", "ascending")])
 
 
+def _excerpt(text: bytes) -> bytes:
+    words = text.split()
+    middle, length = len(words) // 2, EXCERPT_WORDS[len(text) % len(EXCERPT_WORDS)]
+    return b" ".join(words[middle : middle + length])
+
+
+def _listed(texts: pa.Array) -> pa.ListArray:
+    rows, features = ngram_indicators(texts)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, features)
+
+
 def log_count_ratios(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Per feature: the log of its smoothed share of class 1 over that of class 0; 0 if unseen."""
     counts = np.zeros((2, N_FEATURES), np.float32)

@@ -16,7 +16,7 @@ from ambit.llm.tokens.encoder import Encoder
 from ambit.llm.tokens.files import read_token_files, write_token_files
 from ambit.llm.tokens.packing import cut_documents, pack
 from ambit.queries.tables import table
-from ambit.runtime import new_folder, with_min_partitions
+from ambit.runtime import output_folder, with_min_partitions
 from ambit.sources.store import Store
 
 MIXTURE = MixTarget(entropy=0.9999, max_epochs=1.5)
@@ -58,7 +58,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many secrets the base rules find, their digest, and the spans of all."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    scanned = scan_secrets(docs, Store(spark, new_folder(spark, "secret-ledger")))
+    scanned = scan_secrets(docs, Store(spark, output_folder(spark, "secret-ledger")))
     base = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
@@ -89,7 +89,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as seekable token files, and list what reading them back gives."""
-    folder = new_folder(spark, "token-files")
+    folder = output_folder(spark, "token-files")
     write_token_files(table(spark, data_dir, "documents"), Encoder(), folder)
     return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 

@@ -24,7 +24,7 @@ def units(rows: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """Candidates for the ``k`` nearest. Of equal vectors, only the k + 1 smallest ids can be one."""
+    """Candidates for the ``k`` nearest. Of equal vectors, only the k + 1 lowest ids can be one."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> None:
         keys = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()

@@ -50,7 +50,7 @@ class Encoder:
         return max(self.end_id, *self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all UTF-8 ``texts`` end to end, and the offsets at which they begin and end."""
+        """The ids of all UTF-8 ``texts`` end to end, and the offsets of their bounds."""
         data, offsets = flat_bytes(texts)
         cuts = _word_ends(data) if self._by_word else np.zeros(len(data) + 1, bool)
         cuts[offsets] = True

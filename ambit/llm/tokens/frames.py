@@ -82,7 +82,7 @@ class FrameReader:
         self.token_starts = np.append(0, np.cumsum(plain, dtype=np.int64)) // self._width
 
     def read(self, frames: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """The number and token ids of each of the ascending ``frames``; neighbours share a fetch."""
+        """Number and token ids of each of the ascending ``frames``. Neighbours share a fetch."""
         decompress = zstandard.ZstdDecompressor().decompress
         apart = (np.diff(frames) != 1) | (np.diff(self._offsets[frames] // READ_BYTES) != 0)
         for run in filter(len, np.split(frames, np.flatnonzero(apart) + 1)):

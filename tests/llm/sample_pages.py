@@ -19,7 +19,7 @@ MENU = f"<ul>{LINKS}</ul>"
 NOTICE = "We use cookies to improve this site. By going on, you agree to our use of them."
 ADVERT = "Try the new garden centre on Mill Road, open every day of the week."
 RIGHTS = "Copyright 2020 The Example Courier. All rights reserved."
-ABOUT = "The Courier has reported on the town and its harbour since 1887, and is owned by its staff."
+ABOUT = "The Courier has reported on the town and its harbour since 1887. Its own staff own it."
 OPINION = (
     "I have crossed that bridge every day for thirty years and I cannot see any difference at all,"
     " except that my taxes have gone up again. Somebody should look into where the money went."

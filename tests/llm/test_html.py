@@ -34,6 +34,7 @@ def model(request, spark, sample_tables):
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul>", "a\nb\nc\nd"),
         ("a<span hidden><span>x</span>y</span>b<div style='display: none'><p>z</div>c", "ab\nc"),
         ("<p>a<svg/>b<svg><text>x</text></svg><select><option>y</select></b></div>c", "abc"),
+        ("<p>a <span class='ad'>x</span><span class='comment'>b</span>", "a b"),
         ("a<p>b<a href='never closed", "a\nb"),
     ],
 )
@@ -69,7 +70,7 @@ def test_held_out_accuracy(model):
     sites = [Layout(words, seed) for seed in range(10**6, 10**6 + 300)]
     pages = [site.page([f"{site.phrase(3, 80)}." for _ in site.several(1, 20)]) for site in sites]
     found = extraction.extract([page for page, _ in pages], model)
-    pairs = [(set(text.split("\n")), set(main.split("\n"))) for text, (_, main) in zip(found, pages)]
+    pairs = [({*text.split("\n")}, {*main.split("\n")}) for text, (_, main) in zip(found, pages)]
     wrong = sum(len(block) for got, wanted in pairs for block in got ^ wanted)
     assert wrong < 0.02 * sum(len(main) for _, main in pages)
 

@@ -34,7 +34,8 @@ def test_a_repetition_limit_wins_over_the_entropy(spark):
 
 
 @pytest.mark.parametrize(
-    "target, exponent", [(MixTarget(), 0), (MixTarget(entropy=0.1), 1), (MixTarget(max_epochs=1), 1)]
+    "target, exponent",
+    [(MixTarget(), 0), (MixTarget(entropy=0.1), 1), (MixTarget(max_epochs=1), 1)],
 )
 def test_the_ends_of_the_range(spark, target, exponent):
     assert weights_for(spark, target)[0] == pytest.approx(exponent, abs=1e-6)

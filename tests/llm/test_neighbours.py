@@ -25,7 +25,9 @@ def brute_force(vectors: dict, query_ids, k: int) -> list[tuple]:
 
 
 def recall(found: list[tuple], expected: list[tuple]) -> float:
-    return len({(row[0], *row[2:]) for row in found} & {(r[0], *r[2:]) for r in expected}) / len(found)
+    """The share of the true neighbours that were found, with their exact scores."""
+    got, wanted = ({(row[0], *row[2:]) for row in rows} for rows in (found, expected))
+    return len(got & wanted) / len(wanted)
 
 
 def clustered(n: int) -> np.ndarray:
@@ -64,7 +66,7 @@ def test_a_common_vector_is_spread_over_tiles(spark, monkeypatch):
 
 def test_odd_rows(spark):
     usable = {-1: [1.0, 0.0], 2: [2.0, 0.0], 3: [0.0, -1.0], 4: [-1.0, 0.0], 5: [4.0, 0.0]}
-    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
+    broken = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     extreme = usable | {3: [0.0, -(2.0**-1000)], 4: [-(2.0**1000), 0.0]}
     rows = [*extreme.items(), (2, [2.0, 0.0]), (None, [1.0, 1.0]), *enumerate(broken, start=10)]
     vectors = with_clashes(frame(spark, VECTORS, rows))

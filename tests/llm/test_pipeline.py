@@ -25,7 +25,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_tables, tmp_
         assert after.count() == len(ids_of(after))
     good, unique, distinct, mixed = stages
 
-    assert ids_of(good) == ids_of(queries.quality_scores(spark, sample_tables).where("predicted = 1"))
+    accepted = queries.quality_scores(spark, sample_tables).where("predicted = 1")
+    assert ids_of(good) == ids_of(accepted)
     spaced = F.regexp_replace("text", r"\s+", " ")
     assert ids_of(unique) == ids_of(good.groupBy(spaced).agg(F.min("doc_id").alias("doc_id")))
     assert ids_of(distinct) == {row.component_id for row in near_duplicates(unique).collect()}

@@ -49,7 +49,8 @@ def test_held_out_accuracy(model):
 
 
 def test_a_bounded_sample_is_the_same_however_rows_are_split(spark, model):
-    first, second = (fit(spark, partitions=n, max_examples=150, max_indicators=24_000) for n in (1, 5))
+    bounds = {"max_examples": 150, "max_indicators": 24_000}
+    first, second = (fit(spark, partitions=n, **bounds) for n in (1, 5))
     assert np.array_equal(first.weights, second.weights)
     assert np.count_nonzero(first.ratios) < np.count_nonzero(model.ratios) / 2
     assert accuracy(first) >= 0.95
@@ -107,7 +108,8 @@ def test_two_examples_and_no_documents(spark):
     model = quality.fit_quality_model(documents(spark, ODD_ROWS[:6]), labels)
     assert np.isfinite(model.scores(pa.array(["", "One two"]))).all()
     nothing = documents(spark, [])
-    assert quality.good_documents(nothing, quality.fit_quality_model(nothing, labels), 0.7).isEmpty()
+    untaught = quality.fit_quality_model(nothing, labels)
+    assert quality.good_documents(nothing, untaught, 0.7).isEmpty()
 
 
 def test_query_never_learns_from_held_out_labels(spark, sample_tables, tmp_path):

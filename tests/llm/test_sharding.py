@@ -13,7 +13,7 @@ from tests.support import assert_rows, tuples
 def brute_force(rows, shards: int) -> list[tuple]:
     sized = [(row[0], len((row[1] or "").encode()) + 16) for row in rows]
     total, start, filled, placed = sum(size for _, size in sized), 0, Counter(), []
-    for doc_id, size in sorted(sized, key=lambda pair: (pair[0] is not None, pair[0] or 0, pair[1])):
+    for doc_id, size in sorted(sized, key=lambda row: (row[0] is not None, row[0] or 0, row[1])):
         shard = (2 * start + size) * shards // (2 * total)
         placed.append((doc_id, size, start, shard, filled[shard]))
         start += size

@@ -41,7 +41,8 @@ def close_pairs(values, radius: int) -> list[tuple]:
 
 
 def brute_force(rows) -> list[tuple]:
-    prints = sorted(((row[0], plain_fingerprint(row[1])) for row in rows), key=lambda p: by_id(p[0]))
+    prints = [(row[0], plain_fingerprint(row[1])) for row in rows]
+    prints.sort(key=lambda pair: by_id(pair[0]))
     values = {value for _, value in prints}
     roots = roots_of(values, close_pairs(values, 3))
     groups = [[pair for pair in prints if roots[pair[1]] == root] for root in set(roots.values())]

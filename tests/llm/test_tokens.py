@@ -142,7 +142,8 @@ def test_token_files_give_back_odd_rows(spark, plain_ids, tmp_path):
     (Path(folder) / "tokens-left-by-a-lost-task.zst").write_bytes(b"cut off")
     assert_rows(read_token_files(spark, folder), expected)
     wanted = frame(spark, "doc_id bigint", zip([1, 11, 11, 55, 12_345, None]))
-    assert_rows(read_token_files(spark, folder, wanted), [r for r in expected if r[0] in (1, 11, 55)])
+    chosen = [row for row in expected if row[0] in (1, 11, 55)]
+    assert_rows(read_token_files(spark, folder, wanted), chosen)
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, rows), Encoder(), folder)
 
@@ -168,7 +169,8 @@ def test_frames_are_independent_and_readable_by_plain_zstandard():
     # The first frame is damaged on purpose.
     reader = frames.FrameReader(io.BytesIO(bytes(30) + data[30:]))
     assert reader.doc_ids == [5, 6, None]
-    assert [(n, found.tolist()) for n, found in reader.read(np.array([2]))] == [(2, ids[2].tolist())]
+    ((number, found),) = reader.read(np.array([2]))
+    assert (number, found.tolist()) == (2, ids[2].tolist())
     with pytest.raises(frames.CorruptTokenFile, match="frame 0"):
         list(reader.read(np.array([0])))
     for cut_off in (b"", data[:-1], data[-20:]):
