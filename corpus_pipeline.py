@@ -21,7 +21,7 @@ from ambit.llm.quality import good_documents
 from ambit.llm.tokens.encoder import Encoder
 from ambit.llm.tokens.packing import cut_documents, pack
 from ambit.queries.tables import table
-from ambit.runtime import new_folder, write_table
+from ambit.runtime import output_folder, write_table
 
 # Repeating documents would undo the deduplication, so large sources are thinned instead.
 MIXTURE = MixTarget(max_epochs=1.0, budget=0.9)
@@ -66,7 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` under ``sf_dir``, and return the packed pieces."""
-    return run_into(spark, sf_dir, new_folder(spark, "corpus"))
+    return run_into(spark, sf_dir, output_folder(spark, "corpus"))
 
 
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
