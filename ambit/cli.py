@@ -133,7 +133,7 @@ def _at_least(lowest: int) -> Callable[[str], int]:
 ARGUMENTS = {
     "path": {"help": "a text file, a folder or glob of them, or a Parquet table"},
     "invoices": {"help": "a Parquet table of typed invoice rows"},
-    "files": {"nargs": "+", "help": "file ids as in the store's seen_files: the URIs of text files"},
+    "files": {"nargs": "+", "help": "ids as in the store's seen_files; for text files, their URIs"},
     "partitions": {"type": _at_least(1), "help": "how many parts to split the input into"},
     "top": {"type": _at_least(0), "help": "how many products to report; 0 lists them all"},
     "country": {"help": "a country as written in the invoices, or 'all'"},
@@ -151,7 +151,10 @@ ARGUMENTS = {
 SPECIAL = {("popularity", "--strategy"): {"choices": (*word_count.STRATEGIES, "both")}}
 
 JOBS = {
-    "popularity": (_popularity, "partitions top country path --format --strategy --strict --output"),
+    "popularity": (
+        _popularity,
+        "partitions top country path --format --strategy --strict --output",
+    ),
     "word-count": (_word_count, "partitions path --format --strategy --output"),
     "kcenter": (_kcenter, "path k z --format --dimension --strict --output"),
     "kcenter-per-file": (_kcenter_per_file, "path k z --format --strict --output"),
@@ -177,7 +180,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument] | SPECIAL.get((name, argument), {}))
+            settings = ARGUMENTS[argument] | SPECIAL.get((name, argument), {})
+            command.add_argument(argument, **settings)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ambit {args.name}").getOrCreate()

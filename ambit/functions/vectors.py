@@ -95,7 +95,7 @@ def with_distances_to(
 def per_axis(
     points: DataFrame, by: Sequence[str], dimension: int, *figures: Column, **aggregates: str
 ) -> DataFrame:
-    """Per group, whose key is never null: vectors of SQL aggregates of each axis, and ``figures``."""
+    """Per group, whose key is never null: SQL aggregates of each axis, and ``figures``."""
     if dimension <= UNROLLED_DIMENSION:
         values = _coordinates("v", dimension)
         vectors = (
@@ -117,7 +117,7 @@ def per_axis(
 def group_boxes(
     points: DataFrame, by: Sequence[str], dimension: int, *figures: Column
 ) -> DataFrame:
-    """Per group: the corners ``low`` and ``high`` of the smallest box around it, and ``figures``."""
+    """Per group: the corners ``low`` and ``high`` of its bounding box, and ``figures``."""
     return per_axis(points, by, dimension, *figures, low="min", high="max")
 
 

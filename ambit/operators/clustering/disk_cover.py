@@ -77,7 +77,9 @@ def _weigh(sets: BoxedSets, runs: Sequence["_Run"]) -> None:
     meetings = sets.plan([(run.group, run.question()) for run in runs])
     settings = [(run.ball, run.disks()) for run in runs]
 
-    def add_up(meeting: Meeting, askers: Block, boxes: np.ndarray, targets: Block) -> Iterator[dict]:
+    def add_up(
+        meeting: Meeting, askers: Block, boxes: np.ndarray, targets: Block
+    ) -> Iterator[dict]:
         ball, disks = settings[meeting.question]
         _, x, weights = targets.take(disks.covering_turn(targets.x) == 0)
         sums = ball_sums(askers.x, x, weights, ball)
@@ -119,7 +121,10 @@ def _with_coverage(sets: BoxedSets, runs: Sequence["_Run"]) -> list[list[Pick]]:
     totals = tallies.groupBy("run", "turn").sum("weight").collect()
     covered = {(number, turn): weight for number, turn, weight in totals}
     return [
-        [pick._replace(newly_covered=covered[number, turn]) for turn, pick in enumerate(run.picks, 1)]
+        [
+            pick._replace(newly_covered=covered[number, turn])
+            for turn, pick in enumerate(run.picks, start=1)
+        ]
         for number, run in enumerate(runs)
     ]
 
@@ -179,7 +184,7 @@ class _Run:
         return asking[:, None] & (needed | np.eye(asking.size, dtype=bool))
 
     def learn(self, winners: pa.Table, seen: np.ndarray) -> None:
-        """Take in the heaviest ball of some boxes, whose weight so far is from the boxes ``seen``."""
+        """Take in the heaviest ball of some boxes, weighed so far only from the boxes ``seen``."""
         at = np.searchsorted(self.boxes.ids, numbers(winners, "box"))
         unseen = np.where(np.isin(self.boxes.ids, seen), 0, self.open_at_most)
         self.known[at], self.best_id[at] = True, numbers(winners, "point_id")

@@ -59,7 +59,8 @@ def report_on_table(points: DataFrame, report: Report, schema: str) -> list[dict
     n_points, dimension = size_and_dimension(points)
     if n_points * math.sqrt(dimension / 2) > TASK_SET_POINTS:
         return report_together(points, [n_points], dimension, report)[0]
-    return _report_in_tasks(points, "group_id", report, schema).drop("group_id").toArrow().to_pylist()
+    reports = _report_in_tasks(points, "group_id", report, schema)
+    return reports.drop("group_id").toArrow().to_pylist()
 
 
 def _report_in_tasks(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
@@ -71,7 +72,7 @@ def _report_in_tasks(points: DataFrame, by: str, report: Report, schema: str) ->
 
 
 def _report_large(points: DataFrame, by: str, report: Report, schema: str) -> DataFrame:
-    """Solve large sets of one dimension together. Sorted storage lets them skip the others' rows."""
+    """Solve large sets of one dimension together. Sorted storage lets them skip other rows."""
     spark = points.sparkSession
     stored = materialize_columns(points.drop("group_rows").orderBy(by, "point_id"))
     schema, folder = keyed_schema(points, [by], schema), new_folder(spark, "large-sets")

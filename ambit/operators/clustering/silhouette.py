@@ -73,7 +73,7 @@ def _cells(members: DataFrame, dimension: int) -> DataFrame:
 
 
 def _distance_totals(cells: DataFrame) -> DataFrame:
-    """For every cell and ``other`` cluster: the ``total`` distance from a member to all of those."""
+    """Per cell and ``other`` cluster: the ``total`` distance from one member to all of those."""
 
     def add_up(rows: pa.Table) -> Iterator[dict]:
         asks = numbers(rows, "asks")
@@ -94,10 +94,13 @@ def _distance_totals(cells: DataFrame) -> DataFrame:
     n_cells, n_groups = cells.agg(F.count("*"), F.count_distinct("group_id")).first()
     blocks = max(math.ceil(n_cells / BLOCK_CELLS), 1)
     groups = cells.agg(F.collect_set("group_id")).scalar()
-    askers = cells.withColumns({"asks": F.lit(True), "block": salt(blocks, "cell"), "other": groups})
+    askers = cells.withColumns(
+        {"asks": F.lit(True), "block": salt(blocks, "cell"), "other": groups}
+    )
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     targets = cells.select("*", F.lit(False), every_block, "group_id")
     tasks = task_count(cells.sparkSession, blocks * n_groups, rows_per_task=50)
     tiles = askers.withColumn("other", F.explode("other")).union(targets)
     schema = "group_id bigint, cell bigint, weight bigint, total double, n_others bigint"
-    return map_groups(tiles.repartition(tasks, "block", "other"), ["block", "other"], add_up, schema)
+    key = ["block", "other"]
+    return map_groups(tiles.repartition(tasks, *key), key, add_up, schema)

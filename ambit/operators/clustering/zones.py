@@ -32,13 +32,16 @@ LEAST_SHARE = 1e-4
 def dense_zones(
     points: DataFrame, radius: float, min_points: int, min_share: float, dimension: int
 ) -> DataFrame:
-    """Per ``point_id``: whether it ``is_dense``, and its ``zone_id`` (null if no dense point is near).
+    """Per ``point_id``: whether it ``is_dense``, and its ``zone_id`` (null if outside all zones).
 
-    A point is dense if its ball holds ``min_points`` and ``min_share`` of all points. A zone is named
-    by its lowest dense point. Other points follow their nearest dense one (ties: the lowest id).
+    A point is dense if its ball holds ``min_points`` and ``min_share`` of all points. A zone is
+    named by its lowest dense point. Any other point follows the nearest dense one in its ball
+    (ties: the lowest id).
     """
     if dimension > GRID_DIMENSION or min_share < LEAST_SHARE:
-        raise ValueError(f"zones need up to {GRID_DIMENSION} dimensions and a share of {LEAST_SHARE}")
+        raise ValueError(
+            f"zones need at most {GRID_DIMENSION} dimensions and a share of at least {LEAST_SHARE}"
+        )
     places = materialize(as_one_group(locations(points))).withColumn("reach", F.lit(radius))
     n_points = places.agg(F.sum("weight")).first()[0] or 1
     weight = F.col("ball_weight")
@@ -59,7 +62,7 @@ def dense_zones(
 
 
 def _with_cells(dense: DataFrame, radius: float, dimension: int) -> DataFrame:
-    """Number the cells by their ``first`` point. In the grid's endless rim, each place is a cell."""
+    """Number the cells by their ``first`` point. In the grid's endless rim, each place is one."""
     square = grid_cell("v", radius / math.sqrt(dimension) / CELL_MARGIN, dimension)
     own = F.when(is_bounded_cell("square", dimension), 0).otherwise(F.col("point_id"))
     dense = dense.withColumn("square", square).withColumn("own", own)

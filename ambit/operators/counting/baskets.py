@@ -104,7 +104,8 @@ def _signatures(marked: DataFrame, n_words: int) -> DataFrame:
         .agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
         .groupBy("code")
         .agg(F.expr("map_from_entries(collect_list(struct(word, bits))) AS words"))
-        .selectExpr("code", f"transform(sequence(0, {n_words - 1}), w -> nvl(words[w], 0)) signature")
+        .withColumn("signature", F.sequence(F.lit(0), F.lit(n_words - 1)))
+        .selectExpr("code", "transform(signature, word -> nvl(words[word], 0)) AS signature")
     )
 
 
@@ -161,8 +162,8 @@ def _signature_partners(signatures: DataFrame, n_words: int, n: int) -> DataFram
         kept, lower_first = min(n + 1, len(offers)), np.arange(len(offers))
         for start in range(0, len(askers) if kept else 0, COMPARED_AT_ONCE):
             some = slice(start, start + COMPARED_AT_ONCE)
-            common = (np.bitwise_and.outer(a, b).view(np.uint64) for a, b in zip(own[:, some], theirs))
-            shared = sum(np.bitwise_count(word).astype(np.int64) for word in common)
+            common = map(np.bitwise_and.outer, own[:, some], theirs)
+            shared = sum(np.bitwise_count(word.view(np.uint64)).astype(np.int64) for word in common)
             best = np.argpartition(lower_first - shared * len(offers), kept - 1, axis=1)[:, :kept]
             yield {
                 "code": numbers(askers, "code")[some].repeat(kept),
@@ -181,7 +182,8 @@ def _signature_partners(signatures: DataFrame, n_words: int, n: int) -> DataFram
         tiled(lowest, "column", "row")
     )
     tiles = tiles.repartition(task_count(lowest.sparkSession, blocks**2, 50), "row", "column")
-    found = map_groups(tiles, ["row", "column"], compare, "code bigint, other bigint, shared bigint")
+    schema = "code bigint, other bigint, shared bigint"
+    found = map_groups(tiles, ["row", "column"], compare, schema)
     offers = (
         _best_partners(found.where("shared > 0"), n + 1)
         .groupBy(F.col("code").alias("asker"))

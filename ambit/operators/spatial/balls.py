@@ -202,4 +202,5 @@ def estimate_densities(
     copies = pooled.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
     askers = points.withColumn("task", salt(tasks, "point_id").cast("int"))
     both = askers.unionByName(copies, allowMissingColumns=True).repartitionById(tasks, "task")
-    return map_groups(both, ["task"], estimate, "point_id bigint, weight_estimate bigint").drop("task")
+    estimates = map_groups(both, ["task"], estimate, "point_id bigint, weight_estimate bigint")
+    return estimates.drop("task")

@@ -123,8 +123,9 @@ class BoxedSets:
         def compare(parcels: pa.Table) -> Iterator[dict]:
             asks = numbers(parcels, "asks")
             if asks.any() and not asks.all():
-                meeting, (targets, _) = parcels["meeting"][0], _unpack(parcels.filter(~asks))
-                yield from kernel(meetings[meeting.as_py()], *_unpack(parcels.filter(asks)), targets)
+                meeting = meetings[parcels["meeting"][0].as_py()]
+                targets, _ = _unpack(parcels.filter(~asks))
+                yield from kernel(meeting, *_unpack(parcels.filter(asks)), targets)
 
         layout, marks = arrow_schema(_PARCEL), np.zeros(max(sides_of, default=0) + 1, dtype=bool)
         marks[list(sides_of)] = True

@@ -49,7 +49,7 @@ def _farthest_partners(sites: DataFrame) -> DataFrame:
 
 
 def outlines(points: DataFrame) -> DataFrame:
-    """From one scan, per ``group_id``: its size, its box, and two points that lie ``reach`` apart."""
+    """From one scan, per ``group_id``: its size, its box, and two points ``reach`` apart."""
 
     def outline(n_points: int, corners: np.ndarray, members: np.ndarray) -> Iterator[dict]:
         ends, reach = geometry.far_pair(members)

@@ -28,7 +28,7 @@ def cover_at_radius(points: DataFrame, radius: float, dimension: int) -> DataFra
     """Per ``point_id``: its nearest ``center_point_id`` (ties: the lowest) and the ``distance``."""
     if dimension > GRID_DIMENSION:
         raise ValueError(
-            f"a grid cover needs at most {GRID_DIMENSION} dimensions; use a farthest-first traversal"
+            f"a grid cover needs at most {GRID_DIMENSION} dimensions; use farthest-first centers"
         )
     # Being separated, only a handful of centers can reach one area.
     nearby = (

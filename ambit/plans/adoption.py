@@ -20,7 +20,7 @@ def adoption_curves(bought: DataFrame) -> DataFrame:
     There is one coordinate for every date on which anything was bought: the share of the product's
     distinct customers who had bought it by then.
     """
-    dated = bought.where(F.isnotnull("ts")).select("product", "customer_id", day_of("ts").alias("day"))
+    dated = bought.where(F.isnotnull("ts")).withColumn("day", day_of("ts"))
     days = materialize(numbered(dated.select("day").distinct(), "day", "axis"))
     firsts = dated.groupBy("product", "customer_id").agg(F.min("day").alias("day"))
     gains = lookup_join(firsts.groupBy("product", "day").count(), days, ["day"])
@@ -37,7 +37,8 @@ def adoption_curves(bought: DataFrame) -> DataFrame:
         array_repeat(0D, int(min(axis)) - 1),
         flatten(transform(sort_array(collect_list(struct(axis, share, n_days))),
                           step -> array_repeat(step.share, int(step.n_days))))) AS v"""
-    return materialize(numbered(steps.groupBy("product").agg(F.expr(stairs)), "product", "point_id"))
+    curves = steps.groupBy("product").agg(F.expr(stairs))
+    return materialize(numbered(curves, "product", "point_id"))
 
 
 def run(spark: SparkSession, path: str, k: int, z: int, output: str) -> JobResult:

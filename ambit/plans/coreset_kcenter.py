@@ -94,7 +94,7 @@ def store_file_coresets(
     """Build the coresets that the store still lacks, and return those of the files in ``points``.
 
     They are committed in portions, so a stop loses at most one portion's work. The ids of a text
-    file shift when a file is added before it, so stored picks move along with their file's first id.
+    file shift when a file is added before it, so stored picks move with their file's first id.
     """
     picks = "pick_rank int, point_id bigint, v array<double>, weight bigint, first_id bigint"
     table = Table("coresets", keyed_schema(points, ["file_id"], picks))

@@ -61,7 +61,8 @@ def solve_each_file(
     """Treat every point file as a problem of its own, in its own dimension and line order."""
     problem = Problem(k, z)
     parsed = parse_point_files(with_min_partitions(read_ordered_lines(spark, source)))
-    points, rejected = set_aside(parsed, ["line_id", "file_id", "line_text"], FAULTS, output, strict)
+    shown = ["line_id", "file_id", "line_text"]
+    points, rejected = set_aside(parsed, shown, FAULTS, output, strict)
     solved = solve_sets(points.withColumnRenamed("line_id", "point_id"), "file_id", problem)
     report = write_solutions(solved, output, ["file_id"])
     n_files, solver_ms = report.agg(F.count("*"), F.sum("solver_ms")).first()

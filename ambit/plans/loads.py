@@ -35,7 +35,8 @@ def _load(
         loaded, rejected = write(table, good), write(QUARANTINE, bad)
         files = loaded.select(F.col("file_id").cast("string")).union(rejected.select("file_id"))
         write(SEEN_FILES, files.distinct())
-        ids = store.read(LAST_LINE).union(loaded.select("line_id")).union(rejected.select("line_id"))
+        ids = loaded.select("line_id").union(rejected.select("line_id"))
+        ids = ids.union(store.read(LAST_LINE))
         write(LAST_LINE, ids.agg(F.max("line_id").alias("line_id")))
     return store.read(table)
 

@@ -65,7 +65,8 @@ FROM counts WINDOW run AS (PARTITION BY country_filter) QUALIFY top_rank <= {TOP
 
 def popularity_strategies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full report of all countries, counted by partition and by salt as a cross-check."""
-    path, output = table_path(data_dir, "invoice_feed"), output_folder(spark, "popularity-strategies")
+    path = table_path(data_dir, "invoice_feed")
+    output = output_folder(spark, "popularity-strategies")
     both = popularity_report.CROSS_CHECK
     return popularity_report.run(spark, 4, 0, popularity.ALL_COUNTRIES, path, output, both).table
 

@@ -57,7 +57,7 @@ def read_point_set(spark: SparkSession, source: Source, dimension: int | None =
     """One point set as rows with ``point_id``, ``v`` and ``fault`` (null for a usable row).
 
     ``source`` holds text files, a table of lines or a table with ``point_id`` and ``v``. Lines are
-    read once and stored as numbers. Unless ``dimension`` is given, a first pass finds the commonest.
+    read once and stored as numbers. Without a ``dimension``, a first pass finds the commonest.
     """
     rows = read_source(spark, source)
     has_lines = "v" not in rows.columns

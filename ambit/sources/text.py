@@ -1,7 +1,7 @@
 """Lines of text, from text files or from a Parquet table in which they were landed.
 
-Such a table has ``line_id``, ``file_id`` and ``line_text``. Text is a UTF-8 file, a folder or a glob
-of them; ``file_id`` is then the file's URI.
+Such a table has ``line_id``, ``file_id`` and ``line_text``. Text is a UTF-8 file, a folder or a
+glob of them; ``file_id`` is then the file's URI.
 """
 
 from typing import NamedTuple
@@ -43,8 +43,9 @@ def read_source(spark: SparkSession, source: Source) -> DataFrame:
     file, line = F.col("_metadata.file_path"), F.col("value")
     refusal = F.raise_error(F.concat(file, F.lit(" is a Parquet file; give its format as parquet")))
     split = F.concat(file, F.lit("\0"), F.lpad("_metadata.file_block_start", 19, "0"))
+    serial = F.monotonically_increasing_id()
     return spark.read.text(source.path).select(
-        F.struct(split.alias("split"), F.monotonically_increasing_id().alias("serial")).alias("place"),
+        F.struct(split.alias("split"), serial.alias("serial")).alias("place"),
         file.alias("file_id"),
         F.when(line.startswith(PARQUET_START), refusal).otherwise(line).alias("line_text"),
     )

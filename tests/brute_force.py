@@ -72,7 +72,10 @@ def zones(vectors, radius, min_points, min_share):
     dense = (counts >= min_points) & (counts / len(between) >= min_share)
     to_dense = np.where(dense & (between <= radius), between, np.inf)
     names = np.arange(len(between))
-    while (names[dense] != (lower := np.where(to_dense < np.inf, names, 2**62).min(1))[dense]).any():
+    while True:
+        lower = np.where(to_dense < np.inf, names, len(names)).min(axis=1)
+        if (lower == names)[dense].all():
+            break
         names = lower
     for place, nearest in enumerate(to_dense.argmin(axis=1)):
         in_zone = to_dense[place, nearest] < np.inf

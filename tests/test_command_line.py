@@ -140,12 +140,15 @@ def test_both_strategies_are_listed_under_their_names(run, tmp_path):
     run("popularity 4 0 Orsenia IN --strategy both --output OUT", {"day.csv": INVOICES})
     listing = ["Product: A1 Popularity: 1;", "Product: B7 Popularity: 2;"]
     heading = ["Number of rows = 8", "Product-Customer Pairs = 3"]
-    assert text_of(tmp_path / "OUT/report") == [*heading, "by_partition:", *listing, "salted:", *listing]
-    assert list(run("popularity 4 1 all IN --strategy by-partition", {}))[-1].startswith("Product B7")
+    expected = [*heading, "by_partition:", *listing, "salted:", *listing]
+    assert text_of(tmp_path / "OUT/report") == expected
+    assert "Product B7 Popularity 2;" in run("popularity 4 1 all IN --strategy by-partition", {})
 
 
 @pytest.mark.parametrize(
-    "job, text", [("load-invoices", INVOICES), ("load-points", "x\n1,2\n3,4\n")], ids=["invoices", "points"]
+    "job, text",
+    [("load-invoices", INVOICES), ("load-points", "x\n1,2\n3,4\n")],
+    ids=["invoices", "points"],
 )
 def test_line_ids_stay_unique_and_fixed_across_deliveries(spark, run, tmp_path, job, text):
     (tmp_path / "LATER").mkdir()
@@ -172,7 +175,10 @@ def test_a_resumed_run_equals_a_fresh_one_after_an_earlier_file_is_added(spark,
 
 @pytest.mark.parametrize(
     "command, text, n_kept",
-    [("popularity 2 0 Pelloria IN", INVOICES, 1), ("coreset-kcenter IN 3 1 2", spelled(POINTS) + "x\n1\n", 10)],
+    [
+        ("popularity 2 0 Pelloria IN", INVOICES, 1),
+        ("coreset-kcenter IN 3 1 2", spelled(POINTS) + "x\n1\n", 10),
+    ],
     ids=["popularity", "coreset"],
 )
 def test_one_copy_is_stored_with_only_what_counts(spark, run, tmp_path, command, text, n_kept):
@@ -191,7 +197,13 @@ def test_a_cut_off_first_line_is_rejected_and_counted(run, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "command", ["popularity 1 0 all IN", "kcenter IN 1 0", "kcenter-per-file IN 1 0", "coreset-kcenter IN 1 0 1"]
+    "command",
+    [
+        "popularity 1 0 all IN",
+        "kcenter IN 1 0",
+        "kcenter-per-file IN 1 0",
+        "coreset-kcenter IN 1 0 1",
+    ],
 )
 def test_a_strict_job_reports_nothing_after_a_bad_line(run, tmp_path, command):
     with pytest.raises(ValueError, match="unusable lines"):
@@ -200,7 +212,8 @@ def test_a_strict_job_reports_nothing_after_a_bad_line(run, tmp_path, command):
 
 
 def test_parquet_without_its_suffix_needs_its_format(spark, run, tmp_path):
-    spark.range(3).selectExpr("id line_id", "id file_id", "'a b' line_text").write.parquet(f"{tmp_path}/T")
+    lines = spark.range(3).selectExpr("id AS line_id", "id AS file_id", "'a b' AS line_text")
+    lines.write.parquet(f"{tmp_path}/T")
     with pytest.raises(Exception, match="is a Parquet file"):
         run("word-count 1 T", {})
     assert run("word-count 1 T --format parquet", {})["Number of documents"] == "3"
@@ -215,7 +228,7 @@ def test_results_go_to_the_configured_folder(spark, run, tmp_path):
 def test_withdrawing_a_file(spark, run, tmp_path):
     good, jugs = (INVOICES.splitlines(keepends=True)[line] for line in (0, 5))
     assert run("add-invoices IN STORE", {"a.txt": good, "b.txt": good + jugs}) == {"Products": "2"}
-    printed = run(f"withdraw-invoices STORE file:{tmp_path}/IN/b.txt file://{tmp_path}/IN/b.txt", {})
+    printed = run(f"withdraw-invoices STORE file://{tmp_path}/IN/b.txt unknown", {})
     assert printed == {"Files withdrawn": "1", "Products": "1"}
 
 

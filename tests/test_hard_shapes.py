@@ -105,7 +105,8 @@ def check_densities(estimated, x: np.ndarray, radius: float, relative: float, sh
     checked = np.arange(0, len(x), len(x) // 400)
     true = np.array([(np.square(x - x[i]).sum(axis=1) <= radius**2).sum() for i in checked])
     assert len(estimates) == len(x) and estimates.min() >= 1
-    assert 0 < (np.abs(estimates[checked] - true) / np.maximum(relative * true, share * len(x))).max() < 1
+    errors = np.abs(estimates[checked] - true)
+    assert errors.any() and (errors < np.maximum(relative * true, share * len(x))).all()
 
 
 def test_density_estimates_in_seven_dimensions(spark):
@@ -117,7 +118,8 @@ def test_density_estimates_in_seven_dimensions(spark):
 def test_density_estimates_when_a_batch_weighs_less_than_a_step(spark):
     x = np.random.default_rng(10).normal(0, 1, (4_000, 2))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        check_densities(balls.estimate_densities(points_frame(spark, x), 1, 0.5, 0.2), x, 1, 0.5, 0.2)
+        estimated = balls.estimate_densities(points_frame(spark, x), 1, 0.5, 0.2)
+        check_densities(estimated, x, 1, 0.5, 0.2)
 
 
 def test_grid_operators_work_or_refuse_in_seven_dimensions(spark):
@@ -131,8 +133,10 @@ def test_grid_operators_work_or_refuse_in_seven_dimensions(spark):
 
 def test_a_long_spiral_is_one_zone_and_strays_join_none_together(spark):
     turns, rng = np.sqrt(np.linspace(1, 900, 2_000)), np.random.default_rng(15)
-    x = rng.permutation(np.r_[np.c_[np.cos(turns), np.sin(turns)] * turns[:, None], rng.normal(0, 25, (700, 2))])
-    assert_rows(dense_zones(points_frame(spark, x), 0.8, 6, 0.001, 2), brute.zones(x, 0.8, 6, 0.001))
+    spiral = np.c_[np.cos(turns), np.sin(turns)] * turns[:, None]
+    x = rng.permutation(np.r_[spiral, rng.normal(0, 25, (700, 2))])
+    found = dense_zones(points_frame(spark, x), 0.8, 6, 0.001, 2)
+    assert_rows(found, brute.zones(x, 0.8, 6, 0.001))
 
 
 def test_silhouettes_of_tight_blobs_with_far_strays(spark):

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from ambit.operators.counting import baskets
 from ambit.queries import coverage, geometry, popularity, words
-from ambit.runtime import shared_folder
+from ambit.runtime import materialize, shared_folder
 from tests.support import for_queries
 
 
@@ -30,6 +31,17 @@ def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, query):
     assert not re.search("Exchange|Arrow|Python", plan_of(query))
 
 
+def test_every_order_table_is_scanned_once(plan_of, tiny_limits):
+    scanned = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(popularity.warehouse_top_parts))
+    assert sorted(scanned) == ["customer", "lineitem", "nation", "orders"]
+
+
+def test_the_greedy_product_cover_stores_its_pairs_once(spark, odd_tables, monkeypatch):
+    stored = []
+    monkeypatch.setattr(baskets, "materialize", lambda x: stored.append(x) or materialize(x))
+    assert popularity.greedy_product_cover(spark, odd_tables).count() > len(stored) == 1
+
+
 def test_groups_are_cut_to_their_top_rows_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(popularity.country_top_products))
 

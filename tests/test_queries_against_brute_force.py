@@ -139,7 +139,8 @@ def expect_adoption_clusters(data_dir):
     for product, customer, day in sales:
         firsts[product][customer] = day
     if names := sorted(firsts):
-        x = np.array([[np.mean([d <= day for d in firsts[n].values()]) for day in days] for n in names])
+        adopted = (np.less_equal.outer([*firsts[name].values()], days) for name in names)
+        x = np.array([by_then.mean(axis=0) for by_then in adopted])
         (_, _, *search), chosen, quality = full_report([(0, v) for v in x], 10, 100)
         yield *x.shape, *search, [names[place] for place in chosen], *quality[:2]
 

@@ -84,6 +84,8 @@ def test_new_pairs_are_remembered_across_restarts(spark, odd_tables, tmp_path):
         catch_up(counts.first_purchases(stream, str(tmp_path)))
         emitted = events(spark, str(tmp_path), counts.NEW_PAIRS)
         assert_rows(emitted, tuples(distinct_pairs(purchases(delivery))))
+    state_files = {path.suffix for path in tmp_path.glob("checkpoint/state/0/*/*")}
+    assert ".changelog" in state_files and ".delta" not in state_files, "state is not in RocksDB"
 
 
 def test_replay_in_order_of_arrival(spark, sample_tables, tmp_path):
