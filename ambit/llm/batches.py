@@ -17,7 +17,7 @@ SLICE_BYTES = 4 << 20
 
 def text_bytes(column: str | Column = "text") -> Column:
     """The UTF-8 bytes of a text, named ``text``. A null text counts as empty."""
-    return F.coalesce(F.try_to_binary(column, F.lit("utf-8")), F.lit(b"")).alias("text")
+    return F.coalesce(column, F.lit("")).cast("binary").alias("text")
 
 
 def document_id() -> Column:

@@ -66,7 +66,7 @@ def exact_duplicates(docs: DataFrame, sparsity: float = SPARSITY) -> DataFrame:
     exchange = Exchange(qualified_uri(spark, folder), owners, span)
     texts = identified_texts(docs)
 
-    sent = texts.select("text").mapInArrow(exchange.send, _MESSAGE)
+    sent = texts.mapInArrow(exchange.send, _MESSAGE)
     sent.write.partitionBy("sender").parquet(f"{folder}/sent")
     messages = spark.read.schema(_MESSAGE).parquet(f"{folder}/sent")
     replies = messages.groupBy("owner").applyInArrow(_reply, _REPLY)

@@ -103,7 +103,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 
 def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of distinct fingerprints within ``radius`` that connect all such pairs."""
+    """Links ``a``, ``b`` that connect distinct fingerprints as all pairs within ``radius`` would.
+
+    Each cell reduces its verified pairs to one link per fingerprint.
+    """
     half, count = math.ceil(radius / 2), fingerprints.count()
     n_variants = count * len(_flips(range(BITS), half))
     lead_bits = min(max((n_variants // CELL_VARIANTS).bit_length(), 1), BITS // 2)

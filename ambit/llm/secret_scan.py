@@ -75,7 +75,8 @@ def scan_secrets(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     blob = F.unhex(F.sha2(text, 256)).alias("blob")
     others = [f"`{name.replace('`', '``')}`" for name in versions.drop("text").columns]
-    addresses = materialize_columns(versions.select(F.struct(*others).alias("origin"), blob))
+    origin = F.struct(*others) if others else F.lit(None).cast("string")
+    addresses = materialize_columns(versions.select(origin.alias("origin"), blob))
 
     unseen = materialize_columns(_unseen_pairs(addresses, ledger, rules))
     if n_unseen := unseen.count():

@@ -88,8 +88,12 @@ def test_odd_rows_get_scores_and_keep_their_columns(spark, model):
     junk = [(900, example(900)[0], "s"), (901, " | ".join(LONG_TEXT.split()), "s")]
     docs = with_clashes(documents(spark, ODD_ROWS + junk))
     scores = dict(tuples(docs.select("text", quality.quality_score(spark, model))))
-    assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""]
-    assert_rows(quality.good_documents(docs, model, 0.7), tuples(docs.where("NOT source <=> 's'")))
+    assert all(0 <= score <= 1 for score in scores.values())
+    assert scores[None] == scores[""] == model.prior
+    assert all(scores[text] < 0.7 for _, text, _ in junk)
+    assert all(scores[text] >= 0.7 for text in (LONG_TEXT, prose(1, 80), prose(5, 9)))
+    accepted = [row for row in tuples(docs) if scores[row[1]] >= 0.7]
+    assert_rows(quality.good_documents(docs, model, 0.7), accepted)
 
 
 def test_the_end_of_a_long_text_counts(model):

@@ -85,9 +85,7 @@ def test_links_connect_exactly_what_all_pairs_would(spark, monkeypatch, radius,
     monkeypatch.setattr(simhash, "CELL_VARIANTS", cell)
     values = scattered_fingerprints()
     links = tuples(simhash.close_links(frame(spark, "fingerprint bigint", zip(values)), radius))
-    pairs = close_pairs(values, radius)
-    assert set(links) <= set(pairs)
-    assert roots_of(values, links) == roots_of(values, pairs)
+    assert roots_of(values, links) == roots_of(values, close_pairs(values, radius))
 
 
 def test_components_of_a_chain_and_a_hub_that_fit_no_task(spark, monkeypatch):
