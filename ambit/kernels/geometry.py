@@ -14,9 +14,9 @@ from ambit.kernels.blocks import Block
 # A search stops splitting and compares directly at this many queries or this many pairs.
 LEAF_QUERIES = 16
 LEAF_PAIRS = 65_536
-# Beyond this dimension, a matrix product screens larger leaves before exact distances are taken.
+# Beyond this dimension boxes cost more than they save, and a matrix product screens the pairs.
 NARROW_DIMENSION = 16
-WIDE_LEAF_QUERIES = 256
+SCREENED_PAIRS = 400_000
 
 # The hunt for scattered sets ends after this many in a row that are too small to prove anything.
 SCATTER_MISSES = 8
@@ -43,17 +43,28 @@ def _length(components: np.ndarray) -> np.ndarray:
     return np.sqrt(sum(components * components))
 
 
-def _screened(a: np.ndarray, b: np.ndarray, in_doubt: Callable[..., np.ndarray]) -> np.ndarray:
-    """Lower bounds on ``distances``, made exact where ``in_doubt(lower, upper)``."""
-    with np.errstate(invalid="ignore", over="ignore"):
-        left, right = a - a[:, :1], b - a[:, :1]
-        sizes = np.einsum("ij,ij->j", left, left)[:, None] + np.einsum("ij,ij->j", right, right)
-        squares, slack = sizes - 2 * left.T @ right, RELATIVE_ERROR * sizes + ABSOLUTE_ERROR**2
-        lower, upper = np.sqrt(np.fmax(squares - slack, 0)), np.sqrt(squares + slack)
-    i, j = np.nonzero(in_doubt(lower, np.fmin(upper, math.inf)))
-    if i.size:
-        lower[i, j] = np.sqrt(sum(np.square(own[i] - other[j]) for own, other in zip(a, b)))
-    return lower
+def _screened_pairs(
+    queries: np.ndarray, targets: np.ndarray, in_doubt: Callable[..., np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``_relevant_pairs``, with lower bounds in place of the distances not ``in_doubt``."""
+    left, right = queries - queries[:, :1], targets - queries[:, :1]
+    own, other = (np.einsum("ij,ij->j", side, side) for side in (left, right))
+    columns, step = np.arange(other.size), SCREENED_PAIRS // max(other.size, 1) + 1
+    for start in range(0, own.size if other.size else 0, step):
+        rows = np.arange(start, min(start + step, own.size))
+        with np.errstate(invalid="ignore", over="ignore"):
+            slack = RELATIVE_ERROR * (own[rows].max() + other) + ABSOLUTE_ERROR**2
+            upper = -2 * left[:, rows].T @ right
+            upper += own[rows, None]
+            upper += other + slack
+            lower = upper - 2 * slack
+            np.sqrt(np.fmax(lower, 0, out=lower), out=lower)
+            np.sqrt(np.fmin(upper, math.inf, out=upper), out=upper)
+        i, j = np.divmod(np.flatnonzero(in_doubt(lower, upper)), other.size)
+        if i.size:
+            gaps = (a[i + start] - b[j] for a, b in zip(queries, targets, strict=True))
+            lower[i, j] = np.sqrt(sum(gap * gap for gap in gaps))
+        yield rows, columns, lower
 
 
 def box_distances(
@@ -82,7 +93,9 @@ def _relevant_pairs(
     sees how near and how far each remaining target can be, and says which ones to keep. In many
     dimensions, a distance is exact only where ``in_doubt`` says that its bounds decide nothing.
     """
-    is_wide = len(queries) > NARROW_DIMENSION
+    if len(queries) > NARROW_DIMENSION:
+        yield from _screened_pairs(queries, targets, in_doubt)
+        return
     queries, targets = np.ascontiguousarray(queries), np.ascontiguousarray(targets)
     pending = [(np.arange(queries.shape[1]), np.arange(targets.shape[1]))]
     while pending:
@@ -92,9 +105,7 @@ def _relevant_pairs(
         columns = columns[matters(rows, columns, *box_distances(low, high, others, others))]
         if columns.size == 0:
             continue
-        if is_wide and rows.size <= WIDE_LEAF_QUERIES:
-            yield rows, columns, _screened(block, targets.take(columns, axis=1), in_doubt)
-        elif not is_wide and (rows.size <= LEAF_QUERIES or rows.size * columns.size <= LEAF_PAIRS):
+        if rows.size <= LEAF_QUERIES or rows.size * columns.size <= LEAF_PAIRS:
             yield rows, columns, distances(block, targets.take(columns, axis=1))
         else:
             middle = rows.size // 2

@@ -21,6 +21,9 @@ from ambit.operators.groups import as_one_group, bare_points, map_blocks, size_a
 from ambit.operators.spatial.boxes import BoxedSets, Boxes, Meeting
 from ambit.runtime import local_frame
 
+# A guess is proved hopeless from at most this many coordinates of sampled points.
+WITNESS_NUMBERS = 150_000
+
 BALLS = "run int, box bigint, point_id bigint, v array<double>, ball_weight bigint"
 
 
@@ -56,7 +59,8 @@ def out_of_reach(boxes: Boxes, k: int, disk: float, enough: int) -> int:
     if lost > enough or not boxes.sample.ids.size:
         return lost
     middle = np.median(boxes.sample.x, axis=1, keepdims=True)
-    _, x, weights = boxes.sample.take(np.argsort(-distances(middle, boxes.sample.x)[0]))
+    outermost = np.argsort(-distances(middle, boxes.sample.x)[0])
+    _, x, weights = boxes.sample.take(outermost[: WITNESS_NUMBERS // len(middle) + 1])
     return uncoverable_weight(x, x, weights, k, disk, enough)
 
 

@@ -27,7 +27,7 @@ def deep_searches():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(geometry, "LEAF_QUERIES", 2)
         patch.setattr(geometry, "LEAF_PAIRS", 4)
-        patch.setattr(geometry, "WIDE_LEAF_QUERIES", 6)
+        patch.setattr(geometry, "SCREENED_PAIRS", 100)
         patch.setattr("ambit.operators.clustering.point_sets.MATRIX_POINTS", 15)
         patch.setattr("ambit.operators.clustering.point_sets.SCREENED_POINTS", 5)
         yield
