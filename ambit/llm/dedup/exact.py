@@ -32,6 +32,8 @@ from ambit.runtime import new_folder, task_count
 from ambit.sources.files import qualified_uri
 
 FINGERPRINTS_PER_OWNER = 8_000_000
+# More partitions than this are read together, or their messages would be too short to compress.
+SENDERS_PER_OWNER = 12
 # Fingerprint values per document. About one text in this many is suspected without having a copy.
 SPARSITY = 512
 
@@ -64,7 +66,7 @@ def exact_duplicates(docs: DataFrame, sparsity: float = SPARSITY) -> DataFrame:
     owners = task_count(spark, n_docs, FINGERPRINTS_PER_OWNER)
     span = max(math.ceil(n_docs * sparsity / owners), 1)
     exchange = Exchange(qualified_uri(spark, folder), owners, span)
-    texts = identified_texts(docs)
+    texts = identified_texts(docs).coalesce(SENDERS_PER_OWNER * owners)
 
     sent = texts.mapInArrow(exchange.send, _MESSAGE)
     sent.write.partitionBy("sender").parquet(f"{folder}/sent")

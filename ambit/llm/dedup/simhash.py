@@ -114,13 +114,17 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     tails = [_flips(range(tail_bits), spare) for spare in range(half + 1)]
     tail_flips = F.get(F.array(*map(_literal, tails)), "spare")
 
-    leads = F.explode(_literal(_flips(range(tail_bits, BITS), half)))
-    folded = (
-        fingerprints.select("fingerprint", leads.alias("flips"))
-        .withColumn("spare", half - F.bit_count("flips"))
-        .withColumn("cell", F.expr(f"shiftrightunsigned(fingerprint ^ flips, {tail_bits})"))
-    )
-    loads = folded.groupBy("cell").agg(F.sum(F.size(tail_flips)).alias("load"))
+    def to_cells(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("flips", F.explode(_literal(_flips(range(tail_bits, BITS), half))))
+            .withColumn("spare", half - F.bit_count("flips"))
+            .withColumn("cell", F.expr(f"shiftrightunsigned(fingerprint ^ flips, {tail_bits})"))
+        )
+
+    # Fingerprints with the same leading bits load the same cells, so they are counted together.
+    lead = F.col("fingerprint").bitwiseAND(-1 << tail_bits).alias("fingerprint")
+    folded, counted = to_cells(fingerprints), to_cells(fingerprints.groupBy(lead).count())
+    loads = counted.groupBy("cell").agg(F.sum(F.col("count") * F.size(tail_flips)).alias("load"))
     crowded = materialize(loads.where(F.col("load") > CROWDED * CELL_VARIANTS))
     tasks = task_count(fingerprints.sparkSession, n_variants, CELLS_PER_TASK * CELL_VARIANTS)
     if crowded.count():
