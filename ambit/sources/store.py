@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.operators.skew import broadcast_if_small, lookup_join
-from ambit.runtime import local_frame, materialize
+from ambit.runtime import materialize
 from ambit.sources.files import count_numbered, publish_folder
 
 # Keyed tables are written in full this often, so reading one opens at most this many versions.
@@ -112,12 +112,12 @@ class Store:
         publish_folder(self.spark, staging, f"{self.path}/version={version}")
 
     def _history(self, table: Table, folders: list[str]) -> DataFrame:
-        schema = f"{table.schema}, version int"
+        schema = StructType.fromDDL(f"{table.schema}, version int")
         if not folders:
-            return local_frame(self.spark, [], schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.select(*StructType.fromDDL(schema).names)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(schema.names)
 
 
 def _folders_of(table: Table, committed: int) -> list[str]:
