@@ -17,15 +17,19 @@ def ids_of(rows) -> set[int]:
 
 
 def test_every_stage_acts_on_what_the_one_before_kept(spark, sample_tables, tmp_path):
-    packed = corpus_pipeline.run_into(spark, sample_tables, str(tmp_path))
-    docs = table(spark, sample_tables, "documents")
+    originals, tables = table(spark, sample_tables, "documents"), f"{tmp_path}/tables"
+    changes = {"doc_id": F.col("doc_id") + 10**6, "text": F.concat("text", F.lit(" end"))}
+    near_copies = originals.where("n_chars > 8000").withColumns(changes)
+    docs = write_table(originals.union(near_copies), f"{tables}/documents.parquet")
+    write_table(table(spark, sample_tables, "labels"), f"{tables}/labels.parquet")
+    packed = corpus_pipeline.run_into(spark, tables, str(tmp_path))
     stages = [spark.read.parquet(f"{tmp_path}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
     for before, after in zip([docs, *stages], stages):
         assert after.dtypes == docs.dtypes and set(tuples(after)) < set(tuples(before))
         assert after.count() == len(ids_of(after))
     good, unique, distinct, mixed = stages
 
-    accepted = queries.quality_scores(spark, sample_tables).where("predicted = 1")
+    accepted = queries.quality_scores(spark, tables).where("predicted = 1")
     assert ids_of(good) == ids_of(accepted)
     spaced = F.regexp_replace("text", r"\s+", " ")
     assert ids_of(unique) == ids_of(good.groupBy(spaced).agg(F.min("doc_id").alias("doc_id")))
