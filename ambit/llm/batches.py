@@ -25,7 +25,10 @@ def document_id() -> Column:
 
 
 def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of texts with at most ``limit`` bytes together. A longer text is a run of its own."""
+    """Runs of texts with at most ``limit`` bytes together. A longer text is a run of its own.
+
+    Arrow's pool would keep what the work on them has freed, so that is given back at the end.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
@@ -33,6 +36,7 @@ def text_ranges(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         stop = max(int(np.searchsorted(ends, used + limit, "right")), start + 1)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def small_batches(

@@ -134,7 +134,9 @@ def _sample(docs: DataFrame, known: DataFrame, n_rows: int, n_indicators: int) -
     so_far = F.sum(F.size("features")).over(Window.partitionBy("label").orderBy("lot"))
     within = described.select("lot", so_far.alias("so_far")).where(F.col("so_far") <= n_indicators)
     examples = described.join(F.broadcast(within), "lot", "left_semi").toArrow()
-    return examples.sort_by([("label", "ascending"), ("lot", "ascending")])
+    examples = examples.sort_by([("label", "ascending"), ("lot", "ascending")])
+    pa.default_memory_pool().release_unused()
+    return examples
 
 
 def _excerpt(text: bytes) -> bytes:
