@@ -17,6 +17,7 @@ from ambit.plans import (
     word_count,
 )
 from ambit.runtime import local_frame, output_folder
+from ambit.sources.files import qualified_uri
 from ambit.sources.invoices import good_invoice_lines
 from ambit.sources.store import Store
 from ambit.sources.text import FORMATS, Input, read_lines, read_ordered_lines
@@ -116,7 +117,8 @@ def _add_invoices(spark: SparkSession, args: Arguments) -> Iterable[str]:
 def _withdraw_invoices(spark: SparkSession, args: Arguments) -> Iterable[str]:
     """Take invoice files back out of the popularity that add-invoices has stored."""
     store = Store(spark, args.store)
-    files = local_frame(spark, [{"file_id": name} for name in args.files], "file_id string")
+    uris = [qualified_uri(spark, name).replace(":///", ":/", 1) for name in args.files]
+    files = local_frame(spark, [{"file_id": name} for name in args.files + uris], "file_id string")
     yield f"Files withdrawn = {withdrawals.withdraw_files(files, store)}"
     yield f"Products = {store.read(withdrawals.POPULARITY).count()}"
 
@@ -133,7 +135,7 @@ def _at_least(lowest: int) -> Callable[[str], int]:
 ARGUMENTS = {
     "path": {"help": "a text file, a folder or glob of them, or a Parquet table"},
     "invoices": {"help": "a Parquet table of typed invoice rows"},
-    "files": {"nargs": "+", "help": "ids as in the store's seen_files; for text files, their URIs"},
+    "files": {"nargs": "+", "help": "paths of text files, or ids as in the store's seen_files"},
     "partitions": {"type": _at_least(1), "help": "how many parts to split the input into"},
     "top": {"type": _at_least(0), "help": "how many products to report; 0 lists them all"},
     "country": {"help": "a country as written in the invoices, or 'all'"},

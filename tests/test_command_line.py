@@ -228,7 +228,7 @@ def test_results_go_to_the_configured_folder(spark, run, tmp_path):
 def test_withdrawing_a_file(spark, run, tmp_path):
     good, jugs = (INVOICES.splitlines(keepends=True)[line] for line in (0, 5))
     assert run("add-invoices IN STORE", {"a.txt": good, "b.txt": good + jugs}) == {"Products": "2"}
-    printed = run(f"withdraw-invoices STORE file://{tmp_path}/IN/b.txt unknown", {})
+    printed = run(f"withdraw-invoices STORE {tmp_path}/IN/b.txt unknown", {})
     assert printed == {"Files withdrawn": "1", "Products": "1"}
 
 
