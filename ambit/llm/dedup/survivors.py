@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.llm.batches import document_id, text_bytes
+from ambit.llm.in_place import without_keys
 from ambit.operators.skew import broadcast_if_small
 from ambit.runtime import materialize, materialize_columns
 
@@ -26,19 +27,19 @@ def seniority() -> Column:
 def surviving_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that a deduplication of them marked ``kept``.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. If ``docs`` is a Parquet table, only such
+    repeated rows are shuffled, however many others go.
     """
     losers = materialize(
-        verdicts.groupBy("doc_id", "text_key")
+        verdicts.groupBy(F.concat_ws(":", "doc_id", "text_key").alias("key"))
         .agg(F.bool_or("kept").alias("one_stays"), F.bool_and("kept").alias("all_stay"))
         .where("NOT all_stay")
     )
     n_losers, n_repeated = losers.agg(F.count("*"), F.count_if("one_stays")).first()
-    same_id = docs["doc_id"].cast("bigint").eqNullSafe(losers["doc_id"])
-    same_row = same_id & (F.xxhash64(docs["text"]) == losers["text_key"])
-    untouched = docs.join(broadcast_if_small(losers, n_losers), same_row, "left_anti")
+    key = F.concat_ws(":", docs["doc_id"].cast("bigint"), F.xxhash64(docs["text"]))
+    untouched = without_keys(docs, key, losers, n_losers)
     if not n_repeated:
         return untouched
     repeated = broadcast_if_small(losers.where("one_stays"), n_repeated)
-    once = docs.join(repeated, same_row, "left_semi").dropDuplicates(["doc_id", "text"])
+    once = docs.join(repeated, key == losers["key"], "left_semi").dropDuplicates(["doc_id", "text"])
     return untouched.union(once)
