@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ambit.llm.batches import binary_array, broadcast_model, document_id, small_batches, text_bytes
+from ambit.llm.in_place import look_up, row_index, stretch_of
 from ambit.llm.prefix_sums import with_prefix_sums
 from ambit.llm.tokens.encoder import Encoder
 from ambit.llm.tokens.patterns import Pattern, plan_sequences
@@ -67,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     each get a place of their own. No rows give no rows.
 
     The n pieces of one length are hashed into sqrt(n) parts, so even the length that most pieces
-    have never meets in one task.
+    have never meets in one task. Only lengths and places are shuffled, never the other columns.
     """
     _check(capacity)
     spark = pieces.sparkSession
@@ -88,14 +89,17 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     widths = ",".join(map(str, np.ceil(np.sqrt(histogram)).astype(int)))
     width = F.get(F.split(F.lit(widths), ",").cast("array<int>"), F.col("length").cast("int"))
-    parted = rows.withColumn("part", F.pmod("lot", width))
-    ranked = with_prefix_sums(parted, {"rank": F.lit(1)}, ["lot"], by=["length"])
+    key, part = row_index(rows).alias("key"), F.pmod("lot", width).alias("part")
+    parted = rows.select("length", "lot", part, stretch_of(rows), key)
+    ranked = with_prefix_sums(parted, {"rank": F.lit(1)}, ["lot", "stretch", "key"], by=["length"])
     plan = broadcast_if_small(local_frame(spark, seats, _SEATS), len(seats))
     is_seat = F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank")
-    return ranked.join(plan, is_seat).selectExpr(
-        "row.*",
-        "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",
-        "first_offset + (rank - first_rank) % per_sequence * length AS offset",
+    sequence = F.expr("first_sequence + (rank - first_rank) div per_sequence")
+    offset = F.expr("first_offset + (rank - first_rank) % per_sequence * length")
+    seated = ranked.join(plan, is_seat).withColumn("value", sequence * capacity + offset)
+    place = look_up(rows, key, seated, int(histogram.sum())).alias("place")
+    return rows.select("row", place).selectExpr(
+        "row.*", f"place div {capacity} AS sequence_id", f"place % {capacity} AS offset"
     )
 
 
