@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from ambit.llm.prefix_sums import sum_before
 from ambit.operators.skew import lookup_join
-from ambit.runtime import materialize_columns
+from ambit.runtime import materialize, materialize_columns
 
 # One pass over the sources tries all exponents that this many halvings of the interval can ask for.
 HALVINGS_PER_PASS = 6
 PASSES = 4
 
+_IS_DRAWN = "block_start + before + n_tokens / 2 < budget"
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -66,34 +68,48 @@ def mix_sources(
     is null or empty. Repeated rows and rows without an id are documents of their own. No rows give
     no rows.
     """
-    n_tokens = F.greatest((word_tokens() if tokens is None else tokens).cast("bigint"), F.lit(1))
-    rows = docs.select(
-        F.struct("*").alias("document"),
-        F.to_json(F.struct(F.col("source").cast("string"))).alias("source"),
-        n_tokens.alias("n_tokens"),
-        F.col("doc_id"),
-    ).withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "n_tokens"))
-    widths = rows.groupBy("source").agg(F.ceil(F.sqrt(F.count("*"))).alias("n_blocks"))
-    rows = lookup_join(rows, widths, ["source"]).withColumn("block", F.pmod("lot", "n_blocks"))
-
-    blocks = materialize_columns(
-        rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))
+    rows = _in_blocks(_with_lots(docs, tokens, seed))
+    visits = (
+        _block_visits(rows, target, seed)
+        .groupBy("source", "block", "weight", "exponent", "budget")
+        .agg(F.collect_list(F.struct("epoch", "block_start")).alias("visits"))
     )
-    sources = blocks.groupBy("source").agg(F.sum("block_tokens").alias("tokens"))
-    visits = _block_visits(lookup_join(blocks, source_weights(sources, target), ["source"]), seed)
-
-    in_block = Window.partitionBy("source", "block").orderBy("lot", "doc_id")
-    start = F.col("block_start") + F.col("before")
     return (
         rows.join(visits.hint("shuffle_hash"), ["source", "block"], "left")
-        .withColumn("before", sum_before("n_tokens", in_block))
+        .withColumn("before", _before_in_block())
         .select("*", F.inline("visits"))
-        .where(start + F.col("n_tokens") / 2 < F.col("budget"))
-        .withColumn("position", start / F.col("budget"))
+        .where(_IS_DRAWN)
+        .withColumn("position", F.expr("(block_start + before) / budget"))
         .select("document", "n_tokens", "epoch", "block", "position", "weight", "exponent")
     )
 
 
+def drawn_documents(
+    docs: DataFrame, target: MixTarget, tokens: Column | None = None, seed: int = 0
+) -> DataFrame:
+    """The very draws of ``mix_sources``, odd rows included, as rows of ``docs`` in no order.
+
+    Only token counts are shuffled. They tell where each source's budget runs out, and from that
+    one row per source every document works out how often it is drawn, wherever it lies.
+    """
+    rows = _with_lots(docs, tokens, seed)
+    counts = _in_blocks(materialize_columns(rows.drop("document")))
+    stops = materialize(_stops(counts, _block_visits(counts, target, seed)))
+
+    block, stop = F.pmod("lot", "n_blocks"), F.col("block")
+    before_stop = (_turn(block, seed) < _turn(stop, seed)) | (
+        (block == stop) & F.expr("stop_lot IS NULL OR lot < stop_lot")
+    )
+    copies = F.array_repeat(F.lit(0), F.col("epoch") + before_stop.cast("int"))
+    drawn = lookup_join(rows, stops, ["source"]).select("document", F.explode(copies))
+    ties = stops.where("n_tied > 0").selectExpr("source", "stop_lot AS lot", "n_tied")
+    if ties.isEmpty():
+        return drawn.select("document.*")
+    place = F.row_number().over(Window.partitionBy("source").orderBy("doc_id"))
+    tied = lookup_join(rows, ties, ["source", "lot"], "inner").withColumn("place", place)
+    return drawn.select("document.*").union(tied.where("place <= n_tied").select("document.*"))
+
+
 def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:
     """Add ``exponent``, ``weight`` and token ``budget`` to sources with positive ``tokens``."""
     sources = materialize_columns(sources)
@@ -128,17 +144,62 @@ def _lowest_mix(sources: DataFrame, holds: Callable[[Row], bool]) -> Row:
     return mixes[first]
 
 
-def _block_visits(blocks: DataFrame, seed: int) -> DataFrame:
-    """Per block: the epochs that reach it, each with the tokens that its source gave before."""
-    last_epoch = F.floor(F.col("budget") / F.col("tokens")).cast("int")
-    permuted = Window.partitionBy("source", "epoch").orderBy(
-        F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block"
+def _with_lots(docs: DataFrame, tokens: Column | None, seed: int) -> DataFrame:
+    """Each ``document`` with a ``source`` that is never null, and the ``lot`` that places it."""
+    n_tokens = F.greatest((word_tokens() if tokens is None else tokens).cast("bigint"), F.lit(1))
+    return docs.select(
+        F.struct("*").alias("document"),
+        F.to_json(F.struct(F.col("source").cast("string"))).alias("source"),
+        n_tokens.alias("n_tokens"),
+        F.col("doc_id"),
+    ).withColumn("lot", F.xxhash64(F.lit(seed), "doc_id", "n_tokens"))
+
+
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    widths = rows.groupBy("source").agg(F.ceil(F.sqrt(F.count("*"))).alias("n_blocks"))
+    return lookup_join(rows, widths, ["source"]).withColumn("block", F.pmod("lot", "n_blocks"))
+
+
+def _before_in_block() -> Column:
+    return sum_before("n_tokens", Window.partitionBy("source", "block").orderBy("lot", "doc_id"))
+
+
+def _turn(block: Column, seed: int) -> Column:
+    """Sorts the blocks of a ``source`` into the order in which an ``epoch`` visits them."""
+    shuffled = F.xxhash64(F.lit(seed), "source", "epoch", block)
+    return F.struct(shuffled.alias("shuffled"), block.alias("block"))
+
+
+def _block_visits(rows: DataFrame, target: MixTarget, seed: int) -> DataFrame:
+    """A row per block and epoch that reaches it, with the tokens that its source gave before."""
+    blocks = materialize_columns(
+        rows.groupBy("source", "block").agg(F.sum("n_tokens").alias("block_tokens"))
     )
+    sources = blocks.groupBy("source").agg(F.sum("block_tokens").alias("tokens"))
+    last_epoch = F.floor(F.col("budget") / F.col("tokens")).cast("int")
+    permuted = Window.partitionBy("source", "epoch").orderBy(_turn(F.col("block"), seed))
     start = F.col("epoch") * F.col("tokens") + sum_before("block_tokens", permuted)
     return (
-        blocks.withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
+        lookup_join(blocks, source_weights(sources, target), ["source"])
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
         .withColumn("block_start", start)
         .where("block_start < budget")
-        .groupBy("source", "block", "weight", "exponent", "budget")
-        .agg(F.collect_list(F.struct("epoch", "block_start")).alias("visits"))
+    )
+
+
+def _stops(rows: DataFrame, visits: DataFrame) -> DataFrame:
+    """Per source: the last ``epoch`` and ``block`` visited, and the first lot left there, if any.
+
+    Repeated rows share a lot, so ``n_tied`` rows with that ``stop_lot`` may still be drawn.
+    """
+    visit = F.struct("block_start", "epoch", "block", "budget")
+    last = visits.groupBy("source").agg(F.max(visit).alias("visit")).select("source", "visit.*")
+    first_left = F.min(F.when(~F.col("drawn"), F.col("lot")))
+    return (
+        lookup_join(rows, last, ["source", "block"], "inner")
+        .withColumn("before", _before_in_block())
+        .withColumn("drawn", F.expr(_IS_DRAWN))
+        .withColumn("stop_lot", first_left.over(Window.partitionBy("source", "block")))
+        .groupBy("source", "n_blocks", "epoch", "block", "stop_lot")
+        .agg(F.expr("count_if(drawn AND lot = stop_lot) AS n_tied"))
     )

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ambit.llm import queries
-from ambit.llm.mixing import MixTarget, mix_sources, source_weights
+from ambit.llm.mixing import MixTarget, drawn_documents, mix_sources, source_weights
+from ambit.runtime import write_table
 from tests.llm.made_up import ODD_ROWS, documents, with_clashes
 from tests.support import assert_rows, frame, records, tuples
 
@@ -75,6 +76,30 @@ def test_the_natural_mix_of_odd_rows_is_every_row_once(spark):
     assert_rows(mix_sources(docs, MixTarget(entropy=0)).select("document.*"), tuples(docs))
 
 
+@pytest.mark.parametrize(
+    "rows, target",
+    [
+        (ROWS, MixTarget(max_epochs=1, budget=0.6)),
+        (ROWS + ODD_ROWS, MixTarget(max_epochs=3.5, budget=1.5)),
+        ([(None, "the same", "s")] * 9 + [(1, "twice", "t")] * 2, MixTarget(0, budget=1.5)),
+        ([], MixTarget()),
+    ],
+    ids=["thinned", "repeated", "budget_ends_among_equal_rows", "no_rows"],
+)
+def test_drawing_in_place_gives_the_same_documents(spark, rows, target):
+    docs = with_clashes(documents(spark, rows))
+    found = drawn_documents(docs, target, seed=3)
+    assert found.dtypes == docs.dtypes
+    assert_rows(found, tuples(mix_sources(docs, target, seed=3).select("document.*")))
+
+
+def test_drawing_in_place_shuffles_no_document(spark, tmp_path, capsys):
+    docs = write_table(documents(spark, ROWS), f"{tmp_path}/documents")
+    drawn_documents(docs, MixTarget(entropy=0.9)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert ") Exchange" not in plan and plan.count("regexp_extract_all") == 1
+
+
 def test_one_source_with_missing_token_counts(spark):
     docs = documents(spark, [(i, None, "s") for i in range(10)])
     assert mix_sources(docs, MixTarget(budget=2.5), tokens=F.lit(None)).count() == 25
