@@ -16,7 +16,7 @@ from ambit.llm import queries
 from ambit.llm.dedup.exact import exact_duplicates
 from ambit.llm.dedup.simhash import near_duplicates
 from ambit.llm.dedup.survivors import surviving_documents
-from ambit.llm.mixing import MixTarget, mix_sources
+from ambit.llm.mixing import MixTarget, drawn_documents
 from ambit.llm.quality import good_documents
 from ambit.llm.tokens.encoder import Encoder
 from ambit.llm.tokens.packing import cut_documents, pack
@@ -45,7 +45,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw nine tenths of the tokens, as evenly over the sources as is possible without repeats."""
-    return mix_sources(docs, MIXTURE).select("document.*")
+    return drawn_documents(docs, MIXTURE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
