@@ -4,7 +4,7 @@ Weighing every ball again for every center would be ruinous. The table is theref
 as a bounded number of boxes, whose weights give each box a ceiling for its heaviest ball. Spark
 weighs balls only in the boxes that can still win. A box's result stays valid until a center lands
 near it, so one scan often yields several centers, and all sets and radii share their scans. Only
-the winner of each box comes back from a scan.
+the winner of each box comes back from it. Crowded boxes are first narrowed to their best cells.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,6 +19,7 @@ from ambit.kernels.blocks import Block, coordinates, numbers
 from ambit.kernels.geometry import ball_sums, detour_limit, distances, uncoverable_weight, weigh
 from ambit.operators.groups import as_one_group, bare_points, map_blocks, size_and_dimension
 from ambit.operators.spatial.boxes import BoxedSets, Boxes, Meeting
+from ambit.operators.spatial.shortlists import Search, Shortlist, narrow
 from ambit.runtime import local_frame
 
 # A guess is proved hopeless from at most this many coordinates of sampled points.
@@ -78,8 +79,11 @@ def cover(sets: BoxedSets, tries: Sequence[tuple[int, int, float, float]]) -> li
 
 def _weigh(sets: BoxedSets, runs: Sequence["_Run"]) -> None:
     """In one scan, teach every run the heaviest ball of each box that it asks about."""
-    meetings = sets.plan([(run.group, run.question()) for run in runs])
+    questions = [(run.group, run.question()) for run in runs]
     settings = [(run.ball, run.disks()) for run in runs]
+    searches = [one for n, run in enumerate(runs) for one in run.searches(n, questions[n][1])]
+    shortlists = narrow(sets.sites, searches, lambda n, x: settings[n][1].covering_turn(x) == 0)
+    meetings = sets.plan(questions, shortlists)
 
     def add_up(
         meeting: Meeting, askers: Block, boxes: np.ndarray, targets: Block
@@ -187,6 +191,13 @@ class _Run:
         needed = self.touches & (self.open_at_most > 0) & ~is_settled
         return asking[:, None] & (needed | np.eye(asking.size, dtype=bool))
 
+    def searches(self, question: int, pairs: np.ndarray) -> Iterator[Search]:
+        """A search through the whole of each box that the ``pairs`` of a question ask about."""
+        boxes = self.boxes
+        for at in np.flatnonzero(pairs.any(axis=1)):
+            whole = Shortlist(boxes.low[:, [at]], boxes.high[:, [at]], int(boxes.n_rows[at]))
+            yield Search(question, int(boxes.ids[at]), boxes.ids[pairs[at]], self.ball, whole)
+
     def learn(self, winners: pa.Table, seen: np.ndarray) -> None:
         """Take in the heaviest ball of some boxes, weighed so far only from the boxes ``seen``."""
         at = np.searchsorted(self.boxes.ids, numbers(winners, "box"))

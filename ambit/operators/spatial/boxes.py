@@ -21,6 +21,7 @@ from ambit.kernels.blocks import Batches, Block, coordinates, numbers, positions
 from ambit.kernels.geometry import box_distances
 from ambit.operators.groups import locations, map_groups
 from ambit.operators.spatial.regions import SAMPLES_PER_PART, SplitTree
+from ambit.operators.spatial.shortlists import Shortlist, Shortlists
 from ambit.runtime import arrow_schema, materialize, task_count
 
 # A lone set in a plane is cut into this many parts. More sets or dimensions get fewer each.
@@ -52,13 +53,17 @@ class Boxes:
 
 
 class Meeting(NamedTuple):
-    """For one question: adjacent asking boxes, all boxes that they need, and each side's tiles."""
+    """For one question: adjacent asking boxes, all boxes that they need, and each side's tiles.
+
+    Of a box that has one of the ``shortlists``, only the points on it ask.
+    """
 
     question: int
     askers: np.ndarray
     targets: np.ndarray
     asker_tiles: int
     target_tiles: int
+    shortlists: dict[int, Shortlist]
 
 
 # Takes a meeting, one tile's askers, their boxes and its targets, and yields dicts of columns.
@@ -87,19 +92,28 @@ class BoxedSets:
             for group, sample in enumerate(samples)
         ]
 
-    def plan(self, questions: Sequence[tuple[int, np.ndarray]]) -> list[Meeting]:
+    def plan(
+        self, questions: Sequence[tuple[int, np.ndarray]], shortlists: Shortlists | None = None
+    ) -> list[Meeting]:
         """Meetings for questions that each name a set and mark which of its boxes must meet."""
         tile_rows = max(min(TILE_ROWS, TILE_NUMBERS // self.dimension), 1)
-        asked = sum(self.boxes[group].n_rows[pairs.any(axis=1)].sum() for group, pairs in questions)
+        n_askers = [self.boxes[group].n_rows * pairs.any(axis=1) for group, pairs in questions]
+        listed = [{} for _ in questions]
+        for (question, box), shortlist in (shortlists or {}).items():
+            n_askers[question][self.boxes[questions[question][0]].ids == box] = shortlist.n_rows
+            listed[question][box] = shortlist
+        asked = sum(counts.sum() for counts in n_askers)
         share = max(math.ceil(asked / task_count(self.spark, asked, tile_rows)), 1)
         meetings = []
-        for question, (group, pairs) in enumerate(questions):
-            boxes, asking = self.boxes[group], np.flatnonzero(pairs.any(axis=1))
-            before = np.cumsum(boxes.n_rows[asking]) - boxes.n_rows[asking]
+        for question, ((group, pairs), counts) in enumerate(zip(questions, n_askers)):
+            boxes, asking = self.boxes[group], np.flatnonzero(counts)
+            before = np.cumsum(counts[asking]) - counts[asking]
             for bundle in positions_by_value(before // share).values():
-                sides = asking[bundle], np.flatnonzero(pairs[asking[bundle]].any(axis=0))
-                tiles = [math.ceil(boxes.n_rows[side].sum() / tile_rows) for side in sides]
-                meetings.append(Meeting(question, *(boxes.ids[side] for side in sides), *tiles))
+                askers, targets = asking[bundle], pairs[asking[bundle]].any(axis=0)
+                sizes = counts[askers].sum(), boxes.n_rows[targets].sum()
+                sides = boxes.ids[askers], boxes.ids[targets]
+                tiles = [math.ceil(size / tile_rows) for size in sizes]
+                meetings.append(Meeting(question, *sides, *tiles, listed[question]))
         return meetings
 
     def meet(self, meetings: Sequence[Meeting], kernel: TileKernel, schema: str) -> DataFrame:
@@ -114,8 +128,12 @@ class BoxedSets:
             for batch in batches:
                 shares = defaultdict(list)
                 for box, rows in positions_by_value(numbers(batch, "box")).items():
-                    for side in sides_of[box]:
-                        shares[side].append(rows)
+                    for number, asks in sides_of[box]:
+                        own = rows
+                        if asks and (shortlist := meetings[number].shortlists.get(box)):
+                            own = rows[shortlist.locate(coordinates(batch.take(rows))) >= 0]
+                        if own.size:
+                            shares[number, asks].append(own)
                 for (number, asks), rows in shares.items():
                     parcel = _parcel(batch.take(np.concatenate(rows)), meetings[number], asks)
                     yield pa.RecordBatch.from_pydict({"meeting": [number]} | parcel, layout)
