@@ -9,6 +9,7 @@ from ambit.runtime import materialize, materialize_columns, task_count
 
 RECORD_OVERHEAD = 16
 PART_BYTES = 64 << 20
+FILE_BYTES = 512 << 20
 # One row per shard is broadcast.
 MAX_SHARDS = 1_000_000
 
@@ -51,10 +52,17 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
     return placed.selectExpr("document", "size", "start", "shard", "rank - first AS slot")
 
 
-def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write one Parquet file per shard, in slot order, to ``path``, which must not exist."""
-    ordered = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def write_shards(assigned: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write one Parquet file per ``shard=S/segment=N`` under ``path``, which must not exist.
+
+    A segment holds the documents that start within one stretch of ``file_bytes``, so many tasks
+    share the writing of a large shard. Read by ascending segment, a shard is in slot order.
+    """
+    if file_bytes < 1:
+        raise ValueError("a file needs room for at least one byte")
+    file = ["shard", "segment"]
+    segments = assigned.withColumn("segment", F.expr(f"start div {file_bytes}")).repartition(*file)
+    segments.sortWithinPartitions(*file, "slot").write.partitionBy(*file).parquet(path)
 
 
 def _id_range(sizes: DataFrame, parts: int) -> Column:

@@ -1,6 +1,7 @@
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from ambit.llm import queries
@@ -32,7 +33,7 @@ def test_odd_rows(spark, shards):
 def test_written_shards_are_even_despite_a_huge_group(spark, tmp_path):
     rows = [(i**3, prose(i % 3 and i, 20 + (i % 3 and i % 50)), "s") for i in range(3_000)]
     write_shards(assign_shards(documents(spark, rows), 5), f"{tmp_path}/shards")
-    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    files = sorted(tmp_path.glob("shards/shard=*/segment=0/*.parquet"))
     shards = [spark.read.parquet(str(file)).collect() for file in files]
     assert [tuple(row.document) for shard in shards for row in shard] == rows
     sizes = [sum(row.size for row in shard) for shard in shards]
@@ -40,6 +41,14 @@ def test_written_shards_are_even_despite_a_huge_group(spark, tmp_path):
     assert len(sizes) == 5 and all(abs(size - sum(sizes) / 5) <= largest for size in sizes)
 
 
+def test_a_large_shard_is_written_in_bounded_files(spark, tmp_path):
+    rows = [(i, "x" * 84, "s") for i in range(1_000)]
+    write_shards(assign_shards(documents(spark, rows), 2), f"{tmp_path}/shards", 20_000)
+    files = [pq.read_table(file) for file in sorted(tmp_path.glob("shards/*/*/*.parquet"))]
+    assert [len(file) for file in files] == [200, 200, 100, 100, 200, 200]
+    assert [tuple(row.values()) for file in files for row in file["document"].to_pylist()] == rows
+
+
 def test_no_documents_and_no_shards(spark):
     assert assign_shards(documents(spark, []), 3).isEmpty()
     with pytest.raises(ValueError, match="number of shards"):
