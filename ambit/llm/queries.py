@@ -9,7 +9,8 @@ from ambit.llm.dedup.simhash import near_duplicates
 from ambit.llm.html.extraction import fit_extractor, main_text, training_examples
 from ambit.llm.mixing import MixTarget, mix_sources, word_tokens
 from ambit.llm.quality import QualityModel, fit_quality_model, quality_score
-from ambit.llm.search.neighbours import build_index, nearest_neighbours
+from ambit.llm.search.index import build_index
+from ambit.llm.search.neighbours import nearest_neighbours
 from ambit.llm.secret_scan import BASE_RULES, scan_secrets
 from ambit.llm.sharding import assign_shards, record_size
 from ambit.llm.tokens.encoder import Encoder

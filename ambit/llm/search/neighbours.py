@@ -1,12 +1,10 @@
 """Nearest neighbours by cosine: route each query to its most probable partitions, then rerank.
 
-Every vector is stored in the partition that the router finds most probable for it. How many
-partitions a query visits is not guessed: it is measured against an exact search of all rows.
+How many partitions a query visits is not guessed: it is measured against an exact search.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,69 +12,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
+from ambit.llm.batches import broadcast_model
 from ambit.llm.search.cosine import Block, as_matrix, units
-from ambit.llm.search.partitions import Router, fit_router
+from ambit.llm.search.index import Index, usable_vectors
+from ambit.llm.search.partitions import RouterTree
 from ambit.runtime import local_frame, materialize_columns, task_count
 
 # A task compares at most about this many queries with this many candidates at a time.
 TILE_QUERIES = 16_384
 TILE_ROWS = 8_192
 QUERIES_AT_ONCE = 256
-SAMPLE_PER_PARTITION = 24
+CHANCES_AT_ONCE = 2_000_000
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 _FOUND = "query_id bigint, vec_id bigint, score double, part bigint"
 
 
-@dataclass(frozen=True)
-class Index:
-    """The stored ``rows`` (``vec_id``, ``embedding``, ``part``) and each partition's size."""
-
-    rows: DataFrame
-    router: Router
-    sizes: np.ndarray
-
-    @property
-    def dimension(self) -> int:
-        return len(self.router.weights)
-
-
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One row per id, with the least of its vectors that are finite, complete and not zero."""
-    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = F.isnotnull("vec_id") & finite & F.exists("embedding", lambda x: x != 0)
-    by_id = vectors.where(usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-    return by_id.agg(F.min("embedding").alias("embedding"))
-
-
-def build_index(vectors: DataFrame, max_sample: int = 8_192) -> Index:
-    """Index all ``usable_vectors`` of the commonest dimension. Other columns are ignored.
-
-    The router is fitted to the distinct directions among at most ``max_sample`` rows, fixed by the
-    hash of their ids. There are about sqrt(rows) partitions, as far as the sample supports them.
-    """
-    usable = materialize_columns(usable_vectors(vectors))
-    shapes = usable.groupBy(F.size("embedding").alias("dimension")).count()
-    dimension, n_rows = shapes.orderBy(F.desc("count"), "dimension").first() or (0, 0)
-    if not n_rows:
-        return Index(usable, fit_router(np.zeros((0, 0)), 0), np.zeros(1, np.int64))
-    usable = usable.where(F.size("embedding") == dimension)
-    drawn = usable.orderBy(F.xxhash64("vec_id")).limit(max_sample).toArrow()
-    sample = np.unique(units(as_matrix(drawn["embedding"])), axis=0)
-    partitions = max(min(2 * math.isqrt(n_rows), len(sample) // SAMPLE_PER_PARTITION), 1)
-    router = fit_router(sample, partitions.bit_length() - 1)
-
-    @F.arrow_udf("bigint")
-    def home(embeddings: pa.Array) -> pa.Array:
-        return pa.array(router.homes(units(as_matrix(embeddings))))
-
-    rows = materialize_columns(usable.withColumn("part", home("embedding")))
-    sizes = np.zeros(len(router.biases), np.int64)
-    for part, size in rows.groupBy("part").count().collect():
-        sizes[part] = size
-    return Index(rows, router, sizes)
-
-
 def nearest_neighbours(
     index: Index, queries: DataFrame, k: int, recall: float = 0.97, max_trials: int = 400
 ) -> DataFrame:
@@ -108,7 +59,6 @@ def measure_recall(index: Index, queries: DataFrame, k: int, max_trials: int) ->
     The trials are a sample of the usable ``queries``, filled up with indexed rows if they are few.
     Their true neighbours come from one exact pass over the whole index.
     """
-    router = index.router
     pool = queries.withColumn("spare", F.lit(False)).union(
         index.rows.select("vec_id", "embedding", F.lit(True))
     )
@@ -123,22 +73,31 @@ def measure_recall(index: Index, queries: DataFrame, k: int, max_trials: int) ->
     truth = _best(index.rows.mapInArrow(search, _FOUND), k).toArrow()
     if not len(truth):
         return np.ones(len(index.sizes))
-    places = np.argsort(router.routes(units(vectors)), axis=1)
-    needed = places[np.searchsorted(ids, truth["query_id"].to_numpy()), truth["part"].to_numpy()]
+    askers, homes = truth["query_id"].to_numpy(), truth["part"].to_numpy()
+    routes = zip(ids, _routes(index.router, vectors), strict=True)
+    needed = np.concatenate([np.argsort(route)[homes[askers == own]] for own, route in routes])
     return np.cumsum(np.bincount(needed, minlength=len(index.sizes))) / len(needed)
 
 
+def _routes(router: RouterTree, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """The route of each vector, in bounded memory however many partitions there are."""
+    step = max(CHANCES_AT_ONCE // int(router.bounds[-1]), 1)
+    for start in range(0, len(vectors), step):
+        yield from router.routes(units(vectors[start : start + step]))
+
+
 def _route(index: Index, queries: DataFrame, k: int, probes: int) -> DataFrame:
     """Add the ``parts`` to visit: the most probable, and more until they hold over k rows."""
-    router, sizes = index.router, index.sizes
+    shared, sizes = broadcast_model(queries.sparkSession, index.router), index.sizes
+
+    def visited(route: np.ndarray) -> np.ndarray:
+        enough = 1 + np.searchsorted(np.cumsum(sizes[route]), k, "right")
+        route = route[: max(probes, enough)]
+        return route[sizes[route] > 0]
 
     @F.arrow_udf("array<bigint>")
     def parts(embeddings: pa.Array) -> pa.Array:
-        routes = router.routes(units(as_matrix(embeddings)))
-        passed = np.cumsum(sizes[routes], axis=1) - sizes[routes]
-        visited = ((np.arange(len(sizes)) < probes) | (passed <= k)) & (sizes[routes] > 0)
-        offsets = np.append(0, np.cumsum(visited.sum(axis=1))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, routes[visited])
+        return pa.array([visited(route) for route in _routes(shared.value, as_matrix(embeddings))])
 
     return queries.withColumn("parts", parts("embedding"))
 

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from ambit.kernels.blocks import positions_by_value
+
+SAMPLE_PER_PARTITION = 24
 GRAPH_DEGREE = 10
 GRAPH_BLOCK = 512
 SMOOTHING_STEPS = 40
@@ -28,13 +31,45 @@ class Router:
     def homes(self, units: np.ndarray) -> np.ndarray:
         return self.logits(units).argmax(axis=1)
 
+    def log_chances(self, units: np.ndarray) -> np.ndarray:
+        logits = self.logits(units)
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+
+
+@dataclass(frozen=True)
+class RouterTree:
+    """The ``root`` chooses among regions, and each region's branch among the partitions in it."""
+
+    root: Router
+    branches: list[Router]
+
+    @property
+    def bounds(self) -> np.ndarray:
+        """The number of each region's first partition, and then the number of all partitions."""
+        return np.cumsum([0, *(len(branch.biases) for branch in self.branches)])
+
+    def homes(self, units: np.ndarray) -> np.ndarray:
+        regions = self.root.homes(units)
+        parts = self.bounds[regions]
+        for region, at in positions_by_value(regions).items():
+            parts[at] += self.branches[region].homes(units[at])
+        return parts
+
     def routes(self, units: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most to the least probable."""
-        return np.argsort(-self.logits(units), axis=1, kind="stable")
+        regions = zip(self.root.log_chances(units).T, self.branches, strict=True)
+        chances = np.hstack([own[:, None] + branch.log_chances(units) for own, branch in regions])
+        return np.argsort(-chances, axis=1, kind="stable")
 
 
-def fit_router(units: np.ndarray, levels: int) -> Router:
-    """Cut the sample's graph into ``2 ** levels`` equal parts, and learn to predict them."""
+def fit_router(units: np.ndarray) -> Router:
+    """Cut the graph of the distinct vectors into equal parts, and learn to predict them.
+
+    The graph is halved for as long as every part keeps ``SAMPLE_PER_PARTITION`` vectors.
+    """
+    units = np.unique(units, axis=0)
+    levels = max(len(units) // SAMPLE_PER_PARTITION, 1).bit_length() - 1
     if not levels:
         return Router(np.zeros((units.shape[1], 1)), np.zeros(1))
     units = units.astype(np.float32)

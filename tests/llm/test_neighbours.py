@@ -6,6 +6,7 @@ import pytest
 from ambit.llm import queries
 from ambit.llm.search import neighbours, partitions
 from ambit.llm.search.cosine import units
+from ambit.llm.search.index import build_index
 from ambit.queries.tables import table
 from tests.llm.made_up import with_clashes
 from tests.support import assert_rows, frame, tuples
@@ -45,13 +46,32 @@ def test_parts_are_equal_and_cut_few_edges():
 def test_clustered_vectors_need_few_partitions(spark):
     vectors = dict(enumerate(clustered(4_000).tolist()))
     rows = frame(spark, VECTORS, vectors.items())
-    index, asking = neighbours.build_index(rows, max_sample=2_000), rows.where("vec_id % 21 = 0")
-    assert index.sizes.sum() == 4_000 and len(index.sizes) == 64
+    index, asking = build_index(rows, max_sample=2_000), rows.where("vec_id % 21 = 0")
+    assert index.sizes.sum() == 4_000 and len(index.router.branches) == 64
     assert neighbours.measure_recall(index, asking, 5, 200)[7] >= 0.97
     found = tuples(neighbours.nearest_neighbours(index, asking, 5, max_trials=50))
     assert recall(found, brute_force(vectors, range(0, 4_000, 21), 5)) >= 0.9
 
 
+def test_partitions_outgrow_what_one_sample_can_teach(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CHANCES_AT_ONCE", 1_000)
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(20_000, 4)).tolist()))
+    rows = frame(spark, VECTORS, vectors.items())
+    index, asking = build_index(rows, max_sample=400), rows.where("vec_id % 100 = 0")
+    assert len(index.router.branches) == 16 and len(index.sizes) >= 128
+    assert index.sizes.sum() == 20_000 and index.sizes.max() < 500
+    assert neighbours.measure_recall(index, asking, 5, 200)[5] >= 0.97
+    found = tuples(neighbours.nearest_neighbours(index, asking, 5, max_trials=50))
+    assert recall(found, brute_force(vectors, range(0, 20_000, 100), 5)) >= 0.9
+
+
+def test_branches_keep_to_their_bound(spark, monkeypatch):
+    monkeypatch.setattr("ambit.llm.search.index.BRANCH_WEIGHTS", 400)
+    index = build_index(frame(spark, VECTORS, enumerate(clustered(2_000).tolist())), 200)
+    assert 200 < sum(branch.weights.size for branch in index.router.branches) <= 400
+    assert index.sizes.sum() == 2_000
+
+
 def test_a_common_vector_is_spread_over_tiles(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_ROWS", 30)
     monkeypatch.setattr(neighbours, "TILE_QUERIES", 10)
@@ -59,7 +79,7 @@ def test_a_common_vector_is_spread_over_tiles(spark, monkeypatch):
     x[::3] = x[0]
     vectors = dict(enumerate(x.tolist()))
     rows = frame(spark, VECTORS, vectors.items())
-    index = neighbours.build_index(rows)
+    index = build_index(rows)
     found = neighbours.nearest_neighbours(index, rows.where("vec_id % 5 = 0"), 5, recall=1.0)
     assert_rows(found, brute_force(vectors, range(0, 600, 5), 5))
 
@@ -70,14 +90,14 @@ def test_odd_rows(spark):
     extreme = usable | {3: [0.0, -(2.0**-1000)], 4: [-(2.0**1000), 0.0]}
     rows = [*extreme.items(), (2, [2.0, 0.0]), (None, [1.0, 1.0]), *enumerate(broken, start=10)]
     vectors = with_clashes(frame(spark, VECTORS, rows))
-    found = neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors, 5)
+    found = neighbours.nearest_neighbours(build_index(vectors), vectors, 5)
     assert_rows(found, brute_force(usable, usable, 5))
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]], ids=["no_vectors", "one_vector"])
 def test_nothing_to_find(spark, rows):
     vectors = frame(spark, VECTORS, rows)
-    assert neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors, 5).isEmpty()
+    assert neighbours.nearest_neighbours(build_index(vectors), vectors, 5).isEmpty()
 
 
 def test_query(spark, sample_tables):
