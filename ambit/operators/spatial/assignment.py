@@ -6,15 +6,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ambit.functions.hashing import salt
+from ambit.functions.hashing import in_sample
 from ambit.functions.vectors import with_distances_to
 from ambit.kernels.blocks import Batches, Block, coordinates, numbers, positions_by_value, to_block
 from ambit.kernels.geometry import two_nearest
-from ambit.operators.groups import keyed_schema
-from ambit.runtime import fetch_if_small, local_frame, materialize
+from ambit.operators.groups import keyed_schema, size_and_dimension
+from ambit.operators.skew import lookup_join
+from ambit.operators.spatial.nearest import nearest_targets
+from ambit.runtime import fetch_if_small, local_frame, materialize_columns
 
 BROADCAST_CENTERS = 500_000
 BROADCAST_NUMBERS = 8_000_000
@@ -38,8 +40,8 @@ class Centers:
     """Named plans of centers, given as rows of ``plan_name``, ``center_id`` and ``v``.
 
     Up to ``BROADCAST_CENTERS`` centers with ``BROADCAST_NUMBERS`` coordinates in all are fetched
-    once and sent to the points, which then need no shuffle. More are taken in portions of that
-    size, keeping each point's best so far.
+    once and sent to the points, which then need no shuffle. More meet the points in a distance
+    join; a sample of that size only tells each point how far it has to look.
 
     Points with an ``own_plan`` column meet only the plan that it names; others meet every plan.
     """
@@ -48,9 +50,11 @@ class Centers:
         self.table = table.select("plan_name", "center_id", "v")
         held = fetch_if_small(self.table, min(FEW_CENTERS, BROADCAST_CENTERS))
         if held is None:
-            n_centers, n_numbers = self.table.agg(F.count("*"), F.sum(F.size("v"))).first()
-            self._load = max(n_centers / BROADCAST_CENTERS, n_numbers / BROADCAST_NUMBERS)
-            held = self.table.toArrow() if self._load <= 1 else None
+            n_centers, dimension = size_and_dimension(self.table)
+            room = min(BROADCAST_CENTERS, BROADCAST_NUMBERS // dimension)
+            is_drawn = in_sample(room / n_centers / 2, "plan_name", "center_id")
+            self._sample = self.table.where(is_drawn).limit(room)
+            held = self.table.toArrow() if n_centers <= room else None
         self._plans = None if held is None else _by_plan(held)
         self.is_empty = self._plans == {}
 
@@ -72,14 +76,7 @@ class Centers:
         """
         if self._plans is not None:
             return _assign(points, self._plans, keep)
-        portions = math.ceil(2 * self._load)
-        identity = list(dict.fromkeys(["point_id", *keep]))
-        best = None
-        for portion in range(portions):
-            centers = self.table.where(salt(portions, "center_id") == portion).toArrow()
-            found = _assign(points, _by_plan(centers), identity)
-            best = materialize(found if best is None else _nearer(best.union(found), identity))
-        return best if "point_id" in keep else best.drop("point_id")
+        return _assign_by_join(points, self.table, _by_plan(self._sample.toArrow()), keep)
 
     def long_distances(self, points: DataFrame, n: int) -> DataFrame:
         """Rows of ``plan_name`` and ``distance`` that include each plan's ``n`` largest."""
@@ -141,11 +138,42 @@ def _assign_inline(points: DataFrame, name: str, centers: Block, keep: Sequence[
     )
 
 
-def _nearer(assignments: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """Reduce the up to two rows of each point and plan to the better one."""
-    runner_up = F.when(F.count("*") > 1, F.max("distance"))
-    return assignments.groupBy(*identity, "plan_name").agg(
-        F.min_by("center_id", F.struct("distance", "center_id")).alias("center_id"),
-        F.min("distance").alias("distance"),
-        F.least(F.min("fallback_distance"), runner_up).alias("fallback_distance"),
+def _assign_by_join(
+    points: DataFrame, centers: DataFrame, sample: dict[str, Block], keep: Sequence[str]
+) -> DataFrame:
+    """Plans become groups, and every pair of a point and a plan an asker with a stored number."""
+    serial = F.monotonically_increasing_id()
+    plans = centers.select("plan_name").distinct()
+    plans = materialize_columns(plans.withColumn("group_id", serial))
+    if "own_plan" in points.columns:
+        plan = F.col("own_plan")
+    else:
+        plan = F.explode(plans.agg(F.collect_list("plan_name")).scalar())
+    point = F.struct(*dict.fromkeys([*keep, "v"])).alias("point")
+    pairs = lookup_join(points.select(point, plan.alias("plan_name")), plans, ["plan_name"], "inner")
+    numbered = pairs.withColumns({"point_id": serial, "reach": _reach(sample, F.col("point.v"))})
+    askers = materialize_columns(numbered).withColumn("v", F.col("point.v"))
+    targets = lookup_join(centers.withColumnRenamed("center_id", "point_id"), plans, ["plan_name"])
+    found = nearest_targets(askers, targets).hint("merge")
+    return askers.join(found, ["group_id", "point_id"]).select(
+        *(F.col("point")[name].alias(name) for name in keep),
+        "plan_name",
+        F.col("target_id").alias("center_id"),
+        "distance",
+        "fallback_distance",
     )
+
+
+def _reach(sample: dict[str, Block], v: Column) -> Column:
+    """The way to the second nearest sampled center of ``plan_name``; infinite without one."""
+
+    @F.arrow_udf("double")
+    def reach(names: pa.Array, vectors: pa.Array) -> pa.Array:
+        rows = pa.record_batch({"plan_name": names, "v": vectors})
+        found = np.full(rows.num_rows, math.inf)
+        for name, at in positions_by_value(numbers(rows, "plan_name")).items():
+            if name in sample:
+                _, _, found[at] = two_nearest(coordinates(rows.take(at)), sample[name].x)
+        return pa.array(found)
+
+    return reach("plan_name", v)
