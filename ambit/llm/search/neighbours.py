@@ -1,6 +1,7 @@
 """Nearest neighbours by cosine: route each query to its most probable partitions, then rerank.
 
-How many partitions a query visits is not guessed: it is measured against an exact search.
+How many partitions a query visits is not guessed: it is measured against an exact search. Adjacent
+partitions share a shelf, and a query travels once to each shelf rather than to each partition.
 """
 
 import math
@@ -8,10 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
+from ambit.kernels.blocks import positions_by_value
 from ambit.llm.batches import broadcast_model
 from ambit.llm.search.cosine import Block, as_matrix, units
 from ambit.llm.search.index import Index, usable_vectors
@@ -21,6 +24,7 @@ from ambit.runtime import local_frame, materialize_columns, task_count
 # A task compares at most about this many queries with this many candidates at a time.
 TILE_QUERIES = 16_384
 TILE_ROWS = 8_192
+MIN_SHELVES = 16
 QUERIES_AT_ONCE = 256
 CHANCES_AT_ONCE = 2_000_000
 
@@ -86,55 +90,72 @@ def _routes(router: RouterTree, vectors: np.ndarray) -> Iterator[np.ndarray]:
         yield from router.routes(units(vectors[start : start + step]))
 
 
+def _shelves(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shelf of each partition, and into how many equal tiles the rows of each shelf are cut."""
+    room = min(TILE_ROWS, math.ceil(sizes.sum() / MIN_SHELVES))
+    shelves = (np.cumsum(sizes) - sizes) // room + np.cumsum(sizes > room)
+    return shelves, np.maximum(np.rint(np.bincount(shelves, sizes) / room), 1).astype(int)
+
+
 def _route(index: Index, queries: DataFrame, k: int, probes: int) -> DataFrame:
-    """Add the ``parts`` to visit: the most probable, and more until they hold over k rows."""
+    """Add ``stops``: by shelf, the likeliest partitions, and more until they hold over k rows."""
     shared, sizes = broadcast_model(queries.sparkSession, index.router), index.sizes
+    shelves, _ = _shelves(sizes)
 
-    def visited(route: np.ndarray) -> np.ndarray:
+    def visited(route: np.ndarray) -> list[dict]:
         enough = 1 + np.searchsorted(np.cumsum(sizes[route]), k, "right")
         route = route[: max(probes, enough)]
-        return route[sizes[route] > 0]
+        route = route[sizes[route] > 0]
+        by_shelf = positions_by_value(shelves[route])
+        return [{"shelf": shelf, "parts": route[at]} for shelf, at in by_shelf.items()]
 
-    @F.arrow_udf("array<bigint>")
-    def parts(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<shelf: bigint, parts: array<bigint>>>")
+    def stops(embeddings: pa.Array) -> pa.Array:
         return pa.array([visited(route) for route in _routes(shared.value, as_matrix(embeddings))])
 
-    return queries.withColumn("parts", parts("embedding"))
+    return queries.withColumn("stops", stops("embedding"))
 
 
 def _rerank(index: Index, visits: DataFrame, k: int) -> DataFrame:
-    """Compare queries with the rows of their partitions in tiles, so that no partition is hot."""
-    spark = visits.sparkSession
-    visits = visits.select("vec_id", "embedding", F.explode("parts").alias("part"))
-    demand = visits.groupBy("part").count().collect()
+    """Compare queries with the rows of their partitions in tiles, so that no shelf is hot."""
+    spark, (shelves, heights) = visits.sparkSession, _shelves(index.sizes)
+    visits = visits.select("vec_id", "embedding", F.inline("stops"))
     grids = [
-        {
-            "part": part,
-            "n_rows": math.ceil(index.sizes[part] / TILE_ROWS),
-            "n_columns": math.ceil(n_queries / TILE_QUERIES),
-        }
-        for part, n_queries in demand
+        {"shelf": shelf, "n_rows": heights[shelf], "n_columns": math.ceil(count / TILE_QUERIES)}
+        for shelf, count in visits.groupBy("shelf").count().collect()
     ]
-    grid = F.broadcast(local_frame(spark, grids, "part bigint, n_rows bigint, n_columns bigint"))
-    n_pairs = sum(int(index.sizes[part]) * n_queries for part, n_queries in demand)
-    tasks, tile = task_count(spark, n_pairs, TILE_ROWS * TILE_QUERIES), ["part", "row", "column"]
+    grid = F.broadcast(local_frame(spark, grids, "shelf bigint, n_rows bigint, n_columns bigint"))
+    places = [{"part": part, "shelf": shelf} for part, shelf in enumerate(shelves)]
+    places = F.broadcast(local_frame(spark, places, "part bigint, shelf bigint"))
+    n_tiles = sum(each["n_rows"] * each["n_columns"] for each in grids)
+    tasks, tile = task_count(spark, n_tiles, rows_per_task=4), ["shelf", "row", "column"]
 
     def tiled(frame: DataFrame, own: str, other: str):
         copies = F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1))
-        dealt = frame.join(grid, "part").withColumn(own, salt(F.col(f"n_{own}s"), "vec_id"))
-        dealt = dealt.withColumn(other, copies).select(*tile, "vec_id", "embedding")
+        dealt = frame.join(grid, "shelf").withColumn(own, salt(F.col(f"n_{own}s"), "vec_id"))
+        dealt = dealt.withColumn(other, copies).drop("n_rows", "n_columns")
         return dealt.repartition(tasks, *tile).groupBy(*tile)
 
     def compare(asking: pa.Table, rows: pa.Table) -> pa.Table:
-        if not (len(asking) and len(rows)):
-            return pa.table({})
-        ids, vectors = asking["vec_id"].to_numpy(), as_matrix(asking["embedding"])
-        return pa.Table.from_batches(_compare(ids, vectors, rows, k))
+        found = list(_compare_by_part(asking, rows, k)) if len(asking) else []
+        return pa.Table.from_batches(found) if found else pa.table({})
 
-    tiles = tiled(visits, "column", "row").cogroup(tiled(index.rows, "row", "column"))
+    shelved = index.rows.join(places, "part")
+    tiles = tiled(visits, "column", "row").cogroup(tiled(shelved, "row", "column"))
     return tiles.applyInArrow(compare, _FOUND)
 
 
+def _compare_by_part(asking: pa.Table, rows: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Each query meets only the rows of the ``parts`` that it lists."""
+    ids, vectors = asking["vec_id"].to_numpy(), as_matrix(asking["embedding"])
+    listed = asking["parts"].combine_chunks()
+    askers = pc.list_parent_indices(listed).to_numpy()
+    members = positions_by_value(rows["part"].to_numpy())
+    for part, at in positions_by_value(listed.flatten().to_numpy()).items():
+        if part in members:
+            yield from _compare(ids[askers[at]], vectors[askers[at]], rows.take(members[part]), k)
+
+
 def _compare(
     ids: np.ndarray, vectors: np.ndarray, rows: pa.Table, k: int
 ) -> Iterator[pa.RecordBatch]:
