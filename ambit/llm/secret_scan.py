@@ -3,6 +3,9 @@
 A ledger records which blobs were scanned with which versions of the rules, and where secrets lie
 in them. It holds offsets only, never the secrets. A later run scans just the new blobs, and the old
 ones just with new or changed rules.
+
+What is due is decided on the addresses alone. One copy of each such blob is then scanned where it
+lies in its Parquet file. Only texts from other sources are shuffled to find that copy.
 """
 
 import hashlib
@@ -13,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ambit.operators import skew
+from ambit.llm.marks import marked_portions, stored_place
 from ambit.runtime import materialize_columns
 from ambit.sources.store import Store, Table
 
@@ -68,7 +71,8 @@ def scan_secrets(
     ``origin``, so that no column name can clash; the SHA-256 of its text as ``blob``; and
     ``findings``, each with ``kind``, ``start`` and ``end`` in code points (end exclusive), ordered
     by start and then by rule. Whole texts are scanned, and a null text is an empty one. Repeated
-    rows are all reported. No rows give no rows. A run that is stopped leaves the ledger unchanged.
+    rows are all reported. No rows give no rows. A huge table is committed in portions of its
+    files, so a run that is stopped loses only the portion that it was scanning.
     """
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and a kind of its own to each")
@@ -76,17 +80,21 @@ def scan_secrets(
     blob = F.unhex(F.sha2(text, 256)).alias("blob")
     others = [f"`{name.replace('`', '``')}`" for name in versions.drop("text").columns]
     origin = F.struct(*others) if others else F.lit(None).cast("string")
-    addresses = materialize_columns(versions.select(origin.alias("origin"), blob))
+    place = stored_place(versions)
+    addresses = versions.select(origin.alias("origin"), blob, F.lit(place).alias("place"))
+    addresses = materialize_columns(addresses)
 
     unseen = materialize_columns(_unseen_pairs(addresses, ledger, rules))
-    if n_unseen := unseen.count():
-        texts = versions.select(blob, text.alias("text"))
-        if ledger.versions() and n_unseen <= skew.BROADCAST_ROWS:
-            texts = texts.join(F.broadcast(unseen.select("blob")), "blob", "left_semi")
-        pending = texts.dropDuplicates(["blob"]).join(unseen.hint("merge"), "blob")
+    if place is None:
+        texts = versions.select(blob, text.alias("text")).dropDuplicates(["blob"])
+        portions = [] if unseen.isEmpty() else [(texts.join(unseen.hint("merge"), "blob"), unseen)]
+    else:
+        texts = versions.select(text.alias("text"), place)
+        portions = marked_portions(texts, unseen, "rule_versions")
+    for pending, due in portions:
         with ledger.batch() as write:
-            write(FINDINGS, _scan(pending, rules))
-            write(SCANNED, unseen)
+            write(FINDINGS, _scan(pending.withColumn("blob", blob), due, rules))
+            write(SCANNED, due)
 
     # Both sides are stored tables, which lets adaptive execution split the rows of a common blob.
     findings = materialize_columns(_findings_per_blob(ledger, rules))
@@ -102,12 +110,13 @@ def _rule_versions(rules: Sequence[Rule]) -> Column:
 
 
 def _unseen_pairs(addresses: DataFrame, ledger: Store, rules: Sequence[Rule]) -> DataFrame:
-    """The blobs that some rules have not seen yet, with those ``rule_versions``."""
+    """The blobs that some rules have not seen, with those ``rule_versions`` and one ``place``."""
     seen = F.flatten(F.collect_list("rule_versions")).alias("seen")
     history = ledger.read(SCANNED).groupBy("blob").agg(seen)
     missing = F.array_except(_rule_versions(rules), F.coalesce("seen", F.array()))
-    blobs = addresses.select("blob").distinct().join(history, "blob", "left")
-    return blobs.select("blob", missing.alias("rule_versions")).where("size(rule_versions) > 0")
+    blobs = addresses.groupBy("blob").agg(F.min("place").alias("place"))
+    pairs = blobs.join(history, "blob", "left").withColumn("rule_versions", missing)
+    return pairs.drop("seen").where("size(rule_versions) > 0")
 
 
 def _matches(rule: Rule) -> Column:
@@ -132,10 +141,15 @@ def _matches(rule: Rule) -> Column:
     return F.when(is_due, F.transform(parts, measure)).otherwise(F.array())
 
 
-def _scan(pending: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _scan(pending: DataFrame, due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The findings that are ``due``, once each, also where several texts share a place."""
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number")
     return (
         pending.select("blob", F.inline(F.concat(*map(_matches, rules))))
+        .join(due.select("blob", "rule_versions").hint("merge"), "blob")
+        .where(F.array_contains("rule_versions", F.col("rule_version")))
+        .drop("rule_versions")
+        .distinct()
         .withColumn("end", F.sum("advance").over(so_far))
         .where(F.isnotnull("length"))
         .withColumn("start", F.col("end") - F.col("length"))

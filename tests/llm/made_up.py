@@ -12,6 +12,7 @@ DOCUMENTS = "doc_id bigint, text string, source string"
 CLASHING = (
     "part rank start size shard slot lot block blob serial text_key kept keep_id fingerprint score"
     " label epoch position weight n_tokens document origin findings ids length piece offset a.`b"
+    " place file bit bitmap"
 ).split()
 
 
