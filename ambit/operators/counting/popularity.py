@@ -14,9 +14,10 @@ from ambit.functions.hashing import salt
 from ambit.functions.text import split_words
 from ambit.operators.ordering import running_totals, top_per_group, top_ranked
 from ambit.operators.skew import broadcast_if_small, count_in_two_steps, lookup_join
-from ambit.runtime import materialize
+from ambit.runtime import materialize, task_count
 
 ALL_COUNTRIES = "all"
+DISTINCT_ROWS_PER_TASK = 1_000_000
 
 
 def is_purchase() -> Column:
@@ -63,30 +64,39 @@ def top_products(counts: DataFrame, n: int, by: Sequence[str] = ()) -> DataFrame
 
 
 def head_counts(invoices: DataFrame) -> DataFrame:
-    """Rows, purchases, pairs, products and customers per known country, and over all rows."""
-    combinations = invoices.groupBy(
-        "country",
-        F.when(is_purchase(), F.col("product")).alias("product"),
-        F.when(is_purchase(), F.col("customer_id")).alias("customer_id"),
-    ).agg(F.count("*").alias("n"))
+    """Rows, purchases, pairs, products and customers per known country, and over all rows.
+
+    Each figure is counted by itself, and only one row per country and figure is brought together.
+    Pairs are nearly as many as rows. They are dealt out before their repeats are removed, so a task
+    holds those of about ``DISTINCT_ROWS_PER_TASK`` rows, whatever the size of the table.
+    """
+    spark = invoices.sparkSession
+    tasks = task_count(spark, invoices.count(), DISTINCT_ROWS_PER_TASK)
+    bought = purchases(invoices).select("country", "product", "customer_id")
+    scope = ["is_total", "country"]
+    keys = {
+        "n_pairs": bought.repartition(tasks, "product", "customer_id"),
+        "n_products": bought.drop("customer_id").distinct(),
+        "n_customers": bought.drop("product").distinct(),
+    }
+    sizes = F.count("*").alias("n_rows"), F.count_if(is_purchase()).alias("n_purchases")
+    figures = [_in_scopes(invoices).groupBy(*scope).agg(*sizes)]
+    for name, key in keys.items():
+        figures.append(_in_scopes(key).distinct().groupBy(*scope).agg(F.count("*").alias(name)))
     # A row that counts for nothing gives even an empty table its total.
-    nothing = invoices.sparkSession.range(1).selectExpr("0L AS n")
+    rows = spark.range(1).select(F.lit(True), F.lit(ALL_COUNTRIES)).toDF(*scope)
+    for figure in figures:
+        rows = rows.unionByName(figure, allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_rows", "n_purchases", *keys))
+    return rows.groupBy(*scope).agg(*totals)
+
+
+def _in_scopes(rows: DataFrame) -> DataFrame:
+    """Each row once for the total, and once more for its country if that is known."""
     return (
-        combinations.unionByName(nothing, allowMissingColumns=True)
-        .rollup("country")
-        .agg(
-            (F.grouping("country") == 1).alias("is_total"),
-            F.sum("n").alias("n_rows"),
-            F.sum(F.when(F.isnotnull("product"), F.col("n")).otherwise(0)).alias("n_purchases"),
-            F.count_distinct("product", "customer_id").alias("n_pairs"),
-            F.count_distinct("product").alias("n_products"),
-            F.count_distinct("customer_id").alias("n_customers"),
-        )
+        rows.withColumn("is_total", F.explode(F.lit([True, False])))
         .where("is_total OR country IS NOT NULL")
-        .fillna({"country": ALL_COUNTRIES})
-        .select(
-            "is_total", "country", "n_rows", "n_purchases", "n_pairs", "n_products", "n_customers"
-        )
+        .withColumn("country", F.when(F.col("is_total"), ALL_COUNTRIES).otherwise(F.col("country")))
     )
 
 

@@ -3,13 +3,14 @@
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from ambit.operators.counting import baskets as basket_counts
-from ambit.operators.counting import sketches
+from ambit.operators.counting import popularity, sketches
 from ambit.operators.counting.baskets import bought_together
 from ambit.operators.ordering import running_totals, top_per_group
 from ambit.operators.skew import lookup_join
@@ -101,3 +102,28 @@ def test_word_sketches_with_more_words_than_counters(spark):
     assert heavy == pytest.approx({"": true[""], "often": true["often"]}, abs=math.ceil(n / 10_000))
     expected = (n, len(true), sum(map(len, true)) / len(true))
     assert tuples(sketches.estimate_vocabulary(lines)) == [pytest.approx(expected, rel=0.05)]
+
+
+def test_head_counts_deal_pairs_to_more_tasks_as_the_table_grows(spark, monkeypatch, capsys):
+    monkeypatch.setattr(popularity, "DISTINCT_ROWS_PER_TASK", 20, raising=False)
+    pick = random.Random(0)
+    values = ["a", "A", "all", None], ["p", "q", "r", None], [*range(40), None], [2, 1, 0, None]
+    rows = [tuple(map(pick.choice, values)) for _ in range(1_999)] + [("returns", "p", 1, -1)]
+
+    def figures(own: list[tuple]) -> tuple:
+        pairs = [(p, c) for _, p, c, quantity in own if (quantity or 0) > 0 and None not in (p, c)]
+        keys = pairs, [p for p, _ in pairs], [c for _, c in pairs]
+        return len(own), len(pairs), *(len(set(key)) for key in keys)
+
+    expected = [(True, "all", *figures(rows))] + [
+        (False, country, *figures([row for row in rows if row[0] == country]))
+        for country in ("a", "A", "all", "returns")
+    ]
+    schema = "country string, product string, customer_id bigint, quantity int"
+    counts = popularity.head_counts(frame(spark, schema, rows))
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert_rows(counts, expected)
+    assert "Expand" not in plan
+    tasks = re.search(r"hashpartitioning\(product#\d+, customer_id#\d+L, (\d+)\)", plan)
+    assert int(tasks[1]) >= 100
