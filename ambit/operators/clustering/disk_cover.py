@@ -57,11 +57,16 @@ def out_of_reach(boxes: Boxes, k: int, disk: float, enough: int) -> int:
     compact = np.argsort(boxes.far.diagonal())
     low, high, weights = boxes.low[:, compact], boxes.high[:, compact], boxes.weight[compact]
     lost = uncoverable_weight(low, high, weights, k, disk, enough)
-    if lost > enough or not boxes.sample.ids.size:
-        return lost
-    middle = np.median(boxes.sample.x, axis=1, keepdims=True)
-    outermost = np.argsort(-distances(middle, boxes.sample.x)[0])
-    _, x, weights = boxes.sample.take(outermost[: WITNESS_NUMBERS // len(middle) + 1])
+    return lost if lost > enough else sample_out_of_reach(boxes.sample, k, disk, enough)
+
+
+def sample_out_of_reach(sample: Block, k: int, disk: float, enough: int) -> int:
+    """Like ``out_of_reach``, from the outermost points of a sample."""
+    if not sample.ids.size:
+        return 0
+    middle = np.median(sample.x, axis=1, keepdims=True)
+    outermost = np.argsort(-distances(middle, sample.x)[0])
+    _, x, weights = sample.take(outermost[: WITNESS_NUMBERS // len(middle) + 1])
     return uncoverable_weight(x, x, weights, k, disk, enough)
 
 

@@ -3,36 +3,57 @@
 A report is ordinary code that questions one ``PointSet``. Here it runs until it asks something that
 needs a scan. The open questions of all sets are answered by the same jobs, and the reports start
 over with those answers at hand. Only answers of bounded size come back from the cluster.
+Scans skip work by bounding boxes in few dimensions, and by sketches in many.
 """
 
 import itertools
 import math
 import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambit.kernels.blocks import Block
-from ambit.kernels.geometry import closest_distinct, far_pair, farthest, two_nearest
-from ambit.operators.clustering.disk_cover import cover, out_of_reach
+from ambit.kernels.blocks import Block, coordinates, numbers
+from ambit.kernels.geometry import (
+    NARROW_DIMENSION,
+    closest_distinct,
+    far_pair,
+    farthest,
+    two_nearest,
+    uncoverable_weight,
+)
+from ambit.operators.clustering import sketched_cover
+from ambit.operators.clustering.disk_cover import (
+    WITNESS_NUMBERS,
+    cover,
+    out_of_reach,
+    sample_out_of_reach,
+)
 from ambit.operators.clustering.radius_search import Attempt, Coordinates, Problem, Report
 from ambit.operators.groups import map_blocks
 from ambit.operators.ordering import top_per_group
-from ambit.operators.spatial.boxes import BoxedSets, Boxes, Meeting, TileKernel
+from ambit.operators.spatial.boxes import BoxedSets, Meeting, TileKernel
+from ambit.operators.spatial.sketched import SketchedSets
 
 # How many later guesses share the scans of a guess. A trace cannot skip any, so it takes more.
 GUESSES_AHEAD = 1
 TRACED_GUESSES_AHEAD = 7
+# At most this many of the heaviest places of a sketched set may prove a guess hopeless.
+HEAVY_WITNESSES = 500
 
 
 def report_together(
     points: DataFrame, sizes: Sequence[int], dimension: int, report: Report
 ) -> list[list[dict]]:
     """The records of each of the sets that ``BoxedSets`` takes."""
-    scans = _Scans(points, BoxedSets(points, sizes, dimension))
-    sets = [_LargeSet(size, boxes) for size, boxes in zip(sizes, scans.sets.boxes, strict=True)]
+    if dimension <= NARROW_DIMENSION:
+        scans = _Scans(points, BoxedSets(points, sizes, dimension))
+    else:
+        scans = _SketchedScans(points, SketchedSets(points, sizes, dimension))
+    sets = [_LargeSet(size, scans, group) for group, size in enumerate(sizes)]
     records, open_questions, due = {}, {}, range(len(sets))
     while True:
         for group in due:
@@ -46,7 +67,7 @@ def report_together(
         scan = min((scan for scan, _ in open_questions.values()), key=_Scans.ORDER.index)
         due = {group: detail for group, (asked, detail) in open_questions.items() if asked is scan}
         start = time.perf_counter()
-        answers = scan(scans, due)
+        answers = getattr(scans, scan.__name__)(due)
         for group in due:
             sets[group].answers[open_questions.pop(group)] = (
                 answers.get(group),
@@ -59,11 +80,19 @@ class _NeedsScan(Exception):
 
 
 class _Scans:
-    """Each method takes the details of one question per set, and returns the answers by set."""
+    """Each scan takes the details of one question per set, and returns the answers by set."""
 
-    def __init__(self, points: DataFrame, sets: BoxedSets) -> None:
+    _cover = staticmethod(cover)
+
+    def __init__(self, points: DataFrame, sets: BoxedSets | SketchedSets) -> None:
         self.points, self.sets = points, sets
 
+    def total_weight(self, group: int) -> int:
+        return int(self.sets.boxes[group].weight.sum())
+
+    def surely_uncovered(self, group: int, k: int, disk: float, enough: int) -> int:
+        return out_of_reach(self.sets.boxes[group], k, disk, enough)
+
     def head(self, counts: dict[int, int]) -> dict:
         rows = self.points.select("group_id", "point_id", "v")
         return _best_rows(rows, F.col("point_id"), max(counts.values()))
@@ -80,7 +109,8 @@ class _Scans:
         return self._extreme(F.min, dict(zip(asking, pairs)), search)
 
     def covers(self, tries: dict[int, tuple]) -> dict:
-        picks = iter(cover(self.sets, [(group, *t) for group in tries for t in tries[group]]))
+        wanted = [(group, *settings) for group in tries for settings in tries[group]]
+        picks = iter(self._cover(self.sets, wanted))
         return {group: [next(picks) for _ in tries[group]] for group in tries}
 
     def positions(self, ids: dict[int, tuple]) -> dict:
@@ -126,6 +156,37 @@ class _Scans:
     ORDER = (head, least_distance, covers, positions, farthest_from, diameter)
 
 
+class _SketchedScans(_Scans):
+    """The same scans for ``SketchedSets``."""
+
+    _cover = staticmethod(sketched_cover.cover)
+
+    def total_weight(self, group: int) -> int:
+        return self.sets.weights[group]
+
+    def surely_uncovered(self, group: int, k: int, disk: float, enough: int) -> int:
+        _, x, weights = self._heaviest[group]
+        lost = uncoverable_weight(x, x, weights, k, disk, enough)
+        if lost > enough:
+            return lost
+        return sample_out_of_reach(self.sets.samples[group], k, disk, enough)
+
+    def least_distance(self, asking: dict) -> dict:
+        return self.sets.least_distances(list(asking))
+
+    def diameter(self, asking: dict) -> dict:
+        return self.sets.diameters(list(asking))
+
+    @cached_property
+    def _heaviest(self) -> list[Block]:
+        order = [F.desc("weight"), F.xxhash64("point_id")]
+        n = min(WITNESS_NUMBERS // self.sets.dimension + 1, HEAVY_WITNESSES)
+        rows = top_per_group(self.sets.sites, ["group_id"], order, n).toArrow().sort_by("top_rank")
+        sites = Block(numbers(rows, "point_id"), coordinates(rows), numbers(rows, "weight"))
+        groups = numbers(rows, "group_id")
+        return [sites.take(groups == group) for group in np.unique(groups)]
+
+
 def _best_rows(rows: DataFrame, order: Column, n: int) -> dict[int, list[tuple]]:
     found = {}
     best = top_per_group(rows, ["group_id"], [order], n).collect()
@@ -135,12 +196,12 @@ def _best_rows(rows: DataFrame, order: Column, n: int) -> dict[int, list[tuple]]
 
 
 class _LargeSet:
-    """A ``PointSet`` that knows its boxes, and what earlier scans have answered."""
+    """A ``PointSet`` that knows its outline, and what earlier scans have answered."""
 
-    def __init__(self, n_points: int, boxes: Boxes) -> None:
-        self.n_points, self.total_weight = n_points, int(boxes.weight.sum())
+    def __init__(self, n_points: int, scans: _Scans, group: int) -> None:
+        self.n_points, self.total_weight = n_points, scans.total_weight(group)
         self.answers: dict[tuple, tuple[object, float]] = {}
-        self._boxes, self._lost, self._waited = boxes, {}, 0.0
+        self._scans, self._group, self._lost, self._waited = scans, group, {}, 0.0
 
     def clock(self) -> float:
         return time.perf_counter() + self._waited
@@ -179,7 +240,8 @@ class _LargeSet:
     def _surely_uncovered(self, radius: float, problem: Problem) -> int:
         if (radius, problem) not in self._lost:
             _, disk = problem.disks(radius)
-            self._lost[radius, problem] = out_of_reach(self._boxes, problem.k, disk, problem.z)
+            lost = self._scans.surely_uncovered(self._group, problem.k, disk, problem.z)
+            self._lost[radius, problem] = lost
         return self._lost[radius, problem]
 
     def _ask(self, scan: Callable, details: object = None):

@@ -11,7 +11,9 @@ from ambit.operators.ordering import numbered
 from ambit.operators.skew import lookup_join
 from ambit.plans.kcenter import finish_solution, solve_points
 from ambit.plans.results import JobResult
-from ambit.runtime import materialize
+from ambit.runtime import materialize, task_count
+
+COORDINATES_PER_TASK = 4_000_000
 
 
 def adoption_curves(bought: DataFrame) -> DataFrame:
@@ -22,6 +24,7 @@ def adoption_curves(bought: DataFrame) -> DataFrame:
     """
     dated = bought.where(F.isnotnull("ts")).withColumn("day", day_of("ts"))
     days = materialize(numbered(dated.select("day").distinct(), "day", "axis"))
+    dimension = days.count()
     firsts = dated.groupBy("product", "customer_id").agg(F.min("day").alias("day"))
     gains = lookup_join(firsts.groupBy("product", "day").count(), days, ["day"])
 
@@ -31,14 +34,17 @@ def adoption_curves(bought: DataFrame) -> DataFrame:
         "product",
         "axis",
         (F.sum("count").over(so_far) / F.sum("count").over(whole)).alias("share"),
-        (F.lead("axis", 1, days.count() + 1).over(so_far) - F.col("axis")).alias("n_days"),
+        (F.lead("axis", 1, dimension + 1).over(so_far) - F.col("axis")).alias("n_days"),
     )
+    # Most curves have few steps, so they are numbered and spread before they are written out.
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "share", "n_days"))).alias("steps")
+    curves = numbered(steps.groupBy("product").agg(in_order), "product", "point_id")
+    tasks = task_count(bought.sparkSession, curves.count() * dimension, COORDINATES_PER_TASK)
     stairs = """concat(
-        array_repeat(0D, int(min(axis)) - 1),
-        flatten(transform(sort_array(collect_list(struct(axis, share, n_days))),
-                          step -> array_repeat(step.share, int(step.n_days))))) AS v"""
-    curves = steps.groupBy("product").agg(F.expr(stairs))
-    return materialize(numbered(curves, "product", "point_id"))
+        array_repeat(0D, int(steps[0].axis) - 1),
+        flatten(transform(steps, step -> array_repeat(step.share, int(step.n_days))))) AS v"""
+    spread = curves.repartition(tasks, "point_id")
+    return materialize(spread.selectExpr("product", stairs, "point_id"))
 
 
 def run(spark: SparkSession, path: str, k: int, z: int, output: str) -> JobResult:
