also_bought: count product pairs by tile instead of shuffling them

Symptom: also_bought wrote 250 MB of shuffle and read 268 MB for 0.03 GB of invoice rows.
Evidence: 163 MB were 17.1 million partial pair counts, because tasks were split by customer and each met the same pairs; joining every basket to itself wrote 17 MB more.
Fix: Hash products into blocks and send baskets to the tile of each two blocks, where pairs are counted and ranked without a self-join; the number of tiles follows the data's size and popularity.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1195 -> 1133 s, shuffle 3.43 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 336 -> 638 MB; at 6 GB of input CPU 9998 -> 7706 s, shuffle 32.78 -> 27.57 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 438 -> 638 MB; with hot keys, at 1 GB of input CPU 937 -> 1042 s, shuffle 2.12 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 351 -> 620 MB.

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ambit.functions.hashing import salt
@@ -19,6 +19,8 @@ from ambit.runtime import local_frame, materialize, task_count
 # A basket with more products than this is cut into parts of about this size.
 BASKET_PART = 256
 LINKS_PER_TASK = 20_000_000
+# Shuffling one pair's count costs about as much as this many codes of a basket.
+CODES_PER_COUNT = 3
 # Counting one link costs about as much as comparing this many words of two signatures.
 WORDS_PER_LINK = 20
 # Either side of a tile holds about this many words of signatures.
@@ -122,29 +124,92 @@ def _best_partners(links: DataFrame, n: int) -> DataFrame:
 
 
 def _count_links(coded: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The customers ``shared`` by each ``code`` and ``other``, from bounded basket parts."""
+    """The customers ``shared`` by each ``code`` and ``other``, counted tile by tile.
+
+    Products are hashed into blocks, and a tile is all pairs between two blocks or within one.
+    Baskets are expanded only in the tiles' tasks, where the repeats of a pair meet. A tile that has
+    a single task gets its final counts there, so its pairs are never shuffled.
+    """
     n_links = sizes.agg(F.sum(F.pow("size", 2))).first()[0] or 0
     tasks = task_count(coded.sparkSession, n_links, LINKS_PER_TASK)
-    parts = (
+    blocks, shards = _tiling(coded, n_links, tasks)
+    within = ["task"] if shards == 1 else []
+    across_parts = salt(F.col("n_parts"), "code") != salt(F.col("n_parts"), "other")
+    return (
+        _deal_to_tiles(_basket_pieces(coded, sizes, tasks), blocks, shards)
+        .withColumn("code", F.explode("codes"))
+        .where(salt(blocks, "code") == F.col("block"))
+        .withColumn("other", F.explode("codes"))
+        .where(salt(blocks, "other") == F.col("other_block"))
+        .where("block != other_block OR code < other")
+        .where(~F.col("two_parts") | across_parts)
+        .groupBy(*within, "code", "other")
+        .agg(F.count("*").alias("shared"))
+        .selectExpr("stack(2, code, other, other, code) AS (code, other)", "shared")
+        .selectExpr("bigint(code) AS code", "bigint(other) AS other", "shared")
+    )
+
+
+def _tiling(coded: DataFrame, n_links: float, tasks: int) -> tuple[int, int]:
+    """The number of blocks, and of tasks that share each tile, that is expected to shuffle least.
+
+    Every block costs a copy of the baskets. With fewer blocks, more tasks share a tile, and each
+    sends a count for every distinct pair it meets. The products' popularity tells about how many.
+    """
+    buyers = coded.groupBy("code").count()
+    levels = buyers.groupBy(F.floor(F.log2("count"))).agg(F.count("*"), F.sum("count")).collect()
+    _, products, entries = np.array(levels, float).reshape(-1, 3).T
+    share = entries / products / entries.sum()
+    # A task that both counts and ranks needs room for both, so it gets half a partition's pairs.
+    tasks = max(tasks, 2 * int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    options = []
+    for blocks in range(1, math.ceil(math.sqrt(2 * tasks)) + 1):
+        shards = min(math.ceil(2 * tasks / blocks**2), tasks)
+        chance_to_meet = -np.expm1(-np.outer(share, share) * n_links / shards)
+        n_counts = shards * (products @ chance_to_meet @ products) / 2 if shards > 1 else 0
+        options.append((blocks * entries.sum() + CODES_PER_COUNT * n_counts, blocks, shards))
+    return min(options)[1:]
+
+
+def _basket_pieces(coded: DataFrame, sizes: DataFrame, tasks: int) -> DataFrame:
+    """The ``codes`` of each basket, in rows of bounded size.
+
+    A large basket has a row for each part, and one for the links between each ``two_parts``.
+    """
+    key = ["customer_id", "low", "high"]
+    return (
         lookup_join(coded, sizes.where(F.col("size") > BASKET_PART), ["customer_id"])
+        .where(F.isnotnull("customer_id"))
+        .withColumn("code", F.col("code").cast("int"))
         .withColumn("n_parts", F.expr(f"coalesce(ceil(size / {BASKET_PART}), 1)"))
         .withColumn("part", salt(F.col("n_parts"), "code"))
-        .repartition(tasks, "customer_id", "part")
-        .groupBy("customer_id", "part", "n_parts")
-        .agg(F.collect_list("code").alias("codes"))
         .withColumn("partner", F.expr("explode(sequence(0, n_parts - 1))"))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .repartition(tasks, *key)
+        .groupBy(*key, "n_parts")
+        .agg(F.collect_list("code").alias("codes"))
+        .withColumn("two_parts", F.col("low") < F.col("high"))
     )
-    key = ["customer_id", "part", "partner"]
-    others = parts.select("customer_id", "partner", "part", "codes").toDF(*key, "others")
+
+
+def _deal_to_tiles(pieces: DataFrame, blocks: int, shards: int) -> DataFrame:
+    """Send one ``task`` of each tile a piece's ``codes`` in its ``block`` and ``other_block``."""
+
+    def slice_of(block: Column) -> Column:
+        return F.filter("codes", lambda code: salt(blocks, code) == block)
+
+    tile = F.expr("block * (block + 1) DIV 2 + other_block")
+    task = tile * shards + salt(shards, "customer_id", "low", "high")
+    codes = "if(block = other_block, slices[block], concat(slices[block], slices[other_block]))"
     return (
-        parts.repartition(tasks, *key)
-        .join(others.repartition(tasks, *key).hint("merge"), key)
-        .selectExpr("explode(codes) AS code", "others")
-        .selectExpr("code", "explode(others) AS other")
-        .where("code < other")
-        .groupBy("code", "other")
-        .agg(F.count("*").alias("shared"))
-        .selectExpr("stack(2, code, other, other, code) AS (code, other)", "shared")
+        pieces.withColumn("slices", F.transform(F.lit(list(range(blocks))), slice_of))
+        .withColumn("block", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        .where("size(slices[block]) > 0")
+        .withColumn("other_block", F.expr("explode(sequence(0, block))"))
+        .where("size(slices[other_block]) > if(block = other_block, 1, 0)")
+        .withColumns({"task": task.cast("int"), "codes": F.expr(codes)})
+        .select("task", "block", "other_block", "two_parts", "n_parts", "codes")
+        .repartitionById(math.comb(blocks + 1, 2) * shards, "task")
     )
 
 

@@ -78,6 +78,49 @@ def test_huge_baskets_are_never_expanded(spark, tiny_limits, monkeypatch, n_whol
     assert_rows(bought_together(bought, 3), expected)
 
 
+def best_partners(rows: list[tuple], n: int) -> list[tuple]:
+    pairs = {row for row in rows if None not in row}
+    baskets = [[p for p, c in pairs if c == customer] for customer in {c for _, c in pairs}]
+    shared = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
+    ranking = sorted((product, -count, other) for (product, other), count in shared.items())
+    return [
+        (product, rank, other, -count)
+        for _, group in itertools.groupby(ranking, key=lambda entry: entry[0])
+        for rank, (product, count, other) in enumerate(list(group)[:n], start=1)
+    ]
+
+
+def random_purchases(n_products: int, basket_sizes: list[int]) -> list[tuple]:
+    rng = random.Random(0)
+    baskets = [rng.sample(range(n_products), size) for size in basket_sizes]
+    return [(f"P{code}", customer) for customer, basket in enumerate(baskets) for code in basket]
+
+
+def test_pairs_of_a_large_catalogue_are_counted_without_a_shuffle(spark, capsys):
+    rows = random_purchases(400, [40] * 30)
+    partners = bought_together(frame(spark, "product string, customer_id bigint", rows), 3)
+    partners.explain()
+    assert not re.search(r"hashpartitioning\(code#\w+, other#", capsys.readouterr().out)
+    assert_rows(partners, best_partners(rows, 3))
+
+
+def test_baskets_of_a_small_catalogue_are_not_copied(spark):
+    coded = spark.range(200_000).selectExpr("id % 20 AS code", "id DIV 10 AS customer_id")
+    assert basket_counts._tiling(coded, n_links=2_000_000, tasks=50) == (1, 50)
+
+
+@pytest.mark.parametrize("tiling", [(1, 3), (3, 2), (5, 1)])
+def test_every_tiling_counts_split_baskets_and_odd_rows_alike(spark, monkeypatch, tiling):
+    monkeypatch.setattr(basket_counts, "BASKET_PART", 4)
+    monkeypatch.setattr(basket_counts, "_widest_to_expand", lambda *_: (math.inf, 0))
+    monkeypatch.setattr(basket_counts, "_tiling", lambda *_: tiling, raising=False)
+    rows = random_purchases(30, [1, 2, 3, 4, 5, 9, 17, 30] * 3)
+    rows += rows[::3] + [("", customer) for customer in range(30)]
+    rows += [(None, 7), (None, 99), (None, None), ("P1", None), ("P2", None), ("unsold", None)]
+    bought = frame(spark, "product string, customer_id bigint", rows)
+    assert_rows(bought_together(bought, 40), best_partners(rows, 40))
+
+
 def test_popularity_sketches_past_their_exact_range(spark):
     bought = spark.range(1, 300_000).selectExpr(
         "string(floor(log2(id))) AS product",
