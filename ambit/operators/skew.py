stream_daily_popularity: stop re-reading what a batch just computed

Symptom: stream_daily_popularity read 4,552,816 rows in 61 stages for a feed of 721,545 lines.
Evidence: Each batch read its freshly written pairs and late lines back (573,614 rows in all) and made extra passes just for its earliest day and two row counts; 3,607,725 rows are the replay of the input and the stream itself.
Fix: Reuse the batch's cached pairs and late lines, keep on-time texts out of the cache, take the day and the counts from passes that run anyway, and probe the known pairs from one split up.
Effect: at 1 GB of input CPU 529 -> 546 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 1.20 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 80 -> 76 MB; at 6 GB of input CPU 1394 -> 1261 s, shuffle 4.25 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 19.11 -> 7.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 143 MB; with hot keys, at 1 GB of input CPU 524 -> 487 s, shuffle 0.68 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 80 -> 76 MB.

@@ -6,7 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ambit.runtime import materialize
+from ambit.runtime import materialize, materialize_counted
 
 BROADCAST_ROWS = 200_000
 HOT_KEYS = 10_000
@@ -45,10 +45,10 @@ def with_group_figures(rows: DataFrame, by: Sequence[str], **figures: Column) ->
 
 def not_yet_in(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The rows missing from ``known``, which has no repeats and is not shuffled for a few rows."""
-    if known.isEmpty():
+    # Unlike isEmpty, take stops at the first split that has a row.
+    if not known.take(1):
         return rows
-    rows = materialize(rows)
-    n_rows = rows.count()
+    rows, n_rows = materialize_counted(rows)
     if n_rows <= BROADCAST_ROWS:
         known = known.join(F.broadcast(rows), rows.columns, "left_semi")
     return rows.join(broadcast_if_small(known, n_rows), rows.columns, "left_anti")

@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,6 +65,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize``, with the number of rows, which are counted as they are stored."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, F.count("*").alias("n_rows")))
+    return stored, seen.get["n_rows"]
+
+
 def materialize_columns(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for readers that need only some columns or rows."""
     return write_table(frame, new_folder(frame.sparkSession, "step"))

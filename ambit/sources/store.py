@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ambit.operators.skew import broadcast_if_small, lookup_join
-from ambit.runtime import materialize
+from ambit.runtime import materialize_counted
 from ambit.sources.files import count_numbered, publish_folder
 
 # Keyed tables are written in full this often, so reading one opens at most this many versions.
@@ -62,10 +62,14 @@ class Store:
             return _newest(history, table)
         return history.drop("version").where(table.alive)
 
-    def lookup(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The current rows of a keyed table whose key occurs in ``keys``."""
+    def lookup(self, table: Table, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
+        """The current rows of a keyed table whose key occurs in ``keys``.
+
+        A caller that knows ``n_keys``, the number of rows in ``keys``, saves a pass over them.
+        """
         history = self._history(table, _folders_of(table, self.versions()))
-        keys = broadcast_if_small(keys.select(*table.key), keys.count())
+        n_keys = keys.count() if n_keys is None else n_keys
+        keys = broadcast_if_small(keys.select(*table.key), n_keys)
         return _newest(history.join(keys, list(table.key), "left_semi"), table)
 
     def plus(self, table: Table, gains: DataFrame, **merges: Callable[[str], Column]) -> DataFrame:
@@ -78,8 +82,9 @@ class Store:
         gains = gains.groupBy(*table.key).agg(*totals)
         if not self.versions():
             return gains
-        gains = materialize(gains)
-        return self.lookup(table, gains).unionByName(gains).groupBy(*table.key).agg(*totals)
+        gains, n_keys = materialize_counted(gains)
+        before = self.lookup(table, gains, n_keys)
+        return before.unionByName(gains).groupBy(*table.key).agg(*totals)
 
     @contextmanager
     def batch(self) -> Iterator[Writer]:

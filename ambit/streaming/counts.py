@@ -6,7 +6,7 @@ That state lives in RocksDB rather than on the heap, unless the session has chos
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -19,6 +19,8 @@ from ambit.sources.invoices import good_invoice_lines
 from ambit.sources.store import Store, Table, Writer
 from ambit.streaming.sinks import append_events, update_store, upsert_aggregate
 
+COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 NEW_PAIRS = "product string, customer_id bigint"
 COUNTRY_POPULARITY = Table(
     "popularity", "country string, product string, popularity bigint", key=("country", "product")
@@ -71,16 +73,23 @@ def daily_popularity(lines: DataFrame, grace: timedelta, folder: str) -> DataStr
     )
 
     def update(batch: DataFrame, store: Store, write: Writer) -> None:
+        # This session is the stream's own. Uncoalesced, cached pairs would make many tiny files.
+        batch.sparkSession.conf.set(COALESCE_CACHED_PLANS, "true")
+        # Only late lines are written out whole, so the text of the others stays out of the cache.
+        batch = batch.withColumn("line_text", F.when(F.col("late"), F.col("line_text")))
+        on_time = batch.where("NOT late").select("sale_date", "product", "customer_id")
+        late = batch.where("late")
         with cached(batch):
-            on_time = batch.where("NOT late").select("sale_date", "product", "customer_id")
-            first_day = on_time.agg(F.min("sale_date")).first()[0]
-            known = store.read(DAILY_PAIRS).where(F.col("sale_date") >= F.lit(first_day))
-            fresh = write(DAILY_PAIRS, not_yet_in(on_time.distinct(), known))
-            late = write(LATE_LINES, batch.where("late"))
-        gains = fresh.selectExpr("sale_date", "product", "1 popularity", "0 n_late_lines").union(
-            late.selectExpr("sale_date", "product", "0 popularity", "1 n_late_lines")
-        )
-        write(DAILY_POPULARITY, store.plus(DAILY_POPULARITY, gains))
+            seen = Observation()
+            earliest = F.expr("min(if(NOT late, unix_date(sale_date), NULL)) AS day")
+            write(LATE_LINES, batch.observe(seen, earliest).where("late"))
+            first_day = F.date_from_unix_date(F.lit(seen.get["day"]))
+            known = store.read(DAILY_PAIRS).where(F.col("sale_date") >= first_day)
+            with cached(not_yet_in(on_time.distinct(), known)) as fresh:
+                write(DAILY_PAIRS, fresh)
+                buyers = fresh.selectExpr("sale_date", "product", "1 popularity", "0 n_late_lines")
+                delays = late.selectExpr("sale_date", "product", "0 popularity", "1 n_late_lines")
+                write(DAILY_POPULARITY, store.plus(DAILY_POPULARITY, buyers.union(delays)))
 
     return update_store(sales, folder, update)
 

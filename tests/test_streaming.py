@@ -1,6 +1,6 @@
 """Streams that are stopped around a commit resume to the same result."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,11 +12,19 @@ from ambit.queries import streams
 from ambit.queries.tables import depots, table, table_path
 from ambit.sources.points import valid_points
 from ambit.sources.replay import replay
+from ambit.sources.store import Store
 from ambit.streaming import counts, coverage
 from ambit.streaming.kcenter import StreamingKCenter
 from ambit.streaming.sinks import catch_up, events, results
 from tests import brute_force as brute
-from tests.support import assert_matches_sql, assert_rows, points_frame, stop_at_commit, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    points_frame,
+    stop_at_commit,
+    tuples,
+)
 
 # For each job: its input table, how to set it up, the table it maintains and that table in SQL.
 JOBS = {
@@ -76,6 +84,62 @@ def test_stops_before_and_after_a_commit(spark, odd_tables, tmp_path, name):
     assert_matches_sql(store.read(stored), sql, odd_tables)
 
 
+def sale(product: str, customer: int | str, day: int) -> str:
+    # An invoice line made up for the test.
+    return f"1,{product},thing,1,2024-01-{day:02} 12:00:00,1.0,{customer},Here"
+
+
+def run_daily_popularity(spark, folder, deliveries: list[list[tuple]]) -> Store:
+    """Feed the job one batch per delivery, whose rows are a day of arrival and a line."""
+    schema, inbox = "arrived_at timestamp_ntz, line_text string", f"{folder}/inbox"
+    for delivery in deliveries:
+        rows = [(day and datetime(2024, 1, day, 12), text) for day, text in delivery]
+        frame(spark, schema, rows).coalesce(1).write.mode("append").parquet(inbox)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(inbox)
+    catch_up(counts.daily_popularity(lines, timedelta(hours=72), str(folder)))
+    return results(spark, str(folder))
+
+
+def test_daily_popularity_neither_reads_back_nor_recounts_a_batch(spark, tmp_path, monkeypatch):
+    read_back, recounted, kind = [], [], type(spark.range(0))
+    plus, count = Store.plus, kind.count
+
+    def watched_plus(store, stored, gains):
+        read_back.append([path for path in gains.inputFiles() if "/staging-" in path])
+        return plus(store, stored, gains)
+
+    monkeypatch.setattr(Store, "plus", watched_plus)
+    monkeypatch.setattr(kind, "count", lambda rows: recounted.append(rows) or count(rows))
+    deliveries = [[(10, sale("A", customer, 10)) for customer in range(n)] for n in (40, 60)]
+    store = run_daily_popularity(spark, tmp_path, deliveries)
+    assert_rows(store.read(counts.DAILY_POPULARITY), [(date(2024, 1, 10), "A", 60, 0)])
+    assert read_back == [[], []]
+    assert not recounted
+    assert len(store.read(counts.DAILY_PAIRS).inputFiles()) == len(deliveries)
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_daily_popularity_of_odd_batches(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("ambit.operators.skew.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("ambit.sources.store.SNAPSHOT_INTERVAL", 4)
+    first, overdue = sale("A", 1, 10), sale("A", 1, 2)
+    deliveries = [
+        [(10, first), (10, first), (10, sale("", 1, 10)), (None, sale("A", 9, 10))],
+        [(11, overdue), (11, overdue)],
+        [(11, None), (11, ""), (11, sale("A", "", 10)), (11, sale("A", 3, 32))],
+        [(12, sale("A", "+01", 10))],
+        [],
+        [(13, first), (13, sale("A", 2, 10)), (14, sale("A", 4, 10)), (14, sale("A", 1, 14))],
+    ]
+    store = run_daily_popularity(spark, tmp_path, deliveries)
+    expected = [(2, "A", 0, 2), (10, "", 1, 0), (10, "A", 2, 1), (14, "A", 1, 0)]
+    expected = [(date(2024, 1, day), *figures) for day, *figures in expected]
+    assert store.versions() == len(deliveries)
+    assert_rows(store.read(counts.DAILY_POPULARITY), expected)
+    late = store.read(counts.LATE_LINES).select("line_text")
+    assert_rows(late, [(overdue,), (overdue,), (sale("A", 4, 10),)])
+
+
 def test_new_pairs_are_remembered_across_restarts(spark, odd_tables, tmp_path):
     invoices, inbox = table(spark, odd_tables, "invoice_rows"), f"{tmp_path}/inbox"
     for delivery in (invoices.where("quantity = 2"), invoices):
